@@ -1,0 +1,243 @@
+"""The sections of a user's year in review. A year is a UTC calendar year."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tonearm.functions.lists import collect_in_order
+from tonearm.functions.times import utc, weekday_name
+from tonearm.operators.ranking import top_k, top_k_with_totals
+from tonearm.operators.recommend.playlists import draw_playlists, limit_per_artist
+from tonearm.operators.rows import labeled
+from tonearm.operators.similarity.sessions import DEFAULT_DURATION
+from tonearm.operators.similarity.users import Tastes, similar_users
+from tonearm.operators.skew import lookup
+from tonearm.operators.stats.artist_map import artist_map
+from tonearm.operators.stats.charts import brief_user_chart, entity_counts
+from tonearm.operators.stats.entities import ARTISTS, RECORDINGS, RELEASE_GROUPS, Dimensions
+from tonearm.operators.stats.ranges import calendar_year
+from tonearm.sources.scratch import materialize
+
+TOP_ENTITIES = 50
+TOP_GENRES = 25
+TOP_CREDITS = 50
+DISCOVERY_PLAYS = 4
+MISSED_NEIGHBORS = 3
+MISSED_CANDIDATES = 200
+
+
+def in_year(listens: DataFrame, year: int) -> DataFrame:
+    """The listens of the year."""
+    return listens.where(calendar_year(year).contains())
+
+
+def _count(listens: DataFrame, year: int, *keys) -> DataFrame:
+    return in_year(listens, year).groupBy("user_id", *keys).agg(F.count("*").alias("listen_count"))
+
+
+def _per_artist(listens: DataFrame) -> DataFrame:
+    return listens.withColumn("artist_mbid", F.explode("artist_credit_mbids"))
+
+
+def listen_counts(listens: DataFrame, year: int) -> DataFrame:
+    """Each user's number of listens."""
+    return _count(listens, year)
+
+
+def listening_time(listens: DataFrame, recordings: DataFrame, year: int) -> DataFrame:
+    """Each user's seconds of listening, taking a typical length where the catalog has none."""
+    return (
+        _count(listens, year, "recording_mbid")
+        .join(recordings.select("recording_mbid", "length_ms"), "recording_mbid", "left")
+        .groupBy("user_id")
+        .agg(F.expr(f"sum(listen_count * coalesce(length_ms, {DEFAULT_DURATION * 1000})) / 1000 AS listening_seconds"))
+    )
+
+
+def top_weekday(listens: DataFrame, year: int) -> DataFrame:
+    """Each user's busiest weekday; ties go to the earliest from Monday."""
+    busiest = F.expr("min_by(weekday, struct(-listen_count, weekday))")
+    counts = _count(listens, year, F.weekday("listened_at").alias("weekday"))
+    return counts.groupBy("user_id").agg(weekday_name(busiest).alias("top_weekday"))
+
+
+def new_artist_counts(listens: DataFrame, year: int) -> DataFrame:
+    """How many artists each user heard for the first time ever. Users without any have no row."""
+    return (
+        _per_artist(listens.where(F.col("listened_at") < utc(year + 1)))
+        .groupBy("user_id", "artist_mbid")
+        .agg(F.min("listened_at").alias("listened_at"))
+        .transform(_count, year)
+        .withColumnRenamed("listen_count", "new_artist_count")
+    )
+
+
+def listening_summary(listens: DataFrame, recordings: DataFrame, year: int) -> DataFrame:
+    """The four headline numbers of each active user's year."""
+    return (
+        listen_counts(listens, year)
+        .join(listening_time(listens, recordings, year), "user_id")
+        .join(top_weekday(listens, year), "user_id")
+        .join(new_artist_counts(listens, year), "user_id", "left")
+        .fillna({"new_artist_count": 0})
+    )
+
+
+def listens_per_day(listens: DataFrame, year: int) -> DataFrame:
+    """Each active user's listens on every day of the year, zeros included."""
+    calendar = F.sequence(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31)))
+    return (
+        _count(listens, year, F.to_date("listened_at").alias("listen_day"))
+        .groupBy("user_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(listen_day, listen_count))) AS counts"))
+        .withColumn("listen_day", F.explode(calendar))
+        .selectExpr("user_id", "listen_day", "coalesce(counts[listen_day], 0) AS listen_count")
+    )
+
+
+def release_years(listens: DataFrame, release_dimension: DataFrame, year: int) -> DataFrame:
+    """Each user's listens by the year in which the album first came out."""
+    dated = release_dimension.selectExpr("release_mbid", "first_year AS release_year").dropna()
+    return (
+        _count(listens, year, "release_mbid")
+        .join(dated, "release_mbid")
+        .groupBy("user_id", "release_year")
+        .agg(F.sum("listen_count").alias("listen_count"))
+    )
+
+
+def top_entities(listens: DataFrame, dimensions: Dimensions, year: int, size: int = TOP_ENTITIES) -> DataFrame:
+    """Each user's top artists, recordings and albums."""
+    charts = {
+        entity.name: brief_user_chart(entity_counts(listens, [calendar_year(year)], entity, dimensions), entity, size)
+        for entity in (ARTISTS, RECORDINGS, RELEASE_GROUPS)
+    }
+    return labeled("entity", charts).drop("stats_range")
+
+
+def top_genres(listens: DataFrame, recording_genres: DataFrame, year: int, size: int = TOP_GENRES) -> DataFrame:
+    """Each user's top genres, ties included. Every listen adds its recording's votes for each genre."""
+    votes = recording_genres.groupBy("recording_mbid", F.col("tag").alias("genre")).agg(F.sum("votes").alias("votes"))
+    sums = (
+        _count(listens, year, "recording_mbid")
+        .join(votes, "recording_mbid")
+        .groupBy("user_id", "genre")
+        .agg(F.expr("sum(listen_count * votes) AS genre_count"))
+    )
+    totals = {"total": F.col("genre_count")}
+    top = top_k_with_totals(sums, ["user_id"], [F.desc("genre_count")], size, ["genre"], totals, ties=True)
+    return top.selectExpr("user_id", "genre", "genre_count", "100D * genre_count / total AS genre_percent", "rank")
+
+
+def countries(listens: DataFrame, artist_countries: DataFrame, year: int) -> DataFrame:
+    """Each user's artists and listens by country, over all their artists."""
+    listed = collect_in_order("artist_mbid", "listen_count", "name", "artist_mbid", descending=True)
+    return artist_map(_count(_per_artist(listens), year, "artist_mbid"), ["user_id"], artist_countries, listed)
+
+
+def new_releases(listens: DataFrame, group_dimension: DataFrame, year: int, top_credits: int = TOP_CREDITS) -> DataFrame:
+    """The albums first issued in the year by any artist of each user's most played credits."""
+    credit_counts = _count(listens, year, F.array_compact("artist_credit_mbids").alias("credit"))
+    favorites = top_k(credit_counts.where("size(credit) > 0"), ["user_id"], [F.desc("listen_count"), "credit"], top_credits)
+    albums = group_dimension.where(F.col("first_year") == year)
+    return (
+        favorites.selectExpr("user_id", "explode(credit) AS artist_mbid")
+        .distinct()
+        .join(albums.withColumn("artist_mbid", F.explode(F.array_distinct("artist_mbids"))), "artist_mbid")
+        .select("user_id", "release_group_mbid", "release_group_name", "artist_name", "caa_id")
+        .distinct()
+    )
+
+
+def nearest_users(listens: DataFrame, year: int) -> DataFrame:
+    """Each user's nearest users by what they played in the year."""
+    return similar_users(Tastes(in_year(listens, year)))
+
+
+def tracks(listens: DataFrame, recordings: DataFrame, year: int, min_plays: int = DISCOVERY_PLAYS) -> DataFrame:
+    """Every catalog recording each user played. A discovery was first heard in the year and played `min_plays` times."""
+    return (
+        listens.where(F.col("listened_at") < utc(year + 1))
+        .groupBy("user_id", "recording_mbid")
+        .agg(
+            F.count_if(F.col("listened_at") >= utc(year)).alias("listen_count"),
+            F.min("listened_at").alias("first_listened_at"),
+        )
+        .where("listen_count > 0")
+        .join(recordings, "recording_mbid")
+        .selectExpr(
+            "user_id",
+            "recording_mbid",
+            "name AS recording_name",
+            "artist_credit_name AS artist_name",
+            "listen_count",
+            "first_listened_at",
+            f"year(first_listened_at) = {year} AND listen_count >= {min_plays} AS is_discovery",
+        )
+    )
+
+
+def _with_drawn_positions(eligible: DataFrame, seed: int) -> DataFrame:
+    """All eligible tracks, with a `position` on those drawn for the playlist."""
+    track = ["user_id", "recording_mbid"]
+    eligible = materialize(eligible)
+    return eligible.join(draw_playlists(eligible.select(*track), ["user_id"], seed), track, "left")
+
+
+def discovery_playlists(year_tracks: DataFrame, recordings: DataFrame, seed: int) -> DataFrame:
+    """Each user's discoveries that pass the limit per artist, and a playlist drawn from them."""
+    discoveries = year_tracks.where("is_discovery").select("user_id", "recording_mbid", "listen_count")
+    return _with_drawn_positions(limit_per_artist(discoveries, ["user_id"], "listen_count", recordings), seed)
+
+
+def _neighbor_scores(nearest: DataFrame, plays: DataFrame, size: int) -> DataFrame:
+    """Sum the neighbors' plays for every recording that can be among a user's `size` best unheard ones.
+
+    A heavy listener is the neighbor of many users, so their library is not copied to each of them. Of the neighbor
+    who played the most recordings, only those are taken that another neighbor played too, or that fewer than `size`
+    plus the user's own number of recordings outrank. No other recording of theirs can make the cut.
+    """
+    theirs = plays.where("recent > 0").selectExpr("user_id AS other_user_id", "recording_mbid", "recent")
+    neighbor = Window.partitionBy("other_user_id")
+    outranking = F.sum("count").over(neighbor.orderBy(F.desc("recent"))) - F.col("count")
+    levels = theirs.groupBy("other_user_id", "recent").count().withColumn("outranking", outranking)
+
+    libraries = plays.groupBy("user_id").agg(F.count("*").alias("heard"), F.expr("count_if(recent > 0) AS library"))
+    sized = lookup(nearest, libraries.selectExpr("user_id AS other_user_id", "library"), "other_user_id", "inner")
+    by_library = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("library"), "other_user_id"))
+    sized = materialize(sized.withColumn("is_largest", by_library == 1).join(libraries.drop("library"), "user_id"))
+    largest = sized.where("is_largest").select("user_id", "other_user_id", "heard")
+
+    from_largest = (
+        lookup(largest, levels, "other_user_id", "inner")
+        .where(f"outranking < heard + {size}")
+        .join(theirs, ["other_user_id", "recent"])
+        .selectExpr("user_id", "recording_mbid", "recent AS score")
+    )
+    from_others = (
+        sized.where("NOT is_largest")
+        .join(theirs, "other_user_id")
+        .groupBy("user_id", "recording_mbid")
+        .agg(F.sum("recent").alias("score"))
+        .join(largest, "user_id")
+        .join(theirs, ["other_user_id", "recording_mbid"], "left")
+        .selectExpr("user_id", "recording_mbid", "score + zeroifnull(recent) AS score")
+    )
+    return from_largest.unionByName(from_others).groupBy("user_id", "recording_mbid").agg(F.max("score").alias("score"))
+
+
+def missed_playlists(
+    listens: DataFrame, neighbors: DataFrame, recordings: DataFrame, year: int, seed: int, size: int = MISSED_CANDIDATES
+) -> DataFrame:
+    """What each user's nearest users have played since the year began and they never did, and a playlist of it."""
+    nearest = materialize(neighbors.where(F.col("rank") <= MISSED_NEIGHBORS).drop("similarity"))
+    plays = materialize(
+        listens.where("recording_mbid <> ''")
+        .groupBy("user_id", "recording_mbid")
+        .agg(F.count_if(F.col("listened_at") >= utc(year)).alias("recent"))
+    )
+    unheard = _neighbor_scores(nearest, plays, size).join(plays, ["user_id", "recording_mbid"], "left_anti")
+    best = top_k(unheard, ["user_id"], [F.desc("score")], size, ties=True).drop("rank")
+    named = nearest.groupBy("user_id").agg(collect_in_order("other_user_id", "rank").alias("neighbor_ids"))
+    return _with_drawn_positions(limit_per_artist(best, ["user_id"], "score", recordings).join(named, "user_id"), seed)
