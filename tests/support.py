@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,13 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -43,7 +43,7 @@ def pooled(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def sketch_popularity(listens: DataFrame) -> DataFrame:
-    """Per recording and artist, the listens and a HyperLogLog sketch of the audience that never exceeds 8 KB."""
+    """Per recording and artist, the listens and a HyperLogLog sketch of the audience of at most 16 KB."""
     played = {
         "recording": listens.selectExpr("user_id", "recording_mbid AS mbid"),
         "artist": listens.selectExpr("user_id", "explode(artist_credit_mbids) AS mbid"),

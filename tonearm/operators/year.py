@@ -37,7 +37,7 @@ def _count(listens: DataFrame, year: int, *keys) -> DataFrame:
 
 
 def _per_artist(listens: DataFrame) -> DataFrame:
-    return listens.withColumn("artist_mbid", F.explode("artist_credit_mbids"))
+    return listens.withColumn("artist_mbid", F.explode("artist_credit_mbids")).where("artist_mbid IS NOT NULL")
 
 
 def listen_counts(listens: DataFrame, year: int) -> DataFrame:
