@@ -64,7 +64,10 @@ def _native_bodies() -> list[str]:
         *(_element(time) for time in (1033430399, 1033430400, SECOND + 3599, SECOND + 3600, f"00{SECOND}")),
         *(_element(time) for time in (float(SECOND), True, None, "", "-5", f"{SECOND}\n", 10**30)),
         *(_element(track={"track_name": name}) for name in ("　 ", " Song\n", 7, "a\0b", "a\\u0000b")),
-        *(_element(tags=tags) for tags in ([], ["x"] * 50, ["x"] * 51, ["\U0001f3b5" * 64], ["x" * 65], [1], [None], "x")),
+        *(
+            _element(tags=tags)
+            for tags in ([], ["x"] * 50, ["x"] * 51, ["\U0001f3b5" * 64], ["x" * 65], [1], [None], "x")
+        ),
         *(_element(duration=value) for value in (0, 1, 2073600, 2073601, "12", 1.5, None, True)),
         *(_element(duration_ms=value) for value in (999, 2073600000, 2073600001)),
         *(_element(recording_mbid=value) for value in ("", None, f"{{{SOME_UUID}}}", f"urn:uuid:{SOME_UUID}", "x", 5)),
@@ -119,16 +122,37 @@ def _other_bodies() -> dict[str, list[str]]:
             "",
         ],
         "legacy": [legacy, f"{legacy}&{legacy.replace('[0]', '[2]')}", legacy.replace("b[0]=", "b[0]"), legacy[6:]],
-        "player": [json.dumps({"items": [{"played_at": time, "track": track} for time in times] + [None]}), '{"items": 1}'],
-        "loved": ['{"tracks": []}', '{"tracks": [null, {}, {"mbid": 4}, {"mbid": "%s"}]}' % SOME_UUID, '{"tracks": {}}'],
-        "album": [json.dumps(album), json.dumps({**album, "name": "New", "tracks": None, "artists": []}), '{"id": "x"}'],
+        "player": [
+            json.dumps({"items": [{"played_at": time, "track": track} for time in times] + [None]}),
+            '{"items": 1}',
+        ],
+        "loved": [
+            '{"tracks": []}',
+            '{"tracks": [null, {}, {"mbid": 4}, {"mbid": "%s"}]}' % SOME_UUID,
+            '{"tracks": {}}',
+        ],
+        "album": [
+            json.dumps(album),
+            json.dumps({**album, "name": "New", "tracks": None, "artists": []}),
+            '{"id": "x"}',
+        ],
     }
 
 
 def odd_payloads() -> list[dict]:
-    bodies = [(protocol, body) for protocol, texts in {"native": _native_bodies(), **_other_bodies()}.items() for body in texts]
+    bodies = [
+        (protocol, body)
+        for protocol, texts in {"native": _native_bodies(), **_other_bodies()}.items()
+        for body in texts
+    ]
     return [
-        {"payload_id": 10**9 + number, "protocol": protocol, "user_id": 9000 + number, "received_at": RECEIVED, "body": body}
+        {
+            "payload_id": 10**9 + number,
+            "protocol": protocol,
+            "user_id": 9000 + number,
+            "received_at": RECEIVED,
+            "body": body,
+        }
         for number, (protocol, body) in enumerate(bodies)
     ]
 
@@ -148,7 +172,9 @@ def roughen_tables(source: Path, target: Path, share: float = 0.02) -> None:
 
     for name, filled in NEVER_NULL.items():
         rows = pq.read_table(source / f"{name}.parquet").to_pylist()
-        rows = [{column: roughened(value, column not in filled.split()) for column, value in row.items()} for row in rows]
+        rows = [
+            {column: roughened(value, column not in filled.split()) for column, value in row.items()} for row in rows
+        ]
         if name in ("listens", "history_lines"):
             rows += [row for row in rows if chance() < share] * 2
         write_table(target, name, rows + odd_payloads() if name == "payloads" else rows)

@@ -84,11 +84,15 @@ def listen_fault(element, kind: str, payload: dict) -> str | None:
         return "shape"
     names = [track.get("track_name"), track.get("artist_name"), track.get("release_name", "absent")]
     tags = info.get("tags", [])
-    durations = [(info[key], 24 * 86400 * scale) for key, scale in (("duration", 1), ("duration_ms", 1000)) if key in info]
+    durations = [
+        (info[key], 24 * 86400 * scale) for key, scale in (("duration", 1), ("duration_ms", 1000)) if key in info
+    ]
     ids = [info.get(f"{entity}_mbid") for entity in ("recording", "release", "release_group", "track")]
     ids += [*(info.get("artist_mbids") or []), *(info.get("work_mbids") or [])]
     faults = {
-        "time": "listened_at" in element if kind == "playing_now" else not play_time(element.get("listened_at"), payload),
+        "time": "listened_at" in element
+        if kind == "playing_now"
+        else not play_time(element.get("listened_at"), payload),
         "name": not all((typed(name, str) or "").strip() for name in names),
         "tags": type(tags) is not list or len(tags) > 50 or any(type(tag) is not str or len(tag) > 64 for tag in tags),
         "duration": len(durations) > 1 or any(not 0 < (whole_number(value) or 0) <= most for value, most in durations),
@@ -133,7 +137,9 @@ def text_of(row: dict) -> tuple:
 
 def identified_listens(payloads: list[dict], texts: list[dict]) -> list[dict]:
     known = {}
-    for text in sorted(texts, key=lambda text: (text["submitted"] is None, text["submitted"] or 0, text["recording_msid"])):
+    for text in sorted(
+        texts, key=lambda text: (text["submitted"] is None, text["submitted"] or 0, text["recording_msid"])
+    ):
         known.setdefault(text_of(text), text["recording_msid"])
     listens = (listen for listen in valid_listens(payloads) if listen["kind"] != "playing_now")
     return [{**listen, "known_msid": known.get(text_of(listen))} for listen in listens]
@@ -164,7 +170,9 @@ def playing_now(payloads: list[dict], now: datetime) -> list[dict]:
         repeats = before and track.items() <= before.items() and before["expires_at"] > update["created"]
         if update["kind"] == "playing_now" and not repeats:
             expires = update["created"] + timedelta(seconds=(update["duration_ms"] or 600_000) // 1000)
-            accepted.append({**track, "payload_id": update["payload_id"], "started_at": update["created"], "expires_at": expires})
+            accepted.append(
+                {**track, "payload_id": update["payload_id"], "started_at": update["created"], "expires_at": expires}
+            )
             latest[update["user_id"]] = accepted[-1]
     return [{**row, "is_live": latest[row["user_id"]] is row and row["expires_at"] > now} for row in accepted]
 

@@ -48,7 +48,13 @@ def test_normalization_handles_every_script(spark):
         }
     )
     expected = [
-        {"text": one, "key": names.fold(one, one), "cleaned": names.clean(one), "trimmed": one.strip(), "grams": sorted(names.trigrams(one))}
+        {
+            "text": one,
+            "key": names.fold(one, one),
+            "cleaned": names.clean(one),
+            "trimmed": one.strip(),
+            "grams": sorted(names.trigrams(one)),
+        }
         for one in samples
     ]
     assert_same_rows(result, expected)

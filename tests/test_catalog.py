@@ -33,10 +33,14 @@ def nearest(covers: list[dict], color: list[int], count: int) -> list[dict]:
 def test_color_requests(spark, data_dir):
     covers = [cover for cover in defined(data_dir, "cover_colors") if cover["is_front"]]
     names = {release["release_mbid"]: release["name"] for release in table(data_dir, "releases")}
-    tracks = grouped(sorted(defined(data_dir, "release_tracks"), key=lambda row: (row["medium_no"], row["track_no"])), "release_mbid")
+    tracks = grouped(
+        sorted(defined(data_dir, "release_tracks"), key=lambda row: (row["medium_no"], row["track_no"])), "release_mbid"
+    )
     result = jobs.nearest_cover_colors(spark, data_dir)
     answers, stated = grouped(rows_of(result), "action_id"), result.drop("picked").columns
-    for action in filter(lambda action: action["label"], grouped(table(data_dir, "user_actions"), "kind")["find_color"]):
+    for action in filter(
+        lambda action: action["label"], grouped(table(data_dir, "user_actions"), "kind")["find_color"]
+    ):
         k, rows = action["item_count"] or 25, answers.pop(action["action_id"])
         expected = [
             {
@@ -55,17 +59,26 @@ def test_color_requests(spark, data_dir):
 def test_the_grid_search_is_exact_when_most_covers_are_nearly_black(spark):
     chance = random.Random(8)
     covers = [
-        {"release_mbid": str(number % 50), "caa_id": number, **{name: chance.randrange(spread) for name in colors.CHANNELS}}
+        {
+            "release_mbid": str(number % 50),
+            "caa_id": number,
+            **{name: chance.randrange(spread) for name in colors.CHANNELS},
+        }
         for number, spread in enumerate([1, 5, 256] * 300)
     ]
-    searches = [{**{name: chance.choice([0, 63, 64, 130, 255]) for name in colors.CHANNELS}, "wanted": n} for n in [1, 7, 40, 2000] * 6]
+    searches = [
+        {**{name: chance.choice([0, 63, 64, 130, 255]) for name in colors.CHANNELS}, "wanted": n}
+        for n in [1, 7, 40, 2000] * 6
+    ]
     expected = [
         {**cover, "search": search}
         for search in {str(search): search for search in searches}.values()
         for cover in nearest(covers, [search[name] for name in colors.CHANNELS], search["wanted"])
     ]
     found = colors.nearest_covers(
-        literal_table(spark, "search struct<red:int,green:int,blue:int,wanted:long>", [{"search": one} for one in searches]),
+        literal_table(
+            spark, "search struct<red:int,green:int,blue:int,wanted:long>", [{"search": one} for one in searches]
+        ),
         literal_table(spark, "release_mbid string, caa_id long, red int, green int, blue int", covers),
     )
     assert_same_rows(found, only(expected, *found.columns))
@@ -90,7 +103,9 @@ def test_a_refresh_equals_a_rebuild_and_touches_only_what_edits_reach(spark, sma
     edited_dir, store = make_tables(**catalog, track_texts=[]), Store(spark, out)
 
     versions = grouped(rows_of(documents.refresh_recording_documents(spark, edited_dir, out)), "version")
-    assert versions[1] and {reason for row in versions[2] for reason in row["reasons"]} == {name[:-1] for name in catalog}
+    assert versions[1] and {reason for row in versions[2] for reason in row["reasons"]} == {
+        name[:-1] for name in catalog
+    }
     refreshed = store.read(documents.RECORDING_DOCUMENTS).drop("version", "reasons")
     assert_same_rows(refreshed, defined(edited_dir, "recording_documents"))
 

@@ -18,7 +18,9 @@ def test_a_job_runs_with_its_parameters_and_saves_its_rows(spark, data_dir, out)
     assert_same_rows(spark.read.parquet(out), active_exclusions(spark, data_dir, utc(2020)))
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job", "x"], ["pin_history"], ["pin_history", "x", "color=1"], ["pin_history", "x", "now"]])
+@pytest.mark.parametrize(
+    "arguments", [["no_such_job", "x"], ["pin_history"], ["pin_history", "x", "color=1"], ["pin_history", "x", "now"]]
+)
 def test_bad_calls_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -47,7 +47,12 @@ def test_envelopes_get_their_first_fault(spark, data_dir, payloads, out):
 
 def test_listens_get_their_first_broken_rule(spark, data_dir, payloads):
     expected = [
-        {"payload_id": payload["payload_id"], "position": position, "reject_reason": fault, "payload_ok": not any(faults)}
+        {
+            "payload_id": payload["payload_id"],
+            "position": position,
+            "reject_reason": fault,
+            "payload_ok": not any(faults),
+        }
         for payload, _, _, faults in plain.judged(payloads)
         for position, fault in enumerate(faults)
     ]
@@ -81,11 +86,15 @@ def test_ingest_stores_each_new_listen_once(spark, data_dir, payloads, new_liste
     target = ListenStore(Tables(spark, data_dir), out)
     target.compact()
     stored = target.store.read(LISTENS)
-    assert_same_rows(target.summaries(), summarize(stored.select(*LISTEN_KEY).union(target.tables.listens.select(*LISTEN_KEY))))
+    assert_same_rows(
+        target.summaries(), summarize(stored.select(*LISTEN_KEY).union(target.tables.listens.select(*LISTEN_KEY)))
+    )
     infos = [{**row, "info": json.loads(row["additional_info"] or "{}")} for row in rows_of(stored)]
     assert_same_rows(only(infos, "payload_id", "position", "info"), only(new_listens, "payload_id", "position", "info"))
     passed = sum(not any(faults) for *_, faults in plain.judged(payloads))
-    assert target.store.read(REJECTED).dropna(subset="reject_reason").count() == len(grouped(payloads, "protocol")["native"]) - passed
+    assert target.store.read(REJECTED).dropna(subset="reject_reason").count() == len(
+        grouped(payloads, "protocol")["native"]
+    ) - passed
 
 
 def test_extra_data_is_flattened_at_any_depth(spark, data_dir, payloads):
@@ -144,7 +153,9 @@ def test_an_analytic_increment_never_mixes_catalog_and_submitted_values(spark, d
             "source": source,
             "recording_name": known["name"],
             "artist_name": known["artist_credit_name"],
-            "artist_credit_mbids": [entry["artist_mbid"] for entry in known["credits"] if entry and entry["artist_mbid"]],
+            "artist_credit_mbids": [
+                entry["artist_mbid"] for entry in known["credits"] if entry and entry["artist_mbid"]
+            ],
             "release_mbid": editions.get(mbid),
             "release_name": titles.get(editions.get(mbid)),
         }
@@ -155,11 +166,18 @@ def test_an_analytic_increment_never_mixes_catalog_and_submitted_values(spark, d
 
 def test_summaries_ignore_redeliveries_and_repeated_runs(spark, make_tables, out):
     late = utc(2025, 2, 5)
-    listens = [listen(1, 100), listen(1, 100, created=late), listen(1, 0, created=late), listen(2, 0, created=utc(2026))]
+    listens = [
+        listen(1, 100),
+        listen(1, 100, created=late),
+        listen(1, 0, created=late),
+        listen(2, 0, created=utc(2026)),
+    ]
     folder = make_tables(listens=listens, accounts=[{"user_id": 3, "user_name": "idle"}])
     for _ in range(2):
         result = upkeep.update_user_summaries(spark, folder, out)
-        counts = {row["user_id"]: (row["listen_count"], row["added_count"], row["min_listened_at"]) for row in rows_of(result)}
+        counts = {
+            row["user_id"]: (row["listen_count"], row["added_count"], row["min_listened_at"]) for row in rows_of(result)
+        }
         assert counts == {1: (2, 1, utc(2024)), 2: (0, 0, None), 3: (0, 0, None)}
 
 

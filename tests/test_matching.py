@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.plain import names
 from tests.plain import payloads as plain
 from tests.support import assert_same_rows, defined, grouped, only, rows_of, table
-from tonearm.operators.matching.near_names import index_names, near_names
+from tonearm.operators.matching.near_names import NameIndex
 from tonearm.operators.matching.search import similar_texts
 from tonearm.plans.datasets import NOW, Datasets
 from tonearm.plans.matching import jobs
@@ -21,7 +21,9 @@ from tonearm.sources.tables import literal_table
 @pytest.fixture(scope="module")
 def due(data_dir) -> dict[str, dict]:
     backlog = grouped(defined(data_dir, "mapping_backlog"), "recording_msid")
-    return {text["recording_msid"]: text for text in table(data_dir, "track_texts") if text["recording_msid"] in backlog}
+    return {
+        text["recording_msid"]: text for text in table(data_dir, "track_texts") if text["recording_msid"] in backlog
+    }
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,9 @@ def test_fuzzy_matches_are_true_and_miss_nothing_within_two_edits(spark, data_di
     assert len(grouped(rows, "match_type")) >= 4
     for row in rows:
         for number, tried in names.attempts(due[row["recording_msid"]]).items():
-            apart = {(one["recording_mbid"], one["release_mbid"]): names.distance(tried, one) for one in catalog[number == 1]}
+            apart = {
+                (one["recording_mbid"], one["release_mbid"]): names.distance(tried, one) for one in catalog[number == 1]
+            }
             nearest, _ = min(apart.values())
             if number == row["attempt"]:
                 distance, shortened = apart[row["recording_mbid"], row["release_mbid"]]
@@ -94,8 +98,9 @@ def test_pieces_find_every_name_within_reach(spark):
         return name
 
     asked = {misspelled(name) for name in sorted(known) * 2}
-    index = index_names(literal_table(spark, "block bigint, name string", [{"block": 1, "name": name} for name in known]), 0)
-    found = near_names(literal_table(spark, "asked string", [{"asked": name} for name in asked]), "asked", F.lit(1).cast("long"), index, "known")
+    frames = [literal_table(spark, "name string", [{"name": name} for name in side]) for side in (known, asked)]
+    index = NameIndex(frames[0].selectExpr("name", "1L AS block", "'any' AS kind"), small_block=0)
+    found = index.near(frames[1].toDF("asked"), "asked", "any", F.expr("1L"), "known")
     expected = [
         {"asked": one, "known": other}
         for one in asked
@@ -112,7 +117,8 @@ def test_updating_the_mapping_schedules_retries_and_leaves_nothing_due(spark, da
     for row in rows:
         text = due[row["recording_msid"]]
         exact = songs.get(names.fold(text["artist_name"], text["track_name"]))
-        waited = text["check_again"] - text["last_updated"] if text["check_again"] and text["last_updated"] else timedelta(99)
+        scheduled = text["check_again"] and text["last_updated"]
+        waited = text["check_again"] - text["last_updated"] if scheduled else timedelta(99)
         wait = int(min(max(2 * waited, timedelta(1)), timedelta(32 if text["match_type"] else 1)).total_seconds())
         assert (row["stage"], row["exact_mbid"]) == ("exact" if exact else "fuzzy", exact)
         assert (row["old_match_type"], row["wait_seconds"], row["last_updated"]) == (text["match_type"], wait, NOW)
@@ -133,8 +139,14 @@ def test_trigram_search_is_exact(spark, threshold):
     chance = random.Random(5)
     queries, texts = ({"".join(chance.choices("abcÉ -", k=chance.randrange(25))) for _ in range(120)} for _ in range(2))
     texts |= {query.lower() + "a" for query in queries}
-    frames = (literal_table(spark, "text string", [{"text": text} for text in [*side, None]]) for side in (queries, texts))
-    pairs = ({"query": query, "text": text, "similarity": names.similarity(query, text)} for query in queries for text in texts)
+    frames = (
+        literal_table(spark, "text string", [{"text": text} for text in [*side, None]]) for side in (queries, texts)
+    )
+    pairs = (
+        {"query": query, "text": text, "similarity": names.similarity(query, text)}
+        for query in queries
+        for text in texts
+    )
     assert_same_rows(similar_texts(*frames, threshold), [pair for pair in pairs if pair["similarity"] >= threshold])
 
 
@@ -143,11 +155,18 @@ def test_recording_search(spark, data_dir, catalog):
     for action in grouped(table(data_dir, "user_actions"), "kind")["find_recording"]:
         query = names.clean(action["body"] or "")
         hits = [
-            {**song, "similarity": names.similarity(query, names.clean(f"{song['recording_name']} {song['artist_credit_name']}"))}
+            {
+                **song,
+                "similarity": names.similarity(
+                    query, names.clean(f"{song['recording_name']} {song['artist_credit_name']}")
+                ),
+            }
             for song in catalog[False]
         ]
         hits.sort(key=lambda hit: (-hit["similarity"], hit["release_rank"], hit["recording_mbid"]))
-        expected += [{**action, **hit, "rank": rank} for rank, hit in enumerate(hits[:10], 1) if hit["similarity"] >= 0.3]
+        expected += [
+            {**action, **hit, "rank": rank} for rank, hit in enumerate(hits[:10], 1) if hit["similarity"] >= 0.3
+        ]
     result = jobs.search_recordings(spark, data_dir)
     assert_same_rows(result, only(expected, *result.columns))
 
@@ -168,7 +187,13 @@ def test_albums_load_alike_in_one_batch_or_in_several_replayed(spark, data_dir,
 def external_answers(data_dir: str, key: str, asked: dict[str, tuple]) -> list[dict]:
     def preference(track: dict) -> list:
         kind = {"album": 0, "single": 1, "compilation": 2}.get(track["album_type"], 3)
-        return [kind, *((track[name] is None, track[name] or 0) for name in ("release_date", "album_id", "track_number", "track_id"))]
+        return [
+            kind,
+            *(
+                (track[name] is None, track[name] or 0)
+                for name in ("release_date", "album_id", "track_number", "track_id")
+            ),
+        ]
 
     rows = []
     for service, tracks in grouped(plain.external_tracks(table(data_dir, "payloads")), "service").items():

@@ -28,7 +28,10 @@ def restless_dir(make_tables) -> str:
         {
             "recording_mbid": f"r{number}",
             "length_ms": length,
-            "credits": [{"artist_mbid": f"a{number % 5}", "join_phrase": "ft."}, {"artist_mbid": f"a{number}"}][number % 2 :],
+            "credits": [
+                {"artist_mbid": f"a{number % 5}", "join_phrase": "ft."},
+                {"artist_mbid": f"a{number}"},
+            ][number % 2 :],
         }
         for number, length in enumerate(lengths)
     ]
@@ -37,7 +40,9 @@ def restless_dir(make_tables) -> str:
         second = -1_704_067_200 - 3000 if user == 0 else 86_400 - 3000
         for _ in range(150):
             second += chance.choice([0, 0.5, 25, 170, 200, 200, 480, 500, 501, 83_000])
-            listens += [listen(user, second, f"r{chance.randrange(9)}", artist_credit_id=1)] * chance.choice([1, 1, 2, 4])
+            listens += [
+                listen(user, second, f"r{chance.randrange(9)}", artist_credit_id=1)
+            ] * chance.choice([1, 1, 2, 4])
     return make_tables(listens=listens, recordings=recordings, track_texts=[])
 
 
@@ -50,7 +55,9 @@ def test_sessions_carry_over_midnight_and_through_copies(spark, restless_dir, na
 
 def test_expanding_after_sessions_lets_every_artist_of_a_track_count(spark, make_tables):
     credits = {"duet": ["a", "b"], "solo": ["c"]}
-    recordings = [{"recording_mbid": key, "credits": [{"artist_mbid": one} for one in ids]} for key, ids in credits.items()]
+    recordings = [
+        {"recording_mbid": key, "credits": [{"artist_mbid": one} for one in ids]} for key, ids in credits.items()
+    ]
     played = enumerate(["duet", "solo", "solo"])
     listens = [listen(user, 180 * place, key, artist_credit_id=1) for place, key in played for user in range(6)]
     data = Datasets(spark, make_tables(listens=listens, recordings=recordings))
@@ -76,7 +83,9 @@ def test_long_baskets_are_scored_exactly_without_pairing_them_whole(spark, heavy
     for (_, pair), weight in weights.items():
         scores[pair] += min(weight, 5.0)
         owners[pair] += 1
-    expected = [{"item0": a, "item1": b, "score": score, "owner_count": owners[a, b]} for (a, b), score in scores.items()]
+    expected = [
+        {"item0": a, "item1": b, "score": score, "owner_count": owners[a, b]} for (a, b), score in scores.items()
+    ]
 
     frame = literal_table(spark, "owner int, basket int, item int, amount double, credit int", members)
     scored = score_pairs(frame, PairRule(cap=5, threshold=10, condition="a.credit <> b.credit", basket_size=6))
@@ -98,7 +107,9 @@ def test_history_shards_survive_a_stop_and_do_not_change_the_result(spark, data_
 def test_a_run_overwrites_only_its_own_scores(spark):
     def merge(algorithm: str, run_no: int, **scores: int):
         edges = [{"mbid0": edge[0], "mbid1": edge[1], "score": score} for edge, score in scores.items()]
-        return jobs.merge_edge_scores(store, literal_table(spark, "mbid0 string, mbid1 string, score long", edges), algorithm, run_no)
+        return jobs.merge_edge_scores(
+            store, literal_table(spark, "mbid0 string, mbid1 string, score long", edges), algorithm, run_no
+        )
 
     store = Store(spark)
     merge("short", 1, ab=1, ac=2)
@@ -108,7 +119,9 @@ def test_a_run_overwrites_only_its_own_scores(spark):
         assert stored == {("a", "b", "short", 4, 3), ("a", "c", "short", 2, 1), ("a", "b", "long", 3, 2)}
 
 
-@pytest.mark.parametrize("limits", [BlockLimits(), BlockLimits(users=16, vector=25)], ids=["one block", "many blocks"])
+@pytest.mark.parametrize(
+    "limits", [BlockLimits(), BlockLimits(users=16, tile=4, vector=25)], ids=["one block", "many blocks"]
+)
 def test_user_similarity_is_the_pearson_correlation(spark, limits):
     chance = np.random.default_rng(2)
     counts = chance.poisson(4 / np.arange(1, 301), (70, 300))
@@ -116,7 +129,9 @@ def test_user_similarity_is_the_pearson_correlation(spark, limits):
     counts[60:] = counts[59]
     counts[5] = 0
     counts[5, 7] = 3
-    rows = [listen(int(user), 0, f"r{item}") for user, item in zip(*counts.nonzero()) for _ in range(counts[user, item])]
+    rows = [
+        listen(int(user), 0, f"r{item}") for user, item in zip(*counts.nonzero()) for _ in range(counts[user, item])
+    ]
     active = np.flatnonzero(counts.sum(axis=1) > 5)
     correlation = np.corrcoef(counts[active][:, counts[active].any(axis=0)])
     expected = []
@@ -134,7 +149,7 @@ def test_undefined_correlations_give_no_neighbors(spark, rows):
 
 
 def test_approximate_neighbors_are_true_and_hold_most_strong_ones(spark, data_dir):
-    tastes = Tastes(Datasets(spark, data_dir).recent_listens(TASTE_DAYS), limits=BlockLimits(users=8))
+    tastes = Tastes(Datasets(spark, data_dir).recent_listens(TASTE_DAYS), limits=BlockLimits(tile=8))
     found = grouped(rows_of(similar_users_approx(tastes, seed=1)), "user_id", "other_user_id")
     everyone = grouped(rows_of(similar_users(tastes, k=1000)), "user_id", "other_user_id")
     for pair, (row,) in found.items():

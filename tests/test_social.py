@@ -46,7 +46,9 @@ def test_playlist_edits(spark, data_dir):
 
 def test_one_playlist_may_have_more_edits_than_fit_a_batch(spark, make_tables):
     chance = random.Random(6)
-    kinds = chance.choices(["playlist_add", "playlist_remove", "playlist_move", "playlist_copy"], [4000, 3000, 3000, 2], k=25_000)
+    kinds = chance.choices(
+        ["playlist_add", "playlist_remove", "playlist_move", "playlist_copy"], [4000, 3000, 3000, 2], k=25_000
+    )
     actions = [
         {
             "action_id": number,

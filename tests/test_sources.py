@@ -22,7 +22,16 @@ from tonearm.sources.scratch import materialize, scratch_scope
 from tonearm.sources.store import KEPT_VERSIONS, Store
 from tonearm.sources.tables import Tables, literal_table
 
-AWKWARD_TEXTS = ["", " padded ", 'a "quote", a comma', "back\\slash\\", "two\nlines\r\nthree\r", "\ttab", "#日本語 🎵", "null"]
+AWKWARD_TEXTS = [
+    "",
+    " padded ",
+    'a "quote", a comma',
+    "back\\slash\\",
+    "two\nlines\r\nthree\r",
+    "\ttab",
+    "#日本語 🎵",
+    "null",
+]
 
 
 def test_a_failed_commit_changes_nothing(spark, out):
@@ -86,7 +95,9 @@ def test_increments_are_imported_once_and_a_full_dump_discards_them(spark, out):
     listens, dumps = literal_table(spark, schemas.LISTENS, rows), DumpSeries(spark, f"{out}/dumps")
     listen_dumps.write_analytic_dump(listens.where("user_id = 0"), dumps.next(FULL), FULL)
     for day in (1, 2, 3):
-        listen_dumps.write_analytic_dump(listens, dumps.next(INCREMENTAL), INCREMENTAL, utc(2025, 1, day), utc(2025, 1, day + 1))
+        listen_dumps.write_analytic_dump(
+            listens, dumps.next(INCREMENTAL), INCREMENTAL, utc(2025, 1, day), utc(2025, 1, day + 1)
+        )
     # This file is corrupt on purpose.
     damage = Path(dumps.dump(2, INCREMENTAL).path, "listens", "part-damaged.parquet")
     damage.write_text("not a Parquet file")
@@ -115,7 +126,12 @@ def test_history_files_are_read_plain_or_compressed(spark, tmp_path, out):
         path = tmp_path / "corpus" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(compress(text.encode()))
-    good = {"listened_at": utc(1970, 1, 1, 0, 0, 5), "artist_credit_mbids": ["a", "b"], "release_mbid": None, "recording_mbid": "r"}
+    good = {
+        "listened_at": utc(1970, 1, 1, 0, 0, 5),
+        "artist_credit_mbids": ["a", "b"],
+        "release_mbid": None,
+        "recording_mbid": "r",
+    }
     for _ in range(2):
         history = imports.import_history_corpus(spark, str(tmp_path / "corpus"), out, from_files=True)
         assert_same_rows(history, [{"user_id": user, **good} for user in ("one+1", "two 2", "three")])

@@ -63,7 +63,9 @@ def test_charts_are_cut_before_invalid_rows_are_dropped(spark, make_tables):
     head = plays(400, "abba", None) + plays(300, "ABBA", None) + plays(7, "Abba", None, user=2)
     folder = make_tables(listens=head + plays(9, "broken", "no uuid") + plays(1, "", None) + tail, artists=[])
     for job, top_count in ((jobs.user_top_artists, 700), (jobs.sitewide_top_artists, 507)):
-        rows = [row for row in rows_of(job(spark, folder)) if row["stats_range"] == "all_time" and row.get("user_id") != 2]
+        rows = [
+            row for row in rows_of(job(spark, folder)) if row["stats_range"] == "all_time" and row.get("user_id") != 2
+        ]
         by_rank = {row["rank"]: (row["artist_name"], row["listen_count"], row["total_count"]) for row in rows}
         assert set(by_rank) == set(range(1, 1001)) - {2}
         assert by_rank[1] == ("ABBA", top_count, 1102)
@@ -128,9 +130,13 @@ def test_incremental_popularity_counts_every_listen_once(spark, data_dir, out):
 
 def test_a_sketch_stays_small_and_close_for_a_large_audience(spark):
     def sketch(first: int, last: int):
-        users = spark.range(first, last).selectExpr("id AS user_id", "'hit' AS recording_mbid", "array('star') AS artist_credit_mbids")
+        users = spark.range(first, last).selectExpr(
+            "id AS user_id", "'hit' AS recording_mbid", "array('star') AS artist_credit_mbids"
+        )
         return popularity.sketch_popularity(users)
 
     merged = popularity.merge_sketches(sketch(0, 200_000), sketch(100_000, 300_000))
     assert all(len(row["audience"]) < 17_000 for row in rows_of(merged))
-    assert [row["user_count"] for row in rows_of(popularity.estimate_popularity(merged))] == pytest.approx([300_000] * 2, rel=0.03)
+    assert [
+        row["user_count"] for row in rows_of(popularity.estimate_popularity(merged))
+    ] == pytest.approx([300_000] * 2, rel=0.03)

@@ -69,7 +69,9 @@ def test_each_due_text_is_matched_once(spark, small_dir, feed, out):
     listens, mapping = table(small_dir, "listens"), MappingStore(Datasets(spark, small_dir), out)
     feed("listens", shuffled(listens), lambda stream: ingest.match(stream, mapping, lambda: NOW))
     heard = {row["recording_msid"] for row in listens}
-    expected = [{**row, "times_tried": 1} for row in rows_of(update_mapping(spark, small_dir)) if row["recording_msid"] in heard]
+    expected = [
+        {**row, "times_tried": 1} for row in rows_of(update_mapping(spark, small_dir)) if row["recording_msid"] in heard
+    ]
     assert expected
     assert_same_rows(mapping.tried(), expected)
 
@@ -85,8 +87,12 @@ def test_summaries_count_repeats_once_across_batches_and_compactions(spark, data
 def test_daily_counts_stay_when_their_state_is_let_go(spark, data_dir, feed, out):
     listens, store = sorted(table(data_dir, "listens"), key=lambda row: row["created"]), Store(spark, out)
     query = feed("listens", listens, lambda stream: counters.track_daily_counts(stream, store))
-    days = Counter(created.date() for *_, created in {tuple(row.values()) for row in only(listens, *LISTEN_KEY, "created")})
-    expected = [{"arrival_day": day, "listen_count": n, "is_live": (max(days) - day).days < 3} for day, n in days.items()]
+    days = Counter(
+        created.date() for *_, created in {tuple(row.values()) for row in only(listens, *LISTEN_KEY, "created")}
+    )
+    expected = [
+        {"arrival_day": day, "listen_count": n, "is_live": (max(days) - day).days < 3} for day, n in days.items()
+    ]
     assert_same_rows(counters.daily_counts(store), expected)
     recent = sum(n + 1 for day, n in days.items() if (max(days) - day).days <= 3)
     assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) <= recent
@@ -102,7 +108,11 @@ def test_recent_listens_go_by_event_time(spark, data_dir, feed, out):
 
 def test_playing_now_ignores_repeats_and_forgets_finished_tracks(spark, data_dir, feed, out):
     track = {"track_name": "Loop", "artist_name": "Band", "additional_info": {"duration": 3 * 3600}}
-    update = {"protocol": "native", "user_id": -1, "body": json.dumps({"listen_type": "playing_now", "payload": [{"track_metadata": track}]})}
+    update = {
+        "protocol": "native",
+        "user_id": -1,
+        "body": json.dumps({"listen_type": "playing_now", "payload": [{"track_metadata": track}]}),
+    }
     hourly = [{**update, "payload_id": -hours, "received_at": NOW - timedelta(hours=hours)} for hours in range(1, 300)]
     payloads, store = plain.in_arrival_order(table(data_dir, "payloads") + hourly, "native"), Store(spark, out)
     query = feed("payloads", payloads, lambda stream: playing_now.track_playing_now(stream, store))

@@ -34,8 +34,8 @@ def as_list(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    """The text of a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The text of a JSON string, the only kind of value that casts to binary."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_integer(value: Column) -> Column:

@@ -110,7 +110,9 @@ def find_by_color(actions: DataFrame, colors: DataFrame, releases: DataFrame, se
     color = ", ".join(f"int(conv(substr(label, {2 * i + 1}, 2), 16, 10)) AS {name}" for i, name in enumerate(CHANNELS))
     requests = (
         of_kind(actions, "find_color")
-        .selectExpr("action_id", f"{size} AS size", f"struct({color}, {SHORTLIST_FACTOR}L * {size} AS wanted) AS search")
+        .selectExpr(
+            "action_id", f"{size} AS size", f"struct({color}, {SHORTLIST_FACTOR}L * {size} AS wanted) AS search"
+        )
         .where("size > 0")
     )
     shuffled = Window.partitionBy("action_id").orderBy(draw(seed, "action_id", *COVER_KEY), "rank")

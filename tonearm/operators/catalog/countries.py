@@ -14,7 +14,11 @@ def area_countries(areas: DataFrame) -> DataFrame:
     climb ends when no chain uses the whole reach, which also leaves cycles and dead ends behind.
     """
     pointers = areas.selectExpr(
-        "area_id", "if(alpha2 IS NULL, parent_id, area_id) AS top_id", "int(alpha2 IS NULL) AS depth", "alpha2", "alpha3"
+        "area_id",
+        "if(alpha2 IS NULL, parent_id, area_id) AS top_id",
+        "int(alpha2 IS NULL) AS depth",
+        "alpha2",
+        "alpha3",
     )
     reach = deepest = 0
     while deepest == reach:

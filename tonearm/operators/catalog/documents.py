@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tonearm.functions.catalog_fields import credited_ids, credits, track_recordings, voted_tags
 from tonearm.functions.lists import collect_in_order, elements, having, nulls_last, or_empty, sort_structs
 from tonearm.operators.rows import labeled, union_all
-from tonearm.operators.skew import lookup
 
 _TAG_FIELDS = ("tag", "votes", "is_genre")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.lists import elements
 from tonearm.operators.rows import first_by, labeled
+from tonearm.operators.skew import lookup, with_keys_in
 
 
 def _known_ids(table: DataFrame, id_column: str) -> DataFrame:
@@ -29,13 +30,13 @@ def resolve_entities(
     key = ["entity", "original_mbid"]
     tables = {"artist": artists, "release": releases, "recording": recordings}
     known = labeled("entity", {entity: _known_ids(table, f"{entity}_mbid") for entity, table in tables.items()})
-    found = first_by(known.join(asked.select(*key).distinct(), key, "left_semi"), key, [F.col("place") == 0, "mbid"])
+    found = first_by(with_keys_in(known, asked, *key), key, [F.col("place") == 0, "mbid"])
     canonical = {
         "release": canonical_releases.selectExpr("release_mbid AS mbid", "canonical_release_mbid AS best"),
         "recording": recording_redirects.selectExpr("recording_mbid AS mbid", "canonical_recording_mbid AS best"),
     }
     answers = found.join(labeled("entity", canonical), ["entity", "mbid"], "left")
-    return asked.join(answers, key, "left").selectExpr(
+    return lookup(asked, answers, key).selectExpr(
         "action_id",
         "position",
         *key,

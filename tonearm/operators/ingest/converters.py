@@ -72,7 +72,8 @@ def _form_entries(payloads: DataFrame) -> DataFrame:
         }
     )
     is_field = {
-        field: F.col("name") == F.when(is_legacy, legacy).otherwise(modern) for field, (modern, legacy) in FORM_KEYS.items()
+        field: F.col("name") == F.when(is_legacy, legacy).otherwise(modern)
+        for field, (modern, legacy) in FORM_KEYS.items()
     }
     return (
         fields.where("entry_no IS NOT NULL")

@@ -41,10 +41,8 @@ def flatten_additional_info(judged: DataFrame) -> DataFrame:
     leaves = F.arrow_udf(_leaf_maps, "map<string,string>")
     return (
         judged.where("payload_ok")
-        .selectExpr(
-            "payload_id",
-            f"posexplode(from_json(body, '{_INFO_AS_SENT}').payload.track_metadata.additional_info) AS (position, info)",
-        )
+        .withColumn("sent", F.from_json("body", _INFO_AS_SENT))
+        .selectExpr("payload_id", "posexplode(sent.payload.track_metadata.additional_info) AS (position, info)")
         .where("info IS NOT NULL")
         .select("payload_id", "position", F.explode(leaves("info")).alias("path", "value_json"))
         .selectExpr(

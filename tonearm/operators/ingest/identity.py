@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.ids import uuid_from_digest
 from tonearm.functions.times import from_micros
 from tonearm.operators.rows import first_by, not_yet_in
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, with_keys_in
 from tonearm.sources.schemas import LISTEN_KEY
 
 TEXT_FIELDS = ("track_name", "artist_name", "release_name", "track_number", "duration_ms")
@@ -29,7 +29,7 @@ def assign_msids(listens: DataFrame, known_texts: DataFrame) -> DataFrame:
     """
     keyed = listens.withColumn("text_key", text_key())
     known = known_texts.select(text_key().alias("text_key"), "submitted", F.col("recording_msid").alias("known_msid"))
-    relevant = known.join(keyed, "text_key", "left_semi")
+    relevant = with_keys_in(known, keyed, "text_key")
     earliest = first_by(relevant, ["text_key"], [F.isnull("submitted"), "submitted", "known_msid"])
     msid = F.coalesce("known_msid", uuid_from_digest("text_key"))
     return lookup(keyed, earliest, "text_key").select(*listens.columns, "known_msid", msid.alias("recording_msid"))
@@ -47,7 +47,9 @@ def unseen_listens(batch: DataFrame, stored: DataFrame) -> DataFrame:
     spans = batch.groupBy(F.year("listened_at")).agg(
         F.unix_micros(F.min("listened_at")).alias("first"), F.unix_micros(F.max("listened_at")).alias("last")
     )
-    touched = (F.col("listened_at").between(from_micros(span.first), from_micros(span.last)) for span in spans.collect())
+    touched = (
+        F.col("listened_at").between(from_micros(span.first), from_micros(span.last)) for span in spans.collect()
+    )
     return not_yet_in(batch, stored.where(reduce(or_, touched, F.lit(False))), LISTEN_KEY)
 
 

@@ -43,7 +43,9 @@ def open_envelopes(payloads: DataFrame) -> DataFrame:
     fits = F.octet_length("body") <= MAX_LISTENS * MAX_LISTEN_BYTES
     document = F.col("document")
     parsed = evaluate_once(native, document=F.when(fits, parse_object("body")))
-    opened = evaluate_once(parsed, listen_type=as_string(document["listen_type"]), elements=as_list(document["payload"]))
+    opened = evaluate_once(
+        parsed, listen_type=as_string(document["listen_type"]), elements=as_list(document["payload"])
+    )
     reason = _first_broken(
         {
             "no_user": F.isnotnull("user_id"),
@@ -105,12 +107,16 @@ def _broken_rule(listen: Column) -> Column:
             "time": F.when(F.col("listen_type") == "playing_now", time.isNull()).otherwise(
                 is_plausible_second(as_integer_or_digits(time))
             ),
-            "name": is_name(track["track_name"]) & is_name(track["artist_name"]) & if_present(track["release_name"], is_name),
+            "name": is_name(track["track_name"])
+            & is_name(track["artist_name"])
+            & if_present(track["release_name"], is_name),
             "tags": if_present(info["tags"], is_tag_list),
             "duration": (info["duration"].isNull() | info["duration_ms"].isNull())
             & is_duration("duration", MAX_DURATION_SECONDS)
             & is_duration("duration_ms", MAX_DURATION_SECONDS * 1000),
-            "mbid": reduce(and_, (is_blank(info[key]) | are_ids(as_list(info[key])) for key in ID_LIST_KEYS), single_ids),
+            "mbid": reduce(
+                and_, (is_blank(info[key]) | are_ids(as_list(info[key])) for key in ID_LIST_KEYS), single_ids
+            ),
             "nul": ~(F.col("mentions_nul") & _has_nul(fields["track_metadata"])),
         }
     )
@@ -128,34 +134,28 @@ def judge_listens(envelopes: DataFrame) -> DataFrame:
 
 def listen_verdicts(judged: DataFrame) -> DataFrame:
     """One row per listen of an accepted envelope, with its `reject_reason` and whether the whole payload passes."""
-    verdicts = judged.selectExpr("payload_id", "posexplode(reasons) AS (position, reject_reason)", "payload_ok", "elements")
+    verdicts = judged.selectExpr(
+        "payload_id", "posexplode(reasons) AS (position, reject_reason)", "payload_ok", "elements"
+    )
     rejected = F.when(F.isnotnull("reject_reason"), F.to_json(F.get("elements", "position")))
     return verdicts.withColumn("rejected_listen", rejected).drop("elements")
 
 
-def rejections(judged: DataFrame) -> DataFrame:
-    """The payloads that are turned down, body included, with the reason for the envelope or for each listen."""
-    return judged.where("NOT payload_ok").selectExpr(
-        "payload_id",
-        "user_id",
-        "received_at",
-        "coalesce(reject_reason, array_compact(reasons)[0]) AS reject_reason",
-        "reasons AS listen_reasons",
-        "body",
-    )
-
-
-def submitted_listens(judged: DataFrame) -> DataFrame:
-    """The typed, trimmed listens of the payloads that pass as a whole, playing-now updates included."""
+def outcomes(judged: DataFrame) -> DataFrame:
+    """In one pass, the typed and trimmed listens of each passing payload and a `rejection` for each other payload."""
+    rejection = """if(payload_ok, NULL, struct(
+        payload_id, user_id, received_at, coalesce(reject_reason, array_compact(reasons)[0]) AS reject_reason,
+        reasons AS listen_reasons, body)) AS rejection"""
     fields, track, info = (F.col(f"listen.{part}") for part in ("fields", "track", "info"))
     number = info["track_number"]
     is_zero = (F.to_json(number).try_cast("double") == 0).eqNullSafe(True)
     artist_ids = F.transform(as_list(info["artist_mbids"]), lambda value: non_empty(as_string(value)))
     duration = F.coalesce(as_integer_or_digits(info["duration"]) * 1000, as_integer_or_digits(info["duration_ms"]))
     return (
-        judged.where("payload_ok")
-        .selectExpr("*", "posexplode(listens) AS (position, listen)")
+        judged.selectExpr("*", rejection)
+        .selectExpr("*", "posexplode_outer(if(payload_ok, listens, NULL)) AS (position, listen)")
         .select(
+            "rejection",
             "payload_id",
             "position",
             "user_id",
@@ -170,3 +170,13 @@ def submitted_listens(judged: DataFrame) -> DataFrame:
             F.to_json(track["additional_info"]).alias("additional_info"),
         )
     )
+
+
+def passed(payload_outcomes: DataFrame) -> DataFrame:
+    """The listens among `outcomes`, playing-now updates included."""
+    return payload_outcomes.where("position IS NOT NULL").drop("rejection")
+
+
+def rejections(payload_outcomes: DataFrame) -> DataFrame:
+    """The payloads that were turned down, body included, with the reason for the envelope or for each listen."""
+    return payload_outcomes.where("position IS NULL").select("rejection.*")

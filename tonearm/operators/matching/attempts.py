@@ -17,7 +17,9 @@ REMASTER_SUFFIX = r"(?Us)(?<!\s)\s+-\s+\d{4}.*master"
 
 def shortened(name: str, separators: Sequence[str]) -> Column:
     """The cleaned name up to the first listed separator that it has; null without one, or if nothing is left."""
-    cases = " ".join(f"WHEN contains({name}, '{mark}') THEN substring_index({name}, '{mark}', 1)" for mark in separators)
+    cases = " ".join(
+        f"WHEN contains({name}, '{mark}') THEN substring_index({name}, '{mark}', 1)" for mark in separators
+    )
     return non_empty(cleaned(F.expr(f"CASE {cases} END")))
 
 

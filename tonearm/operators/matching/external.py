@@ -60,23 +60,35 @@ def merge_albums(parsed: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str
     """
     usable = parsed.where("service IS NOT NULL")
     mention = "struct(received_at, payload_id, -place AS earliness) AS mention"
+    albums = usable.where("album_id IS NOT NULL").withColumn("place", F.lit(0))
+    tracks = usable.selectExpr("*", "posexplode(tracks) AS (place, track)")
+    artists = usable.selectExpr("*", "posexplode(concat(flatten(tracks.artists), artists)) AS (place, artist)")
     mentions = {
-        "albums": usable.where("album_id IS NOT NULL").withColumn("place", F.lit(0)).selectExpr(
-            "service", "album_id", "album_name", "album_type", "release_date", "artists.artist_id AS artist_ids",
-            f"received_at + INTERVAL {ALBUM_LIFE_DAYS} DAYS AS expires_at", mention,
-        ),
-        "tracks": usable.selectExpr("*", "posexplode(tracks) AS (place, track)").selectExpr(
-            "service", "track.track_id", "track.track_name", "track.track_number",
-            "track.artists.artist_id AS artist_ids", "album_id", "release_date", mention,
+        "albums": albums.selectExpr(
+            "service",
+            "album_id",
+            "album_name",
+            "album_type",
+            "release_date",
+            "artists.artist_id AS artist_ids",
+            f"received_at + INTERVAL {ALBUM_LIFE_DAYS} DAYS AS expires_at",
+            mention,
         ),
-        "artists": usable.selectExpr("*", "posexplode(concat(flatten(tracks.artists), artists)) AS (place, artist)").selectExpr(
-            "service", "artist.*", mention
+        "tracks": tracks.selectExpr(
+            "service",
+            "track.track_id",
+            "track.track_name",
+            "track.track_number",
+            "track.artists.artist_id AS artist_ids",
+            "album_id",
+            "release_date",
+            mention,
         ),
+        "artists": artists.selectExpr("service", "artist.*", mention),
     }
-    return {
-        name: last_by(rows.unionByName(stored[name]) if name in stored else rows, ["service", ENTITY_KEYS[name]], ["mention"])
-        for name, rows in mentions.items()
-    }
+    for name, rows in stored.items():
+        mentions[name] = mentions[name].unionByName(rows)
+    return {name: last_by(rows, ["service", ENTITY_KEYS[name]], ["mention"]) for name, rows in mentions.items()}
 
 
 def artist_links(owners: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.matching.attempts import name_forms
-from tonearm.operators.matching.near_names import MAX_EDITS, SMALL_BLOCK, index_names, near_names
+from tonearm.operators.matching.near_names import MAX_EDITS, NameIndex
 from tonearm.operators.rows import first_by
 from tonearm.operators.skew import lookup
 from tonearm.sources.scratch import materialize
@@ -28,7 +28,7 @@ def _block(kind: str, *keys: str) -> Column:
 class FuzzyMatcher:
     """Searchable forms of the rows of a lookup index. Build it once and use it for any number of batches."""
 
-    def __init__(self, lookup_index: DataFrame, small_block: int = SMALL_BLOCK):
+    def __init__(self, lookup_index: DataFrame):
         forms = name_forms("artist_credit_name", "recording_name", "release_name")
         self._candidates = materialize(
             lookup_index.withColumns(forms)
@@ -46,14 +46,14 @@ class FuzzyMatcher:
             F.struct(F.lit(kind).alias("kind"), _block(kind, *keys).alias("block"), F.expr(name).alias("name"))
             for kind, (name, keys) in kinds.items()
         ]
-        self._names = index_names(self._candidates.select(F.inline(F.array(*entries))).dropna(), small_block)
+        self._names = NameIndex(self._candidates.select(F.inline(F.array(*entries))).dropna())
 
     def _near(self, asked: DataFrame, name: str, kind: str, keys: list[str], found: str) -> DataFrame:
-        return near_names(asked, name, _block(kind, *keys), self._names.where(F.col("kind") == kind), found)
+        return self._names.near(asked, name, kind, _block(kind, *keys), found)
 
     def _find_candidates(self, spellings: DataFrame) -> DataFrame:
         songs = spellings.select(*_SONG).distinct()
-        artists = self._near(songs.select("artist_name"), "artist_name", "artists", [], "artist")
+        artists = self._near(spellings.select("artist_name").distinct(), "artist_name", "artists", [], "artist")
         by_artist = lookup(songs, artists, "artist_name", "inner")
         by_artist = self._near(by_artist, "track_name", "titles_of_artist", ["artist"], "title")
         by_title = self._near(songs, "artist_name", "artists_of_title", ["track_name"], "artist")
@@ -61,7 +61,9 @@ class FuzzyMatcher:
 
         asked = materialize(spellings.join(near_songs, _SONG))
         song = ["artist", "title"]
-        editions = self._near(asked.where("release_name <> ''"), "release_name", "releases_of_song", song, "full_release")
+        editions = self._near(
+            asked.where("release_name <> ''"), "release_name", "releases_of_song", song, "full_release"
+        )
         with_release = editions.join(self._candidates.where("with_release"), [*song, "full_release"])
         without = asked.where("release_name = ''").join(self._candidates.where("NOT with_release"), song)
         return with_release.unionByName(without)
@@ -93,7 +95,14 @@ class FuzzyMatcher:
             .withColumn("distance", F.greatest("artist_distance", "track_distance", "release_distance"))
         )
         song_distance = F.expr("artist_distance + track_distance")
-        nearest = ["distance", "candidate_shortened", song_distance, "release_distance", "release_rank", "recording_mbid"]
+        nearest = [
+            "distance",
+            "candidate_shortened",
+            song_distance,
+            "release_distance",
+            "release_rank",
+            "recording_mbid",
+        ]
         grade = f"""CASE
             WHEN distance IS NULL THEN '{NO_MATCH}'
             WHEN attempt > 2 OR candidate_shortened THEN 'low_quality'

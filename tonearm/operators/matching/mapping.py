@@ -41,7 +41,9 @@ def exact_match(texts: DataFrame, lookup_index: DataFrame) -> DataFrame:
 
     def hits(with_release: bool, key: str, name: str) -> DataFrame:
         rows = lookup_index.where(F.col("with_release") == with_release)
-        return rows.selectExpr(f"lookup_key AS {key}", f"struct(recording_mbid, release_mbid, artist_credit_id) AS {name}")
+        return rows.selectExpr(
+            f"lookup_key AS {key}", f"struct(recording_mbid, release_mbid, artist_credit_id) AS {name}"
+        )
 
     names = ["artist_name", "track_name", "release_name"]
     keyed = texts.select(
@@ -50,11 +52,13 @@ def exact_match(texts: DataFrame, lookup_index: DataFrame) -> DataFrame:
         lookup_key("artist_name", "track_name").alias("song_key"),
         F.when(F.col("release_name") != "", lookup_key(*names)).alias("edition_key"),
     )
-    found = lookup(lookup(keyed, hits(True, "edition_key", "edition"), "edition_key"), hits(False, "song_key", "song"), "song_key")
+    by_edition = lookup(keyed, hits(True, "edition_key", "edition"), "edition_key")
+    found = lookup(by_edition, hits(False, "song_key", "song"), "song_key")
     return found.selectExpr(
         "recording_msid",
         *names,
-        "CASE WHEN edition IS NOT NULL THEN 'with_release' WHEN song IS NOT NULL THEN 'without_release' ELSE 'none' END AS stage",
+        """CASE WHEN edition IS NOT NULL THEN 'with_release' WHEN song IS NOT NULL THEN 'without_release'
+           ELSE 'none' END AS stage""",
         "coalesce(edition, song) AS hit",
     ).select("recording_msid", *names, "stage", "hit.*")
 

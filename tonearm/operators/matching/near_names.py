@@ -8,7 +8,6 @@ place, so an equi-join on pieces finds it (Li, Deng, Wang and Feng, "Pass-Join",
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.skew import lookup, with_group_totals
 from tonearm.sources.scratch import materialize
 
 MAX_EDITS = 5
@@ -26,44 +25,47 @@ _START = "int(piece_no * size DIV (reach + 1))"
 _WIDTH = f"int((piece_no + 1) * size DIV (reach + 1)) - {_START}"
 
 
-def index_names(names: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Index a table with a `name` and a long `block`. Other columns are kept, for choosing parts of the index."""
-    sized = with_group_totals(names.distinct(), ["block"], ["name"], {"block_size": F.lit(1)})
-    return materialize(
-        sized.selectExpr("*", f"block_size > {small_block} AS is_cut", "length(name) AS size")
-        .selectExpr("*", f"if(is_cut, {_reach('size')}, {MAX_EDITS}) AS reach")
-        .selectExpr("*", "explode(sequence(0, if(is_cut, reach, 0))) AS piece_no")
-        .selectExpr(
-            *names.columns,
-            "is_cut",
-            "reach",
-            f"if(is_cut, xxhash64(block, size, piece_no, substr(name, {_START} + 1, {_WIDTH})), block) AS piece",
-        )
-    )
+def _piece(name: str, shift: str = "0") -> str:
+    letters = f"substr({name}, {_START} + {shift} + 1, {_WIDTH})"
+    return f"if(is_cut, xxhash64(block, size, piece_no, {letters}), block) AS piece"
+
 
+class NameIndex:
+    """An index of a table with a `name`, a long `block`, and a `kind` that tells families of blocks apart."""
 
-def near_names(asked: DataFrame, name: str, block: Column, index: DataFrame, found: str) -> DataFrame:
-    """Join each distinct row to the indexed names of its block that are within reach of `name`, as column `found`."""
-    cut_blocks = index.where("is_cut").select("block", "is_cut").distinct()
-    surplus = f"(length({name}) - size)"
-    slack = "(reach - piece_no)"
-    shifts = f"sequence(greatest(-piece_no, {surplus} - {slack}), least(piece_no, {surplus} + {slack}))"
-    probes = (
-        lookup(asked.distinct().withColumn("block", block), cut_blocks, "block")
-        .selectExpr("*", f"if(is_cut, {MAX_EDITS}, 0) AS leeway")
-        .selectExpr("*", f"explode(sequence(greatest(length({name}) - leeway, 0), length({name}) + leeway)) AS size")
-        .selectExpr("*", f"least(leeway, {_reach('size')}) AS reach")
-        .where(f"abs({surplus}) <= reach")
-        .selectExpr("*", "explode(sequence(0, reach)) AS piece_no")
-        .selectExpr("*", f"explode({shifts}) AS shift")
-        .selectExpr(
-            *asked.columns,
-            f"if(is_cut, xxhash64(block, size, piece_no, substr({name}, {_START} + shift + 1, {_WIDTH})), block) AS piece",
+    def __init__(self, names: DataFrame, small_block: int = SMALL_BLOCK):
+        names = materialize(names.distinct())
+        sizes = names.groupBy("block").count()
+        self._cut_blocks = materialize(sizes.where(F.col("count") > small_block).selectExpr("block", "true AS is_cut"))
+        self._pieces = materialize(
+            names.join(self._cut_blocks, "block", "left")
+            .selectExpr("*", "length(name) AS size")
+            .selectExpr("*", f"if(is_cut, {_reach('size')}, {MAX_EDITS}) AS reach")
+            .selectExpr("*", "explode(sequence(0, if(is_cut, reach, 0))) AS piece_no")
+            .selectExpr("kind", "name", "reach", _piece("name"))
+        )
+
+    def near(self, asked: DataFrame, name: str, kind: str, block: Column, found: str) -> DataFrame:
+        """Join rows without repeats to the names of their block that are within reach of `name`, as column `found`."""
+        surplus = f"(length({name}) - size)"
+        slack = "(reach - piece_no)"
+        shifts = f"sequence(greatest(-piece_no, {surplus} - {slack}), least(piece_no, {surplus} + {slack}))"
+        sizes = f"sequence(greatest(length({name}) - leeway, 0), length({name}) + leeway)"
+        probes = (
+            asked.withColumn("block", block)
+            .join(self._cut_blocks, "block", "left")
+            .selectExpr("*", f"if(is_cut, {MAX_EDITS}, 0) AS leeway")
+            .selectExpr("*", f"explode({sizes}) AS size")
+            .selectExpr("*", f"least(leeway, {_reach('size')}) AS reach")
+            .where(f"abs({surplus}) <= reach")
+            .selectExpr("*", "explode(sequence(0, reach)) AS piece_no")
+            .selectExpr("*", f"explode({shifts}) AS shift")
+            .selectExpr(*asked.columns, _piece(name, "shift"))
+        )
+        known = self._pieces.where(F.col("kind") == kind).selectExpr("piece", "reach", f"name AS {found}")
+        return (
+            probes.join(known, "piece")
+            .where(f"levenshtein({name}, {found}, {MAX_EDITS}) BETWEEN 0 AND reach")
+            .select(*asked.columns, found)
+            .distinct()
         )
-    )
-    return (
-        probes.join(index.selectExpr("piece", "reach", f"name AS {found}"), "piece")
-        .where(f"levenshtein({name}, {found}, {MAX_EDITS}) BETWEEN 0 AND reach")
-        .select(*asked.columns, found)
-        .distinct()
-    )

@@ -38,7 +38,9 @@ def similar_texts(queries: DataFrame, texts: DataFrame, threshold: float) -> Dat
         .where(f"count > 0 AND commoner + {_WITNESSES} >= {threshold}D * query_size - 1e-9")
         .drop("count")
     )
-    postings = spread(known, "text_id").selectExpr("text_id", "size(text_grams) AS text_size", "explode(text_grams) AS gram")
+    postings = spread(known, "text_id").selectExpr(
+        "text_id", "size(text_grams) AS text_size", "explode(text_grams) AS gram"
+    )
     candidates = (
         postings.join(probes, "gram")
         .withColumn("needed", F.expr(f"ceil({threshold / (1 + threshold)}D * (query_size + text_size) - 1e-9)"))
@@ -73,7 +75,9 @@ def search_users(actions: DataFrame, accounts: DataFrame, neighbors: DataFrame,
     searches = of_kind(actions, "find_user").selectExpr("action_id", "user_id AS searcher_id", "body AS query")
     names = accounts.selectExpr("user_id", "user_name AS text")
     hits = similar_texts(searches.select("query"), names.select("text"), NAME_SIMILARITY).join(names, "text")
-    tastes = neighbors.selectExpr("user_id AS searcher_id", "other_user_id AS user_id", "similarity AS taste_similarity")
+    tastes = neighbors.selectExpr(
+        "user_id AS searcher_id", "other_user_id AS user_id", "similarity AS taste_similarity"
+    )
     return (
         lookup(searches, top_k(hits, ["query"], [F.desc("similarity"), "text"], size), "query", "inner")
         .join(tastes, ["searcher_id", "user_id"], "left")
@@ -90,7 +94,11 @@ def search_playlists(actions: DataFrame, playlists: DataFrame, accounts: DataFra
     fields = playlists.selectExpr("playlist_id", "explode(array(name, description)) AS text")
     hits = similar_texts(searches.select("query"), fields.select("text"), PLAYLIST_SIMILARITY)
     described = playlists.select(
-        "playlist_id", "name", "is_public", trigrams("name").alias("name_grams"), trigrams("description").alias("description_grams")
+        "playlist_id",
+        "name",
+        "is_public",
+        trigrams("name").alias("name_grams"),
+        trigrams("description").alias("description_grams"),
     )
 
     def jaccard(field: str) -> str:
@@ -109,8 +117,12 @@ def search_playlists(actions: DataFrame, playlists: DataFrame, accounts: DataFra
     shown = ["playlist_id", "name", "name_similarity", "description_similarity"]
     order = [F.desc("name_similarity"), F.desc("description_similarity"), "playlist_id"]
 
-    best_public = top_k_with_totals(matches.where("is_public"), ["query"], order, size, ["playlist_id"], {"all": F.lit(1)})
-    public = lookup(searches, best_public, "query", "inner").selectExpr("action_id", *shown, "if(rank = 1, `all`, 0) AS tally")
+    best_public = top_k_with_totals(
+        matches.where("is_public"), ["query"], order, size, ["playlist_id"], {"all": F.lit(1)}
+    )
+    public = lookup(searches, best_public, "query", "inner").selectExpr(
+        "action_id", *shown, "if(rank = 1, `all`, 0) AS tally"
+    )
     viewers = playlist_members(playlists.where("NOT is_public"), accounts).select("user_id", "playlist_id").distinct()
     private = matches.join(viewers, "playlist_id").join(searches, ["query", "user_id"])
     visible = public.unionByName(private.selectExpr("action_id", *shown, "1L AS tally"))

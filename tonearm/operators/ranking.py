@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.operators.skew import salt
+from tonearm.session import task_count
 from tonearm.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -33,8 +34,9 @@ def top_k_with_totals(
 ) -> DataFrame:
     """Like `top_k`, adding the sums of `totals` over the whole group. `k` may be a column that differs by group.
 
-    Each group is split by a hash of `spread_by`. Every part passes on its own top `k` and its subtotals, so the
-    input is read once and the second step sees a bounded number of rows per group.
+    Each group is split by a hash of `spread_by`, or by the `_salt` that the rows are already partitioned on. Every
+    part passes on its own top `k` and its subtotals, so the input is read once and the second step sees a bounded
+    number of rows per group.
     """
     rank = F.rank() if ties else F.row_number()
     part = Window.partitionBy(*keys, "_salt").orderBy(*order)
@@ -45,7 +47,7 @@ def top_k_with_totals(
     subtotals = {
         name: F.when(leads_part, F.sum(value).over(part.rowsBetween(*everything))) for name, value in totals.items()
     }
-    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    salted = rows if "_salt" in rows.columns else rows.withColumn("_salt", salt(rows, spread_by))
     finalists = salted.withColumns({"rank": rank.over(part), **subtotals}).where(F.col("rank") <= k)
     sums = {name: F.sum(name).over(group.rowsBetween(*everything)) for name in totals}
     return finalists.withColumns({"rank": rank.over(group), **sums}).where(F.col("rank") <= k).drop("_salt")
@@ -71,8 +73,10 @@ def running_count(rows: DataFrame, keys: Sequence[str], order: Order, counted: C
     placed = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     ranges = placed.groupBy(*keys, "_range").agg(F.count_if(counted).alias("_size"))
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    count = F.col("_before") + F.count_if(counted).over(so_far)
-    return placed.join(_with_before(ranges, keys), [*keys, "_range"]).select(*rows.columns, count.alias(name))
+    in_ranges = placed.repartitionById(task_count(rows.sparkSession), "_range")
+    local = in_ranges.withColumn(name, F.count_if(counted).over(so_far))
+    count = F.col("_before") + F.col(name)
+    return local.join(_with_before(ranges, keys), [*keys, "_range"]).select(*rows.columns, count.alias(name))
 
 
 def _with_before(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -60,9 +60,13 @@ def fresh_releases(albums: DataFrame, release_dimension: DataFrame, listens: Dat
     )
 
 
-def user_fresh_releases(albums: DataFrame, listens: DataFrame, pivot: date, threshold: int = MIN_CONFIDENCE) -> DataFrame:
+def user_fresh_releases(
+    albums: DataFrame, listens: DataFrame, pivot: date, threshold: int = MIN_CONFIDENCE
+) -> DataFrame:
     """Rank fresh albums for each user by `confidence`: their listens to the album's artists, added up."""
-    by_artist = albums.selectExpr("release_mbid", "size(artist_mbids) AS artists", "explode(artist_mbids) AS artist_mbid")
+    by_artist = albums.selectExpr(
+        "release_mbid", "size(artist_mbids) AS artists", "explode(artist_mbids) AS artist_mbid"
+    )
     played = listens.selectExpr("user_id", "explode(artist_credit_mbids) AS artist_mbid")
     confident = (
         played.groupBy("user_id", "artist_mbid")

@@ -9,7 +9,7 @@ from tonearm.operators.actions import of_kind
 from tonearm.operators.ranking import number_rows, top_k, top_k_with_totals
 from tonearm.operators.rows import first_by
 from tonearm.operators.similarity.items import both_ways
-from tonearm.operators.skew import explode_range, lookup
+from tonearm.operators.skew import explode_range, lookup, with_keys_in
 from tonearm.sources.scratch import materialize
 
 RADIO_NEIGHBORS = 100
@@ -20,7 +20,9 @@ ARTIST_RADIO_MODES = {"easy": (2, 0), "medium": (4, 3), "hard": (10, 10)}
 _STATION = ["label", "tags", "band_low", "band_high", "item_count"]
 
 
-def _pick_tagged(stations: DataFrame, percentiles: DataFrame, in_band: bool, seed: int, taken: DataFrame | None = None):
+def _pick_tagged(
+    stations: DataFrame, percentiles: DataFrame, in_band: bool, seed: int, taken: DataFrame | None = None
+) -> DataFrame:
     """Per station and source, draw among the recordings that qualify by their rows inside or outside the band."""
     rows = (
         stations.selectExpr("*", "posexplode(tags) AS (tag_no, tag)", "if(label = 'and', size(tags), 1) AS needed")
@@ -41,7 +43,13 @@ def _pick_tagged(stations: DataFrame, percentiles: DataFrame, in_band: bool, see
         qualifying, ["station", "source"], order, F.col("item_count"), ["recording_mbid"], {"candidate_count": F.lit(1)}
     )
     return picks.selectExpr(
-        "station", "source", f"{in_band} AS in_band", "rank - 1 AS position", "recording_mbid", "distance", "candidate_count"
+        "station",
+        "source",
+        f"{in_band} AS in_band",
+        "rank - 1 AS position",
+        "recording_mbid",
+        "distance",
+        "candidate_count",
     )
 
 
@@ -54,7 +62,7 @@ def tag_radio(actions: DataFrame, percentiles: DataFrame, seed: int) -> DataFram
     requests = of_kind(actions, "tag_radio").where("item_count > 0")
     requests = requests.withColumn("tags", F.array_distinct(elements("entries"))).select("action_id", *_STATION)
     stations = materialize(requests.groupBy(*_STATION).agg(F.min("action_id").alias("station")))
-    wanted = materialize(percentiles.join(stations.selectExpr("explode(tags) AS tag").distinct(), "tag", "left_semi"))
+    wanted = materialize(with_keys_in(percentiles, stations.selectExpr("explode(tags) AS tag"), "tag"))
 
     inside = materialize(_pick_tagged(stations, wanted, True, seed))
     drawn = inside.groupBy("station").count()
@@ -74,7 +82,7 @@ def _radio_tracks(seats: DataFrame, popularity: DataFrame, seed: int) -> DataFra
     Numbered by listens, an artist's recordings in a band are one run of numbers. The run is rotated at random and
     cut into as many strata as recordings are wanted, and one number is drawn from each.
     """
-    played = materialize(popularity.join(seats.select("artist_mbid").distinct(), "artist_mbid", "left_semi"))
+    played = materialize(with_keys_in(popularity, seats, "artist_mbid"))
     numbered = number_rows(played, ["artist_mbid"], ["listen_count", "mbid"], "number")
 
     artist = Window.partitionBy("artist_mbid")
@@ -110,11 +118,8 @@ def artist_radio(
     modes stray further. Over-exposed artists are damped, and no artist fills two slots.
     """
     requests = of_kind(actions, "artist_radio")
-    damped = (
-        both_ways(artist_edges)
-        .join(requests.select("mbid").distinct(), "mbid", "left_semi")
-        .join(artists.selectExpr("artist_mbid AS neighbor_mbid", "damping"), "neighbor_mbid", "left")
-    )
+    dampings = artists.selectExpr("artist_mbid AS neighbor_mbid", "damping")
+    damped = with_keys_in(both_ways(artist_edges), requests, "mbid").join(dampings, "neighbor_mbid", "left")
     order = [F.expr("score * coalesce(damping, 1D)").desc(), "neighbor_mbid"]
     neighbors = materialize(top_k(damped, ["mbid"], order, RADIO_NEIGHBORS).select("mbid", "rank", "neighbor_mbid"))
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.operators.skew import lookup, with_keys_in
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -44,8 +46,8 @@ def not_yet_in(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFram
     The table is first narrowed to the batch's keys. While those are few enough to broadcast, which Spark decides
     from their size, the table is only scanned and never shuffled.
     """
-    present = stored.select(*keys).join(batch, keys, "left_semi").distinct()
-    return batch.join(present, keys, "left_anti").select(*batch.columns)
+    present = with_keys_in(stored.select(*keys), batch, *keys).distinct()
+    return lookup(batch, present, keys, "left_anti").select(*batch.columns)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -50,7 +50,8 @@ def _dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
     for chunk in np.split(np.arange(len(partners)), cuts):
         sizes = partners[chunk]
         mine = np.repeat(chunk, sizes)
-        theirs = by_item[np.arange(len(mine)) + np.repeat(item_start[left_items[chunk]] - sizes.cumsum() + sizes, sizes)]
+        partner_no = np.arange(len(mine)) - np.repeat(sizes.cumsum() - sizes, sizes)
+        theirs = by_item[item_start[left_items[mine]] + partner_no]
         cells = left_rows[mine] * len(right) + right_rows[theirs]
         np.add.at(dots.reshape(-1), cells, left_counts[mine] * right_counts[theirs])
     return dots
@@ -66,19 +67,42 @@ def _best_per_row(similarity: np.ndarray, users: np.ndarray, others: np.ndarray,
     return pa.table({"user_id": users[rows], "other_user_id": others[columns], "similarity": similarity[rows, columns]})
 
 
-def correlate(left: pa.Table, right: pa.Table, recording_count: int, k: int, both_ways: bool) -> pa.Table:
-    """The `k` users of `right` best correlated with each user of `left`, and with `both_ways` also the reverse."""
-    if not len(left) or not len(right):
-        return _best_per_row(np.empty((0, 1)), np.empty(0, np.int64), np.zeros(1, np.int64), k)
-    left, right = left.sort_by("user_id"), right.sort_by("user_id")
-    users, others = left["user_id"].to_numpy(), right["user_id"].to_numpy()
+def _correlations(left: pa.Table, right: pa.Table, recording_count: int) -> np.ndarray:
+    """The correlation matrix of two tiles, with -1 for negative values and for a user and themselves."""
     similarity = _dot_products(left, right)
     similarity *= recording_count
     similarity -= np.outer(left["total"], right["total"])
     similarity /= np.outer(left["deviation"], right["deviation"])
-    similarity[(similarity < 0) | np.equal.outer(users, others)] = -1
-    best = _best_per_row(similarity, users, others, k)
-    return pa.concat_tables([best, _best_per_row(similarity.T, others, users, k)]) if both_ways else best
+    similarity[(similarity < 0) | np.equal.outer(left["user_id"].to_numpy(), right["user_id"].to_numpy())] = -1
+    return similarity
+
+
+def _best_per_user(found: pa.Table, k: int) -> pa.Table:
+    """Each user's `k` best distinct rows."""
+    users, others, similarity = (column.to_numpy() for column in found.columns)
+    order = np.lexsort((others, -np.floor(similarity * RANKING_SCALE + 0.5), users))
+    is_repeat = (np.diff(users[order]) == 0) & (np.diff(others[order]) == 0)
+    order = np.delete(order, np.flatnonzero(is_repeat))
+    return found.take(order[np.arange(len(order)) - np.searchsorted(users[order], users[order]) < k])
+
+
+def _tiles(block: pa.Table, size: int) -> list[pa.Table]:
+    block = block.sort_by("user_id")
+    return [block.slice(first, size) for first in range(0, len(block), size)]
+
+
+def correlate(left: pa.Table, right: pa.Table, recording_count: int, k: int, tile_size: int) -> pa.Table:
+    """For each user of either block, the `k` best correlated users of the other, worked out tile by tile."""
+    best = pa.schema({"user_id": pa.int64(), "other_user_id": pa.int64(), "similarity": pa.float64()}).empty_table()
+    right_tiles = _tiles(right, tile_size)
+    for left_tile in _tiles(left, tile_size):
+        found = [best]
+        for right_tile in right_tiles:
+            users, others = left_tile["user_id"].to_numpy(), right_tile["user_id"].to_numpy()
+            similarity = _correlations(left_tile, right_tile, recording_count)
+            found += [_best_per_row(similarity, users, others, k), _best_per_row(similarity.T, others, users, k)]
+        best = _best_per_user(pa.concat_tables(found), k)
+    return best
 
 
 ship_with_tasks(__name__)

@@ -127,7 +127,9 @@ def compilation_credits(releases: DataFrame, recordings: DataFrame, artists: Dat
     )
     return (
         tracks.join(recordings, "recording_mbid")
-        .select("release_mbid", "artist_credit_id", "artist_credit_name", F.explode(credited_ids()).alias("artist_mbid"))
+        .select(
+            "release_mbid", "artist_credit_id", "artist_credit_name", F.explode(credited_ids()).alias("artist_mbid")
+        )
         .join(artists.where("NOT is_placeholder").select("artist_mbid", "name"), "artist_mbid")
     )
 

@@ -37,8 +37,9 @@ def _place_plays(plays: DataFrame, tie_order: Sequence[str], gap: int) -> DataFr
     day_so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A copy's idle time is minus the duration, so copies are split only by a corrupt, negative length.
     breaks_among_copies = f"if(-duration > {gap}, copies - 1, 0)"
+    # A day that cannot be null adds no filter to the final join, so both its sides share one shuffle.
     within_days = (
-        plays.withColumn("day", F.floor(F.col("second") / DAY_SECONDS))
+        plays.withColumn("day", F.zeroifnull(F.floor(F.col("second") / DAY_SECONDS)))
         .withColumns(
             {
                 "idle": F.col("second") - F.lag("second").over(day) - F.lag("duration").over(day),

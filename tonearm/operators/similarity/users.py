@@ -18,6 +18,7 @@ from tonearm.functions.ids import draw
 from tonearm.operators.ranking import top_k
 from tonearm.operators.similarity.correlation import NEIGHBOR_SCHEMA, RANKING_SCALE, correlate
 from tonearm.operators.skew import lookup, meet_in_cells, with_group_totals
+from tonearm.session import task_count
 from tonearm.sources.scratch import materialize
 
 NEIGHBORS = 25
@@ -26,10 +27,11 @@ MIN_LISTENS = 50
 
 @dataclass(frozen=True)
 class BlockLimits:
-    """Bounds on what one task holds: users and vector entries per block, and entries of a single vector."""
+    """Bounds on what one task holds: `users` and `entries` per block, users per `tile`, and entries per `vector`."""
 
-    users: int = 2048
-    entries: int = 2_000_000
+    users: int = 32_768
+    entries: int = 8_000_000
+    tile: int = 1024
     vector: int = 200_000
 
 
@@ -59,7 +61,7 @@ class Tastes:
         )
         sizes = seen.get
         self.recording_count = sizes["recordings"]
-        self.block_count = max(1, math.ceil(sizes["users"] / limits.users), math.ceil(sizes["entries"] / limits.entries))
+        self.user_count, self.entry_count = round(sizes["users"]), sizes["entries"]
         self.has_long_vectors = sizes["longest"] > limits.vector
 
         # A recording with one listener adds to no dot product, and a constant vector correlates with nothing.
@@ -77,6 +79,10 @@ class Tastes:
             )
         )
 
+    def block_count(self, users_per_block: int) -> int:
+        """How many blocks of at most about this many users, and within the limit on entries, the vectors fill."""
+        return max(1, math.ceil(self.user_count / users_per_block), math.ceil(self.entry_count / self.limits.entries))
+
     def vectors(self) -> DataFrame:
         """One row per user whose vector is short enough to be held in a row."""
         return (
@@ -86,18 +92,15 @@ class Tastes:
             .selectExpr("user_id", "total", "deviation", "entries.item AS items", "entries.count AS counts")
         )
 
-    def best_neighbors(self, left: DataFrame, right: DataFrame, k: int) -> DataFrame:
-        """Correlate the vectors that share a `cell` and rank each user's best `k` over all cells."""
-        recording_count = self.recording_count
+    def correlate_cells(self, left: DataFrame, right: DataFrame, k: int) -> DataFrame:
+        """Each user's best `k` partners in each `cell` of vectors, and all pairs that involve a long vector."""
+        recording_count, tile = self.recording_count, self.limits.tile
 
         def in_cell(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
-            return correlate(left_block, right_block, recording_count, k, both_ways=True)
+            return correlate(left_block, right_block, recording_count, k, tile)
 
         found = meet_in_cells(left, right, ["cell"], in_cell, NEIGHBOR_SCHEMA)
-        if self.has_long_vectors:
-            found = found.unionByName(self._long_vector_pairs())
-        order = [F.floor(F.col("similarity") * RANKING_SCALE + 0.5).desc(), "other_user_id"]
-        return top_k(found.distinct(), ["user_id"], order, k).select("user_id", "other_user_id", "rank", "similarity")
+        return found.unionByName(self._long_vector_pairs().distinct()) if self.has_long_vectors else found
 
     def _long_vector_pairs(self) -> DataFrame:
         """Correlate the few vectors too long for a row with everyone, by a join that never gathers them."""
@@ -115,13 +118,22 @@ class Tastes:
         )
 
 
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    order = [F.floor(F.col("similarity") * RANKING_SCALE + 0.5).desc(), "other_user_id"]
+    return top_k(pairs, ["user_id"], order, k).select("user_id", "other_user_id", "rank", "similarity")
+
+
 def similar_users(tastes: Tastes, k: int = NEIGHBORS) -> DataFrame:
     """Each user's exact `k` nearest users. Every two blocks meet once, so the work is quadratic in the audience."""
-    blocks = tastes.block_count
+    # Each vector is shuffled once per block, so there are only as many blocks as memory or idle cores call for.
+    to_fill_cores = min(math.isqrt(8 * task_count(tastes.entries.sparkSession)), tastes.block_count(tastes.limits.tile))
+    blocks = max(tastes.block_count(tastes.limits.users), to_fill_cores)
     vectors = tastes.vectors().withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
-    left = vectors.withColumn("cell", F.expr(f"explode(sequence(block * {blocks} + block, (block + 1) * {blocks} - 1))"))
+    left = vectors.withColumn(
+        "cell", F.expr(f"explode(sequence(block * {blocks} + block, (block + 1) * {blocks} - 1))")
+    )
     right = vectors.withColumn("cell", F.expr(f"explode(sequence(block, block * {blocks} + block, {blocks}))"))
-    return tastes.best_neighbors(left, right, k)
+    return _nearest(tastes.correlate_cells(left, right, k), k)
 
 
 def similar_users_approx(
@@ -130,23 +142,25 @@ def similar_users_approx(
     """Nearly each user's `k` nearest users, with true similarities, in time linear in the audience.
 
     Strong correlations come from recordings that weigh much in both vectors. So a user is compared only with the
-    most devoted `fans` of each of their `favorites`. Recordings are hashed into cells of about one block of
+    most devoted `fans` of each of their `favorites`. Recordings are hashed into cells of about one tile of
     users, and a cell that a hit overfills is split, each part meeting all of the cell's fans.
     """
-    cells = tastes.block_count * favorites
+    cells = tastes.block_count(tastes.limits.tile) * favorites
     heaviest = f"slice(sort_array(arrays_zip(counts, items), false), 1, {favorites})"
     vectors = materialize(tastes.vectors())
     liked = vectors.selectExpr("user_id", "deviation", f"inline({heaviest}) AS (count, item)")
     liked = liked.withColumn("home", F.pmod(draw(seed, "item"), F.lit(cells)))
 
     seekers = liked.select("home", "user_id").distinct()
-    parts = seekers.groupBy("home").agg(F.ceil(F.count("*") / tastes.limits.users).alias("parts"))
+    parts = seekers.groupBy("home").agg(F.ceil(F.count("*") / (2 * tastes.limits.tile)).alias("parts"))
     left = lookup(seekers, parts, "home").withColumn("part", F.pmod(draw(seed, "user_id"), "parts"))
     devotion = [F.expr("count / deviation").desc(), "user_id"]
     devoted = top_k(liked, ["item"], devotion, fans).select("home", "user_id").distinct()
     right = devoted.join(parts, "home").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-    sides = (side.selectExpr("user_id", "xxhash64(home, part) AS cell").join(vectors, "user_id") for side in (left, right))
-    return tastes.best_neighbors(*sides, k)
+    sides = (
+        side.selectExpr("user_id", "xxhash64(home, part) AS cell").join(vectors, "user_id") for side in (left, right)
+    )
+    return _nearest(tastes.correlate_cells(*sides, k).distinct(), k)
 
 
 def top_user_pairs(neighbors: DataFrame, accounts: DataFrame, size: int = 200) -> DataFrame:

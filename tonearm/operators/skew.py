@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tonearm.session import task_count
 
-MAX_SALTS = 1024
+MAX_SALT_BITS = 10
 RANGE_BLOCK = 10_000
 
 
-def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+def salt(rows: DataFrame, spread_by: Sequence[Column | str]) -> Column:
     """A number that splits a group evenly over the cluster. It depends only on the row, so retries agree."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(min(8 * task_count(rows.sparkSession), MAX_SALTS)))
+    # A mask, unlike a remainder, cannot be null, so joins on it add no filter that would prevent shuffle reuse.
+    bits = min(task_count(rows.sparkSession).bit_length() + 2, MAX_SALT_BITS)
+    return F.xxhash64(*spread_by).bitwiseAND(2**bits - 1)
 
 
 def lookup(facts: DataFrame, keyed: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -26,6 +28,11 @@ def lookup(facts: DataFrame, keyed: DataFrame, on: str | list[str], how: str = "
     return facts.join(keyed.hint("rebalance"), on, how)
 
 
+def with_keys_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs in `others`. The key may be hot on either side."""
+    return lookup(rows, others.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

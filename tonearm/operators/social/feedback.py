@@ -79,7 +79,12 @@ def recording_lookup(requests: DataFrame, feedback: DataFrame, ratings: DataFram
     scored = requests.join(feedback.select(*own, "score"), own, "left")
     answered = lookup(lookup(scored, ratings.select(*own, "rating"), own), tags, "recording_mbid")
     return answered.select(
-        "action_id", "position", "recording_mbid", F.zeroifnull("score").alias("score"), "rating", or_empty("tags").alias("tags")
+        "action_id",
+        "position",
+        "recording_mbid",
+        F.zeroifnull("score").alias("score"),
+        "rating",
+        or_empty("tags").alias("tags"),
     )
 
 
@@ -98,7 +103,9 @@ def loved_tracks(payloads: DataFrame, releases: DataFrame) -> DataFrame:
     lists = evaluate_once(
         payloads.where("protocol = 'loved' AND user_id IS NOT NULL"), loved=as_list(parse_object("body")["tracks"])
     )
-    entries = lists.where("loved IS NOT NULL").selectExpr("user_id", "received_at", "posexplode_outer(loved) AS (place, entry)")
+    entries = lists.where("loved IS NOT NULL").selectExpr(
+        "user_id", "received_at", "posexplode_outer(loved) AS (place, entry)"
+    )
     fields = as_object(F.col("entry"))
     second = as_integer_or_digits(fields["uts"])
     described = entries.select(
@@ -109,7 +116,9 @@ def loved_tracks(payloads: DataFrame, releases: DataFrame) -> DataFrame:
         F.when(second.between(0, _LAST_SECOND), F.timestamp_seconds(second)).alias("loved_at"),
         "received_at",
     )
-    catalog = releases.select(F.inline(release_tracks())).dropna().groupBy("track_mbid").agg(F.expr("min(recording_mbid) AS recording_mbid"))
+    catalog = releases.select(F.inline(release_tracks())).dropna().groupBy("track_mbid").agg(
+        F.expr("min(recording_mbid) AS recording_mbid")
+    )
     outcome = (
         F.when(F.isnull("place"), None)
         .when(F.col("is_missing"), "missing")

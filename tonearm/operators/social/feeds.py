@@ -17,7 +17,9 @@ from tonearm.operators.skew import lookup
 HIDEABLE_KINDS = ("recommend", "recommend_to", "pin")
 
 
-def listen_feed(edges: DataFrame, listens: DataFrame, now: datetime, days: int, per_listener: int, size: int) -> DataFrame:
+def listen_feed(
+    edges: DataFrame, listens: DataFrame, now: datetime, days: int, per_listener: int, size: int
+) -> DataFrame:
     """For each `user_id` of the edges, the newest listens of their `other_user_id`s in the days before `now`."""
     newest = [F.desc("listened_at"), "listener_id", "recording_msid"]
     recent = (
@@ -54,7 +56,12 @@ def similar_listen_feed(neighbors: DataFrame, accounts: DataFrame, listens: Data
 
 
 def activity_feed(
-    actions: DataFrame, accounts: DataFrame, follows: DataFrame, listens: DataFrame, now: datetime, size: int = DEFAULT_PAGE_SIZE
+    actions: DataFrame,
+    accounts: DataFrame,
+    follows: DataFrame,
+    listens: DataFrame,
+    now: datetime,
+    size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """Each user's timeline, newest first. Events that the reader has hidden stay in it, flagged."""
     event = ["kind", "action_id", "user_id AS actor_id", "created AS event_time"]
@@ -64,7 +71,10 @@ def activity_feed(
     new_follows = follows.where(F.col("since") < now).selectExpr("*", "'follow' AS kind", "since AS created")
     public = union_all(rows.selectExpr(*event) for rows in (of_kind(past, "recommend", "review", "pin"), new_follows))
     circles = union_all(
-        [follows.selectExpr("user_id", "other_user_id AS actor_id"), accounts.selectExpr("user_id", "user_id AS actor_id")]
+        [
+            follows.selectExpr("user_id", "other_user_id AS actor_id"),
+            accounts.selectExpr("user_id", "user_id AS actor_id"),
+        ]
     )
     from_circle = lookup(circles, top_k(public, ["actor_id"], newest, size).drop("rank"), "actor_id", "inner")
 
@@ -81,7 +91,9 @@ def activity_feed(
     )
     events = union_all([from_circle, own, received]).unionByName(heard, allowMissingColumns=True)
 
-    hides = still_set(actions, "hide", "unhide", ["ref_action_id"]).selectExpr("user_id", "ref_action_id AS action_id", "true AS hide")
+    hides = still_set(actions, "hide", "unhide", ["ref_action_id"]).selectExpr(
+        "user_id", "ref_action_id AS action_id", "true AS hide"
+    )
     return (
         top_k(events, ["user_id"], [*newest, "listen_rank"], size)
         .join(hides, ["user_id", "action_id"], "left")

@@ -15,7 +15,9 @@ PIN_DAYS = 7
 
 def pin_periods(actions: DataFrame, now: datetime) -> DataFrame:
     """Every pin with the time it came down: when it ran out, or at the user's next pin or unpin."""
-    events = of_kind(actions, "pin", "unpin").select("user_id", *ACTION_ORDER, "kind", "recording_msid", "mbid", "body", "until_time")
+    events = of_kind(actions, "pin", "unpin").select(
+        "user_id", *ACTION_ORDER, "kind", "recording_msid", "mbid", "body", "until_time"
+    )
     numbered = number_rows(events, ["user_id"], ACTION_ORDER, "event_no")
     following = numbered.selectExpr("user_id", "event_no - 1 AS event_no", "created AS replaced_at")
     return (

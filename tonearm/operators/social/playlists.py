@@ -39,7 +39,9 @@ def user_playlists(playlists: DataFrame, accounts: DataFrame) -> DataFrame:
     return (
         with_group_totals(ranked, shelf, ["playlist_id"], totals)
         .join(contents, "playlist_id")
-        .selectExpr(*shelf, "playlist_id", "int(rank)", "name", "is_public", "copied_from_mbid", "recording_mbids", *totals)
+        .selectExpr(
+            *shelf, "playlist_id", "int(rank)", "name", "is_public", "copied_from_mbid", "recording_mbids", *totals
+        )
     )
 
 

@@ -9,7 +9,7 @@ from tonearm.functions.lists import collect_in_order, or_empty
 from tonearm.operators.actions import of_kind, page_size
 from tonearm.operators.catalog.dimensions import credited_names
 from tonearm.operators.ranking import top_k_with_totals
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, salt
 from tonearm.operators.stats.entities import RECORDINGS, Dimensions, Entity
 from tonearm.operators.stats.ranges import StatsRange, count_in_ranges, per_range, range_table
 
@@ -22,11 +22,16 @@ def entity_counts(
 ) -> DataFrame:
     """Listens per range, user and entity: the common input of user and sitewide charts.
 
-    Listens are counted as submitted first, so the catalog is joined to counts and not to listens.
+    Listens are counted as submitted first, so the catalog is joined to counts and not to listens. One shuffle by user
+    and a `_salt` of the entity, made before the counts are unfolded into ranges, then serves both the merging of
+    spellings and the first step of a user chart.
     """
     submitted = count_in_ranges(listens, ranges, "user_id", *entity.submitted)
-    resolved = entity.resolve(submitted, dimensions).select("user_id", *entity.identity, *entity.carried, "range_counts")
-    return _merge_spellings(per_range(resolved, ranges), ["stats_range", "user_id"], entity, F.col("listen_count"))
+    part = salt(listens, [*map(F.lower, entity.names), *entity.ids]).alias("_salt")
+    resolved = entity.resolve(submitted, dimensions)
+    parts = resolved.select("user_id", part, *entity.identity, *entity.carried, "range_counts")
+    counts = per_range(parts.repartition("user_id", "_salt"), ranges)
+    return _merge_spellings(counts, ["stats_range", "user_id", "_salt"], entity, F.col("listen_count"))
 
 
 def _merge_spellings(counts: DataFrame, scope: list[str], entity: Entity, listens: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from tonearm.functions.catalog_fields import credited_ids, track_recordings, vot
 from tonearm.operators.ranking import top_k
 from tonearm.operators.rows import labeled, union_all
 from tonearm.operators.skew import lookup, spread
+from tonearm.sources.scratch import materialize
 
 POPULAR_TAG_USES = 10_000
 TAGS_PER_STRIP = 64
@@ -56,7 +57,7 @@ def tag_percentiles(tagged: DataFrame, listens: DataFrame) -> DataFrame:
     Only the distinct levels are ranked. A tag with n listens has at most about sqrt(2n) of them.
     """
     plays = listens.groupBy("recording_mbid").agg(F.count("*").alias("plays"))
-    rated = lookup(tagged, plays, "recording_mbid").fillna({"plays": 0})
+    rated = materialize(lookup(tagged, plays, "recording_mbid").fillna({"plays": 0}))
     level = ["source", "tag", "plays"]
     scale = Window.partitionBy("source", "tag")
     percent = F.try_divide(F.row_number().over(scale.orderBy(F.desc("plays"))) - 1, F.count("*").over(scale) - 1)

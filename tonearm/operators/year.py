@@ -136,10 +136,14 @@ def countries(listens: DataFrame, artist_countries: DataFrame, year: int) -> Dat
     return artist_map(_count(_per_artist(listens), year, "artist_mbid"), ["user_id"], artist_countries, listed)
 
 
-def new_releases(listens: DataFrame, group_dimension: DataFrame, year: int, top_credits: int = TOP_CREDITS) -> DataFrame:
+def new_releases(
+    listens: DataFrame, group_dimension: DataFrame, year: int, top_credits: int = TOP_CREDITS
+) -> DataFrame:
     """The albums first issued in the year by any artist of each user's most played credits."""
     credit_counts = _count(listens, year, F.array_compact("artist_credit_mbids").alias("credit"))
-    favorites = top_k(credit_counts.where("size(credit) > 0"), ["user_id"], [F.desc("listen_count"), "credit"], top_credits)
+    favorites = top_k(
+        credit_counts.where("size(credit) > 0"), ["user_id"], [F.desc("listen_count"), "credit"], top_credits
+    )
     albums = group_dimension.where(F.col("first_year") == year)
     return (
         favorites.selectExpr("user_id", "explode(credit) AS artist_mbid")
@@ -156,7 +160,7 @@ def nearest_users(listens: DataFrame, year: int) -> DataFrame:
 
 
 def tracks(listens: DataFrame, recordings: DataFrame, year: int, min_plays: int = DISCOVERY_PLAYS) -> DataFrame:
-    """Every catalog recording each user played. A discovery was first heard in the year and played `min_plays` times."""
+    """Every catalog recording each user played. A discovery is new to them and has `min_plays` plays or more."""
     return (
         listens.where(F.col("listened_at") < utc(year + 1))
         .groupBy("user_id", "recording_mbid")

@@ -10,7 +10,7 @@ from tonearm.operators.catalog import canonical, colors, dimensions, resolution
 from tonearm.operators.rows import labeled
 from tonearm.operators.social.feedback import current_feedback
 from tonearm.plans.datasets import SEED, Datasets
-from tonearm.session import run_together
+from tonearm.session import map_together
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
 
@@ -63,7 +63,7 @@ def import_metadata_tables(
 ) -> DataFrame:
     """Refresh all dimension tables, or those named, and count the rows that each now has."""
     data, store = Datasets(spark, data_dir), Store(spark, out)
-    published = run_together(spark, lambda name: store.publish(name, METADATA_TABLES[name](data)), tables)
+    published = map_together(spark, lambda name: store.publish(name, METADATA_TABLES[name](data)), tables)
     counts = (table.agg(F.count("*").alias("row_count")) for table in published)
     return labeled("table_name", dict(zip(tables, counts)))
 

@@ -13,7 +13,7 @@ from tonearm.operators.rows import labeled, profile_columns
 from tonearm.operators.social.feedback import feedback_entries
 from tonearm.plans.datasets import NOW, PREVIOUS_RUN, Datasets
 from tonearm.plans.ingest.listen_store import LISTENS, ListenStore
-from tonearm.session import run_together
+from tonearm.session import map_together, run_together
 from tonearm.sources import listen_dumps
 from tonearm.sources.dumps import FULL, INCREMENTAL, Dump, DumpSeries
 from tonearm.sources.formats import CSV, JSON_LINES, Output, in_folders
@@ -56,7 +56,7 @@ def dump_and_restore_listens(
         listen_dumps.write_public_dump(data.listens, data.accounts, dump, dump_type, *bounds)
         return listen_dumps.read_public_dump(dump)
 
-    return labeled("dump_type", dict(zip(wanted, run_together(spark, dump_and_restore, wanted))))
+    return labeled("dump_type", dict(zip(wanted, map_together(spark, dump_and_restore, wanted))))
 
 
 def _catalog_tracks(data: Datasets) -> DataFrame:
@@ -74,8 +74,7 @@ def export_incremental_analytic_dump(
     """Ingest the payloads into `listen_store`, and dump its listens that arrived in `(after, until]` for analytics."""
     data = Datasets(spark, data_dir)
     target = ListenStore(data, listen_store)
-    steps = (lambda: target.commit(target.examine(data.payloads)), lambda: _catalog_tracks(data))
-    _, tracks = run_together(spark, lambda step: step(), steps)
+    _, tracks = run_together(spark, lambda: target.commit(target.examine(data.payloads)), lambda: _catalog_tracks(data))
     stored = enrichment.as_submitted(target.store.read(LISTENS))
     resolved = enrichment.resolve_recordings(stored, data.track_texts, manual_matches(data.user_actions), "known_msid")
     rows = enrichment.enrich(resolved, tracks).select(*data.listens.columns, "payload_id", "position", "source")
@@ -122,9 +121,11 @@ def dump_and_restore_tables(spark: SparkSession, data_dir: str, out: str | None
         tables = {name: Output(getattr(data, name).select(*allowed[name]), JSON_LINES) for name in allowed}
         dump = DumpSeries(spark, f"{out}/{dump_type}").next(FULL).write(tables)
         restored = Store(spark, f"{out}/restored_{dump_type}")
-        return labeled("table_name", {name: profile_columns(restored.read(name)) for name in restore_tables(dump, restored)})
+        return labeled(
+            "table_name", {name: profile_columns(restored.read(name)) for name in restore_tables(dump, restored)}
+        )
 
-    return labeled("dump_type", dict(zip(DUMPED_COLUMNS, run_together(spark, dump_and_restore, DUMPED_COLUMNS))))
+    return labeled("dump_type", dict(zip(DUMPED_COLUMNS, map_together(spark, dump_and_restore, DUMPED_COLUMNS))))
 
 
 def export_canonical_dump(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

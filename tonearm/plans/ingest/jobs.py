@@ -39,7 +39,7 @@ def assign_msids(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Give every valid submitted listen the id of its spelling, and register the spellings never seen before."""
     tables = Tables(spark, data_dir)
     target = ListenStore(tables, out)
-    identified = target.identify(_judged(tables))
+    identified, _ = target.identify(tables.payloads)
     target.store.commit(append={TEXTS: target.unregistered_texts(identified)})
     return identified.select("payload_id", "position", *identity.TEXT_FIELDS, "known_msid", "recording_msid")
 

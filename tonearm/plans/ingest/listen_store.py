@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from tonearm.operators.ingest import identity, submissions, summaries
 from tonearm.operators.rows import not_yet_in
-from tonearm.session import run_together
 from tonearm.sources.schemas import LISTEN_KEY
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
@@ -51,10 +50,11 @@ class ListenStore:
     def _unstored(self, rows: DataFrame, table: str, key: str) -> DataFrame:
         return not_yet_in(rows, self.store.read(table), [key]) if self.store.has(table) else rows
 
-    def identify(self, judged: DataFrame) -> DataFrame:
-        """The listens of the passing payloads, each with the id of its text. Playing-now updates are no listens."""
-        listens = materialize(submissions.submitted_listens(judged.where("listen_type <> 'playing_now'")))
-        return materialize(identity.assign_msids(listens.drop("listen_type"), self.tables.track_texts))
+    def identify(self, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The listens to store, each with the id of its text, and the rejected payloads."""
+        outcomes = materialize(submissions.outcomes(submissions.judge_listens(submissions.open_envelopes(payloads))))
+        listens = submissions.passed(outcomes).where("listen_type <> 'playing_now'").drop("listen_type")
+        return materialize(identity.assign_msids(listens, self.tables.track_texts)), submissions.rejections(outcomes)
 
     def unregistered_texts(self, identified: DataFrame) -> DataFrame:
         """The texts of identified listens that are neither known nor registered yet."""
@@ -62,9 +62,7 @@ class ListenStore:
 
     def examine(self, payloads: DataFrame) -> Intake:
         """Validate payloads and work out what is new, without changing the store."""
-        judged = submissions.judge_listens(submissions.open_envelopes(payloads))
-        steps = (lambda: self.identify(judged), lambda: materialize(submissions.rejections(judged)))
-        identified, rejected = run_together(self.store.spark, lambda step: step(), steps)
+        identified, rejected = self.identify(payloads)
         stored = self.tables.listens.select(*LISTEN_KEY)
         if self.store.has(LISTENS):
             stored = stored.unionByName(self.store.read(LISTENS).select(*LISTEN_KEY))

@@ -10,7 +10,7 @@ from tonearm.operators.matching import attempts, external, manual, mapping, sear
 from tonearm.operators.matching.fuzzy import FuzzyMatcher
 from tonearm.plans.datasets import NOW, Datasets
 from tonearm.plans.matching.mapping_store import MappingStore
-from tonearm.session import run_together
+from tonearm.session import map_together, run_together
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
 
@@ -84,7 +84,9 @@ def backfill_track_references(spark: SparkSession, data_dir: str, out: str | Non
     return manual.with_track_names(tracks, data.recordings, data.track_texts)
 
 
-def unmatched_report(spark: SparkSession, data_dir: str, out: str | None = None, days: int = UNMATCHED_DAYS) -> DataFrame:
+def unmatched_report(
+    spark: SparkSession, data_dir: str, out: str | None = None, days: int = UNMATCHED_DAYS
+) -> DataFrame:
     """Publish one document per user with their most played tracks that the catalog does not match yet."""
     data = Datasets(spark, data_dir)
     report = manual.unmatched_report(data.recent_listens(days), data.user_actions)
@@ -97,7 +99,7 @@ def load_albums(store: Store, payloads: DataFrame) -> DataFrame:
     """Upsert a batch of album payloads into the store, setting unusable ones aside, and return all stored tracks."""
     parsed = materialize(external.parse_albums(payloads))
     merged = external.merge_albums(parsed, {name: store.read(name) for name in external.ENTITY_KEYS if store.has(name)})
-    tables = dict(zip(merged, run_together(store.spark, materialize, merged.values())))
+    tables = dict(zip(merged, map_together(store.spark, materialize, merged.values())))
     tables["album_artists"] = external.artist_links(tables["albums"], "album_id")
     tables["track_artists"] = external.artist_links(tables["tracks"], "track_id")
     unusable = payloads.join(parsed.where("service IS NULL"), "payload_id", "left_semi")
@@ -119,11 +121,11 @@ def _publish_track_index(data: Datasets, store: Store) -> DataFrame:
 def match_external_tracks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the services' lookup index, and find their track ids for every released recording, best first."""
     data = Datasets(spark, data_dir)
-    steps = (
+    asked, index = run_together(
+        spark,
         lambda: materialize(external.recording_names(data.recording_redirects, data.recordings, data.releases)),
         lambda: _publish_track_index(data, Store(spark, out)),
     )
-    asked, index = run_together(spark, lambda step: step(), steps)
     return external.find_tracks(asked, "recording_mbid", index)
 
 

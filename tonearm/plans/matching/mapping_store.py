@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tonearm.operators.matching import mapping
 from tonearm.operators.rows import last_by, upsert
+from tonearm.operators.skew import with_keys_in
 from tonearm.plans.datasets import Datasets
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
@@ -45,8 +46,11 @@ class MappingStore:
         current = texts.join(latest, "recording_msid", "left").withColumns(state).fillna({"times_tried": 0})
         due = materialize(mapping.due_texts(current.drop("latest"), listens, now))
         matches = materialize(mapping.rematch(due, self.matcher, now))
-        found = self.matcher.lookup_index.join(matches, "recording_mbid", "left_semi")
-        return {MAPPING: matches, METADATA: found.drop("with_release", "lookup_key").withColumn("last_updated", F.lit(now))}
+        found = with_keys_in(self.matcher.lookup_index, matches, "recording_mbid")
+        return {
+            MAPPING: matches,
+            METADATA: found.drop("with_release", "lookup_key").withColumn("last_updated", F.lit(now)),
+        }
 
     def update_all(self, now: datetime) -> None:
         """Match every text that is due."""

@@ -9,27 +9,31 @@ from tonearm.operators.actions import requested_ids
 from tonearm.operators.catalog.colors import front_cover_colors
 from tonearm.operators.rows import labeled
 from tonearm.plans.datasets import Datasets
-from tonearm.session import run_together
+from tonearm.session import map_together
 from tonearm.sources.store import Store
 
 CORPORA = ("live", "history")
 POOLED = "pooled"
 
 
-def _publish(data: Datasets, store: Store, corpora: Sequence[str], entities: Sequence[str], by_artist: bool) -> DataFrame:
+def _publish(
+    data: Datasets, store: Store, corpora: Sequence[str], entities: Sequence[str], by_artist: bool
+) -> DataFrame:
     """Publish a table per corpus and entity, and pool them once the store has both corpora."""
     listens = {"live": data.listens, "history": data.history}
 
     def publish_entity(entity: str) -> DataFrame:
         names = {corpus: f"{corpus}_{entity}{'_by_artist' if by_artist else ''}" for corpus in (*CORPORA, POOLED)}
-        counted = {names[name]: popularity.popularity(listens[name], entity, data.releases, by_artist) for name in corpora}
+        counted = {
+            names[name]: popularity.popularity(listens[name], entity, data.releases, by_artist) for name in corpora
+        }
         store.commit(replace=counted)
         tables = {corpus: store.read(names[corpus]) for corpus in CORPORA if store.has(names[corpus])}
         if len(tables) == len(CORPORA):
             tables[POOLED] = store.publish(names[POOLED], popularity.pooled(tables.values()))
         return labeled("corpus", tables)
 
-    published = labeled("entity", dict(zip(entities, run_together(data.spark, publish_entity, entities))))
+    published = labeled("entity", dict(zip(entities, map_together(data.spark, publish_entity, entities))))
     return published.select("corpus", *published.drop("corpus").columns)
 
 

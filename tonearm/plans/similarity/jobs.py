@@ -10,7 +10,7 @@ from tonearm.operators.rows import labeled, union_all, upsert
 from tonearm.operators.similarity import cooccurrence, items, sessions, users
 from tonearm.operators.similarity.items import SessionSimilarity
 from tonearm.plans.datasets import NOW, SEED, TASTE_DAYS, Datasets
-from tonearm.session import run_together
+from tonearm.session import map_together
 from tonearm.sources.formats import JSON_LINES, Output
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
@@ -32,7 +32,12 @@ def listen_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_recordings(
-    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = NOW, days: int = SESSION_DAYS, **rules: int
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    now: datetime = NOW,
+    days: int = SESSION_DAYS,
+    **rules: int,
 ) -> DataFrame:
     """Publish the graph of recordings played in the same sessions. `rules` are fields of `SessionSimilarity`."""
     data, settings = Datasets(spark, data_dir), SessionSimilarity(**rules)
@@ -41,7 +46,12 @@ def similar_recordings(
 
 
 def similar_artists(
-    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = NOW, days: int = SESSION_DAYS, **rules: int
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    now: datetime = NOW,
+    days: int = SESSION_DAYS,
+    **rules: int,
 ) -> DataFrame:
     """Publish the graph of artists played in the same sessions. `rules` are fields of `SessionSimilarity`."""
     data, settings = Datasets(spark, data_dir), SessionSimilarity(**rules)
@@ -71,7 +81,7 @@ def history_similar_recordings(
     def all_shards(table: str) -> DataFrame:
         return union_all(store.read(f"{table}_{shard}") for shard in range(shards))
 
-    run_together(spark, finish, range(shards))
+    map_together(spark, finish, range(shards))
     merged = cooccurrence.merge_contributions(
         all_shards("contributions"), all_shards("long_sessions"), settings.recording_rule
     )
@@ -98,7 +108,7 @@ def similar_item_neighbors(spark: SparkSession, data_dir: str, now: datetime = N
         edges = graph(session_listens(data.listens, now), data.recordings, SessionSimilarity())
         return items.neighbors(edges, table.select(f"{entity}_mbid", "name"))
 
-    return labeled("entity", dict(zip(graphs, run_together(spark, neighbors, graphs))))
+    return labeled("entity", dict(zip(graphs, map_together(spark, neighbors, graphs))))
 
 
 def similar_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -122,7 +132,7 @@ def compilation_relations(spark: SparkSession, data_dir: str, out: str | None =
     data, store = Datasets(spark, data_dir), Store(spark, out)
     credited = materialize(items.compilation_credits(data.releases, data.recordings, data.artists))
     levels = {"artist_relations": items.artist_relations, "credit_relations": items.credit_relations}
-    run_together(spark, lambda name: store.publish(name, Output(levels[name](credited), JSON_LINES)), levels)
+    map_together(spark, lambda name: store.publish(name, Output(levels[name](credited), JSON_LINES)), levels)
     return store.read("artist_relations")
 
 

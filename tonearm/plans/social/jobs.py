@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.operators.actions import requested_ids
+from tonearm.operators.skew import with_keys_in
 from tonearm.operators.social import feedback, feeds, follows, pins, playlist_edits, playlists, supporters
 from tonearm.operators.tags import tags_by_recording
 from tonearm.plans.datasets import NOW, Datasets
@@ -32,8 +33,10 @@ def played_track_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def recording_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all recording lookups with tags, their percentiles, and the asking user's own feedback and rating."""
     data = Datasets(spark, data_dir)
-    requests = requested_ids(data.user_actions).where("entity = 'recording'").withColumnRenamed("mbid", "recording_mbid")
-    tags = tags_by_recording(data.tag_percentiles.join(requests, "recording_mbid", "left_semi"))
+    requests = requested_ids(data.user_actions).where("entity = 'recording'").withColumnRenamed(
+        "mbid", "recording_mbid"
+    )
+    tags = tags_by_recording(with_keys_in(data.tag_percentiles, requests, "recording_mbid"))
     return feedback.recording_lookup(requests, data.feedback, feedback.current_ratings(data.user_actions), tags)
 
 

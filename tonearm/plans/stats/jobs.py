@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import with_keys_in
 from tonearm.operators.stats import activity, charts, listeners, ranges
 from tonearm.operators.stats.artist_map import artist_map
 from tonearm.operators.stats.entities import ARTISTS, RECORDINGS, RELEASE_GROUPS, RELEASES, Entity
 from tonearm.plans.datasets import Datasets
+from tonearm.sources.scratch import materialize
 
 
 def _user_chart(data: Datasets, entity: Entity) -> DataFrame:
@@ -114,7 +115,7 @@ def sitewide_artist_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def stat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests for a slice of someone's artist chart. Only the charts asked for are computed."""
     data = Datasets(spark, data_dir)
-    requests = charts.chart_requests(data.user_actions, data.accounts)
-    listens = lookup(data.listens, requests.select("user_id").distinct(), "user_id", "left_semi")
+    requests = materialize(charts.chart_requests(data.user_actions, data.accounts))
+    listens = with_keys_in(data.listens, requests, "user_id")
     chart = charts.user_chart(charts.entity_counts(listens, data.ranges, ARTISTS, data), ARTISTS, data)
     return charts.chart_pages(requests, chart)

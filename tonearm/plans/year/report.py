@@ -10,7 +10,7 @@ from tonearm.operators import year as review
 from tonearm.operators.recommend.playlists import as_playlists
 from tonearm.plans.datasets import SEED, Datasets
 from tonearm.plans.year.jobs import LAST_YEAR
-from tonearm.session import run_together
+from tonearm.session import map_together
 from tonearm.sources.store import Store
 
 RECORDS = "records"
@@ -71,7 +71,7 @@ class YearReport:
 
         in_sequence = ["similar_users", "missed_playlist"]
         independent = [[name] for name in self.sections if name not in in_sequence]
-        run_together(self.data.spark, finish, [in_sequence, *independent])
+        map_together(self.data.spark, finish, [in_sequence, *independent])
 
         records = self.store.read("summary").select("user_id", F.lit(self.year).alias("year"))
         for name in self.sections:

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,35 +11,48 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+# Results depend on these.
+REQUIRED_SETTINGS = {
     # Days, weeks and years are UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
     # A JSON key that is sent twice keeps its last value instead of spoiling the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Only speed depends on these, so a value that the cluster has chosen stays.
+TUNING_SETTINGS = {
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Hot join keys are split at run time, even where that costs another shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hot join keys are split at run time: early, and even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Top lists of any practical length are cut before they are shuffled.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+    # Stream state lives on disk instead of the heap, and only its changes are copied to the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 CONCURRENT_JOBS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to an existing session."""
-    for key, value in SETTINGS.items():
+    """Apply the settings above to an existing session."""
+    for key, value in TUNING_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with `SETTINGS`; everything else comes from the cluster's defaults."""
-    builder = SparkSession.builder.appName("tonearm").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a configured session; all else comes from `settings` and the cluster's defaults."""
+    builder = SparkSession.builder.appName("tonearm").config(map=dict(settings or {}))
+    return configure((builder.master(master) if master else builder).getOrCreate())
 
 
 def task_count(spark: SparkSession) -> int:
@@ -47,7 +60,7 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `job` for each item from a few threads, so independent Spark jobs share the cluster."""
     items = list(items)
     if len(items) <= 1:
@@ -58,6 +71,11 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [call.result() for call in running]
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side and return their results."""
+    return map_together(spark, lambda step: step(), steps)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

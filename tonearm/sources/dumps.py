@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tonearm.session import configure, run_together
+from tonearm.session import configure, map_together
 from tonearm.sources.files import Folder
 from tonearm.sources.formats import Output, reader
 from tonearm.sources.scratch import scratch_folder
@@ -45,7 +45,7 @@ class Dump:
 
     def write(self, tables: Mapping[str, Output], **about: Any) -> "Dump":
         """Write the tables, and record their schemas, the time and `about`, such as the time bounds."""
-        run_together(self.spark, lambda name: tables[name].write(f"{self.path}/{name}"), tables)
+        map_together(self.spark, lambda name: tables[name].write(f"{self.path}/{name}"), tables)
         described = {
             name: {"format": output.file_format, "schema": output.rows.schema.simpleString()}
             for name, output in tables.items()

@@ -13,15 +13,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name", "value AS line")
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Going through a generator splits each line once, however many filters look at its fields.
+    return lines.withColumn("fields", F.explode(F.array(F.split("line", "\t"))))
+
+
 def _is_good() -> Column:
-    return F.col("line").rlike(r"\A[0-9]{1,10}(\t[^\t]*+){3}\z")
+    return (F.size("fields") == 4) & F.get("fields", 0).rlike(r"\A[0-9]{1,10}\z")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One listen per good line. The user is named by the file, and empty fields are null."""
     return (
-        lines.where(_is_good())
-        .withColumn("fields", F.split("line", "\t"))
+        _with_fields(lines)
+        .where(_is_good())
         .selectExpr(
             "substring_index(substring_index(file_name, '/', -1), '.', 1) AS user_id",
             "timestamp_seconds(try_cast(get(fields, 0) AS bigint)) AS listened_at",
@@ -34,4 +39,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that `parse_lines` leaves out."""
-    return lines.where(~_is_good())
+    return _with_fields(lines).where(~_is_good()).drop("fields")

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tonearm.session import configure, run_together
+from tonearm.session import configure, map_together
 from tonearm.sources.files import Folder, OwnFolder
 from tonearm.sources.formats import Output, reader
 from tonearm.sources.scratch import scratch_folder
@@ -22,6 +22,10 @@ KEPT_VERSIONS = 3
 Writes = Mapping[str, DataFrame | Output]
 
 
+def _record_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class Store:
     """A folder of tables that are published together. One job at a time may write to it.
 
@@ -32,12 +36,18 @@ class Store:
         self.spark = configure(spark)
         self.root = str(root or scratch_folder(spark, "store")).rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
+        self._newest_seen = 0
         self._written: list[OwnFolder] = []
         self._lock = threading.Lock()
 
-    def _records(self, newest: int) -> list[dict[str, Any]]:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return [self._versions.read_record(name) for name in names[-newest:]]
+    def _records(self, count: int) -> list[dict[str, Any]]:
+        """The newest records. They are numbered without gaps, so probing ahead finds the last without a listing."""
+        newest, step = self._newest_seen, 1
+        while step:
+            found = self._versions.has(_record_name(newest + step))
+            newest, step = (newest + step, 2 * step) if found else (newest, step // 2)
+        self._newest_seen = newest
+        return [self._versions.read_record(_record_name(number)) for number in range(1, newest + 1)[-count:]]
 
     def _current(self) -> dict[str, Any]:
         return (self._records(1) or [{"version": 0, "tables": {}, "properties": {}}])[0]
@@ -77,7 +87,7 @@ class Store:
     ) -> None:
         """Replace some tables, append to others and update `properties`, all in one step."""
         append = append or {}
-        written = run_together(self.spark, lambda item: self._write(*item), {**(replace or {}), **append}.items())
+        written = map_together(self.spark, lambda item: self._write(*item), {**(replace or {}), **append}.items())
         with self._lock:
             record = self._current()
             for table, entry, folder in written:
@@ -87,7 +97,7 @@ class Store:
                 self._written.append(folder)
             record["properties"].update(properties or {})
             record["version"] += 1
-            self._versions.add_record(f"{record['version']:012d}.json", record)
+            self._versions.add_record(_record_name(record["version"]), record)
             if record["version"] > KEPT_VERSIONS:
                 self._remove_own_retired_folders()
 

@@ -15,14 +15,6 @@ from tonearm.sources.store import Store
 BYTES_PER_BATCH = 8 * 2**30
 BATCHES_BETWEEN_COMPACTIONS = 50
 
-# State lives on disk instead of the heap, and only its changes are copied to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 Progress = dict[str, Any]
 
 
@@ -55,8 +47,6 @@ def start(
             # Stateful steps save their state only when the batch is run to its end.
             batch.write.format("noop").mode("append").save()
 
-    for key, value in STATE_SETTINGS.items():
-        stream.sparkSession.conf.set(key, value)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(once).start()

@@ -41,7 +41,9 @@ def track_daily_counts(listens: DataFrame, store: Store, interval: str | None =
 def daily_counts(store: Store) -> DataFrame:
     """The count of every day so far; the last `LIVE_DAYS` dates are `is_live`."""
     counts = read_latest(store, "daily_counts", ["arrival_day"])
-    return counts.withColumn("is_live", F.datediff(counts.agg(F.max("arrival_day")).scalar(), "arrival_day") < LIVE_DAYS)
+    return counts.withColumn(
+        "is_live", F.datediff(counts.agg(F.max("arrival_day")).scalar(), "arrival_day") < LIVE_DAYS
+    )
 
 
 def track_recent_listens(

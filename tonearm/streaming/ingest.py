@@ -47,5 +47,9 @@ def match(
 ) -> StreamingQuery:
     """Match the new and due texts of arriving listens. Later batches see the results and do not try them again."""
     return start(
-        listens, mapping.store, "match", lambda batch, progress: mapping.update_heard(batch, clock(), progress), interval=interval
+        listens,
+        mapping.store,
+        "match",
+        lambda batch, progress: mapping.update_heard(batch, clock(), progress),
+        interval=interval,
     )

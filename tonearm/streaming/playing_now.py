@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tonearm.operators.ingest.submissions import judge_listens, open_envelopes, submitted_listens
+from tonearm.operators.ingest.submissions import judge_listens, open_envelopes, outcomes, passed
 from tonearm.operators.skew import with_group_totals
 from tonearm.session import ship_with_tasks
 from tonearm.sources.store import Store
@@ -29,7 +29,9 @@ def _accept(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
         return
     updates = pd.concat(batches).sort_values(["started", "payload_id"])
     playing, accepted = state.get if state.exists else None, []
-    for track, artist, started, expires in zip(updates.track_name, updates.artist_name, updates.started, updates.expires):
+    for track, artist, started, expires in zip(
+        updates.track_name, updates.artist_name, updates.started, updates.expires
+    ):
         accepted.append(playing is None or (track, artist) != playing[:2] or playing[2] <= started)
         playing = (track, artist, expires) if accepted[-1] else playing
     state.update(playing)
@@ -43,7 +45,7 @@ def accepted_updates(payloads: DataFrame) -> DataFrame:
     Only the times in the rows count, so replaying a day gives the same result as living through it.
     """
     envelopes = open_envelopes(payloads).where("listen_type = 'playing_now'")
-    updates = submitted_listens(judge_listens(envelopes)).selectExpr(
+    updates = passed(outcomes(judge_listens(envelopes))).selectExpr(
         "payload_id",
         "user_id",
         "track_name",
