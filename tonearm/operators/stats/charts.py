@@ -16,6 +16,8 @@ from tonearm.operators.stats.ranges import StatsRange, count_in_ranges, per_rang
 CHART_SIZE = 1000
 USER_SHARE_CAP = 500
 
+_USER_SCOPE = ["user_id", "stats_range"]
+
 
 def entity_counts(
     listens: DataFrame, ranges: Sequence[StatsRange], entity: Entity, dimensions: Dimensions
@@ -27,33 +29,43 @@ def entity_counts(
     spellings and the first step of a user chart.
     """
     submitted = count_in_ranges(listens, ranges, "user_id", *entity.submitted)
-    part = salt(listens, [*map(F.lower, entity.names), *entity.ids]).alias("_salt")
-    resolved = entity.resolve(submitted, dimensions)
-    parts = resolved.select("user_id", part, *entity.identity, *entity.carried, "range_counts")
-    counts = per_range(parts.repartition("user_id", "_salt"), ranges)
-    return _merge_spellings(counts, ["stats_range", "user_id", "_salt"], entity, F.col("listen_count"))
+    parts = (
+        entity.resolve(submitted, dimensions)
+        .select("user_id", *entity.identity, *entity.carried, "range_counts")
+        .withColumn("entity_hash", F.xxhash64(*map(F.lower, entity.names), *entity.ids))
+        .withColumn("_salt", salt(listens, ["entity_hash"]))
+        .repartition("user_id", "_salt")
+        .withColumns({"shown": entity.is_presentable(), **_folded_names(entity)})
+    )
+    return _merge_spellings(per_range(parts, ranges), [*_USER_SCOPE, "_salt"], entity, F.col("listen_count"))
+
+
+def _folded_names(entity: Entity) -> dict[str, Column]:
+    return {f"folded_{name}": F.lower(name) for name in entity.names}
 
 
 def _merge_spellings(counts: DataFrame, scope: list[str], entity: Entity, listens: Column) -> DataFrame:
-    """Add up rows whose names differ only in case, showing the smallest spelling of each name."""
-    folded = [F.lower(name).alias(f"folded_{name}") for name in entity.names]
+    """Add up rows whose names differ only in case, showing the smallest spelling of each name.
+
+    Taking the smallest of texts makes Spark group by sorting. The hash leads the key so that it rarely compares them.
+    """
+    kept = ["entity_hash", *scope, "shown"]
     return (
-        counts.groupBy(*scope, *folded, *entity.ids, *entity.carried)
+        counts.groupBy(*kept, *_folded_names(entity), *entity.ids, *entity.carried)
         .agg(*(F.min(name).alias(name) for name in entity.names), F.sum(listens).alias("listen_count"))
-        .select(*scope, *entity.identity, *entity.carried, "listen_count")
+        .select(*kept, *entity.identity, *entity.carried, "listen_count")
     )
 
 
 def _chart(counts: DataFrame, scope: list[str], entity: Entity, size: int) -> DataFrame:
     """Rank and cut, then take out rows that cannot be shown. They leave gaps in `rank` and lower `total_count`."""
     order = [F.desc(column) for column in ("listen_count", *entity.identity)]
-    top = top_k_with_totals(counts, scope, order, size, entity.identity, {"total_count": F.lit(1)})
+    top = top_k_with_totals(counts, scope, order, size, ["entity_hash"], {"total_count": F.lit(1)})
     hidden = F.count_if(~F.col("shown")).over(Window.partitionBy(*scope))
     return (
-        top.withColumn("shown", entity.is_presentable())
-        .withColumn("total_count", F.col("total_count") - hidden)
+        top.withColumn("total_count", F.col("total_count") - hidden)
         .where("shown")
-        .select(*scope, "rank", *entity.identity, *entity.carried, "listen_count", "total_count")
+        .select(*sorted(scope), "rank", *entity.identity, *entity.carried, "listen_count", "total_count")
     )
 
 
@@ -64,7 +76,7 @@ def _add_columns(chart: DataFrame, details: DataFrame, key: str) -> DataFrame:
 
 def user_chart(counts: DataFrame, entity: Entity, dimensions: Dimensions, size: int = CHART_SIZE) -> DataFrame:
     """Each user's most played entities per range. Recordings get their credits and artwork after the cut."""
-    chart = _chart(counts, ["stats_range", "user_id"], entity, size)
+    chart = _chart(counts, _USER_SCOPE, entity, size)
     if entity is not RECORDINGS:
         return chart
     chart = _add_columns(chart, credited_names(dimensions.recordings), "recording_mbid")
@@ -75,7 +87,7 @@ def user_chart(counts: DataFrame, entity: Entity, dimensions: Dimensions, size:
 def brief_user_chart(counts: DataFrame, entity: Entity, size: int = CHART_SIZE) -> DataFrame:
     """A user chart in the columns that all entities share: `name`, `mbid` and `artist_name`."""
     name, mbid = entity.identity[:2]
-    return _chart(counts, ["stats_range", "user_id"], entity, size).selectExpr(
+    return _chart(counts, _USER_SCOPE, entity, size).selectExpr(
         "stats_range",
         "user_id",
         "rank",
@@ -91,7 +103,8 @@ def sitewide_chart(
     counts: DataFrame, entity: Entity, dimensions: Dimensions, size: int = CHART_SIZE, cap: int = USER_SHARE_CAP
 ) -> DataFrame:
     """The site's most played entities per range. A user adds at most `cap` listens, so nobody makes a hit alone."""
-    capped = _merge_spellings(counts, ["stats_range"], entity, F.least("listen_count", F.lit(cap)))
+    folded = counts.withColumns(_folded_names(entity))
+    capped = _merge_spellings(folded, ["stats_range"], entity, F.least("listen_count", F.lit(cap)))
     chart = _chart(capped, ["stats_range"], entity, size)
     if entity is not RECORDINGS:
         return chart
@@ -127,10 +140,9 @@ def chart_requests(actions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def chart_pages(requests: DataFrame, artist_chart: DataFrame) -> DataFrame:
     """The chart rows each request asks for. `position` counts from 0 with the gaps in `rank` closed."""
-    scope = ["stats_range", "user_id"]
-    placed = artist_chart.withColumn("position", F.row_number().over(Window.partitionBy(*scope).orderBy("rank")) - 1)
+    position = F.row_number().over(Window.partitionBy(*_USER_SCOPE).orderBy("rank")) - 1
     return (
-        lookup(requests, placed, scope, "inner")
+        lookup(requests, artist_chart.withColumn("position", position), _USER_SCOPE, "inner")
         .where("position >= first AND position < first + size")
         .select("action_id", "position", "user_name", "artist_name", "artist_mbid", "listen_count", "total_count")
     )
