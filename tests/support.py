@@ -57,6 +57,11 @@ def grouped(rows: Iterable[dict], *columns: str) -> dict:
     return groups
 
 
+def stop(*_) -> None:
+    """Stands in for a step at which a job is cut off."""
+    raise InterruptedError
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(sorted((key, _frozen(item)) for key, item in value.items()))

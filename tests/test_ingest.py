@@ -97,6 +97,27 @@ def test_ingest_stores_each_new_listen_once(spark, data_dir, payloads, new_liste
     ) - passed
 
 
+def test_converted_listens_join_the_submitted_ones(spark, data_dir, payloads, new_listens):
+    def identity(row: dict) -> tuple:
+        names = {name: (row[name] or "").strip() or None for name in ("track_name", "artist_name", "release_name")}
+        return row["user_id"], row["listened_at"], plain.text_of({"duration_ms": None, **row, **names})
+
+    texts = {text["recording_msid"]: plain.text_of(text) for text in table(data_dir, "track_texts")}
+    earlier = {
+        (row["user_id"], row["listened_at"], texts.get(row["recording_msid"])) for row in table(data_dir, "listens")
+    }
+    scrobbles = [
+        row for form in plain.in_arrival_order(payloads, "scrobble", "legacy") for row in plain.scrobbles(form)
+    ]
+    reported = {key for key in map(identity, new_listens + plain.player_plays(payloads) + scrobbles) if all(key[2][:2])}
+
+    store = Store(spark)
+    jobs.ingest_all_protocols(spark, data_dir, store.root)
+    stored = list(map(identity, rows_of(store.read(LISTENS))))
+    assert len(stored) == len(set(stored)) > len(new_listens)
+    assert reported - earlier <= set(stored) <= reported
+
+
 def test_extra_data_is_flattened_at_any_depth(spark, data_dir, payloads):
     kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "list", type(None): "null"}
     expected = [

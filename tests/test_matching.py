@@ -171,6 +171,27 @@ def test_recording_search(spark, data_dir, catalog):
     assert_same_rows(result, only(expected, *result.columns))
 
 
+def test_playlist_search_counts_all_playlists_of_one_wording(spark, make_tables):
+    chance = random.Random(11)
+    playlists = [
+        {
+            "playlist_id": number,
+            "name": chance.choice(["Weekly mix", "Weekly mix", "Weekly jams", "Other"]),
+            "description": chance.choice([None, "", "a mix", f"week {number}"]),
+            "is_public": chance.random() < 0.6,
+            "creator_id": chance.randrange(4),
+            "collaborators": chance.choice([[], ["one", "one"]]),
+        }
+        for number in range(600)
+    ]
+    asked = enumerate(["weekly mix", "WEEKLY", "jams week", "?"] * 3)
+    actions = [
+        {"action_id": number, "user_id": number % 3, "kind": "find_playlist", "body": body} for number, body in asked
+    ]
+    folder = make_tables(playlists=playlists, user_actions=actions, accounts=[{"user_id": 1, "user_name": "one"}])
+    assert_same_rows(jobs.search_playlists(spark, folder), defined(folder, "search_playlists"))
+
+
 def test_albums_load_alike_in_one_batch_or_in_several_replayed(spark, data_dir, out):
     expected = plain.external_tracks(table(data_dir, "payloads"))
     assert_same_rows(jobs.load_external_albums(spark, data_dir, out), expected)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.odd_tables import listen
-from tests.support import assert_same_rows, defined, grouped, rows_of
+from tests.support import assert_same_rows, defined, grouped, rows_of, stop
 from tonearm.operators.similarity import cooccurrence, items
 from tonearm.operators.similarity.cooccurrence import PairRule, score_pairs
 from tonearm.operators.similarity.users import BlockLimits, Tastes, similar_users, similar_users_approx
@@ -93,9 +93,6 @@ def test_long_baskets_are_scored_exactly_without_pairing_them_whole(spark, heavy
 
 
 def test_history_shards_survive_a_stop_and_do_not_change_the_result(spark, data_dir, out, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(cooccurrence, "merge_contributions", stop)
         jobs.history_similar_recordings(spark, data_dir, out, shards=3)

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from tests.odd_tables import listen
-from tests.support import assert_same_rows, defined, grouped, rows_of
+from tests.support import assert_same_rows, defined, grouped, rows_of, stop
 from tonearm.functions.times import utc
 from tonearm.operators import popularity
 from tonearm.operators.stats import activity, charts
@@ -20,10 +20,6 @@ from tonearm.plans.year.report import RECORDS, YearReport
 from tonearm.sources.store import Store
 
 
-def stop(*_):
-    raise InterruptedError
-
-
 @pytest.mark.parametrize(
     ("latest", "name", "bounds"),
     [

@@ -8,10 +8,11 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import write_table
 from tests.plain import payloads as plain
-from tests.support import assert_same_rows, only, rows_of, table
+from tests.support import assert_same_rows, only, rows_of, stop, table
 from tonearm.operators.ingest.summaries import summarize
 from tonearm.plans.datasets import NOW, Datasets
 from tonearm.plans.ingest.jobs import ingest_listens
@@ -19,6 +20,7 @@ from tonearm.plans.ingest.listen_store import ListenStore
 from tonearm.plans.matching.jobs import update_mapping
 from tonearm.plans.matching.mapping_store import MappingStore
 from tonearm.sources import schemas
+from tonearm.sources.files import Folder
 from tonearm.sources.schemas import LISTEN_KEY
 from tonearm.sources.store import Store
 from tonearm.streaming import batches, counters, ingest, playing_now
@@ -65,6 +67,25 @@ def test_ingest_stores_and_passes_on_each_new_listen_once(spark, small_dir, feed
     assert_same_rows(files.select(*LISTEN_KEY), only(expected, *LISTEN_KEY))
 
 
+def test_listens_committed_before_a_stop_are_passed_on_and_their_new_texts_matched(
+    spark, small_dir, out, tmp_path, monkeypatch
+):
+    data = Datasets(spark, small_dir)
+    data.payloads.write.parquet(str(tmp_path / "inbox"))
+    target, payloads = ListenStore(data, out), batches.read_stream(spark, str(tmp_path / "inbox"), schemas.PAYLOADS)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "take_in", stop)
+        ingest.ingest(payloads, target).awaitTermination()
+    ingest.ingest(payloads, target).awaitTermination()
+    assert target.store.version == 1
+
+    mapping = MappingStore(data, texts=target.track_texts)
+    passed_on = batches.read_stream(spark, ingest.new_listens_folder(target), schemas.LISTENS)
+    ingest.match(passed_on, mapping).awaitTermination()
+    registered = {row["recording_msid"] for row in rows_of(target.receipts()) if row["known_msid"] is None}
+    assert registered and registered <= {row["recording_msid"] for row in rows_of(mapping.tried())}
+
+
 def test_each_due_text_is_matched_once(spark, small_dir, feed, out):
     listens, mapping = table(small_dir, "listens"), MappingStore(Datasets(spark, small_dir), out)
     feed("listens", shuffled(listens), lambda stream: ingest.match(stream, mapping, lambda: NOW))

@@ -1,5 +1,7 @@
 """Checking and deriving UUIDs, and repeatable random draws."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,13 @@ def uuid_from_digest(digest: Column | str) -> Column:
 def draw(seed: int, *keys: Column | str) -> Column:
     """A random long fixed by the seed and the keys: the same on every run, partitioning and task retry."""
     return F.xxhash64(F.lit(seed), *keys)
+
+
+def draw_from_stratum(seed: int, keys: Sequence[str], stratum: Column, strata: Column, size: Column) -> Column:
+    """One of `strata` different random numbers below `size`, drawn without listing them all.
+
+    The numbers are rotated at random, which gives each the same chance, and cut into strata that yield one each.
+    """
+    low, high = F.floor(stratum * size / strata), F.floor((stratum + 1) * size / strata)
+    rotation = F.pmod(draw(seed, *keys, F.lit("rotation")), size)
+    return (low + F.pmod(draw(seed, *keys, stratum), high - low) + rotation) % size

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.json_values import as_integer, as_list, as_string, digits_value, parse_object
-from tonearm.functions.text import non_empty
+from tonearm.functions.text import non_empty, trimmed
 from tonearm.operators.ingest.submissions import is_plausible_second
 from tonearm.operators.rows import evaluate_once, first_by
 from tonearm.operators.skew import spread_small_input
@@ -23,7 +23,7 @@ _INDEXED_KEY = r"\A(\w+)(?:\[(\d+)\])?\z"
 
 
 def player_plays(payloads: DataFrame) -> DataFrame:
-    """Listens from polls of a streaming service. Polls overlap, so each play is taken from its first report."""
+    """Listens from polls of a streaming service. Polls overlap, so each play comes from its first report."""
 
     def field(path: str, of: Column | str = "item") -> Column:
         return F.try_variant_get(of, f"$.{path}", "variant")
@@ -49,7 +49,7 @@ def player_plays(payloads: DataFrame) -> DataFrame:
     )
     report = ["received_at", "payload_id", "place"]
     complete = plays.drop("protocol", "body", "item").dropna(subset=["listened_at", "track_id", "track_name"])
-    return first_by(complete, ["user_id", "listened_at", "track_id"], report).drop(*report)
+    return first_by(complete, ["user_id", "listened_at", "track_id"], report)
 
 
 def _form_entries(payloads: DataFrame) -> DataFrame:
@@ -99,8 +99,38 @@ def scrobbles(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "entry_no",
         "user_id",
+        "received_at",
         F.timestamp_seconds("second").alias("listened_at"),
         "artist_name",
         "track_name",
         *(non_empty(name).alias(name) for name in ("release_name", "track_number")),
     )
+
+
+def converted_listens(payloads: DataFrame) -> DataFrame:
+    """Plays and scrobbles in the columns of submitted listens, held to the same rules for names and times."""
+    plays = player_plays(payloads).withColumns(
+        {
+            "position": F.col("place"),
+            "track_number": F.nullifzero("track_number").cast("string"),
+            "additional_info": F.to_json(F.struct("track_id", "isrc", "release_artist_name", "duration_ms")),
+        }
+    )
+    entries = scrobbles(payloads).withColumnRenamed("entry_no", "position")
+    return (
+        plays.unionByName(entries, allowMissingColumns=True)
+        .where(is_plausible_second(F.unix_seconds("listened_at")))
+        .select(
+            "payload_id",
+            "position",
+            "user_id",
+            "listened_at",
+            F.col("received_at").alias("created"),
+            *(non_empty(trimmed(name)).alias(name) for name in ("track_name", "artist_name", "release_name")),
+            "track_number",
+            "duration_ms",
+            F.array().cast("array<string>").alias("artist_mbids"),
+            "additional_info",
+        )
+        .dropna(subset=["track_name", "artist_name"])
+    )

@@ -2,7 +2,7 @@
 
 The search narrows field by field: similar artists first, then similar titles of those artists, then similar
 releases of those songs. A second route starts from an equal title. No step caps its candidates, and every
-candidate within two edits in each field is found.
+spelling within two edits in each field is found.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,17 +30,24 @@ class FuzzyMatcher:
 
     def __init__(self, lookup_index: DataFrame):
         forms = name_forms("artist_credit_name", "recording_name", "release_name")
-        self._candidates = materialize(
+        spelled = (
             lookup_index.withColumns(forms)
-            .withColumn("artist", F.expr("explode(array_distinct(array_compact(array(full_artist, short_artist))))"))
-            .withColumn("title", F.expr("explode(array_distinct(array_compact(array(full_title, short_title))))"))
+            .withColumn("full_release", F.when(F.col("with_release"), F.col("full_release")))
+            .withColumn("artist", F.expr("explode(array(full_artist, nullif(short_artist, full_artist)))"))
+            .withColumn("title", F.expr("explode(array(full_title, nullif(short_title, full_title)))"))
             .select("with_release", "artist", "title", *forms, "recording_mbid", "release_mbid", "release_rank")
+            .dropna(subset=["artist", "title"])
+        )
+        # Any number of versions may shorten to one spelling. One of them stands for it, unshortened if possible.
+        shortenings = F.expr("int(artist <> full_artist) + int(title <> full_title)")
+        self._candidates = materialize(
+            first_by(spelled, ["title", "artist", "full_release"], [shortenings, "release_rank", "recording_mbid"])
         )
         kinds = {
             "artists": ("artist", ()),
             "titles_of_artist": ("title", ("artist",)),
             "artists_of_title": ("artist", ("title",)),
-            "releases_of_song": ("if(with_release, full_release, NULL)", ("artist", "title")),
+            "releases_of_song": ("full_release", ("artist", "title")),
         }
         entries = [
             F.struct(F.lit(kind).alias("kind"), _block(kind, *keys).alias("block"), F.expr(name).alias("name"))
@@ -89,7 +96,7 @@ class FuzzyMatcher:
                 "release_rank",
                 f"coalesce(artist_edits, {edits('artist_name', 'short_artist')}) AS artist_distance",
                 f"coalesce(title_edits, {edits('track_name', 'short_title')}) AS track_distance",
-                f"if(with_release, {edits('release_name', 'full_release')}, NULL) AS release_distance",
+                f"{edits('release_name', 'full_release')} AS release_distance",
                 "artist_edits IS NULL OR title_edits IS NULL AS candidate_shortened",
             )
             .withColumn("distance", F.greatest("artist_distance", "track_distance", "release_distance"))

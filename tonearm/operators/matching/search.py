@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.text import cleaned, trigrams
 from tonearm.operators.actions import of_kind
 from tonearm.operators.ranking import top_k, top_k_with_totals
+from tonearm.operators.rows import union_all
 from tonearm.operators.skew import lookup, spread
 from tonearm.operators.social.playlists import playlist_members
 from tonearm.sources.scratch import materialize
@@ -85,46 +86,52 @@ def search_users(actions: DataFrame, accounts: DataFrame, neighbors: DataFrame,
     )
 
 
-def search_playlists(actions: DataFrame, playlists: DataFrame, accounts: DataFrame, size: int = 25) -> DataFrame:
-    """The playlists a searcher may see whose name or description is like the query, with the number of matches.
-
-    Public playlists are ranked and counted once per distinct query; each searcher's private ones are merged in.
-    """
-    searches = of_kind(actions, "find_playlist").selectExpr("action_id", "user_id", "body AS query")
-    fields = playlists.selectExpr("playlist_id", "explode(array(name, description)) AS text")
-    hits = similar_texts(searches.select("query"), fields.select("text"), PLAYLIST_SIMILARITY)
-    described = playlists.select(
-        "playlist_id",
-        "name",
-        "is_public",
-        trigrams("name").alias("name_grams"),
-        trigrams("description").alias("description_grams"),
-    )
+def _matching_wordings(queries: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The pairs of distinct query and `wording` in which name or description is similar, with both similarities."""
+    fields = wordings.selectExpr("wording", "explode(array(name, description)) AS text")
+    grams = {f"{field}_grams": trigrams(field) for field in ("name", "description")}
 
     def jaccard(field: str) -> str:
-        sizes = f"size(array_intersect(query_grams, {field}_grams)), size(array_union(query_grams, {field}_grams))"
-        return f"coalesce(try_divide({sizes}), 0D) AS {field}_similarity"
+        sizes = (f"array_size(array_{joined}(query_grams, {field}_grams))" for joined in ("intersect", "union"))
+        return f"coalesce(try_divide({', '.join(sizes)}), 0D) AS {field}_similarity"
 
-    matches = materialize(
-        hits.where(F.col("similarity") > PLAYLIST_SIMILARITY)
+    return (
+        similar_texts(queries, fields.select("text"), PLAYLIST_SIMILARITY)
+        .where(F.col("similarity") > PLAYLIST_SIMILARITY)
         .join(fields, "text")
-        .select("query", "playlist_id")
+        .select("query", "wording")
         .distinct()
         .withColumn("query_grams", trigrams("query"))
-        .join(described, "playlist_id")
-        .selectExpr("query", "is_public", "playlist_id", "name", jaccard("name"), jaccard("description"))
+        .join(wordings.withColumns(grams), "wording")
+        .selectExpr("query", "wording", jaccard("name"), jaccard("description"))
     )
+
+
+def search_playlists(actions: DataFrame, playlists: DataFrame, accounts: DataFrame, size: int = 25) -> DataFrame:
+    """The playlists a searcher may see whose name or description is like the query, with the number of matches.
+
+    Generated playlists share their wording, so each wording is compared once and its public playlists are cut to a
+    page beforehand. Public matches are ranked and counted once per query; each searcher's private ones are merged in.
+    """
+    searches = of_kind(actions, "find_playlist").selectExpr("action_id", "user_id", "body AS query")
+    worded = playlists.withColumn("wording", F.expr("unhex(sha2(to_json(array(name, description)), 256))"))
+    wordings = materialize(worded.select("wording", "name", "description").distinct())
+    matches = materialize(_matching_wordings(searches.select("query"), wordings))
+
     shown = ["playlist_id", "name", "name_similarity", "description_similarity"]
-    order = [F.desc("name_similarity"), F.desc("description_similarity"), "playlist_id"]
+    best_first = [F.desc("name_similarity"), F.desc("description_similarity"), "playlist_id"]
 
-    best_public = top_k_with_totals(
-        matches.where("is_public"), ["query"], order, size, ["playlist_id"], {"all": F.lit(1)}
-    )
-    public = lookup(searches, best_public, "query", "inner").selectExpr(
-        "action_id", *shown, "if(rank = 1, `all`, 0) AS tally"
+    def first_page(rows: DataFrame, key: str, order: list) -> DataFrame:
+        """Cut each group to a page whose first row carries the `tally` of the whole group."""
+        page = top_k_with_totals(rows, [key], order, size, ["playlist_id"], {"total_count": F.col("tally")})
+        return page.withColumn("tally", F.expr("if(rank = 1, total_count, 0)"))
+
+    listed = worded.selectExpr("wording", "playlist_id", "name", "is_public", "1L AS tally")
+    alike = first_page(listed.where("is_public"), "wording", ["playlist_id"]).drop("rank", "total_count")
+    public = lookup(
+        searches, first_page(lookup(matches, alike, "wording", "inner"), "query", best_first), "query", "inner"
     )
     viewers = playlist_members(playlists.where("NOT is_public"), accounts).select("user_id", "playlist_id").distinct()
-    private = matches.join(viewers, "playlist_id").join(searches, ["query", "user_id"])
-    visible = public.unionByName(private.selectExpr("action_id", *shown, "1L AS tally"))
-    ranked = top_k_with_totals(visible, ["action_id"], order, size, ["playlist_id"], {"total_count": F.col("tally")})
-    return ranked.select("action_id", "rank", *shown, "total_count")
+    private = searches.join(matches, "query").join(viewers.join(listed, "playlist_id"), ["user_id", "wording"])
+    visible = union_all(rows.select("action_id", *shown, "tally") for rows in (public, private))
+    return first_page(visible, "action_id", best_first).select("action_id", "rank", *shown, "total_count")

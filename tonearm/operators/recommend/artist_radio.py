@@ -1,12 +1,12 @@
-"""Radio: random recordings from a band of popularity, chosen by tag or by similar artists."""
+"""Artist radio: a spread of similar artists, each with random recordings from a band of popularity."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonearm.functions.ids import draw
-from tonearm.functions.lists import collect_in_order, elements, or_empty
+from tonearm.functions.ids import draw, draw_from_stratum
+from tonearm.functions.lists import collect_in_order, or_empty
 from tonearm.operators.actions import of_kind
-from tonearm.operators.ranking import number_rows, top_k, top_k_with_totals
+from tonearm.operators.ranking import number_rows, top_k
 from tonearm.operators.rows import first_by
 from tonearm.operators.similarity.items import both_ways
 from tonearm.operators.skew import explode_range, lookup, with_keys_in
@@ -17,59 +17,6 @@ RADIO_NEIGHBORS = 100
 # Per mode, the width of a slot's range of neighbor ranks and where the first range starts.
 ARTIST_RADIO_MODES = {"easy": (2, 0), "medium": (4, 3), "hard": (10, 10)}
 
-_STATION = ["label", "tags", "band_low", "band_high", "item_count"]
-
-
-def _pick_tagged(
-    stations: DataFrame, percentiles: DataFrame, in_band: bool, seed: int, taken: DataFrame | None = None
-) -> DataFrame:
-    """Per station and source, draw among the recordings that qualify by their rows inside or outside the band."""
-    rows = (
-        stations.selectExpr("*", "posexplode(tags) AS (tag_no, tag)", "if(label = 'and', size(tags), 1) AS needed")
-        .join(percentiles, "tag")
-        .where(F.expr("popularity_percent BETWEEN band_low AND band_high") == in_band)
-    )
-    gap = "greatest(band_low - popularity_percent, popularity_percent - band_high, 0D)"
-    candidate = ["station", "source", "recording_mbid"]
-    qualifying = (
-        rows.groupBy(*candidate, "item_count", "needed")
-        .agg(F.count("*").alias("found"), F.expr(f"min(if(label = 'or' OR tag_no = 0, {gap}, NULL)) AS distance"))
-        .where("found >= needed")
-    )
-    if taken is not None:
-        qualifying = qualifying.join(taken, candidate, "left_anti")
-    order = ["distance", draw(seed, *candidate), "recording_mbid"]
-    picks = top_k_with_totals(
-        qualifying, ["station", "source"], order, F.col("item_count"), ["recording_mbid"], {"candidate_count": F.lit(1)}
-    )
-    return picks.selectExpr(
-        "station",
-        "source",
-        f"{in_band} AS in_band",
-        "rank - 1 AS position",
-        "recording_mbid",
-        "distance",
-        "candidate_count",
-    )
-
-
-def tag_radio(actions: DataFrame, percentiles: DataFrame, seed: int) -> DataFrame:
-    """Answer tag radio requests: per source, random recordings with any or all of the tags inside the band.
-
-    A request that gets too few in total is topped up with the recordings nearest to the band. Equal requests share
-    a station, which is worked out once.
-    """
-    requests = of_kind(actions, "tag_radio").where("item_count > 0")
-    requests = requests.withColumn("tags", F.array_distinct(elements("entries"))).select("action_id", *_STATION)
-    stations = materialize(requests.groupBy(*_STATION).agg(F.min("action_id").alias("station")))
-    wanted = materialize(with_keys_in(percentiles, stations.selectExpr("explode(tags) AS tag"), "tag"))
-
-    inside = materialize(_pick_tagged(stations, wanted, True, seed))
-    drawn = inside.groupBy("station").count()
-    starved = stations.join(drawn, "station", "left").where("zeroifnull(count) < item_count")
-    picks = inside.unionByName(_pick_tagged(starved, wanted, False, seed, taken=inside))
-    return requests.join(stations, _STATION).join(picks, "station").select("action_id", *picks.drop("station").columns)
-
 
 def _mode_setting(index: int) -> Column:
     cases = " ".join(f"WHEN '{mode}' THEN {setting[index]}" for mode, setting in ARTIST_RADIO_MODES.items())
@@ -79,8 +26,8 @@ def _mode_setting(index: int) -> Column:
 def _radio_tracks(seats: DataFrame, popularity: DataFrame, seed: int) -> DataFrame:
     """Draw recordings for each seat from its artist's band, in time proportional to the number drawn.
 
-    Numbered by listens, an artist's recordings in a band are one run of numbers. The run is rotated at random and
-    cut into as many strata as recordings are wanted, and one number is drawn from each.
+    Numbered by listens, an artist's recordings in a band are one run of numbers. Numbers are drawn from the run,
+    and only those are fetched.
     """
     played = materialize(with_keys_in(popularity, seats, "artist_mbid"))
     numbered = number_rows(played, ["artist_mbid"], ["listen_count", "mbid"], "number")
@@ -98,18 +45,17 @@ def _radio_tracks(seats: DataFrame, popularity: DataFrame, seed: int) -> DataFra
         .agg(F.min("fewer").alias("start"), F.sum("count").alias("size"))
         .withColumn("strata", F.least("size", "item_count"))
     )
-    low, high = F.expr("stratum * size DIV strata"), F.expr("(stratum + 1) * size DIV strata")
-    offset = low + F.pmod(draw(seed, *seat, "stratum"), high - low) + F.pmod(draw(seed, *seat, "artist_mbid"), "size")
+    offset = draw_from_stratum(seed, seat, F.col("stratum"), F.col("strata"), F.col("size"))
     return (
         explode_range(runs, F.col("strata"), "stratum")
-        .withColumn("number", F.col("start") + offset % F.col("size") + 1)
+        .withColumn("number", F.col("start") + offset + 1)
         .join(numbered, ["artist_mbid", "number"])
         .groupBy(*seat)
         .agg(collect_in_order("mbid", draw(seed, *seat, "mbid")).alias("recording_mbids"))
     )
 
 
-def artist_radio(
+def answer_artist_radio(
     actions: DataFrame, artist_edges: DataFrame, artists: DataFrame, recordings_by_artist: DataFrame, seed: int
 ) -> DataFrame:
     """Answer artist radio requests with one row per slot: an artist and random recordings of theirs.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.functions.lists import collect_in_order
 from tonearm.operators.ranking import top_k_with_totals
 from tonearm.operators.stats.entities import Dimensions
 from tonearm.operators.stats.ranges import StatsRange, count_in_ranges, per_range
@@ -15,7 +16,7 @@ TOP_LISTENERS = 9
 def _top_listeners(counts: DataFrame, details: DataFrame, key: str, size: int) -> DataFrame:
     totals = {"total_listen_count": F.col("listen_count"), "total_user_count": F.lit(1)}
     order = [F.desc("listen_count"), F.desc("user_id")]
-    top = top_k_with_totals(counts, ["stats_range", key], order, size, ["user_id"], totals)
+    top = top_k_with_totals(counts, [key, "stats_range"], order, size, ["user_id"], totals)
     return top.join(details, key).select(
         "stats_range", key, "rank", *details.drop(key).columns, "user_id", "listen_count", *totals
     )
@@ -45,3 +46,13 @@ def release_group_top_listeners(
     )
     details = dimensions.release_group_dimension.select(key, "release_group_name", "artist_name", "caa_id")
     return _top_listeners(counts, details, key, size)
+
+
+def listener_documents(top_listeners: DataFrame, key: str, accounts: DataFrame) -> DataFrame:
+    """One row per range and `mbid` with its top listeners by name. Deleted users leave the list but not the totals."""
+    listener = F.when(F.isnotnull("user_name"), F.struct("user_name", "listen_count"))
+    return (
+        top_listeners.join(accounts.select("user_id", "user_name"), "user_id", "left")
+        .groupBy("stats_range", F.col(key).alias("mbid"), "total_listen_count", "total_user_count")
+        .agg(F.array_compact(collect_in_order(listener, "rank")).alias("listeners"))
+    )

@@ -52,6 +52,14 @@ def ingest_listens(spark: SparkSession, data_dir: str, out: str | None = None) -
     return target.receipts()
 
 
+def ingest_all_protocols(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """`ingest_listens` with polled plays and scrobbles too; a listen reported in several ways is stored once."""
+    tables = Tables(spark, data_dir)
+    target = ListenStore(tables, out, all_protocols=True)
+    target.commit(target.examine(tables.payloads))
+    return target.receipts()
+
+
 def flatten_additional_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open, nested extra data of valid submitted listens, as one typed row per dotted key."""
     return extra_data.flatten_additional_info(_judged(Tables(spark, data_dir)))
@@ -60,7 +68,8 @@ def flatten_additional_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_player_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn polled plays into listens, and store each user's latest play time, where the next poll starts."""
     store = Store(spark, out)
-    plays = materialize(converters.player_plays(Tables(spark, data_dir).payloads))
+    plays = converters.player_plays(Tables(spark, data_dir).payloads)
+    plays = materialize(plays.drop("received_at", "payload_id", "place"))
     times = plays.selectExpr("user_id", "listened_at AS latest_listened_at")
     if store.has(LATEST_PLAYS):
         times = times.unionByName(store.read(LATEST_PLAYS))
@@ -70,4 +79,4 @@ def convert_player_plays(spark: SparkSession, data_dir: str, out: str | None = N
 
 def convert_scrobbles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the indexed forms of the two older submission protocols into listens."""
-    return converters.scrobbles(Tables(spark, data_dir).payloads)
+    return converters.scrobbles(Tables(spark, data_dir).payloads).drop("received_at")

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tonearm.operators.ingest import identity, submissions, summaries
+from tonearm.operators.ingest import converters, identity, submissions, summaries
 from tonearm.operators.rows import not_yet_in
 from tonearm.sources.schemas import LISTEN_KEY
 from tonearm.sources.scratch import materialize
@@ -41,11 +41,11 @@ class ListenStore:
     """Adds to the `listens` and `track_texts` that the input tables hold already, without rewriting them.
 
     All its tables only grow, and one commit covers a whole batch. A batch that is run again, after a stop or a
-    success, adds exactly what is still missing.
+    success, adds exactly what is still missing. Only JSON submissions are taken unless `all_protocols` is set.
     """
 
-    def __init__(self, tables: Tables, out: str | None = None):
-        self.tables, self.store = tables, Store(tables.spark, out)
+    def __init__(self, tables: Tables, out: str | None = None, all_protocols: bool = False):
+        self.tables, self.store, self.all_protocols = tables, Store(tables.spark, out), all_protocols
 
     def _unstored(self, rows: DataFrame, table: str, key: str) -> DataFrame:
         return not_yet_in(rows, self.store.read(table), [key]) if self.store.has(table) else rows
@@ -54,6 +54,8 @@ class ListenStore:
         """The listens to store, each with the id of its text, and the rejected payloads."""
         outcomes = materialize(submissions.outcomes(submissions.judge_listens(submissions.open_envelopes(payloads))))
         listens = submissions.passed(outcomes).where("listen_type <> 'playing_now'").drop("listen_type")
+        if self.all_protocols:
+            listens = listens.unionByName(materialize(converters.converted_listens(payloads)), allowMissingColumns=True)
         return materialize(identity.assign_msids(listens, self.tables.track_texts)), submissions.rejections(outcomes)
 
     def unregistered_texts(self, identified: DataFrame) -> DataFrame:
@@ -82,6 +84,11 @@ class ListenStore:
         """Every listen that was added, with the payload and position it came from."""
         return self.store.read(LISTENS).select(*RECEIPT_COLUMNS)
 
+    def track_texts(self) -> DataFrame:
+        """The known texts and those registered here, which have not been matched yet."""
+        known = self.tables.track_texts
+        return known.unionByName(self.store.read(TEXTS), allowMissingColumns=True) if self.store.has(TEXTS) else known
+
     def summaries(self) -> DataFrame:
         """Each user's count, first and last listen, over earlier and added listens."""
         return summaries.combine(self.store.read(SUMMARIES))

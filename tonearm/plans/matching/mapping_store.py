@@ -1,5 +1,6 @@
 """The stored mapping from submitted texts to recordings."""
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import Any
 
@@ -22,16 +23,18 @@ class MappingStore:
     """The mapping, and the names and ids of the recordings it points at.
 
     Small updates append newer rows instead of rewriting either table, and readers take the newest row of each key.
-    A full update writes both tables with one row per key again.
+    A full update writes both tables with one row per key again. `texts` supplies the texts anew for each update; pass
+    `ListenStore.track_texts` to match those that ingestion registers as well as those of the input table.
     """
 
-    def __init__(self, data: Datasets, out: str | None = None):
+    def __init__(self, data: Datasets, out: str | None = None, texts: Callable[[], DataFrame] | None = None):
         self.data, self.store = data, Store(data.spark, out)
+        self.texts = texts or (lambda: data.track_texts)
         self.matcher = mapping.Matcher(data.song_index)
 
     def tried(self, only: DataFrame | None = None) -> DataFrame:
         """The current mapping of every text that has been tried here, or of the `recording_msid`s in `only`."""
-        stored = self.store.read(MAPPING) if self.store.has(MAPPING) else mapping.untried_mapping(self.data.track_texts)
+        stored = self.store.read(MAPPING) if self.store.has(MAPPING) else mapping.untried_mapping(self.texts())
         rows = stored.where("times_tried > 0")
         rows = rows if only is None else rows.join(only, "recording_msid", "left_semi")
         return last_by(rows, ["recording_msid"], ["times_tried"])
@@ -54,7 +57,7 @@ class MappingStore:
 
     def update_all(self, now: datetime) -> None:
         """Match every text that is due."""
-        texts, tried = self.data.track_texts, self.tried()
+        texts, tried = self.texts(), self.tried()
         tables = self._match_due(texts, tried, self.data.listens, now)
         before = upsert(mapping.untried_mapping(texts), tried, ["recording_msid"])
         tables[MAPPING] = upsert(before, tables[MAPPING], ["recording_msid"])
@@ -65,5 +68,5 @@ class MappingStore:
     def update_heard(self, listens: DataFrame, now: datetime, properties: dict[str, Any] | None = None) -> None:
         """Match the due texts among those of some listens, committing `properties` with the results."""
         heard = materialize(listens.select("recording_msid").distinct())
-        texts = self.data.track_texts.join(heard, "recording_msid", "left_semi")
+        texts = self.texts().join(heard, "recording_msid", "left_semi")
         self.store.commit(append=self._match_due(texts, self.tried(heard), heard, now), properties=properties)

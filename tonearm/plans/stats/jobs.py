@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonearm.operators.rows import labeled
 from tonearm.operators.skew import with_keys_in
 from tonearm.operators.stats import activity, charts, listeners, ranges
 from tonearm.operators.stats.artist_map import artist_map
@@ -100,6 +101,17 @@ def release_group_top_listeners(spark: SparkSession, data_dir: str) -> DataFrame
     return listeners.release_group_top_listeners(data.listens, data.ranges, data)
 
 
+def top_listener_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an artist's or album's page shows: its totals, and its top listeners who still exist, by name."""
+    data = Datasets(spark, data_dir)
+    tops = {"artist": listeners.artist_top_listeners, "release_group": listeners.release_group_top_listeners}
+    documents = {
+        entity: listeners.listener_documents(top(data.listens, data.ranges, data), f"{entity}_mbid", data.accounts)
+        for entity, top in tops.items()
+    }
+    return labeled("entity", documents)
+
+
 def user_artist_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that each user's top artists come from."""
     data = Datasets(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.lists import collect_in_order
-from tonearm.operators import year as review
+from tonearm.operators import year_sections
 from tonearm.operators.recommend.playlists import as_playlists
 from tonearm.plans.datasets import SEED, Datasets
 from tonearm.plans.year.jobs import LAST_YEAR
@@ -32,30 +32,34 @@ class YearReport:
         self.store = Store(data.spark, out and f"{out}/{year}")
         listens = data.listens
         self.sections: dict[str, Callable[[], DataFrame]] = {
-            "summary": lambda: _as_struct(review.listening_summary(listens, data.recordings, year)),
-            "similar_users": lambda: _as_list(review.nearest_users(listens, year), "rank"),
+            "summary": lambda: _as_struct(year_sections.listening_summary(listens, data.recordings, year)),
+            "similar_users": lambda: _as_list(year_sections.nearest_users(listens, year), "rank"),
             "missed_playlist": self._missed_playlist,
             "discovery_playlist": self._discovery_playlist,
-            "top_entities": lambda: _as_list(review.top_entities(listens, data, year), "entity", "rank"),
-            "genres": lambda: _as_list(review.top_genres(listens, data.recording_genres, year), "rank", "genre"),
-            "countries": lambda: _as_list(review.countries(listens, data.artist_countries, year), "country"),
-            "listens_per_day": lambda: _as_list(review.listens_per_day(listens, year), "listen_day"),
+            "top_entities": lambda: _as_list(year_sections.top_entities(listens, data, year), "entity", "rank"),
+            "genres": lambda: _as_list(year_sections.top_genres(listens, data.recording_genres, year), "rank", "genre"),
+            "countries": lambda: _as_list(year_sections.countries(listens, data.artist_countries, year), "country"),
+            "listens_per_day": lambda: _as_list(year_sections.listens_per_day(listens, year), "listen_day"),
             "release_years": lambda: _as_list(
-                review.release_years(listens, data.release_dimension, year), "release_year"
+                year_sections.release_years(listens, data.release_dimension, year), "release_year"
             ),
             "new_releases": lambda: _as_list(
-                review.new_releases(listens, data.release_group_dimension, year), "release_group_mbid"
+                year_sections.new_releases(listens, data.release_group_dimension, year), "release_group_mbid"
             ),
         }
 
     def _discovery_playlist(self) -> DataFrame:
         data = self.data
-        tracks = review.tracks(data.listens, data.recordings, self.year)
-        return _as_struct(as_playlists(review.discovery_playlists(tracks, data.recordings, self.seed), ["user_id"]))
+        tracks = year_sections.tracks(data.listens, data.recordings, self.year)
+        return _as_struct(
+            as_playlists(year_sections.discovery_playlists(tracks, data.recordings, self.seed), ["user_id"])
+        )
 
     def _missed_playlist(self) -> DataFrame:
         neighbors = self.store.read("similar_users").selectExpr("user_id", "inline(similar_users)")
-        tracks = review.missed_playlists(self.data.listens, neighbors, self.data.recordings, self.year, self.seed)
+        tracks = year_sections.missed_playlists(
+            self.data.listens, neighbors, self.data.recordings, self.year, self.seed
+        )
         return _as_struct(as_playlists(tracks, ["user_id", "neighbor_ids"]))
 
     def _write_section(self, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
@@ -52,10 +53,10 @@ class Folder:
         """Reserve a fresh folder inside this one."""
         return OwnFolder(self._spark, f"{self.path}/{prefix}{uuid.uuid4().hex[:16]}")
 
-    def take_in(self, finished: "OwnFolder", name: str) -> None:
-        """Make a finished folder appear inside this one, all at once, under a name that is still free."""
+    def take_in(self, finished: "Folder") -> None:
+        """Make a finished folder appear inside this one, all at once. Its name must still be free."""
         self._files.mkdirs(self._root)
-        self._rename(finished._root, name)
+        self._rename(finished._root, finished.name)
 
     def _rename(self, source, name: str) -> None:
         if self.has(name) or not self._files.rename(source, self._child(name)):
@@ -65,11 +66,6 @@ class Folder:
 class OwnFolder(Folder):
     """A folder under a name that this run made up. No other kind of folder is ever removed."""
 
-    @property
-    def name(self) -> str:
-        """The last part of the path."""
-        return self.path.rpartition("/")[2]
-
     def remove(self) -> None:
         """Remove the folder with its content."""
         self._files.delete(self._root, True)

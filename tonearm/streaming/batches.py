@@ -12,7 +12,7 @@ from tonearm.session import configure
 from tonearm.sources.scratch import scratch_scope
 from tonearm.sources.store import Store
 
-BYTES_PER_BATCH = 8 * 2**30
+BYTES_PER_BATCH = 2**30
 BATCHES_BETWEEN_COMPACTIONS = 50
 
 Progress = dict[str, Any]

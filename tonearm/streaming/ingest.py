@@ -23,19 +23,22 @@ def ingest(payloads: DataFrame, target: ListenStore, interval: str | None = None
 
     Repeats are found in the store itself, so the stream holds no state that would have to expire.
     """
-    outbox = Folder(target.store.spark, new_listens_folder(target))
-    drafts = Folder(target.store.spark, f"{target.store.root}/_drafts")
+    spark, root = target.store.spark, target.store.root
+    outbox = Folder(spark, new_listens_folder(target))
+
+    def pass_on() -> None:
+        """Move the listens that the last commit names into the outbox, unless that was done before a stop."""
+        name = target.store.properties.get("last new listens")
+        if name and not outbox.has(name):
+            outbox.take_in(Folder(spark, f"{root}/_drafts/{name}"))
 
     def commit(batch: DataFrame, progress: Progress) -> None:
-        (batch_id,) = progress.values()
-        intake, name = target.examine(batch), f"batch-{batch_id:012d}"
-        # Passing on comes first: until the commit, a replay finds the same new listens and skips this step.
-        if not outbox.has(name):
-            draft = drafts.new_child("listens-")
-            as_submitted(intake.listens).select(*target.tables.listens.columns).write.parquet(draft.path)
-            outbox.take_in(draft, name)
-        target.commit(intake, progress)
+        intake, draft = target.examine(batch), Folder(spark, f"{root}/_drafts").new_child("batch-")
+        as_submitted(intake.listens).select(*target.tables.listens.columns).write.parquet(draft.path)
+        target.commit(intake, {**progress, "last new listens": draft.name})
+        pass_on()
 
+    pass_on()
     return start(payloads, target.store, "ingest", commit, interval=interval)
 
 
