@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.functions.ids import uuid_from_digest
 from tonearm.functions.lists import elements
 from tonearm.operators.ranking import number_rows
-from tonearm.operators.recommend.playlists import MIX_BOT
+from tonearm.operators.recommend.playlists import MIX_BOT, as_playlists
 from tonearm.operators.rows import labeled
 from tonearm.operators.skew import with_group_totals
 
@@ -51,6 +52,22 @@ def generated_playlists(playlists: DataFrame, accounts: DataFrame) -> DataFrame:
     return playlists.dropna(subset=_SERIES).join(bot, "creator_id", "left_semi").select(*playlists.columns)
 
 
+def from_mix_bot(weekly_tracks: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Drawn tracks as playlists made by the mix bot. A playlist's ids follow from its user, kind and week."""
+    header = ["user_id", "mix_type", "week"]
+    return as_playlists(weekly_tracks, header).select(
+        F.shiftrightunsigned(F.xxhash64(*header), 1).alias("playlist_id"),
+        uuid_from_digest(F.unhex(F.sha2(F.concat_ws(" ", *header), 256))).alias("playlist_mbid"),
+        accounts.where(F.col("user_name") == MIX_BOT).select("user_id").scalar().alias("creator_id"),
+        F.expr("concat('Weekly ', mix_type, ' of ', week) AS name"),
+        F.lit(True).alias("is_public"),
+        F.col("week").cast("timestamp").alias("created"),
+        F.col("user_id").alias("created_for_id"),
+        "mix_type",
+        "recording_mbids",
+    )
+
+
 def admitted_playlists(new: DataFrame, generated: DataFrame, accounts: DataFrame) -> DataFrame:
     """The new weekly playlists whose user still exists and that are not stored yet."""
     for_existing = new.join(accounts.selectExpr("user_id AS created_for_id"), "created_for_id", "left_semi")

@@ -76,8 +76,8 @@ def export_incremental_analytic_dump(
     target = ListenStore(data, listen_store)
     _, tracks = run_together(spark, lambda: target.commit(target.examine(data.payloads)), lambda: _catalog_tracks(data))
     stored = enrichment.as_submitted(target.store.read(LISTENS))
-    resolved = enrichment.resolve_recordings(stored, data.track_texts, manual_matches(data.user_actions), "known_msid")
-    rows = enrichment.enrich(resolved, tracks).select(*data.listens.columns, "payload_id", "position", "source")
+    rows = enrichment.enrich(stored, data.track_texts, manual_matches(data.user_actions), tracks, "known_msid")
+    rows = rows.select(*data.listens.columns, "payload_id", "position", "source")
     dump = listen_dumps.write_analytic_dump(rows, DumpSeries(spark, out).next(INCREMENTAL), INCREMENTAL, after, until)
     return dump.read(listen_dumps.LISTENS).select(
         "payload_id", "position", "user_id", "listened_at", "created", "source", *enrichment.TRACK_COLUMNS
@@ -88,8 +88,7 @@ def export_full_analytic_dump(spark: SparkSession, data_dir: str, out: str | Non
     """Dump all listens for analytics under today's matches, and return those whose recording has changed."""
     data = Datasets(spark, data_dir)
     listens = data.listens.withColumn("old_recording_mbid", F.col("recording_mbid"))
-    resolved = enrichment.resolve_recordings(listens, data.track_texts, manual_matches(data.user_actions))
-    rows = enrichment.enrich(resolved, _catalog_tracks(data))
+    rows = enrichment.enrich(listens, data.track_texts, manual_matches(data.user_actions), _catalog_tracks(data))
     dump = listen_dumps.write_analytic_dump(rows, DumpSeries(spark, out).next(FULL), FULL, until=data.latest_listen)
     return dump.read(listen_dumps.LISTENS).where("NOT recording_mbid <=> old_recording_mbid")
 

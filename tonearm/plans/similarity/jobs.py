@@ -1,11 +1,13 @@
 """Sessions, item graphs and user neighborhoods."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonearm.functions.times import utc
 from tonearm.operators.rows import labeled, union_all, upsert
 from tonearm.operators.similarity import cooccurrence, items, sessions, users
 from tonearm.operators.similarity.items import SessionSimilarity
@@ -19,6 +21,10 @@ SESSION_DAYS = 7500
 HISTORY_SHARDS = 2
 EDGE_SCORES = "edge_scores"
 
+# Each run is a session gap and the arrival time before which it takes listens: the graph as it stood at the turn of
+# the year, a trial of longer sessions, and the first brought up to date.
+SIMILARITY_RUNS = ((300, utc(NOW.year)), (900, None), (300, None))
+
 
 def session_listens(listens: DataFrame, now: datetime = NOW, days: int = SESSION_DAYS) -> DataFrame:
     """The listens that session-based similarity looks at: those of the `days` up to `now`."""
@@ -98,6 +104,28 @@ def merge_edge_scores(store: Store, edges: DataFrame, algorithm: str, run_no: in
     return store.publish(EDGE_SCORES, run)
 
 
+def merge_similarity_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    runs: Sequence[tuple[int, datetime | None]] = SIMILARITY_RUNS,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Keep several session gaps side by side on one table of recording edges, merging `runs` into it in order."""
+    data, store = Datasets(spark, data_dir), Store(spark, out)
+
+    def edges_of(run: tuple[int, datetime | None]) -> DataFrame:
+        gap, arrived_before = run
+        listens = data.listens.where(F.col("created") < arrived_before) if arrived_before else data.listens
+        return materialize(
+            items.similar_recordings(session_listens(listens, now), data.recordings, SessionSimilarity(gap))
+        )
+
+    for run_no, ((gap, _), edges) in enumerate(zip(runs, map_together(spark, edges_of, runs)), start=1):
+        merge_edge_scores(store, edges, f"session_{gap}", run_no)
+    return store.read(EDGE_SCORES)
+
+
 def similar_item_neighbors(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """For every recording and artist, its 100 most similar others, with names."""
     data = Datasets(spark, data_dir)

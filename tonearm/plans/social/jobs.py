@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonearm.operators.actions import requested_ids
 from tonearm.operators.skew import with_keys_in
@@ -107,6 +108,7 @@ def rotate_weekly_playlists(data: Datasets, store: Store, new: DataFrame) -> Dat
     """
     stored = store.read("playlists") if store.has("playlists") else data.playlists
     generated = playlists.generated_playlists(stored, data.accounts)
+    new = stored.limit(0).unionByName(new, allowMissingColumns=True)
     admitted = materialize(playlists.admitted_playlists(new, generated, data.accounts))
     verdicts = playlists.retention(generated.unionByName(admitted))
     remaining = stored.unionByName(admitted).join(verdicts.where("NOT kept"), "playlist_mbid", "left_anti")
@@ -114,6 +116,13 @@ def rotate_weekly_playlists(data: Datasets, store: Store, new: DataFrame) -> Dat
     return verdicts.drop("playlist_mbid")
 
 
+def retain_playlists(spark: SparkSession, data_dir: str, drawn: str, out: str | None = None) -> DataFrame:
+    """Publish the playlists with the latest week that `weekly_playlists` wrote to `drawn`, keeping two per kind."""
+    data, tracks = Datasets(spark, data_dir), Store(spark, drawn).read("weekly_playlist_tracks")
+    latest = tracks.where(F.col("week") == tracks.agg(F.max("week")).scalar())
+    return rotate_weekly_playlists(data, Store(spark, out), playlists.from_mix_bot(latest, data.accounts))
+
+
 def supporter_leaderboard(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The last year's named donors by total and by recency, and who earns a badge."""
     data = Datasets(spark, data_dir)

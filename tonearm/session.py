@@ -27,6 +27,8 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A small shuffle still uses every core; it may feed hundreds of output folders.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Top lists of any practical length are cut before they are shuffled.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     # Stream state lives on disk instead of the heap, and only its changes are copied to the checkpoint.
