@@ -58,7 +58,7 @@ def _element(listened_at=SECOND - 60, track: dict | None = None, **info) -> dict
 def _native_bodies() -> list[str]:
     good = _submission(_element())
     deep = {"leaf": 1}
-    for _ in range(40):
+    for _ in range(300):
         deep = {"down": deep}
     elements = [
         *(_element(time) for time in (1033430399, 1033430400, SECOND + 3599, SECOND + 3600, f"00{SECOND}")),

@@ -1,6 +1,6 @@
 """Finding the country of an area by climbing the hierarchy of areas."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.sources.scratch import materialize
@@ -23,10 +23,8 @@ def area_countries(areas: DataFrame) -> DataFrame:
     reach = deepest = 0
     while deepest == reach:
         reach = 4 * reach + 3
-        seen = Observation()
-        jumped = _jump(_jump(pointers)).observe(seen, F.expr("max(if(alpha2 IS NULL, NULL, depth)) AS deepest"))
-        pointers = materialize(jumped)
-        deepest = seen.get["deepest"]
+        pointers = materialize(_jump(_jump(pointers)))
+        deepest = pointers.where("alpha2 IS NOT NULL").agg(F.max("depth")).first()[0]
     return pointers.where("alpha2 IS NOT NULL").drop("top_id")
 
 

@@ -1,8 +1,5 @@
 """Judging JSON submissions: first the envelope, then each listen in it. Nothing here needs a shuffle."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,50 +70,60 @@ def _unpack(element: Column) -> Column:
     return F.struct(fields.alias("fields"), track.alias("track"), info.alias("info"))
 
 
-def _has_nul(value: Column) -> Column:
-    """Whether any string value, as opposed to a key, holds U+0000 at any depth."""
-    without_escaped_marks = F.regexp_replace(F.to_json(value), r'\\[\\"]', "")
-    return without_escaped_marks.rlike(r'\\u0000[^"]*+"(?!:)')
+def _has_right_shape(fields: Column, track: Column, info: Column) -> Column:
+    other_keys = F.array_except(F.map_keys(fields), F.lit(["track_metadata", "listened_at"]))
+    return (F.array_size(other_keys) == 0) & track.isNotNull() & (track["additional_info"].isNull() | info.isNotNull())
 
 
-def _broken_rule(listen: Column) -> Column:
-    fields, track, info = listen["fields"], listen["track"], listen["info"]
+def _has_right_time(fields: Column) -> Column:
+    time, is_update = fields["listened_at"], F.col("listen_type") == "playing_now"
+    return F.when(is_update, time.isNull()).otherwise(is_plausible_second(as_integer_or_digits(time)))
+
+
+def _has_names(track: Column) -> Column:
+    def is_name(key: str) -> Column:
+        return as_string(track[key]).rlike(r"(?U)\S")
+
+    return is_name("track_name") & is_name("artist_name") & (track["release_name"].isNull() | is_name("release_name"))
+
 
-    def if_present(value: Column, holds) -> Column:
-        return value.isNull() | holds(value)
+def _has_right_tags(info: Column) -> Column:
+    tags = as_list(info["tags"])
+    are_short = F.forall(tags, lambda tag: F.length(as_string(tag)) <= MAX_TAG_LENGTH)
+    return info["tags"].isNull() | ((F.array_size(tags) <= MAX_TAGS) & are_short)
 
-    def is_name(value: Column) -> Column:
-        return as_string(value).rlike(r"(?U)\S")
 
-    def is_tag_list(value: Column) -> Column:
-        tags = as_list(value)
-        return (F.array_size(tags) <= MAX_TAGS) & F.forall(tags, lambda tag: F.length(as_string(tag)) <= MAX_TAG_LENGTH)
+def _has_right_duration(info: Column) -> Column:
+    seconds, milliseconds = info["duration"], info["duration_ms"]
+    return (
+        F.when(seconds.isNull() & milliseconds.isNull(), True)
+        .when(milliseconds.isNull(), as_integer_or_digits(seconds).between(1, MAX_DURATION_SECONDS))
+        .when(seconds.isNull(), as_integer_or_digits(milliseconds).between(1, MAX_DURATION_SECONDS * 1000))
+    )
+
 
-    def is_duration(key: str, most: int) -> Column:
-        return if_present(info[key], lambda value: as_integer_or_digits(value).between(1, most))
+def _has_right_ids(info: Column) -> Column:
+    lists = (F.when(is_blank(info[key]), F.array()).otherwise(as_list(info[key])) for key in ID_LIST_KEYS)
+    ids = F.concat(F.array(*(info[key] for key in ID_KEYS)), *lists)
+    return F.forall(ids, lambda value: is_blank(value) | is_uuid(as_string(value)))
 
-    def are_ids(values: Column) -> Column:
-        return F.forall(values, lambda value: is_blank(value) | is_uuid(as_string(value)))
 
-    time = fields["listened_at"]
-    known_keys = F.size(F.array_except(F.map_keys(fields), F.lit(["track_metadata", "listened_at"]))) == 0
-    single_ids = are_ids(F.array(*(info[key] for key in ID_KEYS)))
+def _has_nul(value: Column) -> Column:
+    """Whether any string value, as opposed to a key, holds U+0000 at any depth."""
+    without_escaped_marks = F.regexp_replace(F.to_json(value), r'\\[\\"]', "")
+    return without_escaped_marks.rlike(r'\\u0000[^"]*+"(?!:)')
+
+
+def _broken_rule(listen: Column) -> Column:
+    fields, track, info = listen["fields"], listen["track"], listen["info"]
     return _first_broken(
         {
-            "shape": known_keys & track.isNotNull() & (track["additional_info"].isNull() | info.isNotNull()),
-            "time": F.when(F.col("listen_type") == "playing_now", time.isNull()).otherwise(
-                is_plausible_second(as_integer_or_digits(time))
-            ),
-            "name": is_name(track["track_name"])
-            & is_name(track["artist_name"])
-            & if_present(track["release_name"], is_name),
-            "tags": if_present(info["tags"], is_tag_list),
-            "duration": (info["duration"].isNull() | info["duration_ms"].isNull())
-            & is_duration("duration", MAX_DURATION_SECONDS)
-            & is_duration("duration_ms", MAX_DURATION_SECONDS * 1000),
-            "mbid": reduce(
-                and_, (is_blank(info[key]) | are_ids(as_list(info[key])) for key in ID_LIST_KEYS), single_ids
-            ),
+            "shape": _has_right_shape(fields, track, info),
+            "time": _has_right_time(fields),
+            "name": _has_names(track),
+            "tags": _has_right_tags(info),
+            "duration": _has_right_duration(info),
+            "mbid": _has_right_ids(info),
             "nul": ~(F.col("mentions_nul") & _has_nul(fields["track_metadata"])),
         }
     )
@@ -134,11 +141,14 @@ def judge_listens(envelopes: DataFrame) -> DataFrame:
 
 def listen_verdicts(judged: DataFrame) -> DataFrame:
     """One row per listen of an accepted envelope, with its `reject_reason` and whether the whole payload passes."""
-    verdicts = judged.selectExpr(
-        "payload_id", "posexplode(reasons) AS (position, reject_reason)", "payload_ok", "elements"
+    with_reason = "posexplode(arrays_zip(elements, reasons)) AS (position, listen)"
+    return judged.selectExpr("payload_id", "payload_ok", with_reason).selectExpr(
+        "payload_id",
+        "position",
+        "listen.reasons AS reject_reason",
+        "payload_ok",
+        "if(listen.reasons IS NULL, NULL, to_json(listen.elements)) AS rejected_listen",
     )
-    rejected = F.when(F.isnotnull("reject_reason"), F.to_json(F.get("elements", "position")))
-    return verdicts.withColumn("rejected_listen", rejected).drop("elements")
 
 
 def outcomes(judged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.ids import draw
@@ -46,23 +46,14 @@ class Tastes:
         counts = with_group_totals(counts, ["user_id"], ["recording_mbid"], moments)
         counts = materialize(counts.where(F.col("total") > min_listens))
 
-        seen = Observation()
         items = materialize(
             counts.groupBy("recording_mbid")
             .agg(F.expr("count(*) AS audience"), F.expr("sum(1 / played) AS users"), F.expr("max(played) AS longest"))
-            .observe(
-                seen,
-                F.expr("count(*) AS recordings"),
-                F.expr("zeroifnull(sum(users)) AS users"),
-                F.expr("zeroifnull(sum(audience)) AS entries"),
-                F.expr("zeroifnull(max(longest)) AS longest"),
-            )
-            .selectExpr("recording_mbid", "audience", "monotonically_increasing_id() AS item")
+            .withColumn("item", F.monotonically_increasing_id())
         )
-        sizes = seen.get
-        self.recording_count = sizes["recordings"]
-        self.user_count, self.entry_count = round(sizes["users"]), sizes["entries"]
-        self.has_long_vectors = sizes["longest"] > limits.vector
+        sizes = items.selectExpr("count(*)", "bigint(round(sum(users)))", "sum(audience)", "max(longest)").first()
+        self.recording_count, self.user_count, self.entry_count, longest = (size or 0 for size in sizes)
+        self.has_long_vectors = longest > limits.vector
 
         # A recording with one listener adds to no dot product, and a constant vector correlates with nothing.
         self.entries = (
@@ -129,10 +120,10 @@ def similar_users(tastes: Tastes, k: int = NEIGHBORS) -> DataFrame:
     to_fill_cores = min(math.isqrt(8 * task_count(tastes.entries.sparkSession)), tastes.block_count(tastes.limits.tile))
     blocks = max(tastes.block_count(tastes.limits.users), to_fill_cores)
     vectors = tastes.vectors().withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
-    left = vectors.withColumn(
-        "cell", F.expr(f"explode(sequence(block * {blocks} + block, (block + 1) * {blocks} - 1))")
-    )
-    right = vectors.withColumn("cell", F.expr(f"explode(sequence(block, block * {blocks} + block, {blocks}))"))
+    as_first = vectors.selectExpr("*", f"explode(sequence(block, {blocks - 1})) AS other")
+    as_second = vectors.selectExpr("*", "explode(sequence(0, block)) AS other")
+    left = as_first.withColumn("cell", F.col("block") * blocks + F.col("other"))
+    right = as_second.withColumn("cell", F.col("other") * blocks + F.col("block"))
     return _nearest(tastes.correlate_cells(left, right, k), k)
 
 
@@ -142,8 +133,8 @@ def similar_users_approx(
     """Nearly each user's `k` nearest users, with true similarities, in time linear in the audience.
 
     Strong correlations come from recordings that weigh much in both vectors. So a user is compared only with the
-    most devoted `fans` of each of their `favorites`. Recordings are hashed into cells of about one tile of
-    users, and a cell that a hit overfills is split, each part meeting all of the cell's fans.
+    most devoted `fans` of each of their `favorites`. Recordings are hashed into cells that hold about one tile of
+    users. A cell that a hit overfills is split, and each part meets all of the cell's fans.
     """
     cells = tastes.block_count(tastes.limits.tile) * favorites
     heaviest = f"slice(sort_array(arrays_zip(counts, items), false), 1, {favorites})"

@@ -10,6 +10,7 @@ from tonearm.operators.catalog.colors import front_cover_colors
 from tonearm.operators.rows import labeled
 from tonearm.plans.datasets import Datasets
 from tonearm.session import map_together
+from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
 
 CORPORA = ("live", "history")
@@ -20,7 +21,8 @@ def _publish(
     data: Datasets, store: Store, corpora: Sequence[str], entities: Sequence[str], by_artist: bool
 ) -> DataFrame:
     """Publish a table per corpus and entity, and pool them once the store has both corpora."""
-    listens = {"live": data.listens, "history": data.history}
+    # The historical lines are parsed once for all entities.
+    listens = {name: data.listens if name == "live" else materialize(data.history) for name in corpora}
 
     def publish_entity(entity: str) -> DataFrame:
         names = {corpus: f"{corpus}_{entity}{'_by_artist' if by_artist else ''}" for corpus in (*CORPORA, POOLED)}
