@@ -9,41 +9,49 @@ from tonearm.operators.ranking import top_k, top_k_with_totals
 from tonearm.operators.rows import union_all
 from tonearm.operators.skew import lookup, spread
 from tonearm.operators.social.playlists import playlist_members
+from tonearm.session import map_together
 from tonearm.sources.scratch import materialize
 
 NAME_SIMILARITY = 0.3
 PLAYLIST_SIMILARITY = 0.1
 
 # How many rare trigrams two texts must share before their whole sets are compared.
-_WITNESSES = 3
+_WITNESSES = 5
+_HITS_PER_TASK = 250_000
 
 
 def _with_trigrams(texts: DataFrame, name: str) -> DataFrame:
-    distinct = spread(texts.toDF(name).dropna().distinct(), name)
-    return distinct.select(name, F.xxhash64(name).alias(f"{name}_id"), trigrams(name).alias(f"{name}_grams"))
+    """The distinct texts with an id and their trigrams, each packed into a long as three 21-bit code points."""
+    packed = " + ".join(f"shiftleft(bigint(ascii(substr(gram, {place + 1}, 1))), {21 * place})" for place in range(3))
+    return (
+        spread(texts.toDF(name).dropna().distinct(), name)
+        .withColumn("grams", trigrams(name))
+        .selectExpr(name, f"xxhash64({name}) AS {name}_id", f"transform(grams, gram -> {packed}) AS {name}_grams")
+    )
+
+
+def _postings(texts: DataFrame, name: str) -> DataFrame:
+    return texts.selectExpr(f"{name}_id", f"size({name}_grams) AS {name}_size", f"explode({name}_grams) AS gram")
 
 
 def similar_texts(queries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Exactly the distinct pairs of `query` and `text` whose trigram sets have a Jaccard `similarity` of `threshold`.
+    """Exactly the distinct pairs of `query` and `text` whose trigram `similarity` is `threshold` or more.
 
     To reach the threshold, two texts must share a certain number of trigrams, and so some must be among the query's
     rarest. Only those are joined on, which keeps the trigrams that most texts have out of the join.
     """
-    asked, known = _with_trigrams(queries, "query"), materialize(_with_trigrams(texts, "text"))
-    frequency = known.selectExpr("explode(text_grams) AS gram").groupBy("gram").count()
+    sides = (_with_trigrams(queries, "query"), _with_trigrams(texts, "text"))
+    asked, known = map_together(queries.sparkSession, materialize, sides)
     rarest_first = Window.partitionBy("query_id", "query_size").orderBy("count", "gram")
-    query_grams = asked.selectExpr("query_id", "size(query_grams) AS query_size", "explode(query_grams) AS gram")
     probes = materialize(
-        lookup(query_grams, frequency, "gram")
+        lookup(_postings(asked, "query"), _postings(known, "text").groupBy("gram").count(), "gram")
         .withColumn("commoner", F.col("query_size") - F.row_number().over(rarest_first))
         .where(f"count > 0 AND commoner + {_WITNESSES} >= {threshold}D * query_size - 1e-9")
-        .drop("count")
-    )
-    postings = spread(known, "text_id").selectExpr(
-        "text_id", "size(text_grams) AS text_size", "explode(text_grams) AS gram"
     )
+    hits = probes.agg(F.sum("count")).first()[0] or 0
     candidates = (
-        postings.join(probes, "gram")
+        _postings(spread(known, "text_id", tasks=hits // _HITS_PER_TASK), "text")
+        .join(probes.drop("count"), "gram")
         .withColumn("needed", F.expr(f"ceil({threshold / (1 + threshold)}D * (query_size + text_size) - 1e-9)"))
         .where(f"needed <= least(query_size, text_size, commoner + {_WITNESSES})")
         .groupBy("text_id", "query_id", "needed")

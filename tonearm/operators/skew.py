@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tonearm.session import task_count
 
 MAX_SALT_BITS = 10
+MAX_TASK_WAVES = 64
 RANGE_BLOCK = 10_000
 
 
@@ -54,9 +55,10 @@ def explode_range(rows: DataFrame, count: Column, name: str) -> DataFrame:
     return blocks.withColumn(name, F.explode(block)).drop("_from")
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Distribute rows over all cores before a step whose cost is far above the size of its input."""
-    return rows.repartition(task_count(rows.sparkSession), *by)
+def spread(rows: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
+    """Distribute rows over all cores, or more `tasks`, before a step whose cost is far above the size of its input."""
+    usual = task_count(rows.sparkSession)
+    return rows.repartition(max(usual, min(tasks, MAX_TASK_WAVES * usual)), *by)
 
 
 def spread_small_input(rows: DataFrame, *by: str) -> DataFrame:

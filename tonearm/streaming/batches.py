@@ -19,7 +19,7 @@ Progress = dict[str, Any]
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """The Parquet files below a folder as a stream, in batches of bounded size."""
+    """The Parquet files below a folder as a stream, oldest file first, in batches of bounded size."""
     reader = configure(spark).readStream.schema(schema)
     return reader.options(recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch).parquet(folder)
 
