@@ -2,8 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,9 +17,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 def plan_of(frame: DataFrame) -> str:
     """The frame's physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:

@@ -14,6 +14,7 @@ from tests.odd_tables import listen
 from tests.support import assert_same_rows, defined, grouped, only, plan_of, rows_of, table
 from tonearm.functions.times import utc
 from tonearm.plans.dumps import exports, imports
+from tonearm.plans.popularity.jobs import popularity_datasets
 from tonearm.sources import listen_dumps, schemas
 from tonearm.sources.dumps import FULL, INCREMENTAL, MANIFEST, Dump, DumpError, DumpSeries
 from tonearm.sources.formats import CSV, JSON_LINES, Output
@@ -119,6 +120,14 @@ def test_increments_are_imported_once_and_a_full_dump_discards_them(spark, out):
     assert listen_table.lacks(1)
 
 
+def test_jobs_read_imported_listens_and_history(spark, small_dir, make_tables):
+    folder, dumps = make_tables(releases=table(small_dir, "releases")), DumpSeries(spark)
+    listen_dumps.write_analytic_dump(Tables(spark, small_dir).listens, dumps.next(FULL), FULL)
+    imports.import_full_dump(spark, dumps.root, f"{folder}/listens")
+    imports.import_history_corpus(spark, small_dir, f"{folder}/history")
+    assert_same_rows(popularity_datasets(spark, folder), defined(small_dir, "popularity_datasets"))
+
+
 def test_history_files_are_read_plain_or_compressed(spark, tmp_path, out):
     text = "5\ta,b\t\tr\n\n12345678901\ta\tb\tc\n7\ta\tb\n8\t\t\t\t\n"
     files = {"ab/one+1.txt": bytes, "ab/two 2.txt.gz": gzip.compress, "cd/three.txt.zst": zstandard.compress}

@@ -76,7 +76,7 @@ def test_statistics_of_no_listens_are_empty(spark, make_tables):
 def test_a_stopped_nightly_run_resumes_and_one_range_can_be_redone(spark, small_dir, out, monkeypatch):
     wanted = ["user_top_artists", "user_daily_activity"]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(activity, "user_daily_activity", stop)
+        patch.setattr(activity, "count_in_ranges", stop)
         nightly_stats_run(spark, small_dir, out, wanted)
     store = Store(spark, out)
     finished = store.folders("user_top_artists")

@@ -11,7 +11,7 @@ from tonearm.operators.catalog.dimensions import credited_names
 from tonearm.operators.ranking import top_k_with_totals
 from tonearm.operators.skew import lookup, salt
 from tonearm.operators.stats.entities import RECORDINGS, Dimensions, Entity
-from tonearm.operators.stats.ranges import StatsRange, count_in_ranges, per_range, range_table
+from tonearm.operators.stats.ranges import StatsRange, count_in_ranges, per_range, range_table, roll_up
 
 CHART_SIZE = 1000
 USER_SHARE_CAP = 500
@@ -19,21 +19,25 @@ USER_SHARE_CAP = 500
 _USER_SCOPE = ["user_id", "stats_range"]
 
 
+def submitted_counts(listens: DataFrame, ranges: Sequence[StatsRange], *entities: Entity) -> DataFrame:
+    """Count listens per user as they were submitted, in one pass and just finely enough for all the entities."""
+    columns = sorted({column for entity in entities for column in entity.submitted})
+    return count_in_ranges(listens, ranges, "user_id", *columns)
+
+
 def entity_counts(
-    listens: DataFrame, ranges: Sequence[StatsRange], entity: Entity, dimensions: Dimensions
+    submitted: DataFrame, ranges: Sequence[StatsRange], entity: Entity, dimensions: Dimensions
 ) -> DataFrame:
-    """Listens per range, user and entity: the common input of user and sitewide charts.
+    """From `submitted_counts`, the listens per range, user and entity: the input of user and sitewide charts.
 
-    Listens are counted as submitted first, so the catalog is joined to counts and not to listens. One shuffle by user
-    and a `_salt` of the entity, made before the counts are unfolded into ranges, then serves both the merging of
-    spellings and the first step of a user chart.
+    One shuffle by user and a `_salt` of the entity, made before the counts are unfolded into ranges, serves both the
+    merging of spellings and the first step of a user chart.
     """
-    submitted = count_in_ranges(listens, ranges, "user_id", *entity.submitted)
     parts = (
-        entity.resolve(submitted, dimensions)
+        entity.resolve(roll_up(submitted, ranges, "user_id", *entity.submitted), dimensions)
         .select("user_id", *entity.identity, *entity.carried, "range_counts")
         .withColumn("entity_hash", F.xxhash64(*map(F.lower, entity.names), *entity.ids))
-        .withColumn("_salt", salt(listens, ["entity_hash"]))
+        .withColumn("_salt", salt(submitted, ["entity_hash"]))
         .repartition("user_id", "_salt")
         .withColumns({"shown": entity.is_presentable(), **_folded_names(entity)})
     )

@@ -1,4 +1,4 @@
-"""The heaviest listeners of each artist and album."""
+"""The heaviest listeners of each artist and album, from the counts that charts start from."""
 
 from collections.abc import Sequence
 
@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tonearm.functions.lists import collect_in_order
 from tonearm.operators.ranking import top_k_with_totals
 from tonearm.operators.stats.entities import Dimensions
-from tonearm.operators.stats.ranges import StatsRange, count_in_ranges, per_range
+from tonearm.operators.stats.ranges import StatsRange, per_range, roll_up
 
 TOP_LISTENERS = 9
 
 
-def _top_listeners(counts: DataFrame, details: DataFrame, key: str, size: int) -> DataFrame:
+def _top_listeners(
+    counted: DataFrame, ranges: Sequence[StatsRange], details: DataFrame, key: str, size: int
+) -> DataFrame:
+    counts = per_range(roll_up(counted, ranges, "user_id", key), ranges)
     totals = {"total_listen_count": F.col("listen_count"), "total_user_count": F.lit(1)}
     order = [F.desc("listen_count"), F.desc("user_id")]
     top = top_k_with_totals(counts, [key, "stats_range"], order, size, ["user_id"], totals)
@@ -23,29 +26,22 @@ def _top_listeners(counts: DataFrame, details: DataFrame, key: str, size: int) -
 
 
 def artist_top_listeners(
-    listens: DataFrame, ranges: Sequence[StatsRange], dimensions: Dimensions, size: int = TOP_LISTENERS
+    submitted: DataFrame, ranges: Sequence[StatsRange], dimensions: Dimensions, size: int = TOP_LISTENERS
 ) -> DataFrame:
     """Per range and catalog artist: the top listeners, with the listens and size of the whole audience."""
-    credited = listens.withColumn("artist_mbid", F.explode("artist_credit_mbids"))
-    counts = per_range(count_in_ranges(credited, ranges, "user_id", "artist_mbid"), ranges)
+    credited = submitted.withColumn("artist_mbid", F.explode("artist_credit_mbids"))
     names = dimensions.artists.selectExpr("artist_mbid", "name AS artist_name")
-    return _top_listeners(counts, names, "artist_mbid", size)
+    return _top_listeners(credited, ranges, names, "artist_mbid", size)
 
 
 def release_group_top_listeners(
-    listens: DataFrame, ranges: Sequence[StatsRange], dimensions: Dimensions, size: int = TOP_LISTENERS
+    submitted: DataFrame, ranges: Sequence[StatsRange], dimensions: Dimensions, size: int = TOP_LISTENERS
 ) -> DataFrame:
     """The same per album, over all its editions."""
     key = "release_group_mbid"
-    by_edition = count_in_ranges(listens, ranges, "user_id", "release_mbid")
-    by_album = by_edition.join(dimensions.release_dimension.select("release_mbid", key), "release_mbid")
-    counts = (
-        per_range(by_album, ranges)
-        .groupBy("stats_range", key, "user_id")
-        .agg(F.sum("listen_count").alias("listen_count"))
-    )
+    by_album = submitted.join(dimensions.release_dimension.select("release_mbid", key), "release_mbid")
     details = dimensions.release_group_dimension.select(key, "release_group_name", "artist_name", "caa_id")
-    return _top_listeners(counts, details, key, size)
+    return _top_listeners(by_album, ranges, details, key, size)
 
 
 def listener_documents(top_listeners: DataFrame, key: str, accounts: DataFrame) -> DataFrame:

@@ -94,6 +94,14 @@ def count_in_ranges(listens: DataFrame, ranges: Sequence[StatsRange], *keys: Col
     return listens.where(F.col("listened_at").between(start, end)).groupBy(*keys).agg(counts.alias("range_counts"))
 
 
+def roll_up(counted: DataFrame, ranges: Sequence[StatsRange], *keys: str) -> DataFrame:
+    """Add `range_counts` up to fewer keys."""
+    if {*keys, "range_counts"} == set(counted.columns):
+        return counted
+    sums = ", ".join(f"sum(range_counts[{place}])" for place in range(len(ranges)))
+    return counted.groupBy(*keys).agg(F.expr(f"array({sums}) AS range_counts"))
+
+
 def per_range(counted: DataFrame, ranges: Sequence[StatsRange]) -> DataFrame:
     """Unfold `range_counts` into one row per range that has listens, with `stats_range` and `listen_count`."""
     names = F.lit([period.stats_range for period in ranges])

@@ -14,7 +14,7 @@ from tonearm.operators.similarity.sessions import DEFAULT_DURATION
 from tonearm.operators.similarity.users import Tastes, similar_users
 from tonearm.operators.skew import lookup
 from tonearm.operators.stats.artist_map import artist_map
-from tonearm.operators.stats.charts import brief_user_chart, entity_counts
+from tonearm.operators.stats.charts import brief_user_chart, entity_counts, submitted_counts
 from tonearm.operators.stats.entities import ARTISTS, RECORDINGS, RELEASE_GROUPS, Dimensions
 from tonearm.operators.stats.ranges import calendar_year
 from tonearm.sources.scratch import materialize
@@ -109,9 +109,11 @@ def release_years(listens: DataFrame, release_dimension: DataFrame, year: int) -
 
 def top_entities(listens: DataFrame, dimensions: Dimensions, year: int, size: int = TOP_ENTITIES) -> DataFrame:
     """Each user's top artists, recordings and albums."""
+    ranges, entities = [calendar_year(year)], (ARTISTS, RECORDINGS, RELEASE_GROUPS)
+    submitted = submitted_counts(listens, ranges, *entities)
     charts = {
-        entity.name: brief_user_chart(entity_counts(listens, [calendar_year(year)], entity, dimensions), entity, size)
-        for entity in (ARTISTS, RECORDINGS, RELEASE_GROUPS)
+        entity.name: brief_user_chart(entity_counts(submitted, ranges, entity, dimensions), entity, size)
+        for entity in entities
     }
     return labeled("entity", charts).drop("stats_range")
 

@@ -10,7 +10,8 @@ WITH options AS (
            date_year * 10000 + coalesce(date_month, 12) * 100 + coalesce(date_day, 28) AS issued, country
     FROM (SELECT release_mbid, release_id, release_group_mbid, unnest(media) AS medium FROM releases)
     JOIN release_groups g USING (release_group_mbid)
-    LEFT JOIN (FROM (SELECT release_group_mbid, unnest(secondary_types) AS kind FROM release_groups) WHERE kind NOT NULL)
+    LEFT JOIN (FROM (SELECT release_group_mbid, unnest(secondary_types) AS kind FROM release_groups)
+        WHERE kind NOT NULL)
         USING (release_group_mbid)
     LEFT JOIN (FROM (SELECT release_mbid, unnest(issues, recursive := true) FROM releases) WHERE country NOT NULL)
         USING (release_mbid)

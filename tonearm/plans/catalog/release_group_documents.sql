@@ -1,6 +1,7 @@
 -- uses: artist_urls, voted_tags, release_group_dimension, canonical_releases, release_tracks
 WITH credited AS (
-    SELECT release_group_mbid, list(struct_pack(artist_mbid, credited_name, join_phrase, urls) ORDER BY place) AS entries
+    SELECT release_group_mbid, list(struct_pack(artist_mbid, credited_name, join_phrase, urls) ORDER BY place)
+        AS entries
     FROM (SELECT release_group_mbid, generate_subscripts(credits, 1) AS place, unnest(credits, recursive := true)
           FROM release_groups)
     JOIN artist_urls USING (artist_mbid) GROUP BY ALL

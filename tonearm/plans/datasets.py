@@ -10,9 +10,9 @@ from tonearm.functions.times import utc
 from tonearm.operators import popularity, tags
 from tonearm.operators.catalog import canonical, countries, dimensions
 from tonearm.operators.similarity import users
-from tonearm.operators.social import feedback, follows
-from tonearm.operators.stats import ranges
-from tonearm.sources import history_corpus
+from tonearm.operators.social.feedback import current_feedback
+from tonearm.operators.social.follows import current_follows
+from tonearm.operators.stats.ranges import StatsRange, latest_listen, named_ranges, window_start
 from tonearm.sources.tables import Tables
 
 # Jobs never read the clock or draw unseeded, so a rerun gives the same rows. These are their defaults for the moment
@@ -29,15 +29,11 @@ class Datasets(Tables):
 
     @cached_property
     def latest_listen(self) -> datetime:
-        return ranges.latest_listen(self.listens)
+        return latest_listen(self.listens)
 
     @cached_property
-    def ranges(self) -> list[ranges.StatsRange]:
-        return ranges.named_ranges(self.latest_listen)
-
-    @cached_property
-    def history(self) -> DataFrame:
-        return history_corpus.parse_lines(self.history_lines)
+    def ranges(self) -> list[StatsRange]:
+        return named_ranges(self.latest_listen)
 
     @cached_property
     def artist_countries(self) -> DataFrame:
@@ -97,11 +93,11 @@ class Datasets(Tables):
 
     @cached_property
     def feedback(self) -> DataFrame:
-        return feedback.current_feedback(self.user_actions)
+        return current_feedback(self.user_actions)
 
     @cached_property
     def follows(self) -> DataFrame:
-        return follows.current_follows(self.user_actions, self.accounts)
+        return current_follows(self.user_actions, self.accounts)
 
     @cached_property
     def similar_users(self) -> DataFrame:
@@ -109,7 +105,7 @@ class Datasets(Tables):
 
     def recent_listens(self, days: int) -> DataFrame:
         """The listens from the month that lies `days` before the latest listen on."""
-        return self.listens.where(F.col("listened_at") >= ranges.window_start(self.latest_listen, days))
+        return self.listens.where(F.col("listened_at") >= window_start(self.latest_listen, days))
 
     def pooled_popularity(self, entity: str, by_artist: bool = False) -> DataFrame:
         """Popularity over the live and the historical corpus together."""

@@ -10,5 +10,6 @@ WITH requests AS (
 )
 SELECT user_id, count(*) FILTER (removed) AS removed_rows,
        count(DISTINCT (listened_at, recording_msid)) FILTER (NOT removed) AS listen_count,
-       min(listened_at) FILTER (NOT removed) AS min_listened_at, max(listened_at) FILTER (NOT removed) AS max_listened_at
+       min(listened_at) FILTER (NOT removed) AS min_listened_at, max(listened_at) FILTER (NOT removed)
+           AS max_listened_at
 FROM (SELECT DISTINCT user_id FROM requests) LEFT JOIN marked USING (user_id) GROUP BY user_id

@@ -9,6 +9,7 @@ WITH most_played AS (
         ORDER BY listen_count DESC, last_listened_at DESC, recording_msid, recording_name, artist_name, release_name)
 )
 SELECT user_id, (row_number() OVER (
-           PARTITION BY user_id ORDER BY last_listened_at DESC, recording_msid, recording_name, artist_name, release_name
+           PARTITION BY user_id ORDER BY last_listened_at DESC, recording_msid, recording_name, artist_name,
+               release_name
        ) - 1)::INT AS position, * EXCLUDE (user_id)
 FROM most_played ANTI JOIN manual_matches USING (user_id, recording_msid)

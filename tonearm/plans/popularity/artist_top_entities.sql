@@ -7,7 +7,8 @@ WITH top AS (
     FROM recordings LEFT JOIN canonical_recording_redirects USING (recording_mbid)
     LEFT JOIN release_dimension d ON d.release_mbid = canonical_release_mbid
     UNION ALL
-    SELECT 'release_group', release_group_mbid, release_group_name, caa_id, caa_release_mbid FROM release_group_dimension
+    SELECT 'release_group', release_group_mbid, release_group_name, caa_id, caa_release_mbid
+        FROM release_group_dimension
 )
 SELECT artist_mbid, entity, rank, mbid, name, listen_count, user_count, caa_id,
        printf('%02x%02x%02x', red, green, blue) AS color

@@ -7,4 +7,5 @@ WITH clocks AS (
 SELECT run_at, cadence, user_id, strftime(wall, '%Y-%m-%d %a') AS date_label
 FROM clocks, (VALUES ('weekly'), ('daily')) cadences(cadence)
 WHERE hour(wall) = 0 AND if(
-    cadence = 'weekly', isodow(wall) = 1, user_id IN (SELECT user_id FROM follow_graph WHERE other_user_name = 'mix-bot'))
+    cadence = 'weekly', isodow(wall) = 1, user_id IN (SELECT user_id FROM follow_graph
+        WHERE other_user_name = 'mix-bot'))

@@ -2,7 +2,8 @@
 WITH weighted AS (
     SELECT *, list(artist_mbid ORDER BY place) OVER (PARTITION BY recording_mbid) AS credit,
            if(bool_or(join_phrase IN ('feat.', 'ft.', 'featuring', 'duet with', 'ｆｅａｔ.', 'ｆｅａｔｕｒｉｎｇ', 'συμμ.',
-                                      'συμμετέχει')) OVER (PARTITION BY recording_mbid ORDER BY place), 0.25, 1) AS share
+                                      'συμμετέχει')) OVER (PARTITION BY recording_mbid ORDER BY place), 0.25, 1)
+                                          AS share
     FROM recording_credits
 ), plays AS (
     SELECT user_id, floor(epoch(listened_at)) AS second, artist_mbid, credit, share,

@@ -15,7 +15,8 @@ WITH past AS (
 ), events AS (
     SELECT reader_id, kind, action_id, user_id AS actor_id, created AS event_time, NULL AS listen_rank
     FROM seen JOIN past USING (action_id)
-    UNION ALL SELECT user_id, 'listen', NULL, listener_id, listened_at, rank FROM following_listen_feeds WHERE feed = 'brief'
+    UNION ALL SELECT user_id, 'listen', NULL, listener_id, listened_at, rank FROM following_listen_feeds
+        WHERE feed = 'brief'
 ), hides AS (
     SELECT user_id AS reader_id, ref_action_id AS action_id, last(kind ORDER BY created, a.action_id) = 'hide' AS hide
     FROM user_actions a WHERE kind IN ('hide', 'unhide') GROUP BY user_id, ref_action_id

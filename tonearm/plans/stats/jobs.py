@@ -11,12 +11,26 @@ from tonearm.plans.datasets import Datasets
 from tonearm.sources.scratch import materialize
 
 
+def _counts(data: Datasets, entity: Entity, listens: DataFrame) -> DataFrame:
+    return charts.entity_counts(charts.submitted_counts(listens, data.ranges, entity), data.ranges, entity, data)
+
+
 def _user_chart(data: Datasets, entity: Entity) -> DataFrame:
-    return charts.user_chart(charts.entity_counts(data.listens, data.ranges, entity, data), entity, data)
+    return charts.user_chart(_counts(data, entity, data.listens), entity, data)
 
 
 def _sitewide_chart(data: Datasets, entity: Entity) -> DataFrame:
-    return charts.sitewide_chart(charts.entity_counts(data.listens, data.ranges, entity, data), entity, data)
+    return charts.sitewide_chart(_counts(data, entity, data.listens), entity, data)
+
+
+def _artist_listeners(data: Datasets) -> DataFrame:
+    submitted = ranges.count_in_ranges(data.listens, data.ranges, "user_id", "artist_credit_mbids")
+    return listeners.artist_top_listeners(submitted, data.ranges, data)
+
+
+def _album_listeners(data: Datasets) -> DataFrame:
+    submitted = ranges.count_in_ranges(data.listens, data.ranges, "user_id", "release_mbid")
+    return listeners.release_group_top_listeners(submitted, data.ranges, data)
 
 
 def stats_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,24 +105,19 @@ def user_daily_activity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_top_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's nine heaviest listeners, total listens and audience."""
-    data = Datasets(spark, data_dir)
-    return listeners.artist_top_listeners(data.listens, data.ranges, data)
+    return _artist_listeners(Datasets(spark, data_dir))
 
 
 def release_group_top_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each album's nine heaviest listeners, total listens and audience."""
-    data = Datasets(spark, data_dir)
-    return listeners.release_group_top_listeners(data.listens, data.ranges, data)
+    return _album_listeners(Datasets(spark, data_dir))
 
 
 def top_listener_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an artist's or album's page shows: its totals, and its top listeners who still exist, by name."""
     data = Datasets(spark, data_dir)
-    tops = {"artist": listeners.artist_top_listeners, "release_group": listeners.release_group_top_listeners}
-    documents = {
-        entity: listeners.listener_documents(top(data.listens, data.ranges, data), f"{entity}_mbid", data.accounts)
-        for entity, top in tops.items()
-    }
+    tops = {"artist": _artist_listeners(data), "release_group": _album_listeners(data)}
+    documents = {name: listeners.listener_documents(top, f"{name}_mbid", data.accounts) for name, top in tops.items()}
     return labeled("entity", documents)
 
 
@@ -129,5 +138,4 @@ def stat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
     requests = materialize(charts.chart_requests(data.user_actions, data.accounts))
     listens = with_keys_in(data.listens, requests, "user_id")
-    chart = charts.user_chart(charts.entity_counts(listens, data.ranges, ARTISTS, data), ARTISTS, data)
-    return charts.chart_pages(requests, chart)
+    return charts.chart_pages(requests, charts.user_chart(_counts(data, ARTISTS, listens), ARTISTS, data))

@@ -1,7 +1,8 @@
 -- Listens per range, user and release, and whether the row may be shown.
 -- uses: listens_by_range, release_dimension
 WITH resolved AS (
-    SELECT stats_range, user_id, coalesce(d.release_name, l.release_name) AS title, nullif(release_mbid, '') AS release_mbid,
+    SELECT stats_range, user_id, coalesce(d.release_name, l.release_name) AS title, nullif(release_mbid, '')
+        AS release_mbid,
            coalesce(d.artist_name, l.artist_name) AS artist, coalesce(d.artist_mbids, sent_artists) AS artist_mbids,
            caa_id
     FROM listens_by_range l

@@ -8,7 +8,8 @@ WITH capped AS (
 ), ranks AS (
     SELECT *, count(*) OVER (PARTITION BY stats_range) AS ranked, row_number() OVER (
         PARTITION BY stats_range
-        ORDER BY listen_count DESC, release_name DESC, release_mbid DESC, artist_name DESC, artist_mbids DESC)::INT AS rank
+        ORDER BY listen_count DESC, release_name DESC, release_mbid DESC, artist_name DESC, artist_mbids DESC)::INT
+            AS rank
     FROM capped
 )
 SELECT stats_range, rank, release_name, release_mbid, artist_name, artist_mbids, caa_id, listen_count,

@@ -1,5 +1,6 @@
 WITH anchor AS (
-    SELECT coalesce(max(listened_at), TIMESTAMPTZ '2002-01-01 00:00:00+00') AS latest, date_trunc('day', latest) AS today
+    SELECT coalesce(max(listened_at), TIMESTAMPTZ '2002-01-01 00:00:00+00') AS latest, date_trunc('day', latest)
+        AS today
     FROM listens
 ), periods(stats_range, span, running) AS (
     VALUES ('this_week', INTERVAL 7 DAY, true), ('this_month', INTERVAL 1 MONTH, true),

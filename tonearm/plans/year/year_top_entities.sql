@@ -6,6 +6,7 @@ FROM (
     UNION ALL BY NAME
     SELECT 'recordings' AS entity, recording_name AS name, recording_mbid AS mbid, * FROM recording_ranks
     UNION ALL BY NAME
-    SELECT 'release_groups' AS entity, release_group_name AS name, release_group_mbid AS mbid, * FROM release_group_ranks)
+    SELECT 'release_groups' AS entity, release_group_name AS name, release_group_mbid AS mbid, *
+        FROM release_group_ranks)
 WHERE stats_range = '2024' AND rank <= 50
 QUALIFY shown

@@ -47,9 +47,9 @@ class Output:
         writer.partitionBy(*self.partition_by).save(path)
 
 
-def in_folders(rows: DataFrame, *columns: str, file_format: str = PARQUET) -> Output:
+def in_folders(rows: DataFrame, *columns: str, file_format: str = PARQUET, sort_by: Sequence[str] = ()) -> Output:
     """One folder per value of `columns`. Small folders get one file and large ones are split over tasks."""
-    return Output(rows.hint("rebalance", *columns), file_format, columns)
+    return Output(rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *sort_by), file_format, columns)
 
 
 def reader(spark: SparkSession, file_format: str, schema: StructType | str) -> DataFrameReader:

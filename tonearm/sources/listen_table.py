@@ -43,7 +43,7 @@ class ListenTable:
         """Replace the table, increments included, with the given full dump or else the newest."""
         dump_id = dumps.newest_id(FULL) if dump_id is None else dump_id
         rows = self._rows(dumps, dump_id, FULL)
-        tables = {"snapshot": in_folders(rows, *MONTH_COLUMNS), "increments": rows.limit(0)}
+        tables = {"snapshot": in_folders(rows, *MONTH_COLUMNS, sort_by=["listened_at"]), "increments": rows.limit(0)}
         self.store.commit(replace=tables, properties=self._recording(dump_id, FULL))
 
     def lacks(self, dump_id: int) -> bool:

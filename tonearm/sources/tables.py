@@ -1,6 +1,7 @@
 """The service's input tables, read from one folder."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from tonearm.session import configure
 from tonearm.sources import schemas
+from tonearm.sources.history_corpus import parse_lines
+from tonearm.sources.listen_dumps import MONTH_COLUMNS
+from tonearm.sources.listen_table import ListenTable
+from tonearm.sources.store import Store
 
 
 def _table(name: str, schema: str) -> property:
@@ -16,9 +21,13 @@ def _table(name: str, schema: str) -> property:
 
 
 class Tables:
-    """Each table is the Parquet file or folder `<folder>/<name>.parquet`. Opening them configures the session."""
+    """Each table is the Parquet file or folder `<folder>/<name>.parquet`. Opening them configures the session.
 
-    listens = _table("listens", schemas.LISTENS)
+    Where dumps have been imported to `<folder>/listens`, or the historical corpus to `<folder>/history`, those are
+    read instead.
+    """
+
+    _plain_listens = _table("listens", schemas.LISTENS)
     history_lines = _table("history_lines", schemas.HISTORY_LINES)
     payloads = _table("payloads", schemas.PAYLOADS)
     track_texts = _table("track_texts", schemas.TRACK_TEXTS)
@@ -35,6 +44,18 @@ class Tables:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
 
+    @cached_property
+    def listens(self) -> DataFrame:
+        """All listens as of first use, so that an import cannot change them under a running job."""
+        imported = ListenTable(self.spark, f"{self.folder}/listens")
+        return imported.scan().drop("dump_id", *MONTH_COLUMNS) if imported.store.version else self._plain_listens
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """The listens of the historical corpus."""
+        imported = Store(self.spark, f"{self.folder}/history")
+        return imported.read("history") if imported.version else parse_lines(self.history_lines)
+
 
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[Mapping] = ()) -> DataFrame:
     """A table of a few Python rows, held in the plan itself. Omitted values are null."""
