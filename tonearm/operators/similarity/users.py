@@ -83,14 +83,14 @@ class Tastes:
             .selectExpr("user_id", "total", "deviation", "entries.item AS items", "entries.count AS counts")
         )
 
-    def correlate_cells(self, left: DataFrame, right: DataFrame, k: int) -> DataFrame:
+    def correlate_cells(self, left: DataFrame, right: DataFrame, cell_count: int, k: int) -> DataFrame:
         """Each user's best `k` partners in each `cell` of vectors, and all pairs that involve a long vector."""
         recording_count, tile = self.recording_count, self.limits.tile
 
         def in_cell(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
             return correlate(left_block, right_block, recording_count, k, tile)
 
-        found = meet_in_cells(left, right, ["cell"], in_cell, NEIGHBOR_SCHEMA)
+        found = meet_in_cells(left, right, cell_count, in_cell, NEIGHBOR_SCHEMA)
         return found.unionByName(self._long_vector_pairs().distinct()) if self.has_long_vectors else found
 
     def _long_vector_pairs(self) -> DataFrame:
@@ -124,7 +124,7 @@ def similar_users(tastes: Tastes, k: int = NEIGHBORS) -> DataFrame:
     as_second = vectors.selectExpr("*", "explode(sequence(0, block)) AS other")
     left = as_first.withColumn("cell", F.col("block") * blocks + F.col("other"))
     right = as_second.withColumn("cell", F.col("other") * blocks + F.col("block"))
-    return _nearest(tastes.correlate_cells(left, right, k), k)
+    return _nearest(tastes.correlate_cells(left, right, math.comb(blocks + 1, 2), k), k)
 
 
 def similar_users_approx(
@@ -151,7 +151,7 @@ def similar_users_approx(
     sides = (
         side.selectExpr("user_id", "xxhash64(home, part) AS cell").join(vectors, "user_id") for side in (left, right)
     )
-    return _nearest(tastes.correlate_cells(*sides, k).distinct(), k)
+    return _nearest(tastes.correlate_cells(*sides, cells, k).distinct(), k)
 
 
 def top_user_pairs(neighbors: DataFrame, accounts: DataFrame, size: int = 200) -> DataFrame:

@@ -68,9 +68,10 @@ def spread_small_input(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def meet_in_cells(
-    left: DataFrame, right: DataFrame, cell: Sequence[str], meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame, right: DataFrame, cell_count: int, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call `meet` with the rows of both sides for each value of `cell`. The caller keeps cells bounded in size."""
-    # Renaming the columns to themselves tells apart two sides that derive from one frame.
-    left_cells, right_cells = (spread(side.toDF(*side.columns), *cell).groupBy(*cell) for side in (left, right))
+    """Call `meet` with the rows of both sides for each value of their column `cell`, which must be bounded in size."""
+    # With more tasks than cells, few cells share one. Renaming columns to themselves tells the two sides apart.
+    sides = (spread(side.toDF(*side.columns), "cell", tasks=4 * cell_count) for side in (left, right))
+    left_cells, right_cells = (side.groupBy("cell") for side in sides)
     return left_cells.cogroup(right_cells).applyInArrow(meet, schema)
