@@ -146,7 +146,23 @@ def test_undefined_correlations_give_no_neighbors(spark, rows):
 
 
 def test_approximate_neighbors_are_true_and_hold_most_strong_ones(spark, data_dir):
-    tastes = Tastes(Datasets(spark, data_dir).recent_listens(TASTE_DAYS), limits=BlockLimits(tile=8))
+    assert_good_approximation(Tastes(Datasets(spark, data_dir).recent_listens(TASTE_DAYS), limits=BlockLimits(tile=8)))
+
+
+@pytest.mark.parametrize("hit_plays", [0, 12], ids=["even tastes", "one hit"])
+def test_approximate_neighbors_in_crowded_scenes(spark, hit_plays):
+    chance = random.Random(12)
+    rows = [
+        listen(user, 0, recording)
+        for user in range(900)
+        for recording in [
+            f"{user % 3}-{n}" for n in chance.sample(range(40), 12)
+        ] + ["hit"] * chance.randint(0, hit_plays)
+    ]
+    assert_good_approximation(Tastes(literal_table(spark, schemas.LISTENS, rows), 0, BlockLimits(tile=128)))
+
+
+def assert_good_approximation(tastes: Tastes) -> None:
     found = grouped(rows_of(similar_users_approx(tastes, seed=1)), "user_id", "other_user_id")
     everyone = grouped(rows_of(similar_users(tastes, k=1000)), "user_id", "other_user_id")
     for pair, (row,) in found.items():

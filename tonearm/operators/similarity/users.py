@@ -132,9 +132,9 @@ def similar_users_approx(
 ) -> DataFrame:
     """Nearly each user's `k` nearest users, with true similarities, in time linear in the audience.
 
-    Strong correlations come from recordings that weigh much in both vectors. So a user is compared only with the
-    most devoted `fans` of each of their `favorites`. Recordings are hashed into cells that hold about one tile of
-    users. A cell that a hit overfills is split, and each part meets all of the cell's fans.
+    Strong correlations come from recordings that weigh much in both vectors, so users meet only over their
+    `favorites`. Recordings are hashed into cells that hold about one tile of users. A cell that a hit overfills is
+    split at random, and the most devoted `fans` of each recording, who are near to many, join every part.
     """
     cells = tastes.block_count(tastes.limits.tile) * favorites
     heaviest = f"slice(sort_array(arrays_zip(counts, items), false), 1, {favorites})"
@@ -144,13 +144,11 @@ def similar_users_approx(
 
     seekers = liked.select("home", "user_id").distinct()
     parts = seekers.groupBy("home").agg(F.ceil(F.count("*") / (2 * tastes.limits.tile)).alias("parts"))
-    left = lookup(seekers, parts, "home").withColumn("part", F.pmod(draw(seed, "user_id"), "parts"))
-    devotion = [F.expr("count / deviation").desc(), "user_id"]
-    devoted = top_k(liked, ["item"], devotion, fans).select("home", "user_id").distinct()
-    right = devoted.join(parts, "home").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-    sides = (
-        side.selectExpr("user_id", "xxhash64(home, part) AS cell").join(vectors, "user_id") for side in (left, right)
-    )
+    seated = lookup(seekers, parts, "home").withColumn("part", F.pmod(draw(seed, "home", "user_id"), "parts"))
+    devoted = top_k(liked, ["item"], [F.expr("count / deviation").desc(), "user_id"], fans)
+    visiting = devoted.join(parts.where("parts > 1"), "home").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    left, guests = (side.selectExpr("user_id", "xxhash64(home, part) AS cell") for side in (seated, visiting))
+    sides = (side.join(vectors, "user_id") for side in (left, left.union(guests).distinct()))
     return _nearest(tastes.correlate_cells(*sides, cells, k).distinct(), k)
 
 
