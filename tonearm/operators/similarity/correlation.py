@@ -1,5 +1,7 @@
 """The arithmetic inside one task of user similarity: correlating two bounded blocks of sparse vectors."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,8 @@ from tonearm.session import ship_with_tasks
 NEIGHBOR_SCHEMA = "user_id bigint, other_user_id bigint, similarity double"
 RANKING_SCALE = 10**9
 
+_SCHEMA = pa.schema({"user_id": pa.int64(), "other_user_id": pa.int64(), "similarity": pa.float64()})
+
 # A recording joins the dense product once this share of the blocks' user pairs have both played it.
 _DENSE_SHARE = 1 / 500
 _DENSE_COLUMNS = 2048
@@ -57,14 +61,14 @@ def _dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
     return dots
 
 
-def _best_per_row(similarity: np.ndarray, users: np.ndarray, others: np.ndarray, k: int) -> pa.Table:
-    """Each row's `k` best non-negative cells. `others` ascends, so ties go to the smaller id."""
-    width = len(others)
-    order = np.floor(similarity * RANKING_SCALE + 0.5, order="C") * -width + np.arange(width)
-    best = np.argpartition(order, min(k, width) - 1, axis=1)[:, :k]
-    rows, places = np.nonzero(np.take_along_axis(similarity, best, axis=1) >= 0)
-    columns = best[rows, places]
-    return pa.table({"user_id": users[rows], "other_user_id": others[columns], "similarity": similarity[rows, columns]})
+def _contenders(similarity: np.ndarray, users: pa.Table, others: pa.Table, best_so_far: np.ndarray) -> pa.Table:
+    """The cells that are among their row's best so far, or may tie with those. Updates `best_so_far`."""
+    k = best_so_far.shape[1]
+    merged = np.concatenate([best_so_far, similarity], axis=1, out=np.empty((len(users), k + len(others))))
+    merged.partition(-k)
+    best_so_far[:] = merged[:, -k:]
+    rows, columns = np.nonzero(similarity >= np.maximum(best_so_far[:, :1] - 1 / RANKING_SCALE, 0))
+    return pa.table([users["user_id"].take(rows), others["user_id"].take(columns), similarity[rows, columns]], _SCHEMA)
 
 
 def _correlations(left: pa.Table, right: pa.Table, recording_count: int) -> np.ndarray:
@@ -86,23 +90,22 @@ def _best_per_user(found: pa.Table, k: int) -> pa.Table:
     return found.take(order[np.arange(len(order)) - np.searchsorted(users[order], users[order]) < k])
 
 
-def _tiles(block: pa.Table, size: int) -> list[pa.Table]:
-    block = block.sort_by("user_id")
-    return [block.slice(first, size) for first in range(0, len(block), size)]
+def _tiles(block: pa.Table, size: int, k: int) -> list[tuple[pa.Table, np.ndarray]]:
+    """The block in tiles, each with a place for its users' `k` best similarities."""
+    tiles = (block.slice(first, size) for first in range(0, len(block), size))
+    return [(tile, np.zeros((len(tile), k))) for tile in tiles]
 
 
 def correlate(left: pa.Table, right: pa.Table, recording_count: int, k: int, tile_size: int) -> pa.Table:
     """For each user of either block, the `k` best correlated users of the other, worked out tile by tile."""
-    best = pa.schema({"user_id": pa.int64(), "other_user_id": pa.int64(), "similarity": pa.float64()}).empty_table()
-    right_tiles = _tiles(right, tile_size)
-    for left_tile in _tiles(left, tile_size):
-        found = [best]
-        for right_tile in right_tiles:
-            users, others = left_tile["user_id"].to_numpy(), right_tile["user_id"].to_numpy()
-            similarity = _correlations(left_tile, right_tile, recording_count)
-            found += [_best_per_row(similarity, users, others, k), _best_per_row(similarity.T, others, users, k)]
-        best = _best_per_user(pa.concat_tables(found), k)
-    return best
+    found = [_SCHEMA.empty_table()]
+    for (users, users_best), (others, others_best) in product(_tiles(left, tile_size, k), _tiles(right, tile_size, k)):
+        similarity = _correlations(users, others, recording_count)
+        found.append(_contenders(similarity, users, others, users_best))
+        found.append(_contenders(similarity.T, others, users, others_best))
+        if sum(map(len, found)) > 3 * k * (len(left) + len(right)):
+            found = [_best_per_user(pa.concat_tables(found), k)]
+    return _best_per_user(pa.concat_tables(found), k)
 
 
 ship_with_tasks(__name__)
