@@ -15,6 +15,7 @@ from tonearm.functions.ids import is_uuid
 from tonearm.operators import ranking, skew
 from tonearm.plans.catalog.jobs import release_dimension
 from tonearm.plans.year.jobs import year_listens_per_day
+from tonearm.sources.scratch import materialize
 from tonearm.sources.tables import literal_table
 
 
@@ -109,6 +110,13 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_partition(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_scratch_tables_follow_the_checkpoint_folder_of_the_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert all(str(tmp_path) in file for file in materialize(session.range(3)).inputFiles())
+
+
 def test_long_ranges_are_exploded_in_blocks(spark):
     sizes = [-1, 0, 1, skew.RANGE_BLOCK, 2 * skew.RANGE_BLOCK + 1]
     rows = skew.explode_range(literal_table(spark, "size int", [{"size": size} for size in sizes]), F.col("size"), "n")

@@ -1,4 +1,4 @@
-"""Areas, cover colors and document refreshes."""
+"""Areas, cover colors, document refreshes and popular tags."""
 
 import math
 import random
@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, defined, grouped, only, rows_of, tab
 from tonearm.functions.times import utc
 from tonearm.operators.catalog import colors
 from tonearm.plans.catalog import documents, jobs
+from tonearm.plans.tags import jobs as tag_jobs
 from tonearm.sources.store import Store
 from tonearm.sources.tables import literal_table
 
@@ -112,3 +113,15 @@ def test_a_refresh_equals_a_rebuild_and_touches_only_what_edits_reach(spark, sma
     commits = store.version
     documents.refresh_recording_documents(spark, edited_dir, out)
     assert store.version == commits
+
+
+def test_popular_tags_keep_their_own_list_but_are_on_no_other(spark, make_tables):
+    def tagged(*tags: str) -> dict:
+        return {"tags": [{"tag": tag, "votes": 1} for tag in tags]}
+
+    many = [f"tag {number:03}" for number in range(150)]
+    artists = [tagged("rock")] * 10_000 + [tagged("rock", "punk", "ska")] * 3
+    folder = make_tables(artists=artists, recordings=[tagged(*many)], releases=[], release_groups=[])
+    related = {(row["tag"], row["related_tag"]) for row in rows_of(tag_jobs.related_tags(spark, folder))}
+    assert related == {("rock", "punk"), ("rock", "ska"), ("punk", "ska"), ("ska", "punk")}
+    assert tag_jobs.tag_cooccurrence(spark, folder).count() == 3 + math.comb(len(many), 2)

@@ -1,4 +1,4 @@
-"""Playlist edits and retention, and loved tracks."""
+"""Playlist edits and retention, feedback pages and loved tracks."""
 
 import random
 from collections import Counter
@@ -81,6 +81,13 @@ def test_rotation_keeps_the_newest_two_and_adds_nothing_twice(spark, make_tables
         assert sorted(row["playlist_mbid"] for row in rows_of(store.read("playlists"))) == ["also", "new", "own", "tie"]
 
 
+def test_feedback_can_be_paged(spark, make_tables):
+    love = {"kind": "feedback", "user_id": 1, "score": 1, "created": utc(2024)}
+    actions = [{**love, "action_id": number, "recording_msid": str(number)} for number in range(60)]
+    (row,) = rows_of(jobs.feedback_summary(spark, make_tables(user_actions=actions), offset=25))
+    assert (row["entry_count"], row["newest_action_ids"]) == (60, list(range(34, 9, -1)))
+
+
 def test_loved_tracks(spark, data_dir, out):
     tracks = grouped(defined(data_dir, "release_tracks"), "track_mbid")
     feedback = grouped(defined(data_dir, "current_feedback"), "user_id")

@@ -87,6 +87,7 @@ def scrobbles(payloads: DataFrame) -> DataFrame:
     """Listens from URL-encoded forms. A scrobble form is all or nothing; a legacy one is read up to its first flaw."""
     entries = _form_entries(payloads).withColumn("second", digits_value("second"))
     timely = is_plausible_second(F.col("second"))
+    # A window holds the entries of one form, which came from a single row.
     in_order = Window.partitionBy("payload_id").orderBy("entry_no")
     whole_form = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -1,4 +1,4 @@
-"""Judging JSON submissions: first the envelope, then each listen in it. Nothing here needs a shuffle."""
+"""Judging JSON submissions: first the envelope, then each listen in it. A payload is judged within its row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -122,6 +122,7 @@ def rematch(due: DataFrame, matcher: Matcher, now: datetime) -> DataFrame:
 def match_quality(texts: DataFrame) -> DataFrame:
     """How the tried texts divide over match types, and the share that matched at all."""
     counts = texts.where("match_type IS NOT NULL").groupBy("match_type").agg(F.count("*").alias("text_count"))
+    # This window sees one row per match type.
     all_types = Window.partitionBy()
     total = F.sum("text_count").over(all_types)
     matched = F.sum(F.expr(f"if(match_type = '{NO_MATCH}', 0, text_count)")).over(all_types)

@@ -32,6 +32,7 @@ def _radio_tracks(seats: DataFrame, popularity: DataFrame, seed: int) -> DataFra
     played = materialize(with_keys_in(popularity, seats, "artist_mbid"))
     numbered = number_rows(played, ["artist_mbid"], ["listen_count", "mbid"], "number")
 
+    # The window runs over distinct listen counts, of which n listens allow only about sqrt(2n).
     artist = Window.partitionBy("artist_mbid")
     fewer = F.sum("count").over(artist.orderBy("listen_count")) - F.col("count")
     share = F.zeroifnull(F.try_divide(fewer, F.sum("count").over(artist) - 1))

@@ -49,8 +49,8 @@ def feedback_entries(actions: DataFrame) -> DataFrame:
     return labeled("feedback_kind", kinds)
 
 
-def feedback_summary(entries: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Per user and per recording, for each kind and value of feedback: the count and the newest page."""
+def feedback_summary(entries: DataFrame, page_size: int = DEFAULT_PAGE_SIZE, offset: int = 0) -> DataFrame:
+    """Per user and per recording, for each kind and value of feedback: the count and a page, newest first."""
     subjects = entries.selectExpr(
         "stack(2, 'user', user_id, NULL, 'recording', NULL, recording_mbid) AS (scope, user_id, recording_mbid)",
         "feedback_kind",
@@ -58,10 +58,11 @@ def feedback_summary(entries: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) ->
         *ACTION_ORDER,
     ).where("scope = 'user' OR recording_mbid IS NOT NULL")
     keys = ["scope", "user_id", "recording_mbid", "feedback_kind", "feedback"]
+    page = F.slice(collect_in_order("action_id", "rank"), offset + 1, page_size)
     return (
-        top_k_with_totals(subjects, keys, newest_first(), page_size, ["action_id"], {"entry_count": F.lit(1)})
+        top_k_with_totals(subjects, keys, newest_first(), offset + page_size, ["action_id"], {"entry_count": F.lit(1)})
         .groupBy(*keys, "entry_count")
-        .agg(F.max("created").alias("latest_created"), collect_in_order("action_id", "rank").alias("newest_action_ids"))
+        .agg(F.max("created").alias("latest_created"), page.alias("newest_action_ids"))
     )
 
 

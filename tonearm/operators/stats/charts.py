@@ -65,6 +65,7 @@ def _chart(counts: DataFrame, scope: list[str], entity: Entity, size: int) -> Da
     """Rank and cut, then take out rows that cannot be shown. They leave gaps in `rank` and lower `total_count`."""
     order = [F.desc(column) for column in ("listen_count", *entity.identity)]
     top = top_k_with_totals(counts, scope, order, size, ["entity_hash"], {"total_count": F.lit(1)})
+    # After the cut, no group has more than `size` rows.
     hidden = F.count_if(~F.col("shown")).over(Window.partitionBy(*scope))
     return (
         top.withColumn("total_count", F.col("total_count") - hidden)

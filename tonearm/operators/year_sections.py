@@ -205,6 +205,7 @@ def _neighbor_scores(nearest: DataFrame, plays: DataFrame, size: int) -> DataFra
     plus the user's own number of recordings outrank. No other recording of theirs can make the cut.
     """
     theirs = plays.where("recent > 0").selectExpr("user_id AS other_user_id", "recording_mbid", "recent")
+    # The window runs over distinct play counts, not over recordings.
     neighbor = Window.partitionBy("other_user_id")
     outranking = F.sum("count").over(neighbor.orderBy(F.desc("recent"))) - F.col("count")
     levels = theirs.groupBy("other_user_id", "recent").count().withColumn("outranking", outranking)

@@ -19,9 +19,9 @@ def current_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return Datasets(spark, data_dir).feedback
 
 
-def feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and the newest page of feedback and ratings, per user and per recording."""
-    return feedback.feedback_summary(feedback.feedback_entries(Datasets(spark, data_dir).user_actions))
+def feedback_summary(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:
+    """Counts of feedback and ratings per user and per recording, with the page that follows the `offset` newest."""
+    return feedback.feedback_summary(feedback.feedback_entries(Datasets(spark, data_dir).user_actions), offset=offset)
 
 
 def played_track_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonearm.sources.files import Folder
 
 _SCOPE_PROPERTY = "tonearm.scratch"
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
@@ -33,13 +33,14 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def _current_scope(spark: SparkSession) -> Folder:
     context = spark.sparkContext
-    application = context.applicationId
     with _lock:
-        if application not in _application_folders:
-            own = Folder(spark, _checkpoint_folder(spark)).new_child("tonearm-")
+        shared = _checkpoint_folder(spark)
+        key = (context.applicationId, shared)
+        if key not in _application_folders:
+            own = Folder(spark, shared).new_child("tonearm-")
             own.remove_at_exit()
-            _application_folders[application] = own.path
-    return Folder(spark, context.getLocalProperty(_SCOPE_PROPERTY) or _application_folders[application])
+            _application_folders[key] = own.path
+    return Folder(spark, context.getLocalProperty(_SCOPE_PROPERTY) or _application_folders[key])
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
