@@ -67,6 +67,31 @@ def test_fuzzy_matches_are_true_and_miss_nothing_within_two_edits(spark, data_di
             assert row["attempt"] is row["distance"] is row["recording_mbid"] is row["release_mbid"] is None
 
 
+def test_cautious_rules_never_split_a_duo_or_drop_a_suffix(spark, make_tables):
+    credit = {"artist_credit_name": "Quartz", "artist_credit_id": 1}
+    texts = {"duo": ("Quartz & The Others", "Morning"), "suffix": ("Quartz", "Morning - 2011 Remaster")}
+    folder = make_tables(
+        listens=[],
+        track_texts=[
+            {"recording_msid": msid, "artist_name": artist, "track_name": title, "match_type": "no_match"}
+            for msid, (artist, title) in texts.items()
+        ],
+        recordings=[{"recording_mbid": "song", "name": "Morning", **credit}],
+        releases=[
+            {
+                "release_mbid": "r",
+                "release_group_mbid": "g",
+                "name": "Day",
+                "media": [{"tracks": [{"recording_mbid": "song"}]}],
+            }
+        ],
+        release_groups=[{"release_group_mbid": "g", "name": "Day", **credit}],
+    )
+    for cautious, grades in ((False, ("low_quality", "exact_match")), (True, ("no_match", "low_quality"))):
+        rows = rows_of(jobs.fuzzy_match(spark, folder, cautious=cautious))
+        assert {row["recording_msid"]: row["match_type"] for row in rows} == dict(zip(texts, grades))
+
+
 def test_the_explanation_lists_every_attempt(spark, small_dir):
     explained, attempts = jobs.explain_fuzzy_match(spark, small_dir), jobs.match_attempts(spark, small_dir)
     rows = rows_of(explained)

@@ -23,22 +23,28 @@ def shortened(name: str, separators: Sequence[str]) -> Column:
     return non_empty(cleaned(F.expr(f"CASE {cases} END")))
 
 
-def name_forms(artist: str, title: str, release: str) -> dict[str, Column]:
+def name_forms(artist: str, title: str, release: str, cautious: bool = False) -> dict[str, Column]:
     """The cleaned names in the given columns, with the shortened forms of artist and title."""
+    artist_separators = [mark for mark in ARTIST_SEPARATORS if not (cautious and mark == " & ")]
     return {
         "full_artist": cleaned(artist),
         "full_title": cleaned(title),
         "full_release": cleaned(release),
-        "short_artist": shortened(artist, ARTIST_SEPARATORS),
+        "short_artist": shortened(artist, artist_separators),
         "short_title": shortened(title, TITLE_SEPARATORS),
     }
 
 
-def match_attempts(texts: DataFrame) -> DataFrame:
-    """Per text, in order: 1 with its release, 2 without, 3 artist shortened, 4 both shortened, 5 title shortened."""
-    forms = texts.withColumn("track_name", F.regexp_replace("track_name", REMASTER_SUFFIX, "")).withColumns(
-        name_forms("artist_name", "track_name", "release_name")
-    )
+def match_attempts(texts: DataFrame, cautious: bool = False) -> DataFrame:
+    """Per text, in order: 1 with its release, 2 without, 3 artist shortened, 4 both shortened, 5 title shortened.
+
+    The `cautious` rules suit names that were typed in: they use no release, keep suffixes and never split a duo.
+    """
+    if cautious:
+        texts = texts.withColumn("release_name", F.lit(""))
+    else:
+        texts = texts.withColumn("track_name", F.regexp_replace("track_name", REMASTER_SUFFIX, ""))
+    forms = texts.withColumns(name_forms("artist_name", "track_name", "release_name", cautious))
     return forms.selectExpr(
         "recording_msid",
         """stack(5,

@@ -28,8 +28,8 @@ def _block(kind: str, *keys: str) -> Column:
 class FuzzyMatcher:
     """Searchable forms of the rows of a lookup index. Build it once and use it for any number of batches."""
 
-    def __init__(self, lookup_index: DataFrame):
-        forms = name_forms("artist_credit_name", "recording_name", "release_name")
+    def __init__(self, lookup_index: DataFrame, cautious: bool = False):
+        forms = name_forms("artist_credit_name", "recording_name", "release_name", cautious)
         spelled = (
             lookup_index.withColumns(forms)
             .withColumn("full_release", F.when(F.col("with_release"), F.col("full_release")))

@@ -33,21 +33,21 @@ def exact_match(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Data
     return matched.select("recording_msid", "stage", "recording_mbid", "release_mbid", "artist_credit_id")
 
 
-def match_attempts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def match_attempts(spark: SparkSession, data_dir: str, now: datetime = NOW, cautious: bool = False) -> DataFrame:
     """The cleaned and shortened spellings that the matcher tries for each due text, in order."""
-    return attempts.match_attempts(_backlog(Datasets(spark, data_dir), now))
+    return attempts.match_attempts(_backlog(Datasets(spark, data_dir), now), cautious)
 
 
-def fuzzy_match(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def fuzzy_match(spark: SparkSession, data_dir: str, now: datetime = NOW, cautious: bool = False) -> DataFrame:
     """Link due texts to catalog recordings despite typos and decorations, graded by edit distance."""
-    data = Datasets(spark, data_dir)
-    return FuzzyMatcher(data.lookup_index).match(attempts.match_attempts(_backlog(data, now)))
+    matcher = FuzzyMatcher(Datasets(spark, data_dir).lookup_index, cautious)
+    return matcher.match(match_attempts(spark, data_dir, now, cautious))
 
 
-def explain_fuzzy_match(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def explain_fuzzy_match(spark: SparkSession, data_dir: str, now: datetime = NOW, cautious: bool = False) -> DataFrame:
     """Why `fuzzy_match` decides as it does: every attempt with its best candidate and the distance in each field."""
-    data = Datasets(spark, data_dir)
-    return FuzzyMatcher(data.lookup_index).explain(attempts.match_attempts(_backlog(data, now)))
+    matcher = FuzzyMatcher(Datasets(spark, data_dir).lookup_index, cautious)
+    return matcher.explain(match_attempts(spark, data_dir, now, cautious))
 
 
 def match_all_texts(spark: SparkSession, data_dir: str) -> DataFrame:
