@@ -31,6 +31,8 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Top lists of any practical length are cut before they are shuffled.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+    # Batches for Python are bounded in bytes, however long their rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Stream state lives on disk instead of the heap, and only its changes are copied to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
