@@ -1,10 +1,9 @@
 """The input tables together with the derived tables that several jobs start from."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.functions.times import utc
 from tonearm.operators import popularity, tags
@@ -12,7 +11,7 @@ from tonearm.operators.catalog import canonical, countries, dimensions
 from tonearm.operators.similarity import users
 from tonearm.operators.social.feedback import current_feedback
 from tonearm.operators.social.follows import current_follows
-from tonearm.operators.stats.ranges import StatsRange, latest_listen, named_ranges, window_start
+from tonearm.operators.stats.ranges import StatsRange, calendar_year, latest_listen, named_ranges, window_start
 from tonearm.sources.tables import Tables
 
 # Jobs never read the clock or draw unseeded, so a rerun gives the same rows. These are their defaults for the moment
@@ -23,13 +22,29 @@ SEED = 45
 
 TASTE_DAYS = 365
 
+CANONICAL_RELEASES = "canonical_releases"
+CANONICAL_RECORDINGS = "canonical_recordings"
+RECORDING_REDIRECTS = "canonical_recording_redirects"
+SIMILAR_USERS = "similar_users"
+
 
 class Datasets(Tables):
-    """Derives each table when it is first used. Assign to an attribute to use a published copy instead."""
+    """Derives each table when it is first used. Assign to an attribute to use another copy instead.
+
+    The costly ones, the canonical tables and users' neighbors, are read as published where the folder or `out` has
+    them. The jobs that publish those ask for them `afresh`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, out: str | None = None, afresh: bool = False):
+        super().__init__(spark, folder, out)
+        self._afresh = afresh
+
+    def _reusable(self, table: str) -> DataFrame | None:
+        return None if self._afresh else self.published(table)
 
     @cached_property
     def latest_listen(self) -> datetime:
-        return latest_listen(self.listens)
+        return latest_listen(self.listens_between(self.imported_listens and self.imported_listens.last_month(), None))
 
     @cached_property
     def ranges(self) -> list[StatsRange]:
@@ -57,6 +72,8 @@ class Datasets(Tables):
 
     @cached_property
     def ranked_releases(self) -> DataFrame:
+        if (stored := self._reusable(CANONICAL_RELEASES)) is not None:
+            return stored.where("release_rank IS NOT NULL").drop("canonical_release_mbid")
         return canonical.rank_releases(self.releases, self.release_groups)
 
     @cached_property
@@ -65,14 +82,20 @@ class Datasets(Tables):
 
     @cached_property
     def song_index(self) -> DataFrame:
+        if (stored := self._reusable(CANONICAL_RECORDINGS)) is not None:
+            return stored.where("NOT with_release")
         return canonical.lookup_index(self.released_recordings, with_release=[False])
 
     @cached_property
     def lookup_index(self) -> DataFrame:
+        if (stored := self._reusable(CANONICAL_RECORDINGS)) is not None:
+            return stored
         return canonical.lookup_index(self.released_recordings, with_release=[False, True])
 
     @cached_property
     def recording_redirects(self) -> DataFrame:
+        if (stored := self._reusable(RECORDING_REDIRECTS)) is not None:
+            return stored
         return canonical.recording_redirects(self.released_recordings)
 
     @cached_property
@@ -101,11 +124,22 @@ class Datasets(Tables):
 
     @cached_property
     def similar_users(self) -> DataFrame:
+        if (stored := self._reusable(SIMILAR_USERS)) is not None:
+            return stored
         return users.similar_users(users.Tastes(self.recent_listens(TASTE_DAYS)))
 
     def recent_listens(self, days: int) -> DataFrame:
         """The listens from the month that lies `days` before the latest listen on."""
-        return self.listens.where(F.col("listened_at") >= window_start(self.latest_listen, days))
+        return self.listens_between(window_start(self.latest_listen, days), None)
+
+    def last_days(self, days: int, now: datetime) -> DataFrame:
+        """The listens of the `days` up to `now`."""
+        return self.listens_between(now - timedelta(days), now)
+
+    def year_listens(self, year: int, with_earlier: bool = False) -> DataFrame:
+        """The listens of a calendar year, or all up to its end."""
+        period = calendar_year(year)
+        return self.listens_between(None if with_earlier else period.from_ts, period.to_ts)
 
     def pooled_popularity(self, entity: str, by_artist: bool = False) -> DataFrame:
         """Popularity over the live and the historical corpus together."""

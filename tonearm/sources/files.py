@@ -31,6 +31,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a glob."""
+        depth = pattern.count("/") + 1
+        found = (entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
     def read_record(self, name: str) -> dict[str, Any]:
         """Read one JSON record."""
         stream = self._files.open(self._child(name))

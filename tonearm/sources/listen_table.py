@@ -1,6 +1,7 @@
 """The analytic listen table: a snapshot from a full dump, plus the increments imported since."""
 
 import logging
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from itertools import takewhile
 
@@ -9,21 +10,43 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonearm.functions.times import sql_time
+from tonearm.functions.times import sql_time, utc
 from tonearm.sources import schemas
 from tonearm.sources.dumps import FULL, INCREMENTAL, DumpError, DumpSeries
-from tonearm.sources.formats import in_folders
+from tonearm.sources.formats import Output, in_folders
 from tonearm.sources.listen_dumps import LISTENS, MONTH_COLUMNS, with_month
-from tonearm.sources.store import Store
+from tonearm.sources.scratch import materialize
+from tonearm.sources.store import Store, Writes
 
 log = logging.getLogger(__name__)
 
+SNAPSHOT, INCREMENTS, REMOVALS = "snapshot", "increments", "removals"
+
+# A first and a last time, both included. None leaves that end open.
+Period = tuple[datetime | None, datetime | None]
+
+
+def within(listens: DataFrame, periods: Iterable[Period]) -> DataFrame:
+    """The listens of any of the periods. If they lie in folders by month, other months are not opened."""
+
+    def bounded(bound: datetime | None, compared: str) -> str:
+        if bound is None:
+            return "true"
+        time = sql_time(bound)
+        month = f"listen_year * 12 + listen_month {compared} year({time}) * 12 + month({time})"
+        return f"listened_at {compared} {time}" + (f" AND {month}" if "listen_month" in listens.columns else "")
+
+    return listens.where(" OR ".join(f"{bounded(a, '>=')} AND {bounded(b, '<=')}" for a, b in periods) or "false")
+
 
 class ListenTable:
-    """Imports dumps exactly once. The rows and the ledger entry of an import are published in one commit."""
+    """Imports dumps exactly once. The rows and the ledger entry of an import are published in one commit.
+
+    A table without a full dump may start from `initial` listens, which its first change stores as dump 0.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.store = Store(spark, root)
+    def __init__(self, spark: SparkSession, root: str | None = None, initial: DataFrame | None = None):
+        self.store, self._initial = Store(spark, root), initial
 
     @property
     def ledger(self) -> list[dict]:
@@ -36,15 +59,21 @@ class ListenTable:
 
     @staticmethod
     def _rows(dumps: DumpSeries, dump_id: int, dump_type: str) -> DataFrame:
-        listens = dumps.dump(dump_id, dump_type).read(LISTENS, schemas.LISTENS)
-        return with_month(listens.select(F.lit(dump_id).cast("long").alias("dump_id"), "*"))
+        return _as_stored(dumps.dump(dump_id, dump_type).read(LISTENS, schemas.LISTENS), dump_id)
 
     def import_full(self, dumps: DumpSeries, dump_id: int | None = None) -> None:
         """Replace the table, increments included, with the given full dump or else the newest."""
         dump_id = dumps.newest_id(FULL) if dump_id is None else dump_id
-        rows = self._rows(dumps, dump_id, FULL)
-        tables = {"snapshot": in_folders(rows, *MONTH_COLUMNS, sort_by=["listened_at"]), "increments": rows.limit(0)}
-        self.store.commit(replace=tables, properties=self._recording(dump_id, FULL))
+        self._replace(self._rows(dumps, dump_id, FULL), dump_id)
+
+    def _replace(self, rows: DataFrame, dump_id: int, append: Writes | None = None) -> None:
+        tables = {SNAPSHOT: _by_month(rows), INCREMENTS: rows.limit(0)}
+        self.store.commit(tables, append, self._recording(dump_id, FULL))
+
+    def store_initial(self) -> None:
+        """Store the initial listens, unless the table has been written before."""
+        if not self.store.version:
+            self._replace(_as_stored(self._initial, 0), 0)
 
     def lacks(self, dump_id: int) -> bool:
         """Whether an increment is newer than the snapshot and has not been imported on top of it."""
@@ -58,7 +87,7 @@ class ListenTable:
         """Append one increment, if the table lacks it."""
         if self.lacks(dump_id):
             rows = self._rows(dumps, dump_id, INCREMENTAL)
-            self.store.commit(append={"increments": rows}, properties=self._recording(dump_id, INCREMENTAL))
+            self.store.commit(append={INCREMENTS: rows}, properties=self._recording(dump_id, INCREMENTAL))
 
     def import_missing_increments(self, dumps: DumpSeries) -> dict[int, str]:
         """Append every increment the table lacks. Unreadable ones are passed over and returned with their errors."""
@@ -73,10 +102,51 @@ class ListenTable:
 
     def scan(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The listens with `start <= listened_at <= end`. Months outside the bounds are not opened."""
-        rows = self.store.read("snapshot").unionByName(self.store.read("increments"))
-        for bound, compared in ((start, ">="), (end, "<=")):
-            if bound is not None:
-                time = sql_time(bound)
-                month = f"listen_year * 12 + listen_month {compared} year({time}) * 12 + month({time})"
-                rows = rows.where(f"{month} AND listened_at {compared} {time}")
-        return rows
+        return within(self.store.read(SNAPSHOT).unionByName(self.store.read(INCREMENTS)), [(start, end)])
+
+    def _month_folders(self) -> dict[str, datetime]:
+        paths = self.store.partitions(SNAPSHOT, len(MONTH_COLUMNS))
+        return {path: utc(*(int(part.partition("=")[2]) for part in path.split("/")[1:])) for path in paths}
+
+    def last_month(self) -> datetime | None:
+        """The start of the snapshot's newest month, known from its folders alone."""
+        return max(self._month_folders().values(), default=None)
+
+    def remove(self, mark: Callable[[DataFrame], DataFrame], cause: str) -> None:
+        """Take out the rows that `mark` flags as `removed`. Only the months that lose a row are rewritten."""
+        marked = mark(self.scan() if self.store.version else _as_stored(self._initial, 0))
+        gone = materialize(marked.where("removed").groupBy("user_id", "dump_id", *MONTH_COLUMNS).count())
+        counts = {REMOVALS: gone.select("user_id", F.lit(cause).alias("cause"), "count")}
+        if not self.store.version:
+            self._replace(_unmarked(marked), 0, counts)
+            return
+
+        full_id = next(entry["dump_id"] for entry in reversed(self.ledger) if entry["dump_type"] == FULL)
+        places = gone.select(F.col("dump_id") == full_id, *MONTH_COLUMNS).distinct().collect()
+        if not places and self.store.has(REMOVALS):
+            return
+        months = {utc(year, month) for in_snapshot, year, month in places if in_snapshot}
+        touched = F.expr("listen_year * 12 + listen_month").isin([12 * month.year + month.month for month in months])
+        increments = {INCREMENTS: _unmarked(mark(self.store.read(INCREMENTS)))}
+        self.store.commit(
+            replace={} if all(in_snapshot for in_snapshot, *_ in places) else increments,
+            append={SNAPSHOT: _by_month(_unmarked(mark(self.store.read(SNAPSHOT).where(touched)))), **counts},
+            retire={path for path, month in self._month_folders().items() if month in months},
+        )
+
+    def removed_rows(self, cause: str) -> DataFrame:
+        """How many rows of each user have been removed for a cause so far."""
+        removals = self.store.read(REMOVALS).where(F.col("cause") == cause)
+        return removals.groupBy("user_id").agg(F.sum("count").alias("removed_rows"))
+
+
+def _as_stored(listens: DataFrame, dump_id: int) -> DataFrame:
+    return with_month(listens.select(F.lit(dump_id).cast("long").alias("dump_id"), "*"))
+
+
+def _by_month(rows: DataFrame) -> Output:
+    return in_folders(rows, *MONTH_COLUMNS, sort_by=["listened_at"])
+
+
+def _unmarked(marked: DataFrame) -> DataFrame:
+    return marked.where("NOT removed").drop("removed")

@@ -6,7 +6,7 @@ previous version intact, and several tables and their bookkeeping change togethe
 """
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tonearm.sources.formats import Output, reader
 from tonearm.sources.scratch import scratch_folder
 
 KEPT_VERSIONS = 3
+FOLDERS_PER_MERGE = 64
 
 Writes = Mapping[str, DataFrame | Output]
 
@@ -78,21 +79,40 @@ class Store:
         entry = self._current()["tables"].get(table)
         if entry is None:
             raise LookupError(f"{self.root} has no table {table}")
+        return self._read(table, entry)
+
+    def _read(self, table: str, entry: dict[str, Any]) -> DataFrame:
         schema = StructType.fromDDL(entry["schema"])
         files = reader(self.spark, entry["format"], schema).option("basePath", f"{self.root}/{table}")
         return files.load(self._paths(table, entry)).selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def partitions(self, table: str, depth: int) -> list[str]:
+        """The current folders of a table with `depth` partition columns, each as `write=<id>/<column>=<value>/...`."""
+        files = Folder(self.spark, f"{self.root}/{table}")
+        return [
+            path
+            for name in self._current()["tables"][table]["folders"]
+            for path in ([name] if "/" in name else files.matching(name + "/*=*" * depth))
+        ]
+
     def commit(
-        self, replace: Writes | None = None, append: Writes | None = None, properties: Mapping[str, Any] | None = None
+        self,
+        replace: Writes | None = None,
+        append: Writes | None = None,
+        properties: Mapping[str, Any] | None = None,
+        retire: Collection[str] = (),
     ) -> None:
-        """Replace some tables, append to others and update `properties`, all in one step."""
+        """Replace some tables, append to others and update `properties`, all in one step.
+
+        The appended rows take the place of the `partitions` in `retire`, so the rest of a table is not rewritten.
+        """
         append = append or {}
         written = map_together(self.spark, lambda item: self._write(*item), {**(replace or {}), **append}.items())
         with self._lock:
             record = self._current()
             for table, entry, folder in written:
                 if table in append and table in record["tables"]:
-                    entry["folders"] = record["tables"][table]["folders"] + entry["folders"]
+                    entry["folders"][:0] = self._without(table, record["tables"][table]["folders"], retire)
                 record["tables"][table] = entry
                 self._written.append(folder)
             record["properties"].update(properties or {})
@@ -101,21 +121,44 @@ class Store:
             if record["version"] > KEPT_VERSIONS:
                 self._remove_own_retired_folders()
 
+    def _without(self, table: str, folders: list[str], retire: Collection[str]) -> list[str]:
+        """The folders less the retired ones. A write that loses some partitions is listed by its others."""
+        depth = max((name.count("/") for name in retire if name.partition("/")[0] in folders), default=0)
+        return [name for name in (self.partitions(table, depth) if depth else folders) if name not in retire]
+
     def publish(self, table: str, rows: DataFrame | Output, **properties: Any) -> DataFrame:
         """Replace one table, record `properties` under its name, and return it as readers now see it."""
         self.commit(replace={table: rows}, properties={table: properties})
         return self.read(table)
 
+    def merge_small_folders(self) -> None:
+        """Rewrite as one every `FOLDERS_PER_MERGE` folders of a table that have been merged equally often.
+
+        Called after each of many appends, it keeps the number of folders, and of rewrites of a row, logarithmic.
+        """
+        record = self._current()
+        for table, entry in record["tables"].items():
+            earlier, key = entry["folders"][:-FOLDERS_PER_MERGE], f"{table} merges"
+            newest = entry["folders"][len(earlier) :]
+            merges = [*record["properties"].get(key, []), *[0] * len(entry["folders"])][: len(entry["folders"])]
+            if len(newest) == FOLDERS_PER_MERGE and merges[len(earlier)] == merges[-1]:
+                rows = self._read(table, {**entry, "folders": newest}).hint("rebalance")
+                merged = Output(rows, entry["format"], entry.get("partition_by", ()))
+                counts = {key: [*merges[: len(earlier)], merges[-1] + 1]}
+                self.commit(append={table: merged}, properties=counts, retire=newest)
+                self.merge_small_folders()
+                return
+
     def _write(self, table: str, rows: DataFrame | Output) -> tuple[str, dict[str, Any], OwnFolder]:
         output = rows if isinstance(rows, Output) else Output(rows)
         folder = Folder(self.spark, f"{self.root}/{table}").new_child("write=w")
         output.write(folder.path)
-        entry = {"format": output.file_format, "schema": output.rows.schema.simpleString(), "folders": [folder.name]}
-        return table, entry, folder
+        layout = {"format": output.file_format, "partition_by": list(output.partition_by)}
+        return table, {**layout, "schema": output.rows.schema.simpleString(), "folders": [folder.name]}, folder
 
     def _kept_folders(self) -> set[str]:
         tables = [item for record in self._records(KEPT_VERSIONS) for item in record["tables"].items()]
-        return {path for table, entry in tables for path in self._paths(table, entry)}
+        return {f"{self.root}/{table}/{name.partition('/')[0]}" for table, entry in tables for name in entry["folders"]}
 
     def _remove_own_retired_folders(self) -> None:
         kept = self._kept_folders()

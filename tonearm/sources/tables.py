@@ -1,6 +1,7 @@
-"""The service's input tables, read from one folder."""
+"""The service's input tables, read from one folder, with the changes that jobs have stored since."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import cached_property
 
 import pyarrow as pa
@@ -12,12 +13,23 @@ from tonearm.session import configure
 from tonearm.sources import schemas
 from tonearm.sources.history_corpus import parse_lines
 from tonearm.sources.listen_dumps import MONTH_COLUMNS
-from tonearm.sources.listen_table import ListenTable
+from tonearm.sources.listen_table import ListenTable, Period, within
 from tonearm.sources.store import Store
 
+INPUT_FOLDER = "input folder"
+
+
+def revised(name: str) -> str:
+    """The name under which a store keeps its own version of an input table."""
+    return f"revised_{name}"
+
 
 def _table(name: str, schema: str) -> property:
-    return property(lambda tables: tables.spark.read.schema(schema).parquet(f"{tables.folder}/{name}.parquet"))
+    def read(tables: "Tables") -> DataFrame:
+        stored = tables.published(revised(name))
+        return tables.spark.read.schema(schema).parquet(f"{tables.folder}/{name}.parquet") if stored is None else stored
+
+    return property(read)
 
 
 class Tables:
@@ -25,6 +37,9 @@ class Tables:
 
     Where dumps have been imported to `<folder>/listens`, or the historical corpus to `<folder>/history`, those are
     read instead.
+
+    A job that changes an input table leaves its files alone and keeps the new version in its store. From then on
+    that version is the table for whoever names the store, as `out` or in place of the folder.
     """
 
     _plain_listens = _table("listens", schemas.LISTENS)
@@ -40,21 +55,59 @@ class Tables:
     release_groups = _table("release_groups", schemas.RELEASE_GROUPS)
     areas = _table("areas", schemas.AREAS)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, out: str | None = None):
         self.spark = configure(spark)
-        self.folder = str(folder).rstrip("/")
+        self._named = Store(spark, str(folder))
+        self._stores = [self._named]
+        while (below := self._stores[-1].properties.get(INPUT_FOLDER)) not in (None, *(s.root for s in self._stores)):
+            self._stores.append(Store(spark, below))
+        self.folder = self._stores[-1].root
+        if out:
+            self._stores.insert(0, Store(spark, out))
+
+    def published(self, table: str) -> DataFrame | None:
+        """The table from the nearest store that has it, if any does."""
+        return next((store.read(table) for store in self._stores if store.has(table)), None)
+
+    def link(self, store: Store) -> None:
+        """Record where a store's other tables are, so that jobs can be given the store in place of the folder."""
+        if store.root != self._named.root and store.properties.get(INPUT_FOLDER) != self._named.root:
+            store.commit(properties={INPUT_FOLDER: self._named.root})
+
+    @cached_property
+    def imported_listens(self) -> ListenTable | None:
+        """The listen table, unless listens are still read from the plain files."""
+        tables = (ListenTable(self.spark, f"{store.root}/listens") for store in self._stores)
+        return next((table for table in tables if table.store.version), None)
+
+    def listen_table(self, store: Store) -> ListenTable:
+        """The table to make changes to: the imported one, or else a new one in the store, from the plain files."""
+        self.link(store)
+        return self.imported_listens or ListenTable(self.spark, f"{store.root}/listens", self._plain_listens)
+
+    @cached_property
+    def _stored_listens(self) -> DataFrame:
+        return self.imported_listens.scan() if self.imported_listens else self._plain_listens
 
     @cached_property
     def listens(self) -> DataFrame:
         """All listens as of first use, so that an import cannot change them under a running job."""
-        imported = ListenTable(self.spark, f"{self.folder}/listens")
-        return imported.scan().drop("dump_id", *MONTH_COLUMNS) if imported.store.version else self._plain_listens
+        return self._stored_listens.drop("dump_id", *MONTH_COLUMNS)
+
+    def listens_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The listens with `start <= listened_at <= end`. Of an imported table, other months are not opened."""
+        return self.listens_within([(start, end)])
+
+    def listens_within(self, periods: Iterable[Period]) -> DataFrame:
+        """Like `listens_between`, for several periods."""
+        return within(self._stored_listens, periods).drop("dump_id", *MONTH_COLUMNS)
 
     @cached_property
     def history(self) -> DataFrame:
         """The listens of the historical corpus."""
-        imported = Store(self.spark, f"{self.folder}/history")
-        return imported.read("history") if imported.version else parse_lines(self.history_lines)
+        stores = (Store(self.spark, f"{store.root}/history") for store in self._stores)
+        imported = next((store for store in stores if store.version), None)
+        return imported.read("history") if imported else parse_lines(self.history_lines)
 
 
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[Mapping] = ()) -> DataFrame:
