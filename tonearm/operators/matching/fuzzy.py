@@ -1,8 +1,8 @@
 """Linking misspelled and decorated texts to catalog recordings, graded by edit distance.
 
-The search narrows field by field: similar artists first, then similar titles of those artists, then similar
-releases of those songs. A second route starts from an equal title. No step caps its candidates, and every
-spelling within two edits in each field is found.
+The search narrows field by field. It leads with the longer of artist and title, whose pieces are the more telling,
+goes on to the names that the catalog pairs with what it found, and ends with the releases of those songs. Every
+spelling within `MAX_EDITS` in each field is found, whatever the size of the catalog.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonearm.operators.matching.attempts import name_forms
 from tonearm.operators.matching.near_names import MAX_EDITS, NameIndex
 from tonearm.operators.rows import first_by
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, spread
 from tonearm.sources.scratch import materialize
 
 HIGH_QUALITY_EDITS = 2
@@ -21,7 +21,7 @@ _SONG = ["artist_name", "track_name"]
 _SPELLING = [*_SONG, "release_name"]
 
 
-def _block(kind: str, *keys: str) -> Column:
+def _block(kind: str, *keys: Column | str) -> Column:
     return F.xxhash64(F.lit(kind), *keys)
 
 
@@ -43,15 +43,17 @@ class FuzzyMatcher:
         self._candidates = materialize(
             first_by(spelled, ["title", "artist", "full_release"], [shortenings, "release_rank", "recording_mbid"])
         )
-        kinds = {
-            "artists": ("artist", ()),
-            "titles_of_artist": ("title", ("artist",)),
-            "artists_of_title": ("artist", ("title",)),
-            "releases_of_song": ("full_release", ("artist", "title")),
-        }
+        artist_leads, title_leads = F.lit(False), F.lit(True)
+        blocks = [
+            ("leads", [artist_leads], "artist"),
+            ("leads", [title_leads], "title"),
+            ("partners", [artist_leads, "artist"], "title"),
+            ("partners", [title_leads, "title"], "artist"),
+            ("releases_of_song", ["artist", "title"], "full_release"),
+        ]
         entries = [
             F.struct(F.lit(kind).alias("kind"), _block(kind, *keys).alias("block"), F.expr(name).alias("name"))
-            for kind, (name, keys) in kinds.items()
+            for kind, keys, name in blocks
         ]
         self._names = NameIndex(self._candidates.select(F.inline(F.array(*entries))).dropna())
 
@@ -59,12 +61,20 @@ class FuzzyMatcher:
         return self._names.near(asked, name, kind, _block(kind, *keys), found)
 
     def _find_candidates(self, spellings: DataFrame) -> DataFrame:
-        songs = spellings.select(*_SONG).distinct()
-        artists = self._near(spellings.select("artist_name").distinct(), "artist_name", "artists", [], "artist")
-        by_artist = lookup(songs, artists, "artist_name", "inner")
-        by_artist = self._near(by_artist, "track_name", "titles_of_artist", ["artist"], "title")
-        by_title = self._near(songs, "artist_name", "artists_of_title", ["track_name"], "artist")
-        near_songs = by_artist.unionByName(by_title.withColumn("title", F.col("track_name"))).distinct()
+        songs = spellings.selectExpr(
+            *_SONG,
+            "length(track_name) > length(artist_name) AS title_leads",
+            "if(title_leads, track_name, artist_name) AS lead",
+            "if(title_leads, artist_name, track_name) AS partner",
+        ).distinct()
+        lead = ["title_leads", "lead"]
+        leads = self._near(spread(songs.select(*lead), *lead).distinct(), "lead", "leads", lead[:1], "near_lead")
+        led = lookup(songs, leads, lead, "inner")
+        near_songs = self._near(led, "partner", "partners", ["title_leads", "near_lead"], "near_partner").selectExpr(
+            *_SONG,
+            "if(title_leads, near_partner, near_lead) AS artist",
+            "if(title_leads, near_lead, near_partner) AS title",
+        )
 
         asked = materialize(spellings.join(near_songs, _SONG))
         song = ["artist", "title"]

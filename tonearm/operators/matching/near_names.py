@@ -1,8 +1,9 @@
 """Finding names within a few edits of each other without comparing them all.
 
 Names are kept in blocks, such as the titles of one artist. In a small block, every name is compared. In a large one,
-a name that may be d edits away is cut into d + 1 pieces, one of which must survive the edits at nearly the same
-place, so an equi-join on pieces finds it (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012).
+a name is cut into one piece more than `MAX_EDITS`, one of which must survive the edits at nearly the same place, so
+an equi-join on pieces finds it (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). Both ways find exactly the same
+names: all those within `MAX_EDITS`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,18 +12,13 @@ from pyspark.sql import functions as F
 from tonearm.sources.scratch import materialize
 
 MAX_EDITS = 5
-ALWAYS_FOUND_EDITS = 2
 SMALL_BLOCK = 100
-PIECE_LENGTH = 4
 
-
-def _reach(length: str) -> str:
-    """The edits allowed in a large block. Short names get fewer, as their pieces would match nearly anything."""
-    return f"int(least({MAX_EDITS}, greatest({ALWAYS_FOUND_EDITS}, {length} DIV {PIECE_LENGTH} - 1)))"
-
-
-_START = "int(piece_no * size DIV (reach + 1))"
-_WIDTH = f"int((piece_no + 1) * size DIV (reach + 1)) - {_START}"
+# A name that the edits can wipe out has no piece that must survive. It is found by its size alone.
+_HAS_PIECES = f"is_cut AND size > {MAX_EDITS}"
+_PIECE_NUMBERS = f"explode(sequence(0, if({_HAS_PIECES}, {MAX_EDITS}, 0))) AS piece_no"
+_START = f"int(piece_no * size DIV {MAX_EDITS + 1})"
+_WIDTH = f"int((piece_no + 1) * size DIV {MAX_EDITS + 1}) - {_START}"
 
 
 def _piece(name: str, shift: str = "0") -> str:
@@ -40,15 +36,14 @@ class NameIndex:
         self._pieces = materialize(
             names.join(self._cut_blocks, "block", "left")
             .selectExpr("*", "length(name) AS size")
-            .selectExpr("*", f"if(is_cut, {_reach('size')}, {MAX_EDITS}) AS reach")
-            .selectExpr("*", "explode(sequence(0, if(is_cut, reach, 0))) AS piece_no")
-            .selectExpr("kind", "name", "reach", _piece("name"))
+            .selectExpr("*", _PIECE_NUMBERS)
+            .selectExpr("kind", "name", _piece("name"))
         )
 
     def near(self, asked: DataFrame, name: str, kind: str, block: Column, found: str) -> DataFrame:
-        """Join rows without repeats to the names of their block that are within reach of `name`, as column `found`."""
+        """Join rows without repeats to the names of their block within `MAX_EDITS` of `name`, as column `found`."""
         surplus = f"(length({name}) - size)"
-        slack = "(reach - piece_no)"
+        slack = f"({MAX_EDITS} - piece_no)"
         shifts = f"sequence(greatest(-piece_no, {surplus} - {slack}), least(piece_no, {surplus} + {slack}))"
         sizes = f"sequence(greatest(length({name}) - leeway, 0), length({name}) + leeway)"
         probes = (
@@ -56,16 +51,14 @@ class NameIndex:
             .join(self._cut_blocks, "block", "left")
             .selectExpr("*", f"if(is_cut, {MAX_EDITS}, 0) AS leeway")
             .selectExpr("*", f"explode({sizes}) AS size")
-            .selectExpr("*", f"least(leeway, {_reach('size')}) AS reach")
-            .where(f"abs({surplus}) <= reach")
-            .selectExpr("*", "explode(sequence(0, reach)) AS piece_no")
-            .selectExpr("*", f"explode({shifts}) AS shift")
+            .selectExpr("*", _PIECE_NUMBERS)
+            .selectExpr("*", f"explode(if({_HAS_PIECES}, {shifts}, array(0))) AS shift")
             .selectExpr(*asked.columns, _piece(name, "shift"))
         )
-        known = self._pieces.where(F.col("kind") == kind).selectExpr("piece", "reach", f"name AS {found}")
+        known = self._pieces.where(F.col("kind") == kind).selectExpr("piece", f"name AS {found}")
         return (
             probes.join(known, "piece")
-            .where(f"levenshtein({name}, {found}, {MAX_EDITS}) BETWEEN 0 AND reach")
+            .where(f"levenshtein({name}, {found}, {MAX_EDITS}) >= 0")
             .select(*asked.columns, found)
             .distinct()
         )
