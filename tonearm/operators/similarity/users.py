@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.ids import draw
 from tonearm.operators.ranking import top_k
 from tonearm.operators.similarity.correlation import NEIGHBOR_SCHEMA, RANKING_SCALE, correlate
-from tonearm.operators.skew import lookup, meet_in_cells, with_group_totals
+from tonearm.operators.skew import lookup, meet_in_cells, spread, with_group_totals
 from tonearm.session import task_count
 from tonearm.sources.scratch import materialize
 
@@ -65,6 +65,7 @@ class Tastes:
                 "total",
                 "sqrt(variance) AS deviation",
                 "item",
+                "recording_mbid",
                 "double(count) AS count",
                 f"played > {limits.vector} AS is_long",
             )
@@ -119,37 +120,48 @@ def similar_users(tastes: Tastes, k: int = NEIGHBORS) -> DataFrame:
     # Each vector is shuffled once per block, so there are only as many blocks as memory or idle cores call for.
     to_fill_cores = min(math.isqrt(8 * task_count(tastes.entries.sparkSession)), tastes.block_count(tastes.limits.tile))
     blocks = max(tastes.block_count(tastes.limits.users), to_fill_cores)
-    vectors = tastes.vectors().withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
-    as_first = vectors.selectExpr("*", f"explode(sequence(block, {blocks - 1})) AS other")
-    as_second = vectors.selectExpr("*", "explode(sequence(0, block)) AS other")
-    left = as_first.withColumn("cell", F.col("block") * blocks + F.col("other"))
-    right = as_second.withColumn("cell", F.col("other") * blocks + F.col("block"))
-    return _nearest(tastes.correlate_cells(left, right, math.comb(blocks + 1, 2), k), k)
+    everyone = tastes.vectors().withColumns({"scene": F.lit(0), "blocks": F.lit(blocks)})
+    return _nearest(tastes.correlate_cells(*_block_pairs(everyone), math.comb(blocks + 1, 2), k), k)
+
+
+def _block_pairs(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the vectors of each `scene` into its number of `blocks`, and give every two of those a `cell`."""
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("user_id"), "blocks"))
+    as_first = dealt.selectExpr("*", "explode(sequence(block, blocks - 1)) AS other")
+    as_second = dealt.selectExpr("*", "explode(sequence(0, block)) AS other")
+    return (
+        as_first.withColumn("cell", F.xxhash64("scene", "block", "other")),
+        as_second.withColumn("cell", F.xxhash64("scene", "other", "block")),
+    )
 
 
 def similar_users_approx(
-    tastes: Tastes, seed: int, k: int = NEIGHBORS, favorites: int = 8, fans: int = 100
+    tastes: Tastes, seed: int, k: int = NEIGHBORS, threshold: float = 0.3, recall: float = 0.9
 ) -> DataFrame:
-    """Nearly each user's `k` nearest users, with true similarities, in time linear in the audience.
+    """Nearly each user's `k` nearest users, with true similarities, from comparing only users likely to be alike.
 
-    Strong correlations come from recordings that weigh much in both vectors, so users meet only over their
-    `favorites`. Recordings are hashed into cells that hold about one tile of users. A cell that a hit overfills is
-    split at random, and the most devoted `fans` of each recording, who are near to many, join every part.
+    Each user draws recordings with chances in proportion to their squared play counts. All use the same random
+    numbers (Moulton and Jiang, "Maximally Consistent Sampling", 2018), so two users who correlate by r draw the same
+    recording with a chance of about r * r / 2 or more, however many others there are. There are enough draws for a
+    pair at `threshold` to meet with the chance `recall`. All users who drew a recording are compared, in blocks if
+    they are many, and recordings that few drew share a scene.
     """
-    cells = tastes.block_count(tastes.limits.tile) * favorites
-    heaviest = f"slice(sort_array(arrays_zip(counts, items), false), 1, {favorites})"
-    vectors = materialize(tastes.vectors())
-    liked = vectors.selectExpr("user_id", "deviation", f"inline({heaviest}) AS (count, item)")
-    liked = liked.withColumn("home", F.pmod(draw(seed, "item"), F.lit(cells)))
-
-    seekers = liked.select("home", "user_id").distinct()
-    parts = seekers.groupBy("home").agg(F.ceil(F.count("*") / (2 * tastes.limits.tile)).alias("parts"))
-    seated = lookup(seekers, parts, "home").withColumn("part", F.pmod(draw(seed, "home", "user_id"), "parts"))
-    devoted = top_k(liked, ["item"], [F.expr("count / deviation").desc(), "user_id"], fans)
-    visiting = devoted.join(parts.where("parts > 1"), "home").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    left, guests = (side.selectExpr("user_id", "xxhash64(home, part) AS cell") for side in (seated, visiting))
-    sides = (side.join(vectors, "user_id") for side in (left, left.union(guests).distinct()))
-    return _nearest(tastes.correlate_cells(*sides, cells, k).distinct(), k)
+    draws = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2 / 2))
+    scenes = tastes.block_count(max(tastes.limits.tile // 8, 1)) * draws
+    chance = (F.shiftrightunsigned(draw(seed, "recording_mbid", "draw_no"), 12) + 0.5) / 2**52
+    drawn = (
+        spread(tastes.entries.where("NOT is_long"), "user_id")
+        .withColumn("draw_no", F.explode(F.lit(list(range(draws)))))
+        .groupBy("user_id", "draw_no")
+        .agg(F.max_by(F.xxhash64("recording_mbid"), F.log(chance) / (F.col("count") * F.col("count"))).alias("drawn"))
+    )
+    visits = drawn.select("user_id", F.pmod("drawn", F.lit(scenes)).alias("scene")).distinct()
+    vectors = materialize(tastes.vectors().withColumn("length", F.size("items")))
+    visits = materialize(visits.join(vectors.select("user_id", "length"), "user_id"))
+    load = F.greatest(F.count("*") / tastes.limits.users, F.sum("length") / tastes.limits.entries)
+    seated = lookup(visits.drop("length"), visits.groupBy("scene").agg(F.ceil(load).alias("blocks")), "scene", "inner")
+    pairs = tastes.correlate_cells(*_block_pairs(seated.join(vectors, "user_id")), scenes // draws, k)
+    return _nearest(pairs.distinct(), k)
 
 
 def top_user_pairs(neighbors: DataFrame, accounts: DataFrame, size: int = 200) -> DataFrame:
