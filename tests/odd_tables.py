@@ -46,6 +46,12 @@ def listen(user_id: int, seconds: float, recording: str | None = "r", **values)
     return {"user_id": user_id, "listened_at": moment, "created": moment, **names, **ids, **values}
 
 
+def action(action_id: int, user_id: int, kind: str, **values) -> dict:
+    """An action as many seconds into February 2025 as its id says."""
+    created = utc(2025, 2) + timedelta(seconds=action_id)
+    return {"action_id": action_id, "user_id": user_id, "kind": kind, "created": created, **values}
+
+
 def _submission(*elements, listen_type: str = "import") -> str:
     return json.dumps({"listen_type": listen_type, "payload": elements})
 

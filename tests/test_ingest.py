@@ -2,17 +2,20 @@
 
 import json
 import uuid
+from collections import Counter
 
 import pytest
 
-from tests.odd_tables import listen
+from tests.odd_tables import RECEIVED, SECOND, action, listen
 from tests.plain import payloads as plain
-from tests.support import assert_same_rows, defined, grouped, only, rows_of, table
+from tests.support import assert_same_rows, defined, grouped, only, rows_of, stop, table
 from tonearm.functions.times import utc
 from tonearm.operators.ingest.summaries import summarize
 from tonearm.plans.dumps.exports import export_incremental_analytic_dump
-from tonearm.plans.ingest import jobs, upkeep
-from tonearm.plans.ingest.listen_store import LISTENS, REJECTED, TEXTS, ListenStore
+from tonearm.plans.ingest import daily, jobs, upkeep
+from tonearm.plans.ingest.listen_store import LISTENS, REJECTED, REJECTED_LISTENS, TEXTS, ListenStore
+from tonearm.plans.stats.jobs import stats_ranges
+from tonearm.sources.listen_table import SNAPSHOT, ListenTable
 from tonearm.sources.schemas import LISTEN_KEY
 from tonearm.sources.store import Store
 from tonearm.sources.tables import Tables
@@ -115,7 +118,29 @@ def test_converted_listens_join_the_submitted_ones(spark, data_dir, payloads, ne
     jobs.ingest_all_protocols(spark, data_dir, store.root)
     stored = list(map(identity, rows_of(store.read(LISTENS))))
     assert len(stored) == len(set(stored)) > len(new_listens)
-    assert reported - earlier <= set(stored) <= reported
+    rejected = set(map(identity, rows_of(store.read(REJECTED_LISTENS))))
+    assert reported - earlier - rejected <= set(stored) <= reported
+
+
+def test_converted_listens_that_break_a_rule_are_kept_with_the_reason(spark, make_tables, out):
+    plays = [("Fine", 1000, 2024), ("N\0l", 1000, 2024), ("Short", -5, 2024), (" ", 1000, 2024), ("Early", None, 1999)]
+    items = [
+        {
+            "played_at": f"{year}-01-01",
+            "track": {"id": name, "name": name, "duration_ms": length, "artists": [{"name": "B"}]},
+        }
+        for name, length, year in plays
+    ]
+    bodies = {"player": json.dumps({"items": items}), "scrobble": f"artist=B%00&track=T&timestamp={SECOND}"}
+    payloads = [
+        {"payload_id": number, "protocol": protocol, "user_id": 1, "received_at": RECEIVED, "body": body}
+        for number, (protocol, body) in enumerate(bodies.items())
+    ]
+    folder = make_tables(payloads=payloads, listens=[], track_texts=[])
+    for _ in range(2):
+        assert [row["track_name"] for row in rows_of(jobs.ingest_all_protocols(spark, folder, out))] == ["Fine"]
+    rejected = rows_of(Store(spark, out).read(REJECTED_LISTENS).orderBy("payload_id", "position"))
+    assert [row["reject_reason"] for row in rejected] == ["nul", "duration", "name", "time", "nul"]
 
 
 def test_extra_data_is_flattened_at_any_depth(spark, data_dir, payloads):
@@ -215,7 +240,73 @@ def test_deletes_repair_stored_summaries_and_leave_later_requests_pending(spark,
     upkeep.recalculate_summaries(store, Tables(spark, folder).listens, utc(2025))
     for _ in range(2):
         upkeep.apply_listen_deletes(spark, folder, out, until=utc(2024, 8))
-        remaining = store.read(upkeep.REMAINING_LISTENS)
+        remaining = Tables(spark, out).listens
         assert_same_rows(remaining.select(*LISTEN_KEY), only(survivors, *LISTEN_KEY))
         assert_same_rows(store.read(upkeep.USER_SUMMARIES).drop("added_count"), summarize(remaining))
         assert set(grouped(rows_of(store.read(upkeep.HANDLED_DELETES)), "action_id")) == {1, 2}
+
+
+def test_a_purge_lasts_for_later_jobs_and_rewrites_only_its_months(spark, make_tables, out):
+    element = {"listened_at": SECOND - 60, "track_metadata": {"track_name": "Song", "artist_name": "Band"}}
+    body = json.dumps({"listen_type": "single", "payload": [element]})
+    folder = make_tables(
+        listens=[listen(1, 0), listen(1, 60, created=utc(2025, 2, 5)), listen(2, 0), listen(2, 40 * 86_400)],
+        payloads=[{"payload_id": 1, "protocol": "native", "user_id": 1, "received_at": RECEIVED, "body": body}],
+        user_actions=[action(1, 1, "purge_listens", created=RECEIVED)],
+        accounts=[],
+        track_texts=[],
+    )
+    upkeep.update_user_summaries(spark, folder, out, now=utc(2025, 2))
+    assert jobs.ingest_listens(spark, folder, out).count() == 1
+    assert upkeep.apply_listen_deletes(spark, folder, out, until=utc(2025)).isEmpty()
+    files = Tables(spark, out).imported_listens.store
+    january, february = files.partitions(SNAPSHOT, 2)
+
+    for _ in range(2):
+        report = rows_of(upkeep.apply_listen_deletes(spark, folder, out))
+        assert [tuple(row.values()) for row in report] == [(1, 2, 0, None, None)] and files.version == 2
+    assert february in files.partitions(SNAPSHOT, 2) and january not in files.partitions(SNAPSHOT, 2)
+    assert only(rows_of(upkeep.update_user_summaries(spark, folder, out)), "user_id", "listen_count") == [
+        {"user_id": 2, "listen_count": 2}
+    ]
+    assert stats_ranges(spark, out).where("stats_range = 'all_time'").first().listen_count == 2
+    assert jobs.ingest_listens(spark, folder, out).isEmpty()
+
+
+def test_erased_accounts_stay_erased_through_a_stop_and_a_second_run(spark, make_tables, out, monkeypatch):
+    kept = [action(1, 9, "donate"), action(2, 1, "follow"), action(3, 1, "get_listens", other_user_id=9)]
+    actions = [*kept, action(4, 9, "pin"), action(5, 1, "follow", other_user_id=9)]
+    listens = [listen(1, 0), listen(9, 0), listen(9, 0)]
+    folder = make_tables(listens=listens, user_actions=actions, accounts=[{"user_id": 1}])
+    upkeep.update_user_summaries(spark, folder, out)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(upkeep.deletes, "mark_personal_actions", stop)
+        upkeep.erase_deleted_accounts(spark, folder, out)
+    for _ in range(2):
+        report = {tuple(row.values()) for row in rows_of(upkeep.erase_deleted_accounts(spark, folder, out))}
+        assert report == {(1, False, 0, 1, 1, 2), (9, True, 2, 1, 0, 1)}
+    assert_same_rows(Tables(spark, out).user_actions.select("action_id"), only(kept, "action_id"))
+    assert list(grouped(rows_of(Store(spark, out).read(upkeep.USER_SUMMARIES)), "user_id")) == [1]
+
+
+def test_the_daily_run_imports_each_new_listen_once_under_fresh_matches(spark, data_dir, new_listens, out, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ListenTable, "import_increment", stop)
+        daily.daily_listen_run(spark, data_dir, out)
+    rows = rows_of(daily.daily_listen_run(spark, data_dir, out))
+    receipt = ["payload_id", "position", "user_id", "listened_at"]
+    assert_same_rows(only(rows, *receipt), only(new_listens, *receipt))
+    assert [entry["dump_id"] for entry in Tables(spark, out).imported_listens.ledger] == [0, 1]
+
+    sizes = Counter(row["user_id"] for row in table(data_dir, "listens") + new_listens)
+    assert Tables(spark, out).listens.count() == sizes.total()
+    unmatched = grouped(rows_of(export_incremental_analytic_dump(spark, data_dir)), "payload_id", "position")
+    shown = ["source", "recording_mbid", "recording_name", "artist_name"]
+    assert set(grouped(rows, "stage")) == {"kept", "exact", "fuzzy"}
+    for row in rows:
+        assert row["user_rows"] == sizes[row["user_id"]]
+        assert row["settled_mbid"] == (None if row["stage"] == "fuzzy" else row["recording_mbid"])
+        if row["stage"] == "kept":
+            assert only([row], *shown) == only(unmatched[row["payload_id"], row["position"]], *shown)
+        elif row["stage"] == "exact" and row["source"] != "own":
+            assert (row["source"], row["recording_mbid"]) == ("auto", row["exact_mbid"])

@@ -6,14 +6,18 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import action
 from tests.plain import names
 from tests.plain import payloads as plain
 from tests.support import assert_same_rows, defined, grouped, only, rows_of, table
+from tonearm.operators.matching.attempts import match_attempts
+from tonearm.operators.matching.fuzzy import FuzzyMatcher
 from tonearm.operators.matching.near_names import NameIndex
-from tonearm.operators.matching.search import similar_texts
+from tonearm.operators.matching.search import search_recordings, similar_texts
 from tonearm.plans.datasets import NOW, Datasets
 from tonearm.plans.matching import jobs
 from tonearm.plans.matching.mapping_store import MAPPING, METADATA
+from tonearm.sources import schemas
 from tonearm.sources.store import Store
 from tonearm.sources.tables import literal_table
 
@@ -46,7 +50,7 @@ def test_attempts(spark, data_dir, due):
     assert_same_rows(jobs.match_attempts(spark, data_dir), expected)
 
 
-def test_fuzzy_matches_are_true_and_miss_nothing_within_two_edits(spark, data_dir, due, catalog):
+def test_fuzzy_matches_are_true_and_miss_nothing_within_five_edits(spark, data_dir, due, catalog):
     rows = rows_of(jobs.fuzzy_match(spark, data_dir))
     assert sorted(row["recording_msid"] for row in rows) == sorted(due)
     assert len(grouped(rows, "match_type")) >= 4
@@ -61,7 +65,7 @@ def test_fuzzy_matches_are_true_and_miss_nothing_within_two_edits(spark, data_di
                 assert row["distance"] == distance == nearest <= 5
                 assert row["match_type"] == grade(number, distance, shortened)
                 break
-            assert nearest > 2
+            assert nearest > 5
         else:
             assert row["match_type"] == "no_match"
             assert row["attempt"] is row["distance"] is row["recording_mbid"] is row["release_mbid"] is None
@@ -112,7 +116,25 @@ def test_the_cascade_prefers_exact_keys(spark, data_dir, catalog):
         assert row["differs"] == (row["recording_mbid"] != text["recording_mbid"])
 
 
-def test_pieces_find_every_name_within_reach(spark):
+@pytest.mark.parametrize("others", [0, 100, 10_000])
+def test_unrelated_artists_never_change_a_match(spark, others):
+    index = spark.range(others + 1).selectExpr(
+        "false AS with_release",
+        "if(id = 0, 'Silver Harbor', left(md5(string(id)), 13)) AS artist_credit_name",
+        "if(id % 2 = 0, 'Midnight Train', left(sha1(string(id)), 14)) AS recording_name",
+        "'' AS release_name",
+        "string(id) AS recording_mbid",
+        "'r' AS release_mbid",
+        "id AS release_rank",
+    )
+    text = spark.sql("VALUES ('t', 'Silvar Harbxrs', 'Midnight Trein', '')")
+    text = text.toDF("recording_msid", "artist_name", "track_name", "release_name")
+    (row,) = rows_of(FuzzyMatcher(index).match(match_attempts(text)))
+    assert (row["match_type"], row["distance"], row["recording_mbid"]) == ("med_quality", 3, "0")
+
+
+@pytest.mark.parametrize("small_block", [0, 1000])
+def test_every_name_within_five_edits_is_found_in_blocks_of_any_size(spark, small_block):
     chance = random.Random(3)
     known = {"".join(chance.choices("abcé ", k=chance.randrange(30))) for _ in range(150)} | {"", "a"}
 
@@ -124,15 +146,11 @@ def test_pieces_find_every_name_within_reach(spark):
 
     asked = {misspelled(name) for name in sorted(known) * 2}
     frames = [literal_table(spark, "name string", [{"name": name} for name in side]) for side in (known, asked)]
-    index = NameIndex(frames[0].selectExpr("name", "1L AS block", "'any' AS kind"), small_block=0)
+    index = NameIndex(frames[0].selectExpr("name", "1L AS block", "'any' AS kind"), small_block)
     found = index.near(frames[1].toDF("asked"), "asked", "any", F.expr("1L"), "known")
-    expected = [
-        {"asked": one, "known": other}
-        for one in asked
-        for other in known
-        if names.edits(one, other) <= min(5, max(2, len(other) // 4 - 1))
-    ]
-    assert_same_rows(found, expected)
+    distances = {(one, other): names.edits(one, other) for one in asked for other in known}
+    assert set(distances.values()) >= set(range(6))
+    assert_same_rows(found, [{"asked": one, "known": other} for (one, other), edits in distances.items() if edits <= 5])
 
 
 def test_updating_the_mapping_schedules_retries_and_leaves_nothing_due(spark, data_dir, due, catalog, out):
@@ -271,3 +289,28 @@ def test_external_tracks_by_names(spark, data_dir):
     texts = table(data_dir, "track_texts")
     asked = {text["recording_msid"]: (text["artist_name"], text["release_name"], text["track_name"]) for text in texts}
     assert_same_rows(jobs.match_external_texts(spark, data_dir), external_answers(data_dir, "recording_msid", asked))
+
+
+def test_stop_words_are_left_out_of_a_search_that_has_other_words(spark):
+    bodies = {1: "Yo Ki official music video", 2: "Video"}
+    searches = [action(number, 1, "find_recording", body=body) for number, body in bodies.items()]
+    songs = spark.sql("VALUES ('a', 1, 'Yo', 'Ki'), ('b', 2, 'Video', 'X')")
+    songs = songs.toDF("recording_mbid", "release_rank", "recording_name", "artist_credit_name")
+    for stop_words, expected in (((), {(2, "b")}), (("Officiál", "music", "video"), {(1, "a"), (2, "b")})):
+        found = search_recordings(literal_table(spark, schemas.USER_ACTIONS, searches), songs, stop_words=stop_words)
+        assert set(grouped(rows_of(found), "action_id", "recording_mbid")) == expected
+
+
+def test_redirects_outlast_their_texts_without_chains_and_lead_to_names(spark, make_tables, out):
+    def texts(*msids: str) -> list[dict]:
+        titles = {msid: "SONG" if msid == "z" else "Song" for msid in msids}
+        return [{"recording_msid": msid, "track_name": title, "artist_name": "B"} for msid, title in titles.items()]
+
+    jobs.deduplicate_track_texts(spark, make_tables(track_texts=texts("b", "c", "z")), out)
+    pins = [action(1, 1, "pin", recording_msid="c")]
+    later = make_tables(track_texts=texts("a", "b", "z"), user_actions=pins, recordings=[])
+    jobs.deduplicate_track_texts(spark, later, out)
+    redirects = [{"recording_msid": msid, "original_msid": "a"} for msid in "bc"]
+    assert_same_rows(Store(spark, out).read(jobs.MSID_REDIRECTS), redirects)
+    (pin,) = rows_of(jobs.backfill_track_references(spark, later, out))
+    assert (pin["recording_msid"], pin["track_name"]) == ("c", "Song")

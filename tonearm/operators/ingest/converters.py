@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.json_values import as_integer, as_list, as_string, digits_value, parse_object
 from tonearm.functions.text import non_empty, trimmed
-from tonearm.operators.ingest.submissions import is_plausible_second
+from tonearm.operators.ingest.submissions import MAX_DURATION_SECONDS, first_broken, is_plausible_second
 from tonearm.operators.rows import evaluate_once, first_by
 from tonearm.operators.skew import spread_small_input
 
@@ -83,6 +83,10 @@ def _form_entries(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _is_named() -> Column:
+    return F.col("artist_name").rlike(r"(?U)\S") & F.col("track_name").rlike(r"(?U)\S")
+
+
 def scrobbles(payloads: DataFrame) -> DataFrame:
     """Listens from URL-encoded forms. A scrobble form is all or nothing; a legacy one is read up to its first flaw."""
     entries = _form_entries(payloads).withColumn("second", digits_value("second"))
@@ -91,8 +95,7 @@ def scrobbles(payloads: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("payload_id").orderBy("entry_no")
     whole_form = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    named = F.col("artist_name").rlike(r"(?U)\S") & F.col("track_name").rlike(r"(?U)\S")
-    all_sound = F.bool_and((timely & named).eqNullSafe(True)).over(whole_form)
+    all_sound = F.bool_and((timely & _is_named()).eqNullSafe(True)).over(whole_form)
     present = F.expr("artist_name IS NOT NULL AND track_name IS NOT NULL AND release_name IS NOT NULL")
     sound_so_far = F.count_if(timely & present).over(in_order) - 1 == F.col("entry_no")
     taken = entries.withColumn("taken", F.when(F.col("protocol") == "legacy", sound_so_far).otherwise(all_sound))
@@ -109,7 +112,7 @@ def scrobbles(payloads: DataFrame) -> DataFrame:
 
 
 def converted_listens(payloads: DataFrame) -> DataFrame:
-    """Plays and scrobbles in the columns of submitted listens, held to the same rules for names and times."""
+    """Plays and scrobbles in the columns of submitted listens, with a `reject_reason` if they break the same rules."""
     plays = player_plays(payloads).withColumns(
         {
             "position": F.col("place"),
@@ -118,20 +121,24 @@ def converted_listens(payloads: DataFrame) -> DataFrame:
         }
     )
     entries = scrobbles(payloads).withColumnRenamed("entry_no", "position")
-    return (
-        plays.unionByName(entries, allowMissingColumns=True)
-        .where(is_plausible_second(F.unix_seconds("listened_at")))
-        .select(
-            "payload_id",
-            "position",
-            "user_id",
-            "listened_at",
-            F.col("received_at").alias("created"),
-            *(non_empty(trimmed(name)).alias(name) for name in ("track_name", "artist_name", "release_name")),
-            "track_number",
-            "duration_ms",
-            F.array().cast("array<string>").alias("artist_mbids"),
-            "additional_info",
-        )
-        .dropna(subset=["track_name", "artist_name"])
+    names = ("track_name", "artist_name", "release_name")
+    all_text = F.concat_ws(" ", *names, "track_number", "track_id", "isrc", "release_artist_name")
+    rules = {
+        "time": is_plausible_second(F.unix_seconds("listened_at")),
+        "name": _is_named(),
+        "duration": F.isnull("duration_ms") | F.col("duration_ms").between(1, MAX_DURATION_SECONDS * 1000),
+        "nul": ~all_text.contains("\0"),
+    }
+    return plays.unionByName(entries, allowMissingColumns=True).select(
+        "payload_id",
+        "position",
+        "user_id",
+        "listened_at",
+        F.col("received_at").alias("created"),
+        *(non_empty(trimmed(name)).alias(name) for name in names),
+        "track_number",
+        "duration_ms",
+        F.array().cast("array<string>").alias("artist_mbids"),
+        "additional_info",
+        first_broken(rules).alias("reject_reason"),
     )

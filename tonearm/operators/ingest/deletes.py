@@ -1,4 +1,4 @@
-"""Removing single listens and whole histories at their owners' request."""
+"""Removing single listens and whole histories at their owners' request, and what deleted accounts leave behind."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,14 @@ from tonearm.operators.actions import of_kind
 from tonearm.operators.skew import lookup
 from tonearm.sources.schemas import LISTEN_KEY
 
+FOLLOW_KINDS = ("follow", "unfollow")
+# The actions that go with an account. Manual matches, playlist edits and donations outlive it.
+PERSONAL_KINDS = (
+    *("feedback", "rate", "unrate", "exclude", "unexclude", "pin", "unpin"),
+    *FOLLOW_KINDS,
+    *("recommend", "recommend_to", "review", "notify", "hide", "unhide"),
+)
+
 
 def delete_requests(actions: DataFrame) -> DataFrame:
     """The requests to delete one listen or to purge a history."""
@@ -14,32 +22,27 @@ def delete_requests(actions: DataFrame) -> DataFrame:
     return requests.selectExpr("action_id", "user_id", "kind", "created", "at_time AS listened_at", "recording_msid")
 
 
-def _marked(listens: DataFrame, requests: DataFrame) -> DataFrame:
-    """Flag the rows that a request removes. A purge reaches only what had arrived when it was made."""
-    deleted = requests.where("kind = 'delete_listen'").selectExpr(*LISTEN_KEY, "true AS deleted").distinct()
+def mark_requested(listens: DataFrame, requests: DataFrame, spare_resent: bool = False) -> DataFrame:
+    """Flag the rows that a request has `removed`. A purge reaches only what had arrived when it was made.
+
+    With `spare_resent` so does a single delete, which lets a user submit a deleted listen again.
+    """
+    deleted = requests.where("kind = 'delete_listen'").groupBy(*LISTEN_KEY).agg(F.max("created").alias("deleted"))
     purges = requests.where("kind = 'purge_listens'").groupBy("user_id").agg(F.max("created").alias("purged"))
+    is_deleted = "created <= deleted" if spare_resent else "deleted IS NOT NULL"
     asked_for = lookup(lookup(listens, purges, "user_id"), deleted, LISTEN_KEY)
-    return asked_for.selectExpr(*listens.columns, "(deleted OR created <= purged) IS TRUE AS removed")
-
-
-def surviving_listens(listens: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows that no request removes."""
-    return _marked(listens, requests).where("NOT removed").drop("removed")
-
-
-def repaired_summaries(listens: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each user who made a request: how many rows go, and the summary of what is left."""
-    users = requests.select("user_id").distinct()
-    summaries = (
-        _marked(lookup(listens, users, "user_id", "left_semi"), requests)
-        .groupBy(*LISTEN_KEY)
-        .agg(F.count_if("removed").alias("removed_rows"), F.expr("max(if(removed, NULL, listened_at)) AS kept_at"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("removed_rows").alias("removed_rows"),
-            F.count("kept_at").alias("listen_count"),
-            F.min("kept_at").alias("min_listened_at"),
-            F.max("kept_at").alias("max_listened_at"),
-        )
-    )
-    return users.join(summaries, "user_id", "left").fillna(0)
+    return asked_for.selectExpr(*listens.columns, f"({is_deleted} OR created <= purged) IS TRUE AS removed")
+
+
+def mark_ownerless(rows: DataFrame, accounts: DataFrame, user: str = "user_id", flag: str = "removed") -> DataFrame:
+    """Flag the rows whose `user` has no account. Null is nobody."""
+    known = rows.join(accounts.selectExpr(f"user_id AS {user}", "true AS _exists"), user, "left")
+    return known.selectExpr(*rows.columns, f"{user} IS NOT NULL AND _exists IS NULL AS {flag}")
+
+
+def mark_personal_actions(actions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Flag as `removed` the personal actions of users without an account, and anyone's follows of them."""
+    marked = mark_ownerless(mark_ownerless(actions, accounts, flag="by_gone"), accounts, "other_user_id", "of_gone")
+    kind = F.col("kind")
+    removed = F.col("by_gone") & kind.isin(*PERSONAL_KINDS) | F.col("of_gone") & kind.isin(*FOLLOW_KINDS)
+    return marked.select(*actions.columns, removed.alias("removed"))

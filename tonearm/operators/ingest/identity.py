@@ -1,15 +1,13 @@
 """Giving each spelling of a track one id, and each listen one row."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.ids import uuid_from_digest
 from tonearm.functions.times import from_micros
 from tonearm.operators.rows import first_by, not_yet_in
-from tonearm.operators.skew import lookup, with_keys_in
+from tonearm.operators.skew import lookup, with_group_totals, with_keys_in
+from tonearm.sources.listen_table import Period, within
 from tonearm.sources.schemas import LISTEN_KEY
 
 TEXT_FIELDS = ("track_name", "artist_name", "release_name", "track_number", "duration_ms")
@@ -22,13 +20,17 @@ def text_key() -> Column:
     return F.expr(f"unhex(sha2(to_json(array({fields})), 256))")
 
 
-def assign_msids(listens: DataFrame, known_texts: DataFrame) -> DataFrame:
+def text_index(texts: DataFrame) -> DataFrame:
+    """The known texts as `assign_msids` looks them up."""
+    return texts.select(text_key().alias("text_key"), "submitted", F.col("recording_msid").alias("known_msid"))
+
+
+def assign_msids(listens: DataFrame, known: DataFrame) -> DataFrame:
     """Add `known_msid`, the earliest id of an equal known text, and `recording_msid`, which is never null.
 
     A new text's id is derived from the text, so batches, reruns and concurrent tasks agree on it unprompted.
     """
     keyed = listens.withColumn("text_key", text_key())
-    known = known_texts.select(text_key().alias("text_key"), "submitted", F.col("recording_msid").alias("known_msid"))
     relevant = with_keys_in(known, keyed, "text_key")
     earliest = first_by(relevant, ["text_key"], [F.isnull("submitted"), "submitted", "known_msid"])
     msid = F.coalesce("known_msid", uuid_from_digest("text_key"))
@@ -42,17 +44,34 @@ def new_texts(identified: DataFrame) -> DataFrame:
     return first.selectExpr("recording_msid", *TEXT_FIELDS, "created AS submitted")
 
 
-def unseen_listens(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's listens that the store lacks. Only the stretches of time that the batch touches are read."""
+def touched_periods(batch: DataFrame) -> list[Period]:
+    """From the first to the last listen of each year that the batch has listens in."""
     spans = batch.groupBy(F.year("listened_at")).agg(
         F.unix_micros(F.min("listened_at")).alias("first"), F.unix_micros(F.max("listened_at")).alias("last")
     )
-    touched = (
-        F.col("listened_at").between(from_micros(span.first), from_micros(span.last)) for span in spans.collect()
-    )
-    return not_yet_in(batch, stored.where(reduce(or_, touched, F.lit(False))), LISTEN_KEY)
+    return [(from_micros(span.first), from_micros(span.last)) for span in spans.collect()]
+
+
+def unseen_listens(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's listens that the store lacks. Only the stretches of time that the batch touches are read."""
+    return not_yet_in(batch, within(stored, touched_periods(batch)), LISTEN_KEY)
 
 
 def first_arrivals(identified: DataFrame) -> DataFrame:
     """Of the deliveries of each listen, the one that arrived first."""
     return first_by(identified, LISTEN_KEY, ARRIVAL_ORDER)
+
+
+def with_originals(texts: DataFrame) -> DataFrame:
+    """Add `original_msid`: the earliest id of the texts whose five fields are exactly the same, case included."""
+    fields = ", ".join(f"string({field})" for field in TEXT_FIELDS)
+    keyed = texts.withColumn("exact_key", F.expr(f"coalesce(unhex(sha2(to_json(array({fields})), 256)), X'')"))
+    seniority = F.struct(F.isnull("submitted").alias("undated"), "submitted", "recording_msid")
+    decided = with_group_totals(keyed, ["exact_key"], ["recording_msid"], {"original": seniority}, F.min)
+    return decided.select(*texts.columns, F.col("original.recording_msid").alias("original_msid"))
+
+
+def follow_redirects(rows: DataFrame, redirects: DataFrame, msid: str) -> DataFrame:
+    """Replace the ids in column `msid` by the `original_msid` that they are redirected to, if they are."""
+    targets = redirects.select(F.col("recording_msid").alias(msid), F.col("original_msid").alias("_target"))
+    return rows.join(targets, msid, "left").withColumn(msid, F.coalesce("_target", msid)).select(*rows.columns)

@@ -24,7 +24,7 @@ ID_KEYS = ("recording_mbid", "release_mbid", "release_group_mbid", "track_mbid")
 ID_LIST_KEYS = ("artist_mbids", "work_mbids")
 
 
-def _first_broken(rules: dict[str, Column]) -> Column:
+def first_broken(rules: dict[str, Column]) -> Column:
     """The name of the first rule that does not hold, or null. A rule that comes out null does not hold."""
     return F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()))
 
@@ -43,7 +43,7 @@ def open_envelopes(payloads: DataFrame) -> DataFrame:
     opened = evaluate_once(
         parsed, listen_type=as_string(document["listen_type"]), elements=as_list(document["payload"])
     )
-    reason = _first_broken(
+    reason = first_broken(
         {
             "no_user": F.isnotnull("user_id"),
             "too_large": fits,
@@ -116,7 +116,7 @@ def _has_nul(value: Column) -> Column:
 
 def _broken_rule(listen: Column) -> Column:
     fields, track, info = listen["fields"], listen["track"], listen["info"]
-    return _first_broken(
+    return first_broken(
         {
             "shape": _has_right_shape(fields, track, info),
             "time": _has_right_time(fields),

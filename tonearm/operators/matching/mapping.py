@@ -119,6 +119,14 @@ def rematch(due: DataFrame, matcher: Matcher, now: datetime) -> DataFrame:
     )
 
 
+def invalidate_lost_matches(matches: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Add `invalidated`, and flag as doubtful, the matches whose recording is not among `recordings`."""
+    known = matches.join(recordings.selectExpr("recording_mbid", "true AS is_known"), "recording_mbid", "left")
+    lost = F.expr(f"(match_type <> '{NO_MATCH}' AND is_known IS NULL) IS TRUE")
+    flagged = known.withColumn("last_updated", F.when(lost, F.lit(EPOCH)).otherwise(F.col("last_updated")))
+    return flagged.select(*matches.columns, lost.alias("invalidated"))
+
+
 def match_quality(texts: DataFrame) -> DataFrame:
     """How the tried texts divide over match types, and the share that matched at all."""
     counts = texts.where("match_type IS NOT NULL").groupBy("match_type").agg(F.count("*").alias("text_count"))

@@ -1,9 +1,11 @@
 """Approximate search of recordings, users and playlists, for many queries at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonearm.functions.text import cleaned, trigrams
+from tonearm.functions.text import cleaned, non_empty, trigrams
 from tonearm.operators.actions import of_kind
 from tonearm.operators.ranking import top_k, top_k_with_totals
 from tonearm.operators.rows import union_all
@@ -67,9 +69,18 @@ def similar_texts(queries: DataFrame, texts: DataFrame, threshold: float) -> Dat
     )
 
 
-def search_recordings(actions: DataFrame, song_index: DataFrame, size: int = 10) -> DataFrame:
-    """The best catalog songs for each search, whatever its case, accents or word order. Preferred releases win ties."""
+def search_recordings(
+    actions: DataFrame, song_index: DataFrame, size: int = 10, stop_words: Sequence[str] = ()
+) -> DataFrame:
+    """The best catalog songs for each search, whatever its case, accents or word order. Preferred releases win ties.
+
+    `stop_words` are left out of a search, unless it has no other words.
+    """
     searches = of_kind(actions, "find_recording").select("action_id", cleaned("body").alias("query"))
+    if stop_words:
+        ignored = F.split(cleaned(F.lit(" ".join(stop_words))), " ")
+        telling = F.array_join(F.array_except(F.split("query", " "), ignored), " ")
+        searches = searches.withColumn("query", F.coalesce(non_empty(telling), "query"))
     shown = ["recording_name", "artist_credit_name"]
     songs = materialize(
         song_index.select("recording_mbid", "release_rank", *shown, cleaned(F.concat_ws(" ", *shown)).alias("text"))
@@ -140,6 +151,7 @@ def search_playlists(actions: DataFrame, playlists: DataFrame, accounts: DataFra
         searches, first_page(lookup(matches, alike, "wording", "inner"), "query", best_first), "query", "inner"
     )
     viewers = playlist_members(playlists.where("NOT is_public"), accounts).select("user_id", "playlist_id").distinct()
-    private = searches.join(matches, "query").join(viewers.join(listed, "playlist_id"), ["user_id", "wording"])
+    # A searcher's few private playlists are looked up among the matches, not the many matches among those.
+    private = searches.join(viewers.join(listed, "playlist_id"), "user_id").join(matches, ["query", "wording"])
     visible = union_all(rows.select("action_id", *shown, "tally") for rows in (public, private))
     return first_page(visible, "action_id", best_first).select("action_id", "rank", *shown, "total_count")

@@ -46,7 +46,7 @@ def dump_and_restore_listens(
     spark: SparkSession, data_dir: str, out: str | None = None, full_until: datetime = PREVIOUS_RUN, now: datetime = NOW
 ) -> DataFrame:
     """Write a public full dump up to `full_until` and an increment of the arrivals since, and restore both."""
-    data, series = Datasets(spark, data_dir), DumpSeries(spark, out)
+    data, series = Datasets(spark, data_dir, out), DumpSeries(spark, out)
     first_id = series.next_id()
     wanted = {FULL: (first_id, None, full_until), INCREMENTAL: (first_id + 1, full_until, now)}
 
@@ -72,7 +72,7 @@ def export_incremental_analytic_dump(
     until: datetime | None = None,
 ) -> DataFrame:
     """Ingest the payloads into `listen_store`, and dump its listens that arrived in `(after, until]` for analytics."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, listen_store)
     target = ListenStore(data, listen_store)
     _, tracks = run_together(spark, lambda: target.commit(target.examine(data.payloads)), lambda: _catalog_tracks(data))
     stored = enrichment.as_submitted(target.store.read(LISTENS))
@@ -86,7 +86,7 @@ def export_incremental_analytic_dump(
 
 def export_full_analytic_dump(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Dump all listens for analytics under today's matches, and return those whose recording has changed."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     listens = data.listens.withColumn("old_recording_mbid", F.col("recording_mbid"))
     rows = enrichment.enrich(listens, data.track_texts, manual_matches(data.user_actions), _catalog_tracks(data))
     dump = listen_dumps.write_analytic_dump(rows, DumpSeries(spark, out).next(FULL), FULL, until=data.latest_listen)
@@ -95,7 +95,7 @@ def export_full_analytic_dump(spark: SparkSession, data_dir: str, out: str | Non
 
 def export_feedback_dump(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish existing users' feedback and ratings as JSON lines, in folders by kind, year, month and day."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     values = ["user_name", "recording_msid", "recording_mbid", "feedback", "created"]
     named = feedback_entries(data.user_actions).join(data.accounts.select("user_id", "user_name"), "user_id")
     day = {"year": F.year("created"), "month": F.month("created"), "day": F.day("created")}
@@ -113,7 +113,7 @@ def restore_tables(dump: Dump, store: Store) -> list[str]:
 
 def dump_and_restore_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the public and the private dump of tables, restore both, and profile every restored column."""
-    data, out = Datasets(spark, data_dir), out or scratch_folder(spark, "dumps")
+    data, out = Datasets(spark, data_dir, out), out or scratch_folder(spark, "dumps")
 
     def dump_and_restore(dump_type: str) -> DataFrame:
         allowed = DUMPED_COLUMNS[dump_type]
@@ -129,11 +129,11 @@ def dump_and_restore_tables(spark: SparkSession, data_dir: str, out: str | None
 
 def export_canonical_dump(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish canonical recordings, recording redirects and release redirects as CSV. Returns the recordings."""
-    data, store = Datasets(spark, data_dir), Store(spark, out)
+    data, store = Datasets(spark, data_dir, afresh=True), Store(spark, out)
     data.released_recordings = materialize(data.released_recordings)
     releases = canonical_releases(data.releases, data.ranked_releases)
     tables = {
-        "canonical_recordings": data.song_index.drop("with_release").withColumn(
+        "canonical_songs": data.song_index.drop("with_release").withColumn(
             "artist_mbids", F.array_join("artist_mbids", ",")
         ),
         "recording_redirects": data.recording_redirects.where("is_redirect"),
@@ -141,7 +141,7 @@ def export_canonical_dump(spark: SparkSession, data_dir: str, out: str | None =
     }
     store.commit(replace={name: Output(rows, CSV) for name, rows in tables.items()})
     # CSV reads an empty text as null, and none of these texts can be null.
-    return store.read("canonical_recordings").fillna("")
+    return store.read("canonical_songs").fillna("")
 
 
 def export_user_data(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -149,7 +149,7 @@ def export_user_data(spark: SparkSession, data_dir: str, out: str | None = None)
 
     A long history spans several files, whose names sort in the order of their lines.
     """
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     folder = ["user_id", "section"]
     lines = personal_data(data.user_actions, data.accounts, data.listens, data.feedback).orderBy(*folder, "position")
     published = Store(spark, out).publish("user_data", Output(lines, JSON_LINES, folder))

@@ -37,7 +37,7 @@ def validate_listens(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def assign_msids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Give every valid submitted listen the id of its spelling, and register the spellings never seen before."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, out)
     target = ListenStore(tables, out)
     identified, _ = target.identify(tables.payloads)
     target.store.commit(append={TEXTS: target.unregistered_texts(identified)})
@@ -46,15 +46,18 @@ def assign_msids(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def ingest_listens(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate submissions, assign ids and store the listens that are new. Returns all that the store has added."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, out)
     target = ListenStore(tables, out)
     target.commit(target.examine(tables.payloads))
     return target.receipts()
 
 
 def ingest_all_protocols(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """`ingest_listens` with polled plays and scrobbles too; a listen reported in several ways is stored once."""
-    tables = Tables(spark, data_dir)
+    """`ingest_listens` with polled plays and scrobbles too. Those that break a rule are kept in `rejected_listens`.
+
+    Reports of one play count as one listen only if they agree in time, names, track number and duration.
+    """
+    tables = Tables(spark, data_dir, out)
     target = ListenStore(tables, out, all_protocols=True)
     target.commit(target.examine(tables.payloads))
     return target.receipts()

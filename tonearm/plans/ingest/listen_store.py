@@ -5,14 +5,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tonearm.operators.ingest import converters, identity, submissions, summaries
+from tonearm.operators.ingest import converters, deletes, identity, submissions, summaries
 from tonearm.operators.rows import not_yet_in
+from tonearm.sources.listen_table import within
 from tonearm.sources.schemas import LISTEN_KEY
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
 from tonearm.sources.tables import Tables
 
 LISTENS, TEXTS, REJECTED, SUMMARIES = "listens", "texts", "rejected_payloads", "summaries"
+REJECTED_LISTENS, HANDLED_DELETES, ERASED_USERS = "rejected_listens", "handled_deletes", "erased_users"
 
 RECEIPT_COLUMNS = (
     "payload_id",
@@ -34,29 +36,45 @@ class Intake:
 
     listens: DataFrame
     texts: DataFrame
-    rejected: DataFrame
+    rejected: dict[str, DataFrame]
 
 
 class ListenStore:
     """Adds to the `listens` and `track_texts` that the input tables hold already, without rewriting them.
 
-    All its tables only grow, and one commit covers a whole batch. A batch that is run again, after a stop or a
-    success, adds exactly what is still missing. Only JSON submissions are taken unless `all_protocols` is set.
+    One commit covers a whole batch. A batch that is run again, after a stop or a success, adds exactly what is still
+    missing, and nothing that has been deleted since. Only JSON submissions are taken unless `all_protocols` is set.
     """
 
     def __init__(self, tables: Tables, out: str | None = None, all_protocols: bool = False):
         self.tables, self.store, self.all_protocols = tables, Store(tables.spark, out), all_protocols
+        self._text_index: DataFrame | None = None
 
-    def _unstored(self, rows: DataFrame, table: str, key: str) -> DataFrame:
-        return not_yet_in(rows, self.store.read(table), [key]) if self.store.has(table) else rows
+    def _unstored(self, rows: DataFrame, table: str, *key: str) -> DataFrame:
+        return not_yet_in(rows, self.store.read(table), list(key)) if self.store.has(table) else rows
 
-    def identify(self, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The listens to store, each with the id of its text, and the rejected payloads."""
+    def _undeleted(self, listens: DataFrame) -> DataFrame:
+        if self.store.has(HANDLED_DELETES):
+            marked = deletes.mark_requested(listens, self.store.read(HANDLED_DELETES), spare_resent=True)
+            listens = marked.where("NOT removed").drop("removed")
+        return self._unstored(listens, ERASED_USERS, "user_id")
+
+    def identify(self, payloads: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The listens to store, each with the id of its text, and by table the rejects that are not stored yet."""
         outcomes = materialize(submissions.outcomes(submissions.judge_listens(submissions.open_envelopes(payloads))))
         listens = submissions.passed(outcomes).where("listen_type <> 'playing_now'").drop("listen_type")
+        rejected = {REJECTED: self._unstored(submissions.rejections(outcomes), REJECTED, "payload_id")}
         if self.all_protocols:
-            listens = listens.unionByName(materialize(converters.converted_listens(payloads)), allowMissingColumns=True)
-        return materialize(identity.assign_msids(listens, self.tables.track_texts)), submissions.rejections(outcomes)
+            converted = materialize(converters.converted_listens(payloads))
+            sound, broken = converted.where("reject_reason IS NULL"), converted.where("reject_reason IS NOT NULL")
+            listens = listens.unionByName(sound.drop("reject_reason"), allowMissingColumns=True)
+            rejected[REJECTED_LISTENS] = self._unstored(broken, REJECTED_LISTENS, "payload_id", "position")
+        known = identity.text_index(self.tables.track_texts) if self._text_index is None else self._text_index
+        return materialize(identity.assign_msids(listens, known)), rejected
+
+    def index_known_texts(self) -> None:
+        """Work out the keys of the known texts once, as they are now, instead of for every batch."""
+        self._text_index = materialize(identity.text_index(self.tables.track_texts))
 
     def unregistered_texts(self, identified: DataFrame) -> DataFrame:
         """The texts of identified listens that are neither known nor registered yet."""
@@ -65,11 +83,12 @@ class ListenStore:
     def examine(self, payloads: DataFrame) -> Intake:
         """Validate payloads and work out what is new, without changing the store."""
         identified, rejected = self.identify(payloads)
-        stored = self.tables.listens.select(*LISTEN_KEY)
+        periods = identity.touched_periods(identified)
+        stored = self.tables.listens_within(periods).select(*LISTEN_KEY)
         if self.store.has(LISTENS):
-            stored = stored.unionByName(self.store.read(LISTENS).select(*LISTEN_KEY))
-        listens = materialize(identity.first_arrivals(identity.unseen_listens(identified, stored)))
-        return Intake(listens, self.unregistered_texts(identified), self._unstored(rejected, REJECTED, "payload_id"))
+            stored = stored.unionByName(within(self.store.read(LISTENS), periods).select(*LISTEN_KEY))
+        listens = materialize(identity.first_arrivals(not_yet_in(self._undeleted(identified), stored, LISTEN_KEY)))
+        return Intake(listens, self.unregistered_texts(identified), rejected)
 
     def commit(self, intake: Intake, properties: dict[str, Any] | None = None) -> None:
         """Store an intake. Summaries are stored as parts that add up, starting with that of the earlier listens."""
@@ -77,7 +96,7 @@ class ListenStore:
         if not self.store.has(SUMMARIES):
             parts = parts.unionByName(summaries.summarize(self.tables.listens))
         listens = intake.listens.sortWithinPartitions("listened_at")
-        tables = {LISTENS: listens, TEXTS: intake.texts, REJECTED: intake.rejected, SUMMARIES: parts}
+        tables = {LISTENS: listens, TEXTS: intake.texts, SUMMARIES: parts, **intake.rejected}
         self.store.commit(append=tables, properties=properties)
 
     def receipts(self) -> DataFrame:

@@ -1,13 +1,16 @@
 """Matching submitted texts, linking to streaming services, and search."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.lists import collect_in_order
+from tonearm.operators.ingest import identity
 from tonearm.operators.matching import attempts, external, manual, mapping, search
 from tonearm.operators.matching.fuzzy import FuzzyMatcher
+from tonearm.operators.skew import with_group_totals
 from tonearm.plans.datasets import NOW, Datasets
 from tonearm.plans.matching.mapping_store import MappingStore
 from tonearm.session import map_together, run_together
@@ -15,6 +18,7 @@ from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
 
 UNMATCHED_DAYS = 180
+UNIQUE_TEXTS, MSID_REDIRECTS = "unique_texts", "msid_redirects"
 
 
 def _backlog(data: Datasets, now: datetime) -> DataFrame:
@@ -60,7 +64,7 @@ def match_all_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_mapping(spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = NOW) -> DataFrame:
     """Match the backlog exactly and then fuzzily, store the results with retry times, and return the rows written."""
-    stored = MappingStore(Datasets(spark, data_dir), out)
+    stored = MappingStore(Datasets(spark, data_dir, out), out)
     stored.update_all(now)
     return stored.tried().where(F.col("last_updated") == now).drop("times_tried")
 
@@ -72,23 +76,46 @@ def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consensus_mappings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the one recording that users' manual matches agree on for each text."""
-    matches = manual.manual_matches(Datasets(spark, data_dir).user_actions)
+    matches = manual.manual_matches(Datasets(spark, data_dir, out).user_actions)
     return Store(spark, out).publish("consensus_mappings", manual.consensus_mappings(matches))
 
 
 def backfill_track_references(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish feedback, pins and recommendations with missing recording ids filled in; returns them with names."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     filled = Store(spark, out).publish("track_actions", manual.backfill_track_ids(data.user_actions, data.track_texts))
     tracks = filled.selectExpr("action_id", "kind", "recording_msid", "mbid AS recording_mbid", "was_filled")
-    return manual.with_track_names(tracks, data.recordings, data.track_texts)
+    return manual.with_track_names(tracks, data.recordings, data.track_texts, data.published(MSID_REDIRECTS))
+
+
+def deduplicate_track_texts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish each text once, with redirects from its other msids, and look every msid up through both tables.
+
+    Redirects of earlier runs stay, and move on if their target has been merged in turn, so there are no chains.
+    """
+    texts, store = Datasets(spark, data_dir, out).track_texts, Store(spark, out)
+    decided = materialize(identity.with_originals(texts.select("recording_msid", *identity.TEXT_FIELDS, "submitted")))
+    redirects = decided.where("recording_msid <> original_msid").select("recording_msid", "original_msid")
+    if store.has(MSID_REDIRECTS):
+        earlier = store.read(MSID_REDIRECTS).join(decided, "recording_msid", "left_anti")
+        redirects = redirects.unionByName(identity.follow_redirects(earlier, redirects, "original_msid"))
+    unique = decided.where("recording_msid = original_msid").drop("original_msid")
+    store.commit(replace={UNIQUE_TEXTS: unique, MSID_REDIRECTS: redirects})
+
+    asked = texts.selectExpr("recording_msid", "recording_msid AS original_msid")
+    led = identity.follow_redirects(asked, store.read(MSID_REDIRECTS), "original_msid")
+    counted = with_group_totals(led, ["original_msid"], ["recording_msid"], {"msid_count": F.lit(1)})
+    originals = store.read(UNIQUE_TEXTS).withColumnRenamed("recording_msid", "original_msid")
+    return counted.join(originals, "original_msid").selectExpr(
+        *asked.columns, "recording_msid <> original_msid AS is_redirect", *originals.columns[1:], "msid_count"
+    )
 
 
 def unmatched_report(
     spark: SparkSession, data_dir: str, out: str | None = None, days: int = UNMATCHED_DAYS
 ) -> DataFrame:
     """Publish one document per user with their most played tracks that the catalog does not match yet."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     report = manual.unmatched_report(data.recent_listens(days), data.user_actions)
     listed = collect_in_order(F.struct(*report.drop("user_id").columns), "position").alias("tracks")
     documents = Store(spark, out).publish("unmatched_tracks", report.groupBy("user_id").agg(listed), days=days)
@@ -120,7 +147,7 @@ def _publish_track_index(data: Datasets, store: Store) -> DataFrame:
 
 def match_external_tracks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the services' lookup index, and find their track ids for every released recording, best first."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     asked, index = run_together(
         spark,
         lambda: materialize(external.recording_names(data.recording_redirects, data.recordings, data.releases)),
@@ -131,14 +158,14 @@ def match_external_tracks(spark: SparkSession, data_dir: str, out: str | None =
 
 def match_external_texts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Find the services' track ids for every submitted text by its names, so unmatched listens can be played too."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     return external.find_tracks(data.track_texts, "recording_msid", _publish_track_index(data, Store(spark, out)))
 
 
-def search_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_recordings(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = ()) -> DataFrame:
     """Answer all recording searches with the ten most similar songs of the canonical catalog."""
     data = Datasets(spark, data_dir)
-    return search.search_recordings(data.user_actions, data.song_index)
+    return search.search_recordings(data.user_actions, data.song_index, stop_words=stop_words)
 
 
 def search_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.matching import mapping
-from tonearm.operators.rows import last_by, upsert
+from tonearm.operators.rows import last_by, union_all, upsert
 from tonearm.operators.skew import with_keys_in
 from tonearm.plans.datasets import Datasets
 from tonearm.sources.scratch import materialize
@@ -19,6 +19,12 @@ MAPPING, METADATA = "mapping", "mapping_metadata"
 _MATCH_STATE = ("match_type", "recording_mbid", "last_updated", "check_again")
 
 
+def _with_latest_state(texts: DataFrame, tried: DataFrame) -> DataFrame:
+    latest = tried.select("recording_msid", "times_tried", F.struct(*_MATCH_STATE).alias("latest"))
+    state = {name: F.expr(f"if(latest IS NULL, {name}, latest.{name})") for name in _MATCH_STATE}
+    return texts.join(latest, "recording_msid", "left").withColumns(state).fillna({"times_tried": 0}).drop("latest")
+
+
 class MappingStore:
     """The mapping, and the names and ids of the recordings it points at.
 
@@ -43,11 +49,12 @@ class MappingStore:
         """The names and ids of every recording that a text has been matched to."""
         return last_by(self.store.read(METADATA), ["recording_mbid"], ["last_updated"])
 
+    def current_texts(self) -> DataFrame:
+        """All texts, each with its latest match."""
+        return _with_latest_state(self.texts(), self.tried())
+
     def _match_due(self, texts: DataFrame, tried: DataFrame, listens: DataFrame, now: datetime) -> dict[str, DataFrame]:
-        latest = tried.select("recording_msid", "times_tried", F.struct(*_MATCH_STATE).alias("latest"))
-        state = {name: F.expr(f"if(latest IS NULL, {name}, latest.{name})") for name in _MATCH_STATE}
-        current = texts.join(latest, "recording_msid", "left").withColumns(state).fillna({"times_tried": 0})
-        due = materialize(mapping.due_texts(current.drop("latest"), listens, now))
+        due = materialize(mapping.due_texts(_with_latest_state(texts, tried), listens, now))
         matches = materialize(mapping.rematch(due, self.matcher, now))
         found = with_keys_in(self.matcher.lookup_index, matches, "recording_mbid")
         return {
@@ -55,10 +62,11 @@ class MappingStore:
             METADATA: found.drop("with_release", "lookup_key").withColumn("last_updated", F.lit(now)),
         }
 
-    def update_all(self, now: datetime) -> None:
-        """Match every text that is due."""
+    def update_all(self, now: datetime, new_listens: DataFrame | None = None) -> None:
+        """Match every text that is due. `new_listens` count as plays, though the listen table lacks them so far."""
+        played = [rows.select("recording_msid") for rows in (self.data.listens, new_listens) if rows is not None]
         texts, tried = self.texts(), self.tried()
-        tables = self._match_due(texts, tried, self.data.listens, now)
+        tables = self._match_due(texts, tried, union_all(played), now)
         before = upsert(mapping.untried_mapping(texts), tried, ["recording_msid"])
         tables[MAPPING] = upsert(before, tables[MAPPING], ["recording_msid"])
         if self.store.has(METADATA):
