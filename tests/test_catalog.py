@@ -3,10 +3,11 @@
 import math
 import random
 
-from tests.support import assert_same_rows, defined, grouped, only, rows_of, table
+from tests.support import assert_same_rows, defined, grouped, only, rows_of, stop, table
 from tonearm.functions.times import utc
-from tonearm.operators.catalog import colors
+from tonearm.operators.catalog import canonical, colors
 from tonearm.plans.catalog import documents, jobs
+from tonearm.plans.matching.jobs import exact_match, mapping_backlog
 from tonearm.plans.tags import jobs as tag_jobs
 from tonearm.sources.store import Store
 from tonearm.sources.tables import literal_table
@@ -107,7 +108,7 @@ def test_a_refresh_equals_a_rebuild_and_touches_only_what_edits_reach(spark, sma
     assert versions[1] and {reason for row in versions[2] for reason in row["reasons"]} == {
         name[:-1] for name in catalog
     }
-    refreshed = store.read(documents.RECORDING_DOCUMENTS).drop("version", "reasons")
+    refreshed = store.read(documents.RECORDINGS.name).drop("version", "reasons")
     assert_same_rows(refreshed, defined(edited_dir, "recording_documents"))
 
     commits = store.version
@@ -115,6 +116,28 @@ def test_a_refresh_equals_a_rebuild_and_touches_only_what_edits_reach(spark, sma
     assert store.version == commits
 
 
+def test_artist_and_album_documents_can_be_refreshed_apart(spark, small_dir, make_tables, out):
+    catalog = {name: table(small_dir, name) for name in ("artists", "recordings", "releases", "release_groups")}
+    documents.artist_documents(spark, small_dir, out)
+    documents.release_group_documents(spark, small_dir, out)
+    for rows in catalog.values():
+        rows[3].update(name="Edited", last_updated=utc(2026))
+    edited_dir, store = make_tables(**catalog, areas=table(small_dir, "areas")), Store(spark, out)
+    for entities, commits in ((["artist"], 3), (["artist", "release_group"], 4)):
+        versions = rows_of(documents.refresh_artist_album_documents(spark, edited_dir, out, entities))
+        assert store.version == commits and len(grouped(versions, "entity", "version")) == 2 * len(entities)
+    for name in (documents.ARTISTS.name, documents.ALBUMS.name):
+        assert_same_rows(store.read(name).drop("version", "reasons"), defined(edited_dir, name))
+
+
+def test_after_a_rebuild_lost_matches_are_due_and_canonical_tables_are_reused(spark, small_dir, out, monkeypatch):
+    lost = grouped(rows_of(documents.rebuild_catalog(spark, small_dir, out).where("invalidated")), "recording_msid")
+    stale = grouped(rows_of(mapping_backlog(spark, out).where("reason = 'stale'")), "recording_msid")
+    assert lost and set(lost) <= set(stale)
+    monkeypatch.setattr(canonical, "rank_releases", stop)
+    assert not exact_match(spark, out).isEmpty()
+
+
 def test_popular_tags_keep_their_own_list_but_are_on_no_other(spark, make_tables):
     def tagged(*tags: str) -> dict:
         return {"tags": [{"tag": tag, "votes": 1} for tag in tags]}

@@ -196,4 +196,48 @@ def stale_recordings(
             edited_editions.join(preferred_releases, "release_mbid").select("reason", "recording_mbid"),
         ]
     )
-    return reached.groupBy("recording_mbid").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+    return _with_reasons(reached, "recording_mbid")
+
+
+def _with_reasons(reached: DataFrame, key: str) -> DataFrame:
+    return reached.groupBy(key).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+
+
+def last_front_upload() -> Column:
+    """When a release last got a front cover."""
+    return F.array_max(F.expr("filter(covers, cover -> cover.is_front).uploaded"))
+
+
+def stale_artists(artists: DataFrame, release_groups: DataFrame, releases: DataFrame, since: datetime) -> DataFrame:
+    """The artists whose document an edit or a new front cover after `since` reaches, with what was changed."""
+    edited = F.col("last_updated") > since
+    credited = F.explode(credited_ids()).alias("artist_mbid")
+    recovered = release_groups.join(releases.where(last_front_upload() > since), "release_group_mbid", "left_semi")
+    reached = {
+        "artist": artists.where(edited).select("artist_mbid"),
+        "release_group": release_groups.where(edited).select(credited),
+        "cover": recovered.select(credited),
+    }
+    return _with_reasons(labeled("reason", reached), "artist_mbid")
+
+
+def stale_release_groups(
+    release_groups: DataFrame,
+    artists: DataFrame,
+    releases: DataFrame,
+    recordings: DataFrame,
+    best_editions: DataFrame,
+    since: datetime,
+) -> DataFrame:
+    """The albums whose document an edit after `since` reaches, with the kinds of entity that were edited."""
+    key, edited = "release_group_mbid", F.col("last_updated") > since
+    editions = releases.join(best_editions.selectExpr("canonical_release_mbid AS release_mbid"), "release_mbid")
+    credited = release_groups.select(key, F.explode(credited_ids()).alias("artist_mbid"))
+    tracks = editions.select(key, F.explode(track_recordings()).alias("recording_mbid"))
+    reached = {
+        "release_group": release_groups.where(edited),
+        "artist": credited.join(artists.where(edited), "artist_mbid", "left_semi"),
+        "release": editions.where(edited),
+        "recording": tracks.join(recordings.where(edited), "recording_mbid", "left_semi"),
+    }
+    return _with_reasons(labeled("reason", {reason: rows.select(key) for reason, rows in reached.items()}), key)

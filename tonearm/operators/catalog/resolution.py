@@ -8,10 +8,20 @@ from tonearm.operators.rows import first_by, labeled
 from tonearm.operators.skew import lookup, with_keys_in
 
 
-def _known_ids(table: DataFrame, id_column: str) -> DataFrame:
+def _known_ids(table: DataFrame, id_column: str, *shown: str) -> DataFrame:
     """Every id a row goes by: its own, then those merged into it."""
     ids = F.posexplode(F.concat(F.array(id_column), elements("old_mbids"))).alias("place", "original_mbid")
-    return table.select(F.col(id_column).alias("mbid"), "name", ids)
+    return table.select(F.col(id_column).alias("mbid"), *shown, ids)
+
+
+def _preferred(known: DataFrame, key: list[str]) -> DataFrame:
+    """An id leads to the row that it was merged into, the smallest if there are several, and else to its own."""
+    return first_by(known, key, [F.col("place") == 0, "mbid"])
+
+
+def current_rows(table: DataFrame, id_column: str, *shown: str) -> DataFrame:
+    """For every `original_mbid`, present or merged away, the `mbid` and the `shown` columns of the row it leads to."""
+    return _preferred(_known_ids(table, id_column, *shown), ["original_mbid"]).select("original_mbid", "mbid", *shown)
 
 
 def resolve_entities(
@@ -29,8 +39,8 @@ def resolve_entities(
     asked = requests.withColumnRenamed("mbid", "original_mbid")
     key = ["entity", "original_mbid"]
     tables = {"artist": artists, "release": releases, "recording": recordings}
-    known = labeled("entity", {entity: _known_ids(table, f"{entity}_mbid") for entity, table in tables.items()})
-    found = first_by(with_keys_in(known, asked, *key), key, [F.col("place") == 0, "mbid"])
+    known = labeled("entity", {entity: _known_ids(rows, f"{entity}_mbid", "name") for entity, rows in tables.items()})
+    found = _preferred(with_keys_in(known, asked, *key), key)
     canonical = {
         "release": canonical_releases.selectExpr("release_mbid AS mbid", "canonical_release_mbid AS best"),
         "recording": recording_redirects.selectExpr("recording_mbid AS mbid", "canonical_recording_mbid AS best"),

@@ -1,5 +1,7 @@
 """Publishing nested catalog documents, and keeping them current without rebuilding them all."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,85 +9,172 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.times import from_micros
 from tonearm.operators.catalog import canonical, documents
-from tonearm.operators.rows import union_all, upsert
-from tonearm.plans.datasets import Datasets
+from tonearm.operators.matching.fuzzy import NO_MATCH
+from tonearm.operators.matching.mapping import invalidate_lost_matches
+from tonearm.operators.rows import labeled, union_all, upsert
+from tonearm.plans.datasets import CANONICAL_RECORDINGS, CANONICAL_RELEASES, RECORDING_REDIRECTS, Datasets
+from tonearm.plans.matching.mapping_store import MAPPING
+from tonearm.session import map_together
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
+from tonearm.sources.tables import revised
 
-RECORDING_DOCUMENTS = "recording_documents"
+_BOOKKEEPING = ("version", "reasons")
 
 
 def _last_edit(data: Datasets) -> datetime:
-    tables = (data.artists, data.recordings, data.releases, data.release_groups)
-    edits = union_all(table.select("last_updated") for table in tables)
-    return from_micros(edits.agg(F.unix_micros(F.max("last_updated"))).first()[0] or 0)
+    edits = [table.select("last_updated") for table in (data.artists, data.recordings, data.release_groups)]
+    edits.append(data.releases.select(F.greatest("last_updated", documents.last_front_upload()).alias("last_updated")))
+    return from_micros(union_all(edits).agg(F.unix_micros(F.max("last_updated"))).first()[0] or 0)
+
+
+@dataclass(frozen=True)
+class DocumentTable:
+    """The documents of one entity: how to `build` those of some catalog rows, and which are `stale` since a time."""
+
+    entity: str
+    build: Callable[[Datasets, DataFrame], DataFrame]
+    stale: Callable[[Datasets, datetime], DataFrame]
+
+    @property
+    def name(self) -> str:
+        """The table's name in a store."""
+        return f"{self.entity}_documents"
+
+    @property
+    def key(self) -> str:
+        """The column that identifies a document."""
+        return f"{self.entity}_mbid"
+
+    def catalog_rows(self, data: Datasets) -> DataFrame:
+        """The catalog table that has a row per document."""
+        return getattr(data, f"{self.entity}s")
+
+    def publish(self, store: Store, rows: DataFrame, edits_until: datetime) -> DataFrame:
+        """Publish a whole set of documents as version 1, noting the time up to which they reflect catalog edits."""
+        versioned = rows.selectExpr("*", "1 AS version", "CAST(array() AS array<string>) AS reasons")
+        return store.publish(self.name, versioned, version=1, edits_until=edits_until).drop(*_BOOKKEEPING)
+
+    def rebuild(self, data: Datasets, store: Store) -> DataFrame:
+        """Build and publish all documents."""
+        return self.publish(store, self.build(data, self.catalog_rows(data)), _last_edit(data))
+
+    def refresh(self, data: Datasets, store: Store) -> None:
+        """Rebuild the documents that edits since the last build reach. They and the new time are one commit."""
+        recorded = store.properties[self.name]
+        since, last_edit = datetime.fromisoformat(recorded["edits_until"]), _last_edit(data)
+        if last_edit <= since:
+            return
+        stale, version = materialize(self.stale(data, since)), recorded["version"] + 1
+        rebuilt = self.build(data, self.catalog_rows(data).join(stale, self.key, "left_semi"))
+        rebuilt = materialize(rebuilt.withColumn("version", F.lit(version)).join(stale, self.key))
+        merged = upsert(store.read(self.name), rebuilt, [self.key])
+        store.publish(self.name, merged, version=version, edits_until=last_edit)
+
+
+def _best_editions(data: Datasets) -> DataFrame:
+    return canonical.best_editions(data.ranked_releases)
+
+
+RECORDINGS = DocumentTable(
+    "recording",
+    lambda data, rows: documents.recording_documents(
+        rows, data.artists, data.release_groups, data.release_dimension, data.preferred_releases
+    ),
+    lambda data, since: documents.stale_recordings(
+        data.recordings, data.artists, data.releases, data.release_groups, data.preferred_releases, since
+    ),
+)
+ARTISTS = DocumentTable(
+    "artist",
+    lambda data, rows: documents.artist_documents(rows, data.areas, data.release_groups, data.group_covers),
+    lambda data, since: documents.stale_artists(data.artists, data.release_groups, data.releases, since),
+)
+ALBUMS = DocumentTable(
+    "release_group",
+    lambda data, rows: documents.release_group_documents(
+        rows, data.releases, data.recordings, data.artists, data.group_covers, _best_editions(data)
+    ),
+    lambda data, since: documents.stale_release_groups(
+        data.release_groups, data.artists, data.releases, data.recordings, _best_editions(data), since
+    ),
+)
 
 
-def build_recording_documents(data: Datasets, recordings: DataFrame) -> DataFrame:
-    """The documents of some rows of the recordings table."""
-    return documents.recording_documents(
-        recordings, data.artists, data.release_groups, data.release_dimension, data.preferred_releases
-    )
+def recording_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish one record per recording: artists, links, performers, tags at three levels, release and artwork."""
+    return RECORDINGS.rebuild(Datasets(spark, data_dir, out), Store(spark, out))
 
 
-def store_recording_documents(store: Store, rows: DataFrame, edits_until: datetime) -> DataFrame:
-    """Publish a whole set of documents as version 1, noting the time up to which they reflect catalog edits."""
-    versioned = rows.selectExpr("*", "1 AS version", "CAST(array() AS array<string>) AS reasons")
-    return store.publish(RECORDING_DOCUMENTS, versioned, version=1, edits_until=edits_until)
+def artist_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish one record per artist: life span, area, links, tags and discography."""
+    return ARTISTS.rebuild(Datasets(spark, data_dir, out), Store(spark, out))
 
 
-def refresh_stored_documents(data: Datasets, store: Store) -> None:
-    """Rebuild the documents that edits since the last build reach. They and the new time are committed together."""
-    recorded = store.properties[RECORDING_DOCUMENTS]
-    since, last_edit = datetime.fromisoformat(recorded["edits_until"]), _last_edit(data)
-    if last_edit <= since:
-        return
-    data.preferred_releases = materialize(data.preferred_releases)
-    stale = materialize(
-        documents.stale_recordings(
-            data.recordings, data.artists, data.releases, data.release_groups, data.preferred_releases, since
-        )
-    )
-    version = recorded["version"] + 1
-    rebuilt = build_recording_documents(data, data.recordings.join(stale, "recording_mbid", "left_semi"))
-    rebuilt = rebuilt.withColumn("version", F.lit(version)).join(stale, "recording_mbid")
-    merged = upsert(store.read(RECORDING_DOCUMENTS), rebuilt, ["recording_mbid"])
-    store.publish(RECORDING_DOCUMENTS, merged, version=version, edits_until=last_edit)
+def release_group_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish one record per album: artists, tags, and the media and tracks of its canonical edition."""
+    return ALBUMS.rebuild(Datasets(spark, data_dir, out), Store(spark, out))
 
 
-def document_versions(store: Store) -> DataFrame:
-    """Each stored document's version, why it was last rebuilt, and a glimpse of its content."""
-    return store.read(RECORDING_DOCUMENTS).selectExpr(
-        "recording_mbid", "version", "reasons", "name", "release_mbid", "caa_id", "array_size(tags) AS tag_count"
+def refresh_recording_documents(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Bring the recording documents published in `out` up to date, and list their versions."""
+    store = Store(spark, out)
+    RECORDINGS.refresh(Datasets(spark, data_dir, afresh=True), store)
+    return store.read(RECORDINGS.name).selectExpr(
+        "recording_mbid", *_BOOKKEEPING, "name", "release_mbid", "caa_id", "array_size(tags) AS tag_count"
     )
 
 
-def recording_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish one record per recording: artists, links, performers, tags at three levels, release and artwork."""
-    data = Datasets(spark, data_dir)
-    rows = build_recording_documents(data, data.recordings)
-    return store_recording_documents(Store(spark, out), rows, _last_edit(data)).select(*rows.columns)
-
+def refresh_artist_album_documents(
+    spark: SparkSession, data_dir: str, out: str, entities: Sequence[str] = ("artist", "release_group")
+) -> DataFrame:
+    """Bring the artist and album documents published in `out` up to date, or one kind, and list their versions."""
+    data, store = Datasets(spark, data_dir, afresh=True), Store(spark, out)
+    tables = {ARTISTS.entity: (ARTISTS, "release_groups"), ALBUMS.entity: (ALBUMS, "flatten(media.tracks)")}
 
-def refresh_recording_documents(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Bring the recording documents published in `out` up to date, and list their versions."""
-    store = Store(spark, out)
-    refresh_stored_documents(Datasets(spark, data_dir), store)
-    return document_versions(store)
+    def refreshed(entity: str) -> DataFrame:
+        table, items = tables[entity]
+        table.refresh(data, store)
+        return store.read(table.name).selectExpr(
+            f"{table.key} AS mbid", *_BOOKKEEPING, "name", f"array_size({items}) AS item_count"
+        )
 
+    return labeled("entity", dict(zip(entities, map_together(spark, refreshed, entities))))
 
-def artist_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish one record per artist: life span, area, links, tags and discography."""
-    data = Datasets(spark, data_dir)
-    rows = documents.artist_documents(data.artists, data.areas, data.release_groups, data.group_covers)
-    return Store(spark, out).publish("artist_documents", rows)
 
+def rebuild_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the canonical tables and all documents, then flag the stored matches whose recording is gone.
 
-def release_group_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish one record per album: artists, tags, and the media and tracks of its canonical edition."""
-    data = Datasets(spark, data_dir)
-    editions = canonical.best_editions(data.ranked_releases)
-    rows = documents.release_group_documents(
-        data.release_groups, data.releases, data.recordings, data.artists, data.group_covers, editions
+    The three canonical tables are one commit. The documents, and later jobs on `out`, read them from there.
+    """
+    fresh, store = Datasets(spark, data_dir, afresh=True), Store(spark, out)
+    fresh.released_recordings = materialize(fresh.released_recordings)
+    store.commit(
+        replace={
+            CANONICAL_RELEASES: canonical.canonical_releases(fresh.releases, fresh.ranked_releases),
+            CANONICAL_RECORDINGS: fresh.lookup_index,
+            RECORDING_REDIRECTS: fresh.recording_redirects,
+        }
+    )
+    data = Datasets(spark, data_dir, store.root)
+    data.link(store)
+    tables = (RECORDINGS, ARTISTS, ALBUMS)
+    recordings, artists, albums = map_together(spark, lambda table: table.rebuild(data, store), tables)
+
+    matches = {revised("track_texts"): data.track_texts}
+    if store.has(MAPPING):
+        matches[MAPPING] = store.read(MAPPING)
+    store.commit({name: invalidate_lost_matches(matches[name], recordings).drop("invalidated") for name in matches})
+
+    stored = store.read(revised("track_texts")).where(F.col("match_type") != NO_MATCH)
+    verdicts = invalidate_lost_matches(stored, recordings).select(
+        "recording_msid", "recording_mbid", "match_type", "invalidated", "last_updated"
+    )
+    details = (
+        recordings.withColumns({"recording_name": F.col("name"), "artist_mbid": F.get("artists.artist_mbid", 0)})
+        .join(albums.selectExpr("release_group_mbid", "name AS release_group_name"), "release_group_mbid", "left")
+        .join(artists.selectExpr("artist_mbid", "name AS first_artist_name"), "artist_mbid", "left")
+    )
+    return verdicts.join(details, "recording_mbid", "left").select(
+        *verdicts.columns, "recording_name", "release_mbid", "release_group_name", "first_artist_name"
     )
-    return Store(spark, out).publish("release_group_documents", rows)

@@ -9,7 +9,7 @@ from tonearm.operators.actions import requested_ids
 from tonearm.operators.catalog import canonical, colors, dimensions, resolution
 from tonearm.operators.rows import labeled
 from tonearm.operators.social.feedback import current_feedback
-from tonearm.plans.datasets import SEED, Datasets
+from tonearm.plans.datasets import CANONICAL_RECORDINGS, CANONICAL_RELEASES, SEED, Datasets
 from tonearm.session import map_together
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
@@ -62,7 +62,7 @@ def import_metadata_tables(
     spark: SparkSession, data_dir: str, out: str | None = None, tables: Sequence[str] = tuple(METADATA_TABLES)
 ) -> DataFrame:
     """Refresh all dimension tables, or those named, and count the rows that each now has."""
-    data, store = Datasets(spark, data_dir), Store(spark, out)
+    data, store = Datasets(spark, data_dir, out), Store(spark, out)
     published = map_together(spark, lambda name: store.publish(name, METADATA_TABLES[name](data)), tables)
     counts = (table.agg(F.count("*").alias("row_count")) for table in published)
     return labeled("table_name", dict(zip(tables, counts)))
@@ -70,14 +70,14 @@ def import_metadata_tables(
 
 def canonical_releases(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish all releases in one order of preference, each pointing at the best edition of its album."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, afresh=True)
     releases = canonical.canonical_releases(data.releases, data.ranked_releases)
-    return Store(spark, out).publish("canonical_releases", releases)
+    return Store(spark, out).publish(CANONICAL_RELEASES, releases)
 
 
 def canonical_recordings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the matcher's index: the preferred recording and release for every normalized artist and title."""
-    return Store(spark, out).publish("canonical_recordings", Datasets(spark, data_dir).lookup_index)
+    return Store(spark, out).publish(CANONICAL_RECORDINGS, Datasets(spark, data_dir, afresh=True).lookup_index)
 
 
 def canonical_recording_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
