@@ -162,6 +162,24 @@ def test_approximate_neighbors_in_crowded_scenes(spark, hit_plays):
     assert_good_approximation(Tastes(literal_table(spark, schemas.LISTENS, rows), 0, BlockLimits(tile=128)))
 
 
+def test_twins_are_found_among_many_users_though_their_favorites_differ(spark):
+    shared = "concat('twins ', id DIV 2, ' ', number)"
+    favorite = "string(pmod(xxhash64(id, number DIV 2), 5000))"
+    plays = spark.range(16_000).selectExpr("id", "explode(sequence(0, 55)) AS number")
+    listens = plays.selectExpr("id AS user_id", f"if(number < 40, {shared}, {favorite}) AS recording_mbid")
+    found = similar_users_approx(Tastes(listens), seed=1)
+    assert found.where("user_id DIV 2 = other_user_id DIV 2 AND similarity >= 0.3").count() >= 0.99 * 16_000
+
+
+def test_neighbors_come_from_the_stored_edges_alone(spark, make_tables, out):
+    edges = spark.sql("VALUES ('a', 'b', 5L), ('a', 'old', 9L), ('b', 'old', 1L) AS edges(mbid0, mbid1, score)")
+    for algorithm in ("short", "long"):
+        jobs.merge_edge_scores(Store(spark, out), edges, algorithm, 1)
+    folder = make_tables(recordings=[{"recording_mbid": "new", "name": "Song", "old_mbids": ["old"]}])
+    (row,) = rows_of(jobs.neighbors_by_algorithm(spark, folder, out, ["a"], "long", count=1))
+    assert tuple(row.values()) == ("long", "a", 1, "old", 9, "new", "Song", None)
+
+
 def assert_good_approximation(tastes: Tastes) -> None:
     found = grouped(rows_of(similar_users_approx(tastes, seed=1)), "user_id", "other_user_id")
     everyone = grouped(rows_of(similar_users(tastes, k=1000)), "user_id", "other_user_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.catalog_fields import VARIOUS_ARTISTS, credited_ids, credits, track_recordings
+from tonearm.operators.catalog.resolution import current_rows
 from tonearm.operators.ranking import top_k
 from tonearm.operators.similarity.cooccurrence import PairRule, score_pairs
 from tonearm.operators.similarity.sessions import SESSION_GAP, SKIP_SECONDS, collapse_plays, completed_plays, duration
@@ -14,6 +15,7 @@ from tonearm.operators.skew import lookup
 # Join phrases from which on the artists of a credit count as featured.
 FEATURING_PHRASES = ("feat.", "ft.", "featuring", "duet with", "ｆｅａｔ.", "ｆｅａｔｕｒｉｎｇ", "συμμ.", "συμμετέχει")
 FEATURED_WEIGHT = 0.25
+NEIGHBORS = 100
 
 # A shared compilation scores 2, and a relation takes more than one.
 COMPILATION_RULE = PairRule(cap=2, threshold=2)
@@ -106,12 +108,12 @@ def similar_artists(
     return strongest_edges(score_pairs(members, settings.artist_rule), settings).drop("user_count")
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame, *carried: str) -> DataFrame:
     """Each undirected edge once from each of its ends."""
-    return edges.selectExpr("stack(2, mbid0, mbid1, mbid1, mbid0) AS (mbid, neighbor_mbid)", "score")
+    return edges.selectExpr("stack(2, mbid0, mbid1, mbid1, mbid0) AS (mbid, neighbor_mbid)", "score", *carried)
 
 
-def neighbors(edges: DataFrame, names: DataFrame, size: int = 100) -> DataFrame:
+def neighbors(edges: DataFrame, names: DataFrame, size: int = NEIGHBORS) -> DataFrame:
     """Each item's strongest neighbors. `names` has an id and a name; a neighbor that it lacks stays nameless."""
     return (
         top_k(both_ways(edges), ["mbid"], [F.desc("score"), "neighbor_mbid"], size)
@@ -120,6 +122,15 @@ def neighbors(edges: DataFrame, names: DataFrame, size: int = 100) -> DataFrame:
     )
 
 
+def resolved_neighbors(directed: DataFrame, recordings: DataFrame, size: int = NEIGHBORS) -> DataFrame:
+    """Each recording's strongest neighbors per `algorithm`, named after the recording that each now belongs to."""
+    nearest = top_k(directed, ["algorithm", "mbid"], [F.desc("score"), "neighbor_mbid"], size)
+    names = ["resolved_mbid", "neighbor_name", "artist_credit_name"]
+    current = current_rows(recordings, "recording_mbid", "name", "artist_credit_name").toDF("neighbor_mbid", *names)
+    named = lookup(nearest, current, "neighbor_mbid")
+    return named.select("algorithm", "mbid", "rank", "neighbor_mbid", "score", *names)
+
+
 def compilation_credits(releases: DataFrame, recordings: DataFrame, artists: DataFrame) -> DataFrame:
     """Who is credited on each various-artists release, leaving out placeholders and unknown artists."""
     tracks = releases.where(F.col("artist_credit_name") == VARIOUS_ARTISTS).select(

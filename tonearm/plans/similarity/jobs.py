@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tonearm.functions.times import utc
 from tonearm.operators.rows import labeled, union_all, upsert
 from tonearm.operators.similarity import cooccurrence, items, sessions, users
 from tonearm.operators.similarity.items import SessionSimilarity
-from tonearm.plans.datasets import NOW, SEED, TASTE_DAYS, Datasets
+from tonearm.plans.datasets import NOW, SEED, SIMILAR_USERS, TASTE_DAYS, Datasets
 from tonearm.session import map_together
 from tonearm.sources.formats import JSON_LINES, Output
 from tonearm.sources.scratch import materialize
@@ -26,11 +26,6 @@ EDGE_SCORES = "edge_scores"
 SIMILARITY_RUNS = ((300, utc(NOW.year)), (900, None), (300, None))
 
 
-def session_listens(listens: DataFrame, now: datetime = NOW, days: int = SESSION_DAYS) -> DataFrame:
-    """The listens that session-based similarity looks at: those of the `days` up to `now`."""
-    return listens.where(F.col("listened_at").between(now - timedelta(days), now))
-
-
 def listen_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's history cut into sessions, with skipped plays flagged."""
     data = Datasets(spark, data_dir)
@@ -46,8 +41,8 @@ def similar_recordings(
     **rules: int,
 ) -> DataFrame:
     """Publish the graph of recordings played in the same sessions. `rules` are fields of `SessionSimilarity`."""
-    data, settings = Datasets(spark, data_dir), SessionSimilarity(**rules)
-    edges = items.similar_recordings(session_listens(data.listens, now, days), data.recordings, settings)
+    data, settings = Datasets(spark, data_dir, out), SessionSimilarity(**rules)
+    edges = items.similar_recordings(data.last_days(days, now), data.recordings, settings)
     return Store(spark, out).publish("similar_recordings", edges, until=now, days=days, **asdict(settings))
 
 
@@ -60,8 +55,8 @@ def similar_artists(
     **rules: int,
 ) -> DataFrame:
     """Publish the graph of artists played in the same sessions. `rules` are fields of `SessionSimilarity`."""
-    data, settings = Datasets(spark, data_dir), SessionSimilarity(**rules)
-    edges = items.similar_artists(session_listens(data.listens, now, days), data.recordings, settings)
+    data, settings = Datasets(spark, data_dir, out), SessionSimilarity(**rules)
+    edges = items.similar_artists(data.last_days(days, now), data.recordings, settings)
     return Store(spark, out).publish("similar_artists", edges, until=now, days=days, **asdict(settings))
 
 
@@ -73,21 +68,24 @@ def history_similar_recordings(
     A shard is committed with the settings it was made under, so a restart redoes only unfinished shards. Threshold
     and limit apply after merging, which makes the result independent of the number of shards.
     """
-    data, store, settings = Datasets(spark, data_dir), Store(spark, out), SessionSimilarity(**rules)
+    data, store, settings = Datasets(spark, data_dir, out), Store(spark, out), SessionSimilarity(**rules)
     run = {"shards": shards, **asdict(settings)}
-    shard_of_user = F.pmod(F.xxhash64("user_id"), F.lit(shards))
+    unfinished = [shard for shard in range(shards) if store.properties.get(f"finished shard {shard}") != run]
+    # The corpus is parsed once and laid out by shard, so that each shard reads only its own listens.
+    dealt = data.history.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
+    by_shard = Output(dealt.where(F.col("shard").isin(unfinished)), partition_by=["shard"])
+    history = Store(spark).publish("history", by_shard)
 
     def finish(shard: int) -> None:
-        if store.properties.get(f"finished shard {shard}") != run:
-            members = items.recording_members(data.history.where(shard_of_user == shard), data.recordings, settings)
-            contributions, long_sessions = cooccurrence.partial_contributions(members, settings.recording_rule)
-            tables = {f"contributions_{shard}": contributions, f"long_sessions_{shard}": long_sessions}
-            store.commit(replace=tables, properties={f"finished shard {shard}": run})
+        members = items.recording_members(history.where(F.col("shard") == shard), data.recordings, settings)
+        contributions, long_sessions = cooccurrence.partial_contributions(members, settings.recording_rule)
+        tables = {f"contributions_{shard}": contributions, f"long_sessions_{shard}": long_sessions}
+        store.commit(replace=tables, properties={f"finished shard {shard}": run})
 
     def all_shards(table: str) -> DataFrame:
         return union_all(store.read(f"{table}_{shard}") for shard in range(shards))
 
-    map_together(spark, finish, range(shards))
+    map_together(spark, finish, unfinished)
     merged = cooccurrence.merge_contributions(
         all_shards("contributions"), all_shards("long_sessions"), settings.recording_rule
     )
@@ -112,20 +110,41 @@ def merge_similarity_runs(
     now: datetime = NOW,
 ) -> DataFrame:
     """Keep several session gaps side by side on one table of recording edges, merging `runs` into it in order."""
-    data, store = Datasets(spark, data_dir), Store(spark, out)
+    data, store = Datasets(spark, data_dir, out), Store(spark, out)
 
     def edges_of(run: tuple[int, datetime | None]) -> DataFrame:
         gap, arrived_before = run
-        listens = data.listens.where(F.col("created") < arrived_before) if arrived_before else data.listens
-        return materialize(
-            items.similar_recordings(session_listens(listens, now), data.recordings, SessionSimilarity(gap))
-        )
+        listens = data.last_days(SESSION_DAYS, now)
+        listens = listens.where(F.col("created") < arrived_before) if arrived_before else listens
+        return materialize(items.similar_recordings(listens, data.recordings, SessionSimilarity(gap)))
 
     for run_no, ((gap, _), edges) in enumerate(zip(runs, map_together(spark, edges_of, runs)), start=1):
         merge_edge_scores(store, edges, f"session_{gap}", run_no)
     return store.read(EDGE_SCORES)
 
 
+def neighbors_by_algorithm(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    recording_mbids: Sequence[str] | None = None,
+    algorithm: str | None = None,
+    count: int = items.NEIGHBORS,
+) -> DataFrame:
+    """The nearest others of all or the given recordings, under each algorithm of the edge table in `out`, or one.
+
+    Listens are read only if the store has no edge table yet, to make one with `merge_similarity_runs`.
+    """
+    data = Datasets(spark, data_dir, out)
+    edges = data.published(EDGE_SCORES)
+    directed = items.both_ways(merge_similarity_runs(spark, data_dir, out) if edges is None else edges, "algorithm")
+    if algorithm is not None:
+        directed = directed.where(F.col("algorithm") == algorithm)
+    if recording_mbids is not None:
+        directed = directed.where(F.col("mbid").isin(list(recording_mbids)))
+    return items.resolved_neighbors(directed, data.recordings, count)
+
+
 def similar_item_neighbors(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """For every recording and artist, its 100 most similar others, with names."""
     data = Datasets(spark, data_dir)
@@ -133,7 +152,7 @@ def similar_item_neighbors(spark: SparkSession, data_dir: str, now: datetime = N
 
     def neighbors(entity: str) -> DataFrame:
         graph, table = graphs[entity]
-        edges = graph(session_listens(data.listens, now), data.recordings, SessionSimilarity())
+        edges = graph(data.last_days(SESSION_DAYS, now), data.recordings, SessionSimilarity())
         return items.neighbors(edges, table.select(f"{entity}_mbid", "name"))
 
     return labeled("entity", dict(zip(graphs, map_together(spark, neighbors, graphs))))
@@ -141,7 +160,8 @@ def similar_item_neighbors(spark: SparkSession, data_dir: str, now: datetime = N
 
 def similar_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish each active user's 25 nearest users by the correlation of their play counts over the last year."""
-    return Store(spark, out).publish("similar_users", Datasets(spark, data_dir).similar_users, days=TASTE_DAYS)
+    neighbors = Datasets(spark, data_dir, out, afresh=True).similar_users
+    return Store(spark, out).publish(SIMILAR_USERS, neighbors, days=TASTE_DAYS)
 
 
 def similar_users_approx(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -157,7 +177,7 @@ def top_similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compilation_relations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish as JSON lines which artists, and which whole credits, share compilations. Returns the artists."""
-    data, store = Datasets(spark, data_dir), Store(spark, out)
+    data, store = Datasets(spark, data_dir, out), Store(spark, out)
     credited = materialize(items.compilation_credits(data.releases, data.recordings, data.artists))
     levels = {"artist_relations": items.artist_relations, "credit_relations": items.credit_relations}
     map_together(spark, lambda name: store.publish(name, Output(levels[name](credited), JSON_LINES)), levels)
