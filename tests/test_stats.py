@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.odd_tables import listen
+from tests.odd_tables import action, listen
 from tests.support import assert_same_rows, defined, grouped, rows_of, stop
 from tonearm.functions.times import utc
 from tonearm.operators import popularity
@@ -15,7 +15,7 @@ from tonearm.plans.datasets import Datasets
 from tonearm.plans.popularity import incremental
 from tonearm.plans.popularity.jobs import popularity_datasets
 from tonearm.plans.stats import jobs
-from tonearm.plans.stats.nightly import nightly_stats_run
+from tonearm.plans.stats.nightly import nightly_stats_run, published_chart_pages
 from tonearm.plans.year.report import RECORDS, YearReport
 from tonearm.sources.store import Store
 
@@ -107,6 +107,24 @@ def test_a_year_report_keeps_finished_sections_and_takes_a_rewritten_one(spark,
     assert_same_rows(report.store.read(RECORDS), [{**record, "genres": None} for record in before])
 
 
+def test_a_finished_year_report_is_made_anew_by_the_next_run(spark, make_tables, out):
+    for count in (2, 5):
+        report = YearReport(Datasets(spark, make_tables(listens=[listen(1, 0)] * count, recordings=[])), out)
+        report.sections |= dict.fromkeys(report.sections.keys() - {"summary"}, lambda: spark.sql("SELECT 1L, 0"))
+        report.run()
+        assert report.store.read(RECORDS).first().summary.listen_count == count
+
+
+def test_chart_pages_need_no_listens_once_the_charts_are_published(spark, make_tables, out):
+    listens = [listen(1, 0, None, recording_name=name, release_name="Album") for name in "aaabbc"]
+    requests = [action(7, 2, "get_top_artists", other_user_id=1, label="all_time", item_offset=1, item_count=1)]
+    others = {"user_actions": requests, "accounts": [{"user_id": 1, "user_name": "one"}]}
+    with_listens = make_tables(listens=listens, recordings=[], releases=[], release_groups=[], **others)
+    published_chart_pages(spark, with_listens, out)
+    (row,) = rows_of(published_chart_pages(spark, make_tables(**others), out))
+    assert tuple(row.values()) == (7, "recordings", 1, "one", "b", None, "artist", None, 2, 3, utc(2002), utc(2024))
+
+
 def test_corpora_can_be_run_one_at_a_time(spark, small_dir, out):
     expected = defined(small_dir, "popularity_datasets")
     assert_same_rows(popularity_datasets(spark, small_dir, out, ["history"]), grouped(expected, "corpus")["history"])

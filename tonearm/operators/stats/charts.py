@@ -9,7 +9,7 @@ from tonearm.functions.lists import collect_in_order, or_empty
 from tonearm.operators.actions import of_kind, page_size
 from tonearm.operators.catalog.dimensions import credited_names
 from tonearm.operators.ranking import top_k_with_totals
-from tonearm.operators.skew import lookup, salt
+from tonearm.operators.skew import lookup, salt, with_keys_in
 from tonearm.operators.stats.entities import RECORDINGS, Dimensions, Entity
 from tonearm.operators.stats.ranges import StatsRange, count_in_ranges, per_range, range_table, roll_up
 
@@ -132,7 +132,7 @@ def chart_documents(brief_chart: DataFrame, ranges: Sequence[StatsRange]) -> Dat
 
 
 def chart_requests(actions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The requests for a slice of an existing user's artist chart; `user_id` is the chart's owner."""
+    """The requests for a slice of an existing user's chart; `user_id` is the chart's owner."""
     requests = of_kind(actions, "get_top_artists").select(
         "action_id",
         F.col("other_user_id").alias("user_id"),
@@ -143,11 +143,12 @@ def chart_requests(actions: DataFrame, accounts: DataFrame) -> DataFrame:
     return requests.where("first >= 0 AND size > 0").join(accounts.select("user_id", "user_name"), "user_id")
 
 
-def chart_pages(requests: DataFrame, artist_chart: DataFrame) -> DataFrame:
-    """The chart rows each request asks for. `position` counts from 0 with the gaps in `rank` closed."""
+def chart_pages(requests: DataFrame, chart: DataFrame, *shown: Column | str) -> DataFrame:
+    """The rows of a user chart that each request asks for. `position` counts from 0, closing the gaps in `rank`."""
     position = F.row_number().over(Window.partitionBy(*_USER_SCOPE).orderBy("rank")) - 1
+    asked_for = with_keys_in(chart, requests, *_USER_SCOPE).withColumn("position", position)
     return (
-        lookup(requests, artist_chart.withColumn("position", position), _USER_SCOPE, "inner")
+        lookup(requests, asked_for, _USER_SCOPE, "inner")
         .where("position >= first AND position < first + size")
-        .select("action_id", "position", "user_name", "artist_name", "artist_mbid", "listen_count", "total_count")
+        .select("action_id", "position", "user_name", *shown, "listen_count", "total_count")
     )

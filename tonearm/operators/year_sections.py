@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.lists import collect_in_order
@@ -40,6 +40,10 @@ def _per_artist(listens: DataFrame) -> DataFrame:
     return listens.withColumn("artist_mbid", F.explode("artist_credit_mbids")).where("artist_mbid IS NOT NULL")
 
 
+def _by_weekday(listens: DataFrame, year: int, *keys: str) -> DataFrame:
+    return _count(listens, year, F.weekday("listened_at").alias("weekday"), *keys)
+
+
 def listen_counts(listens: DataFrame, year: int) -> DataFrame:
     """Each user's number of listens."""
     return _count(listens, year)
@@ -47,19 +51,30 @@ def listen_counts(listens: DataFrame, year: int) -> DataFrame:
 
 def listening_time(listens: DataFrame, recordings: DataFrame, year: int) -> DataFrame:
     """Each user's seconds of listening, taking a typical length where the catalog has none."""
-    return (
-        _count(listens, year, "recording_mbid")
-        .join(recordings.select("recording_mbid", "length_ms"), "recording_mbid", "left")
-        .groupBy("user_id")
-        .agg(F.expr(f"sum(listen_count * coalesce(length_ms, {DEFAULT_DURATION * 1000})) / 1000 AS listening_seconds"))
-    )
+    return _habits(listens, recordings, year).select("user_id", "listening_seconds")
 
 
 def top_weekday(listens: DataFrame, year: int) -> DataFrame:
     """Each user's busiest weekday; ties go to the earliest from Monday."""
-    busiest = F.expr("min_by(weekday, struct(-listen_count, weekday))")
-    counts = _count(listens, year, F.weekday("listened_at").alias("weekday"))
-    return counts.groupBy("user_id").agg(weekday_name(busiest).alias("top_weekday"))
+    return _by_weekday(listens, year).groupBy("user_id").agg(_busiest_weekday())
+
+
+def _busiest_weekday() -> Column:
+    return weekday_name(F.expr("min_by(weekday, struct(-listen_count, weekday))")).alias("top_weekday")
+
+
+def _habits(listens: DataFrame, recordings: DataFrame, year: int) -> DataFrame:
+    """The three measures above from one pass."""
+    milliseconds = F.expr(f"sum(listen_count * coalesce(length_ms, {DEFAULT_DURATION * 1000})) AS milliseconds")
+    total = F.sum("listen_count").alias("listen_count")
+    return (
+        _by_weekday(listens, year, "recording_mbid")
+        .join(recordings.select("recording_mbid", "length_ms"), "recording_mbid", "left")
+        .groupBy("user_id", "weekday")
+        .agg(total, milliseconds)
+        .groupBy("user_id")
+        .agg(total, (F.sum("milliseconds") / 1000).alias("listening_seconds"), _busiest_weekday())
+    )
 
 
 def new_artist_counts(listens: DataFrame, year: int) -> DataFrame:
@@ -75,13 +90,8 @@ def new_artist_counts(listens: DataFrame, year: int) -> DataFrame:
 
 def listening_summary(listens: DataFrame, recordings: DataFrame, year: int) -> DataFrame:
     """The four headline numbers of each active user's year."""
-    return (
-        listen_counts(listens, year)
-        .join(listening_time(listens, recordings, year), "user_id")
-        .join(top_weekday(listens, year), "user_id")
-        .join(new_artist_counts(listens, year), "user_id", "left")
-        .fillna({"new_artist_count": 0})
-    )
+    habits, discoveries = _habits(listens, recordings, year), new_artist_counts(listens, year)
+    return habits.join(discoveries, "user_id", "left").fillna({"new_artist_count": 0})
 
 
 def listens_per_day(listens: DataFrame, year: int) -> DataFrame:

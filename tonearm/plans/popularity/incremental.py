@@ -34,7 +34,7 @@ def popularity_incremental_approx(
     spark: SparkSession, data_dir: str, out: str | None = None, first_until: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """Exact listens and estimated audiences of recordings and artists: up to `first_until`, then all later arrivals."""
-    listens, store = Datasets(spark, data_dir).listens, Store(spark, out)
+    listens, store = Datasets(spark, data_dir, out).listens, Store(spark, out)
     fold_in_arrivals(store, listens, first_until)
     fold_in_arrivals(store, listens)
     return popularity.estimate_popularity(store.read(SKETCHES))

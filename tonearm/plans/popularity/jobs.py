@@ -43,14 +43,15 @@ def popularity_datasets(
     spark: SparkSession, data_dir: str, out: str | None = None, corpora: Sequence[str] = CORPORA
 ) -> DataFrame:
     """Publish listens and exact audience of every recording, release, album and artist, per corpus and pooled."""
-    return _publish(Datasets(spark, data_dir), Store(spark, out), corpora, popularity.ENTITIES, by_artist=False)
+    return _publish(Datasets(spark, data_dir, out), Store(spark, out), corpora, popularity.ENTITIES, by_artist=False)
 
 
 def popularity_by_artist(
     spark: SparkSession, data_dir: str, out: str | None = None, corpora: Sequence[str] = CORPORA
 ) -> DataFrame:
     """Publish listens and exact audience of each artist's recordings, releases and albums, per corpus and pooled."""
-    return _publish(Datasets(spark, data_dir), Store(spark, out), corpora, popularity.ARTIST_ENTITIES, by_artist=True)
+    data, store = Datasets(spark, data_dir, out), Store(spark, out)
+    return _publish(data, store, corpora, popularity.ARTIST_ENTITIES, by_artist=True)
 
 
 def popularity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,4 +138,5 @@ def stat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
     requests = materialize(charts.chart_requests(data.user_actions, data.accounts))
     listens = with_keys_in(data.listens, requests, "user_id")
-    return charts.chart_pages(requests, charts.user_chart(_counts(data, ARTISTS, listens), ARTISTS, data))
+    chart = charts.user_chart(_counts(data, ARTISTS, listens), ARTISTS, data)
+    return charts.chart_pages(requests, chart, *ARTISTS.identity)

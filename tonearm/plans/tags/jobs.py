@@ -28,7 +28,7 @@ def recording_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_percentiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish each tagged recording's place on its tag's scale of popularity in the historical corpus."""
-    return Store(spark, out).publish("tag_percentiles", Datasets(spark, data_dir).tag_percentiles)
+    return Store(spark, out).publish("tag_percentiles", Datasets(spark, data_dir, out).tag_percentiles)
 
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish how often two tags are put on the same artist, recording, release or album."""
-    pairs = tags.tag_cooccurrence(_tagged_tables(Datasets(spark, data_dir)))
+    pairs = tags.tag_cooccurrence(_tagged_tables(Datasets(spark, data_dir, out)))
     return Store(spark, out).publish("tag_cooccurrence", pairs)
 
 

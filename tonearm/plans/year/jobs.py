@@ -13,62 +13,62 @@ LAST_YEAR = NOW.year - 1
 def year_listening_summary(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Each user's listens, listening time, busiest weekday and number of newly discovered artists."""
     data = Datasets(spark, data_dir)
-    return year_sections.listening_summary(data.listens, data.recordings, year)
+    return year_sections.listening_summary(data.year_listens(year, with_earlier=True), data.recordings, year)
 
 
 def year_listens_per_day(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """A full calendar of daily listen counts for each active user."""
-    return year_sections.listens_per_day(Datasets(spark, data_dir).listens, year)
+    return year_sections.listens_per_day(Datasets(spark, data_dir).year_listens(year), year)
 
 
 def year_release_years(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """How old the music was that each user played: listens by first release year."""
     data = Datasets(spark, data_dir)
-    return year_sections.release_years(data.listens, data.release_dimension, year)
+    return year_sections.release_years(data.year_listens(year), data.release_dimension, year)
 
 
 def year_top_entities(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Each user's 50 top artists, recordings and albums, with totals."""
     data = Datasets(spark, data_dir)
-    return year_sections.top_entities(data.listens, data, year)
+    return year_sections.top_entities(data.year_listens(year), data, year)
 
 
 def year_top_genres(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Each user's 25 top genres, weighted by the votes on recordings, artists and albums."""
     data = Datasets(spark, data_dir)
-    return year_sections.top_genres(data.listens, data.recording_genres, year)
+    return year_sections.top_genres(data.year_listens(year), data.recording_genres, year)
 
 
 def year_artist_map(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Each user's artists and listens by country."""
     data = Datasets(spark, data_dir)
-    return year_sections.countries(data.listens, data.artist_countries, year)
+    return year_sections.countries(data.year_listens(year), data.artist_countries, year)
 
 
 def year_new_releases(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """The year's new albums by each user's most played artists."""
     data = Datasets(spark, data_dir)
-    return year_sections.new_releases(data.listens, data.release_group_dimension, year)
+    return year_sections.new_releases(data.year_listens(year), data.release_group_dimension, year)
 
 
 def year_similar_users(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Each user's 25 nearest users by what they played in the year."""
-    return year_sections.nearest_users(Datasets(spark, data_dir).listens, year)
+    return year_sections.nearest_users(Datasets(spark, data_dir).year_listens(year), year)
 
 
 def year_tracks(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Every catalog recording each user played, with the year's discoveries marked."""
     data = Datasets(spark, data_dir)
-    return year_sections.tracks(data.listens, data.recordings, year)
+    return year_sections.tracks(data.year_listens(year, with_earlier=True), data.recordings, year)
 
 
 def year_discovery_playlists(
     spark: SparkSession, data_dir: str, out: str | None = None, year: int = LAST_YEAR, seed: int = SEED
 ) -> DataFrame:
     """Publish a playlist of each user's discoveries. Returns all eligible tracks; drawn ones have a position."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     tracks = year_sections.discovery_playlists(
-        year_sections.tracks(data.listens, data.recordings, year), data.recordings, seed
+        year_sections.tracks(data.year_listens(year, with_earlier=True), data.recordings, year), data.recordings, seed
     )
     Store(spark, out).publish("discovery_playlists", as_playlists(tracks, ["user_id"]), year=year, seed=seed)
     return tracks
@@ -78,8 +78,8 @@ def year_missed_playlists(
     spark: SparkSession, data_dir: str, out: str | None = None, year: int = LAST_YEAR, seed: int = SEED
 ) -> DataFrame:
     """Publish a playlist of what each user's neighbors played and they never did. Returns all eligible tracks."""
-    data = Datasets(spark, data_dir)
-    neighbors = year_sections.nearest_users(data.listens, year)
+    data = Datasets(spark, data_dir, out)
+    neighbors = year_sections.nearest_users(data.year_listens(year), year)
     tracks = year_sections.missed_playlists(data.listens, neighbors, data.recordings, year, seed)
     playlists = as_playlists(tracks, ["user_id", "neighbor_ids"])
     Store(spark, out).publish("missed_playlists", playlists, year=year, seed=seed)

@@ -30,9 +30,9 @@ class YearReport:
     def __init__(self, data: Datasets, out: str | None = None, year: int = LAST_YEAR, seed: int = SEED):
         self.data, self.year, self.seed = data, year, seed
         self.store = Store(data.spark, out and f"{out}/{year}")
-        listens = data.listens
+        listens, so_far = data.year_listens(year), data.year_listens(year, with_earlier=True)
         self.sections: dict[str, Callable[[], DataFrame]] = {
-            "summary": lambda: _as_struct(year_sections.listening_summary(listens, data.recordings, year)),
+            "summary": lambda: _as_struct(year_sections.listening_summary(so_far, data.recordings, year)),
             "similar_users": lambda: _as_list(year_sections.nearest_users(listens, year), "rank"),
             "missed_playlist": self._missed_playlist,
             "discovery_playlist": self._discovery_playlist,
@@ -50,7 +50,7 @@ class YearReport:
 
     def _discovery_playlist(self) -> DataFrame:
         data = self.data
-        tracks = year_sections.tracks(data.listens, data.recordings, self.year)
+        tracks = year_sections.tracks(data.year_listens(self.year, with_earlier=True), data.recordings, self.year)
         return _as_struct(
             as_playlists(year_sections.discovery_playlists(tracks, data.recordings, self.seed), ["user_id"])
         )
@@ -62,16 +62,20 @@ class YearReport:
         )
         return _as_struct(as_playlists(tracks, ["user_id", "neighbor_ids"]))
 
-    def _write_section(self, name: str) -> DataFrame:
-        return self.store.publish(name, self.sections[name]().toDF("user_id", name))
+    def _section(self, name: str) -> DataFrame:
+        return self.sections[name]().toDF("user_id", name)
 
     def run(self) -> None:
-        """Write the sections that are missing, then merge all into one record per user who listened in the year."""
+        """Write all sections, then merge them into one record per user who listened in the year.
+
+        Each section is noted as finished until the records are written, so only a stopped run is resumed.
+        """
+        recorded = self.store.properties
 
         def finish(names: list[str]) -> None:
             for name in names:
-                if not self.store.has(name):
-                    self._write_section(name)
+                if recorded.get(f"finished {name}") != self.seed:
+                    self.store.commit(replace={name: self._section(name)}, properties={f"finished {name}": self.seed})
 
         in_sequence = ["similar_users", "missed_playlist"]
         independent = [[name] for name in self.sections if name not in in_sequence]
@@ -80,12 +84,13 @@ class YearReport:
         records = self.store.read("summary").select("user_id", F.lit(self.year).alias("year"))
         for name in self.sections:
             records = records.join(self.store.read(name), "user_id", "left")
-        self.store.publish(RECORDS, records, year=self.year, seed=self.seed)
+        about, closed = {"year": self.year, "seed": self.seed}, {f"finished {name}": None for name in self.sections}
+        self.store.commit(replace={RECORDS: records}, properties={RECORDS: about, **closed})
 
     def rewrite(self, name: str) -> None:
         """Compute one section again and put it into the stored records in place of the old one."""
         records = self.store.read(RECORDS)
-        merged = records.drop(name).join(self._write_section(name), "user_id", "left")
+        merged = records.drop(name).join(self.store.publish(name, self._section(name)), "user_id", "left")
         self.store.commit(replace={RECORDS: merged.select(*records.columns)})
 
     def overview(self) -> DataFrame:
@@ -116,8 +121,8 @@ def year_report(
     year: int = LAST_YEAR,
     rewrite: tuple[str, ...] = ("genres",),
 ) -> DataFrame:
-    """Finish the year's records, then redo the sections in `rewrite`; by default genres, as votes keep changing."""
-    report = YearReport(Datasets(spark, data_dir), out, year)
+    """Write the year's records, then redo the sections in `rewrite`; by default genres, as votes keep changing."""
+    report = YearReport(Datasets(spark, data_dir, out), out, year)
     report.run()
     for section in rewrite:
         report.rewrite(section)
