@@ -3,6 +3,7 @@
 import gzip
 import json
 import uuid
+import re
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,10 @@ from tests.odd_tables import listen
 from tests.support import assert_same_rows, defined, grouped, only, plan_of, rows_of, table
 from tonearm.functions.times import utc
 from tonearm.plans.dumps import exports, imports
+from tonearm.plans.matching.jobs import unmatched_report
 from tonearm.plans.popularity.jobs import popularity_datasets
+from tonearm.plans.social.jobs import following_listen_feeds
+from tonearm.plans.year.jobs import year_listens_per_day
 from tonearm.sources import listen_dumps, schemas
 from tonearm.sources.dumps import FULL, INCREMENTAL, MANIFEST, Dump, DumpError, DumpSeries
 from tonearm.sources.formats import CSV, JSON_LINES, Output
@@ -113,13 +117,38 @@ def test_increments_are_imported_once_and_a_full_dump_discards_them(spark, out):
     assert [entry["dump_id"] for entry in listen_table.ledger] == [0, 1, 3, 2]
 
     assert listen_table.scan(old, utc(2024)).count() == 5
-    february = listen_table.scan(start=utc(2024, 1, 29))
-    assert february.count() == 1 and "PartitionFilters" in plan_of(february)
+    assert listen_table.scan(start=utc(2024, 1, 29)).count() == 1
+    listen_table.remove(lambda rows: rows.selectExpr("*", "user_id = 3 OR listen_month = 2 AS removed"), "test")
+    assert sorted(row["user_id"] for row in rows_of(listen_table.scan())) == [0, 0, 2, 4]
 
     assert imports.import_full_dump(spark, dumps.root, f"{out}/table", dump_id=0).count() == 3
     assert listen_table.lacks(1)
 
 
+def test_jobs_open_only_the_months_they_need(spark, make_tables):
+    folder, dumps = make_tables(user_actions=[], accounts=[], recordings=[]), DumpSeries(spark)
+    listens = [listen(1, 0, None, listened_at=moment) for moment in (utc(2010), utc(2024, 6), utc(2025, 2, 9))]
+    listen_dumps.write_analytic_dump(literal_table(spark, schemas.LISTENS, listens), dumps.next(FULL), FULL)
+    imports.import_full_dump(spark, dumps.root, f"{folder}/listens")
+    # This month is made unreadable on purpose.
+    next(Path(folder).glob("listens/snapshot/*/listen_year=2010/*/*.parquet")).write_text("not a Parquet file")
+    for job, row_count in ((year_listens_per_day, 366), (following_listen_feeds, 0)):
+        rows = job(spark, folder)
+        assert re.search(r"PartitionFilters: \[.*listen_year", plan_of(rows)) and len(rows_of(rows)) == row_count
+    assert unmatched_report(spark, folder).count() == 1
+
+
+def test_small_folders_are_merged_in_tiers(spark, out, monkeypatch):
+    monkeypatch.setattr("tonearm.sources.store.FOLDERS_PER_MERGE", 2)
+    store, folder_counts = Store(spark, out), []
+    for number in range(7):
+        store.commit(append={"numbers": spark.range(number, number + 1, 1, 1)})
+        store.merge_small_folders()
+        folder_counts.append(len(store.folders("numbers")))
+    assert folder_counts == [1, 1, 2, 1, 2, 2, 3]
+    assert_same_rows(store.read("numbers"), spark.range(7))
+
+
 def test_jobs_read_imported_listens_and_history(spark, small_dir, make_tables):
     folder, dumps = make_tables(releases=table(small_dir, "releases")), DumpSeries(spark)
     listen_dumps.write_analytic_dump(Tables(spark, small_dir).listens, dumps.next(FULL), FULL)

@@ -9,12 +9,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.actions import DEFAULT_PAGE_SIZE, of_kind, still_set
+from tonearm.operators.actions import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, of_kind, still_set
+from tonearm.operators.ingest.history import listen_requests
+from tonearm.operators.paging import pages_between
 from tonearm.operators.ranking import top_k
 from tonearm.operators.rows import labeled, union_all
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, with_keys_in
+from tonearm.sources.scratch import materialize
 
 HIDEABLE_KINDS = ("recommend", "recommend_to", "pin")
+BRIEF_DAYS, BRIEF_PER_LISTENER, BRIEF_SIZE = 14, 2, 10
+FULL_DAYS = 7
+
+_EDGE = ["user_id", "other_user_id"]
 
 
 def listen_feed(
@@ -34,25 +41,58 @@ def listen_feed(
 
 
 def _brief_feed(follows: DataFrame, listens: DataFrame, now: datetime) -> DataFrame:
-    return listen_feed(follows.select("user_id", "other_user_id"), listens, now, days=14, per_listener=2, size=10)
+    return listen_feed(follows.select(*_EDGE), listens, now, BRIEF_DAYS, BRIEF_PER_LISTENER, BRIEF_SIZE)
 
 
 def _full_feed(edges: DataFrame, listens: DataFrame, now: datetime) -> DataFrame:
-    return listen_feed(edges, listens, now, days=7, per_listener=DEFAULT_PAGE_SIZE, size=DEFAULT_PAGE_SIZE)
+    return listen_feed(edges, listens, now, FULL_DAYS, per_listener=DEFAULT_PAGE_SIZE, size=DEFAULT_PAGE_SIZE)
 
 
 def following_listen_feeds(follows: DataFrame, listens: DataFrame, now: datetime) -> DataFrame:
     """The listens of followed users in two feeds: `brief`, with at most two per person, and `full`."""
-    edges = follows.select("user_id", "other_user_id")
+    edges = follows.select(*_EDGE)
     feeds = labeled("feed", {"brief": _brief_feed(edges, listens, now), "full": _full_feed(edges, listens, now)})
     return feeds.select("user_id", "feed", "rank", "listener_id", "listened_at", "recording_msid")
 
 
+def _between_accounts(neighbors: DataFrame, accounts: DataFrame) -> DataFrame:
+    users = accounts.select("user_id")
+    return neighbors.drop("rank").join(users, "user_id").join(users.toDF("other_user_id"), "other_user_id")
+
+
 def similar_listen_feed(neighbors: DataFrame, accounts: DataFrame, listens: DataFrame, now: datetime) -> DataFrame:
     """The latest listens of each existing user's nearest existing users."""
-    users = accounts.select("user_id")
-    edges = neighbors.drop("rank").join(users, "user_id").join(users.toDF("other_user_id"), "other_user_id")
-    return _full_feed(edges, listens, now)
+    return _full_feed(_between_accounts(neighbors, accounts), listens, now)
+
+
+def _timeline_events(actions: DataFrame, accounts: DataFrame, follows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events that everyone in the actor's circles sees, and those that only their `user_id` does."""
+    event = ["kind", "action_id", "user_id AS actor_id", "created AS event_time"]
+    new_follows = follows.selectExpr("*", "'follow' AS kind", "since AS created")
+    shared, addressed = of_kind(actions, "recommend", "review", "pin"), of_kind(actions, "recommend_to", "notify")
+    public = union_all(rows.selectExpr(*event) for rows in (shared, new_follows))
+    own = addressed.selectExpr("user_id", *event).join(accounts, "user_id", "left_semi")
+    received = (
+        of_kind(actions, "recommend_to")
+        .selectExpr(*event, "explode(array_distinct(entries)) AS user_name")
+        .join(accounts.select("user_id", "user_name"), "user_name")
+        .where("user_id <> actor_id")
+        .drop("user_name")
+    )
+    return public, own.unionByName(received)
+
+
+def _circles(follows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each reader with themselves and with those they follow."""
+    return follows.select(*_EDGE).union(accounts.select("user_id", "user_id"))
+
+
+def _with_hidden(feed: DataFrame, actions: DataFrame) -> DataFrame:
+    hides = still_set(actions, "hide", "unhide", ["ref_action_id"]).selectExpr(
+        "user_id", "ref_action_id AS action_id", "true AS hide"
+    )
+    hidden = F.isnotnull("hide") & F.col("kind").isin(*HIDEABLE_KINDS)
+    return lookup(feed, hides, ["user_id", "action_id"]).withColumn("hidden", hidden)
 
 
 def activity_feed(
@@ -64,39 +104,62 @@ def activity_feed(
     size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """Each user's timeline, newest first. Events that the reader has hidden stay in it, flagged."""
-    event = ["kind", "action_id", "user_id AS actor_id", "created AS event_time"]
     newest = [F.desc("event_time"), F.desc("action_id")]
-    past = actions.where(F.col("created") < now)
-
-    new_follows = follows.where(F.col("since") < now).selectExpr("*", "'follow' AS kind", "since AS created")
-    public = union_all(rows.selectExpr(*event) for rows in (of_kind(past, "recommend", "review", "pin"), new_follows))
-    circles = union_all(
-        [
-            follows.selectExpr("user_id", "other_user_id AS actor_id"),
-            accounts.selectExpr("user_id", "user_id AS actor_id"),
-        ]
-    )
+    public, private = (rows.where(F.col("event_time") < now) for rows in _timeline_events(actions, accounts, follows))
+    circles = _circles(follows, accounts).toDF("user_id", "actor_id")
     from_circle = lookup(circles, top_k(public, ["actor_id"], newest, size).drop("rank"), "actor_id", "inner")
-
-    own = of_kind(past, "recommend_to", "notify").selectExpr("user_id", *event).join(accounts, "user_id", "left_semi")
-    received = (
-        of_kind(past, "recommend_to")
-        .selectExpr(*event, "explode(array_distinct(entries)) AS user_name")
-        .join(accounts.select("user_id", "user_name"), "user_name")
-        .where("user_id <> actor_id")
-        .drop("user_name")
-    )
     heard = _brief_feed(follows, listens, now).selectExpr(
         "user_id", "'listen' AS kind", "listener_id AS actor_id", "listened_at AS event_time", "rank AS listen_rank"
     )
-    events = union_all([from_circle, own, received]).unionByName(heard, allowMissingColumns=True)
+    events = from_circle.unionByName(private).unionByName(heard, allowMissingColumns=True)
+    feed = _with_hidden(top_k(events, ["user_id"], [*newest, "listen_rank"], size), actions)
+    return feed.select("user_id", "rank", "kind", "action_id", "actor_id", "event_time", "hidden")
 
-    hides = still_set(actions, "hide", "unhide", ["ref_action_id"]).selectExpr(
-        "user_id", "ref_action_id AS action_id", "true AS hide"
-    )
-    return (
-        top_k(events, ["user_id"], [*newest, "listen_rank"], size)
-        .join(hides, ["user_id", "action_id"], "left")
-        .withColumn("hidden", F.isnotnull("hide") & F.col("kind").isin(*HIDEABLE_KINDS))
-        .select("user_id", "rank", "kind", "action_id", "actor_id", "event_time", "hidden")
-    )
+
+def feed_pages(
+    actions: DataFrame, accounts: DataFrame, follows: DataFrame, neighbors: DataFrame, listens: DataFrame, now: datetime
+) -> DataFrame:
+    """Answer each request for listens with the reader's `activity`, `following` and `similar` feeds between its bounds.
+
+    A missing bound lies a feed's usual window from the other, and without any the window ends `now`. Only the
+    timeline takes longer spans, and its events other than listens have no window.
+
+    A request turns into one page from each person that the feed draws on, and those pages are merged.
+    """
+    requests = listen_requests(actions).join(accounts, "user_id", "left_semi")
+    requests = requests.withColumnRenamed("action_id", "request_id")
+
+    def windowed(days: int, choose_start) -> DataFrame:
+        before = F.coalesce("before", F.col("after") + timedelta(days), F.lit(now))
+        return requests.withColumns({"before": before, "after": choose_start("after", before - timedelta(days))})
+
+    def asking(feed: str, source: str, bounded: DataFrame, edges: DataFrame, size: str = "size") -> DataFrame:
+        named = (f"'{feed}' AS feed", f"'{source}' AS source", "other_user_id AS owner_id", "size AS page_size")
+        asked = bounded.join(edges.select(*_EDGE), "user_id")
+        return asked.selectExpr("request_id", "user_id", *named, "after", "before", f"{size} AS size")
+
+    full, brief = windowed(FULL_DAYS, F.greatest), windowed(BRIEF_DAYS, F.coalesce)
+    unwindowed = requests.withColumn("before", F.coalesce("before", F.lit(now)))
+    asks = [
+        asking("following", "listens", full, follows),
+        asking("similar", "listens", full, _between_accounts(neighbors, accounts)),
+        asking("activity", "listens", brief, follows, str(BRIEF_PER_LISTENER)),
+        asking("activity", "public", unwindowed, _circles(follows, accounts)),
+        asking("activity", "private", unwindowed, accounts.selectExpr("user_id", "user_id AS other_user_id")),
+    ]
+    asks = materialize(union_all(asks))
+
+    public, private = _timeline_events(actions, accounts, follows)
+    heard = listens.selectExpr("user_id AS owner_id", "listened_at AS event_time", "recording_msid")
+    heard = with_keys_in(heard, asks.where("source = 'listens'"), "owner_id").distinct()
+    heard = heard.selectExpr("*", "'listens' AS source", "'listen' AS kind", "owner_id AS actor_id")
+    public, private = public.selectExpr("actor_id AS owner_id", "*"), private.withColumnRenamed("user_id", "owner_id")
+    events = labeled("source", {"public": public, "private": private}).unionByName(heard, allowMissingColumns=True)
+    page, ties = ["request_id", "feed"], [F.desc("action_id"), "actor_id", "recording_msid"]
+    found = materialize(pages_between(events, asks, ["source", "owner_id"], "event_time", ties))
+
+    newest, is_brief = [F.desc("event_time"), *ties], F.expr("feed = 'activity' AND source = 'listens'")
+    offered = found.where(~is_brief).unionByName(top_k(found.where(is_brief), page, newest, BRIEF_SIZE).drop("rank"))
+    ranked = top_k(offered, page, newest, MAX_PAGE_SIZE).where("rank <= page_size")
+    event = ("kind", "action_id AS event_action_id", "actor_id", "event_time", "hidden")
+    return _with_hidden(ranked, actions).selectExpr("request_id AS action_id", "feed", "rank", *event)

@@ -1,27 +1,11 @@
--- uses: follow_graph, following_listen_feeds
-WITH past AS (
-    SELECT *, coalesce(recording_msid, mbid) IS NOT NULL AS has_track
-    FROM user_actions WHERE created < TIMESTAMPTZ '2025-02-10 00:00:00+00'
-), circles AS (
-    SELECT user_id AS reader_id, other_user_id AS user_id FROM follow_graph UNION SELECT user_id, user_id FROM accounts
-), seen AS (
-    SELECT reader_id, action_id FROM circles JOIN past USING (user_id)
-    WHERE kind IN ('recommend', 'pin') AND has_track OR kind = 'review' AND mbid IS NOT NULL
-       OR action_id IN (SELECT action_id FROM follow_graph)
-    UNION SELECT user_id, action_id FROM past SEMI JOIN accounts USING (user_id)
-          WHERE kind = 'notify' OR kind = 'recommend_to' AND has_track
-    UNION SELECT accounts.user_id, action_id FROM past JOIN accounts ON list_contains(entries, user_name)
-          WHERE kind = 'recommend_to' AND has_track
-), events AS (
-    SELECT reader_id, kind, action_id, user_id AS actor_id, created AS event_time, NULL AS listen_rank
-    FROM seen JOIN past USING (action_id)
-    UNION ALL SELECT user_id, 'listen', NULL, listener_id, listened_at, rank FROM following_listen_feeds
-        WHERE feed = 'brief'
-), hides AS (
-    SELECT user_id AS reader_id, ref_action_id AS action_id, last(kind ORDER BY created, a.action_id) = 'hide' AS hide
-    FROM user_actions a WHERE kind IN ('hide', 'unhide') GROUP BY user_id, ref_action_id
+-- uses: timeline_events, following_listen_feeds
+WITH events AS (
+    SELECT *, NULL AS listen_rank FROM timeline_events WHERE event_time < TIMESTAMPTZ '2025-02-10 00:00:00+00'
+    UNION ALL
+    SELECT user_id, 'listen', NULL, listener_id, listened_at, false, rank
+    FROM following_listen_feeds WHERE feed = 'brief'
 )
 SELECT reader_id AS user_id,
        row_number() OVER (PARTITION BY reader_id ORDER BY event_time DESC, action_id DESC, listen_rank)::INT AS rank,
-       kind, action_id, actor_id, event_time, hide IS TRUE AND kind IN ('recommend', 'recommend_to', 'pin') AS hidden
-FROM events LEFT JOIN hides USING (reader_id, action_id) QUALIFY rank <= 25
+       kind, action_id, actor_id, event_time, hidden
+FROM events QUALIFY rank <= 25

@@ -43,7 +43,7 @@ def recording_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_loved_tracks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish feedback merged with the tracks loved on another service, and report per user what became of them."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     loved = materialize(feedback.loved_tracks(data.payloads, data.releases))
     merged = Store(spark, out).publish("feedback", feedback.merge_loved_tracks(data.feedback, loved))
     return feedback.loved_tracks_report(loved, data.feedback, merged)
@@ -73,19 +73,27 @@ def following_pins(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 def following_listen_feeds(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """For every user, a brief and a full feed of the latest listens of the people they follow."""
     data = Datasets(spark, data_dir)
-    return feeds.following_listen_feeds(data.follows, data.listens, now)
+    return feeds.following_listen_feeds(data.follows, data.last_days(feeds.BRIEF_DAYS, now), now)
 
 
 def similar_listen_feed(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """For every user, the latest listens of the users with the closest taste."""
     data = Datasets(spark, data_dir)
-    return feeds.similar_listen_feed(data.similar_users, data.accounts, data.listens, now)
+    return feeds.similar_listen_feed(data.similar_users, data.accounts, data.last_days(feeds.FULL_DAYS, now), now)
 
 
 def activity_feed(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every user's timeline of listens, follows, recommendations, reviews, notifications and pins."""
     data = Datasets(spark, data_dir)
-    return feeds.activity_feed(data.user_actions, data.accounts, materialize(data.follows), data.listens, now)
+    listens = data.last_days(feeds.BRIEF_DAYS, now)
+    return feeds.activity_feed(data.user_actions, data.accounts, materialize(data.follows), listens, now)
+
+
+def feed_pages(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Answer all requests for earlier pages of a user's timeline and listen feeds, each with its own time bounds."""
+    data = Datasets(spark, data_dir)
+    following = materialize(data.follows)
+    return feeds.feed_pages(data.user_actions, data.accounts, following, data.similar_users, data.listens, now)
 
 
 def user_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +104,7 @@ def user_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_playlist_edits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay all inserts, removals, moves and copies, and publish every playlist's final tracks."""
-    data = Datasets(spark, data_dir)
+    data = Datasets(spark, data_dir, out)
     items = playlist_edits.apply_playlist_edits(data.playlists, data.user_actions)
     return Store(spark, out).publish("playlist_items", items)
 
@@ -118,7 +126,7 @@ def rotate_weekly_playlists(data: Datasets, store: Store, new: DataFrame) -> Dat
 
 def retain_playlists(spark: SparkSession, data_dir: str, drawn: str, out: str | None = None) -> DataFrame:
     """Publish the playlists with the latest week that `weekly_playlists` wrote to `drawn`, keeping two per kind."""
-    data, tracks = Datasets(spark, data_dir), Store(spark, drawn).read("weekly_playlist_tracks")
+    data, tracks = Datasets(spark, data_dir, out), Store(spark, drawn).read("weekly_playlist_tracks")
     latest = tracks.where(F.col("week") == tracks.agg(F.max("week")).scalar())
     return rotate_weekly_playlists(data, Store(spark, out), playlists.from_mix_bot(latest, data.accounts))
 
