@@ -10,9 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.odd_tables import write_table
+from tests.odd_tables import listen, write_table
 from tests.plain import payloads as plain
-from tests.support import assert_same_rows, only, rows_of, stop, table
+from tests.support import assert_same_rows, grouped, only, rows_of, stop, table
 from tonearm.operators.ingest.summaries import summarize
 from tonearm.plans.datasets import NOW, Datasets
 from tonearm.plans.ingest.jobs import ingest_listens
@@ -35,13 +35,11 @@ def feed(spark, tmp_path, out) -> Callable:
             folder = tmp_path / "inbox" / str(part)
             folder.mkdir(parents=True)
             write_table(folder, name, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
-            query = start(batches.read_stream(spark, str(folder.parent), getattr(schemas, name.upper())))
-            query.awaitTermination()
+            start(batches.read_stream(spark, str(folder.parent), getattr(schemas, name.upper()))).awaitTermination()
             if part == 1:
                 last = max(Path(out).glob("_streams/*/commits/[0-9]*"), key=lambda path: int(path.name))
                 for marker in last.parent.glob(f"*{last.name}*"):
                     marker.unlink()
-        return query
 
     return run
 
@@ -107,7 +105,7 @@ def test_summaries_count_repeats_once_across_batches_and_compactions(spark, data
 
 def test_daily_counts_stay_when_their_state_is_let_go(spark, data_dir, feed, out):
     listens, store = sorted(table(data_dir, "listens"), key=lambda row: row["created"]), Store(spark, out)
-    query = feed("listens", listens, lambda stream: counters.track_daily_counts(stream, store))
+    feed("listens", listens, lambda stream: counters.track_daily_counts(stream, store))
     days = Counter(
         created.date() for *_, created in {tuple(row.values()) for row in only(listens, *LISTEN_KEY, "created")}
     )
@@ -115,8 +113,44 @@ def test_daily_counts_stay_when_their_state_is_let_go(spark, data_dir, feed, out
         {"arrival_day": day, "listen_count": n, "is_live": (max(days) - day).days < 3} for day, n in days.items()
     ]
     assert_same_rows(counters.daily_counts(store), expected)
-    recent = sum(n + 1 for day, n in days.items() if (max(days) - day).days <= 3)
-    assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) <= recent
+    live = sum(row["listen_count"] for row in expected if row["is_live"])
+    assert store.read(counters.LIVE_DELIVERIES).count() == live
+
+
+def deliver_backwards(inbox: Path, name: str, rows: list[dict]) -> None:
+    """Add one delivery of many files, the newest rows in the oldest file."""
+    delivery = inbox / str(len(list(inbox.glob("*"))))
+    for part in reversed(range(6)):
+        (delivery / str(part)).mkdir(parents=True)
+        write_table(delivery / str(part), name, rows[part * len(rows) // 6 : (part + 1) * len(rows) // 6])
+
+
+def test_daily_counts_lose_neither_unordered_nor_late_deliveries(spark, tmp_path, out):
+    store, inbox, late = Store(spark, out), tmp_path / "inbox", listen(2, 0)
+    for rows in ([listen(1, 86_400 * day) for day in range(30)] * 2, [late, late], [late]):
+        deliver_backwards(inbox, "listens", rows)
+        counters.track_daily_counts(batches.read_stream(spark, str(inbox), schemas.LISTENS), store).awaitTermination()
+    counts = rows_of(counters.daily_counts(store).orderBy("arrival_day"))
+    assert [row["listen_count"] for row in counts] == [2] + [1] * 29
+    assert_same_rows(store.read(counters.LATE_DELIVERIES), only([late], *LISTEN_KEY, "created"))
+
+
+def test_playing_now_takes_an_unordered_delivery_and_sets_late_updates_aside(spark, tmp_path, out):
+    track = {"track_name": "A", "artist_name": "B"}
+    body = json.dumps({"listen_type": "playing_now", "payload": [{"track_metadata": track}]})
+
+    def update(second: int) -> dict:
+        received = NOW + timedelta(seconds=second)
+        return {"payload_id": second, "protocol": "native", "user_id": 1, "received_at": received, "body": body}
+
+    store, inbox = Store(spark, out), tmp_path / "inbox"
+    for seconds in (range(0, 24_000, 2), [1, 23_999, 24_001]):
+        deliver_backwards(inbox, "payloads", list(map(update, seconds)))
+        stream = batches.read_stream(spark, str(inbox), schemas.PAYLOADS)
+        playing_now.track_playing_now(stream, store).awaitTermination()
+    accepted = grouped(rows_of(playing_now.playing_now(store, NOW)), "payload_id")
+    assert sorted(accepted) == [*range(0, 24_000, 600), 24_001]
+    assert list(grouped(rows_of(store.read(playing_now.LATE_UPDATES)), "payload_id")) == [1]
 
 
 def test_recent_listens_go_by_event_time(spark, data_dir, feed, out):
@@ -136,8 +170,8 @@ def test_playing_now_ignores_repeats_and_forgets_finished_tracks(spark, data_dir
     }
     hourly = [{**update, "payload_id": -hours, "received_at": NOW - timedelta(hours=hours)} for hours in range(1, 300)]
     payloads, store = plain.in_arrival_order(table(data_dir, "payloads") + hourly, "native"), Store(spark, out)
-    query = feed("payloads", payloads, lambda stream: playing_now.track_playing_now(stream, store))
+    feed("payloads", payloads, lambda stream: playing_now.track_playing_now(stream, store))
     expected = plain.playing_now(payloads, NOW)
     assert_same_rows(playing_now.playing_now(store, NOW), expected)
     unfinished = {row["user_id"] for row in expected if row["expires_at"] > NOW - timedelta(hours=3)}
-    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= len(unfinished)
+    assert 0 < store.read(playing_now.PLAYING).count() <= len(unfinished)

@@ -1,5 +1,5 @@
 """Continuous jobs over folders that files keep arriving in.
 
-Listens may be imported years after they were played, so nothing here is dropped for an old `listened_at`;
-watermarks follow arrival time only.
+Listens may be imported years after they were played, so nothing here is dropped for being old. There are no watermarks:
+state that expires is kept in the store, and rows that come too late for it are kept in a table of their own.
 """

@@ -12,16 +12,18 @@ from tonearm.session import configure
 from tonearm.sources.scratch import scratch_scope
 from tonearm.sources.store import Store
 
-BYTES_PER_BATCH = 2**30
 BATCHES_BETWEEN_COMPACTIONS = 50
 
 Progress = dict[str, Any]
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """The Parquet files below a folder as a stream, oldest file first, in batches of bounded size."""
-    reader = configure(spark).readStream.schema(schema)
-    return reader.options(recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet files below a folder as a stream.
+
+    A delivery is a file, or a folder of files that is moved in whole. Its files are in no order among themselves, so
+    a batch is never cut by size: it holds all the deliveries that have arrived, and is spread over the cluster.
+    """
+    return configure(spark).readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def start(
@@ -35,7 +37,8 @@ def start(
     """Run `commit(batch, progress)` every `interval`, or else until all input that is there now is done.
 
     `commit` passes `progress` on as the properties of its one store commit. That is how a batch that Spark replays
-    after a stop is recognized and skipped. The stream's own checkpoint lies in the store, under its `name`.
+    after a stop is recognized and skipped. The stream's own checkpoint lies in the store, under its `name`. The
+    small folders that batches append are merged as they pile up.
     """
     marker = f"{name} batch"
 
@@ -43,6 +46,7 @@ def start(
         if batch_id > store.properties.get(marker, -1):
             with scratch_scope(store.spark):
                 commit(batch, {marker: batch_id})
+                store.merge_small_folders()
         else:
             # Stateful steps save their state only when the batch is run to its end.
             batch.write.format("noop").mode("append").save()

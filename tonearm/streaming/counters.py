@@ -1,17 +1,25 @@
 """Live figures over the stream of listens: per user, per day of arrival, and the site's newest."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonearm.functions.times import EPOCH
 from tonearm.operators.ingest.summaries import summarize_distinct
 from tonearm.operators.ranking import top_k
+from tonearm.operators.rows import not_yet_in
 from tonearm.sources.schemas import LISTEN_KEY
+from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
 from tonearm.streaming.batches import Progress, keep_latest, read_latest, start
 
 LIVE_DAYS = 3
 RECENT_LISTENS = 100
+DAILY_COUNTS, LIVE_DELIVERIES, LATE_DELIVERIES = "daily_counts", "live_deliveries", "late_deliveries"
+
+_DELIVERY = [*LISTEN_KEY, "created"]
 
 
 def track_user_summaries(listens: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -26,21 +34,35 @@ def user_summaries(store: Store) -> DataFrame:
 
 
 def track_daily_counts(listens: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Count deliveries per UTC day of arrival. State older than `LIVE_DAYS` is let go; the counts stay stored."""
-    counts = (
-        listens.select(*LISTEN_KEY, "created")
-        .withWatermark("created", f"{LIVE_DAYS} days")
-        .dropDuplicates()
-        .groupBy(F.window("created", "1 day"))
-        .count()
-        .selectExpr("date(window.start) AS arrival_day", "count AS listen_count")
-    )
-    return keep_latest(counts, store, "daily_counts", ["arrival_day"], interval)
+    """Count distinct deliveries per UTC day of arrival.
+
+    Only the deliveries of the last `LIVE_DAYS` dates are remembered; the counts of all days stay stored. A delivery
+    that turns up for an earlier day is still counted, once however often it comes late. As it can no longer be told
+    from a repeat of one that came in time, it is also kept in the table `late_deliveries`.
+    """
+
+    def commit(batch: DataFrame, progress: Progress) -> None:
+        new, day = materialize(batch.select(*_DELIVERY).distinct()), F.to_date("created")
+        for remembered in filter(store.has, (LIVE_DELIVERIES, LATE_DELIVERIES)):
+            new = materialize(not_yet_in(new, store.read(remembered), _DELIVERY))
+        was_live = date.fromisoformat(store.properties.get("first live day", EPOCH.date().isoformat()))
+        latest = new.agg(F.max(day)).first()[0]
+        live = max(was_live, latest - timedelta(LIVE_DAYS - 1)) if latest else was_live
+
+        counts = new.groupBy(day.alias("arrival_day")).agg(F.count("*").alias("listen_count"))
+        late, recent = new.where(day < was_live), new.where(day >= live)
+        added = {DAILY_COUNTS: counts, LATE_DELIVERIES: late, LIVE_DELIVERIES: recent}
+        renewed = {}
+        if live > was_live and store.has(LIVE_DELIVERIES):
+            renewed[LIVE_DELIVERIES] = added.pop(LIVE_DELIVERIES).union(store.read(LIVE_DELIVERIES).where(day >= live))
+        store.commit(renewed, added, {**progress, "first live day": live})
+
+    return start(listens, store, DAILY_COUNTS, commit, interval=interval)
 
 
 def daily_counts(store: Store) -> DataFrame:
     """The count of every day so far; the last `LIVE_DAYS` dates are `is_live`."""
-    counts = read_latest(store, "daily_counts", ["arrival_day"])
+    counts = store.read(DAILY_COUNTS).groupBy("arrival_day").agg(F.sum("listen_count").alias("listen_count"))
     return counts.withColumn(
         "is_live", F.datediff(counts.agg(F.max("arrival_day")).scalar(), "arrival_day") < LIVE_DAYS
     )

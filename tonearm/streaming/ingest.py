@@ -39,6 +39,7 @@ def ingest(payloads: DataFrame, target: ListenStore, interval: str | None = None
         pass_on()
 
     pass_on()
+    target.index_known_texts()
     return start(payloads, target.store, "ingest", commit, interval=interval)
 
 

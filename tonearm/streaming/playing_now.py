@@ -1,77 +1,86 @@
 """What each user is playing right now."""
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tonearm.functions.times import EPOCH, from_micros
 from tonearm.operators.ingest.submissions import judge_listens, open_envelopes, outcomes, passed
-from tonearm.operators.skew import with_group_totals
+from tonearm.operators.rows import last_by
+from tonearm.operators.skew import with_group_totals, with_keys_in
 from tonearm.session import ship_with_tasks
+from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
-from tonearm.streaming.batches import start
+from tonearm.streaming.batches import Progress, start
 
 UNKNOWN_DURATION_SECONDS = 600
-ALLOWED_DELAY = "1 hour"
-UPDATES = "playing_now"
+ALLOWED_DELAY = timedelta(hours=1)
+UPDATES, PLAYING, LATE_UPDATES = "playing_now", "tracks_playing", "late_updates"
 
-_PLAYING = "track_name string, artist_name string, expires bigint"
+_ORDER = ("started_at", "payload_id")
 
 
-def _accept(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on one user's updates of one micro-batch, except repeats of a track that is still playing."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    updates = pd.concat(batches).sort_values(["started", "payload_id"])
-    playing, accepted = state.get if state.exists else None, []
-    for track, artist, started, expires in zip(
-        updates.track_name, updates.artist_name, updates.started, updates.expires
-    ):
-        accepted.append(playing is None or (track, artist) != playing[:2] or playing[2] <= started)
-        playing = (track, artist, expires) if accepted[-1] else playing
-    state.update(playing)
-    state.setTimeoutTimestamp(max(playing[2] // 1000, state.getCurrentWatermarkMs()) + 1)
-    yield updates[accepted]
-
-
-def accepted_updates(payloads: DataFrame) -> DataFrame:
-    """The stream of playing-now updates that change something. A track is forgotten once it has run out.
-
-    Only the times in the rows count, so replaying a day gives the same result as living through it.
-    """
+def _updates(payloads: DataFrame) -> DataFrame:
     envelopes = open_envelopes(payloads).where("listen_type = 'playing_now'")
-    updates = passed(outcomes(judge_listens(envelopes))).selectExpr(
+    seconds = f"coalesce(duration_ms DIV 1000, {UNKNOWN_DURATION_SECONDS})"
+    return passed(outcomes(judge_listens(envelopes))).selectExpr(
         "payload_id",
         "user_id",
         "track_name",
         "artist_name",
         "created AS started_at",
-        "unix_micros(created) AS started",
-        f"unix_micros(created) + 1000000 * coalesce(duration_ms DIV 1000, {UNKNOWN_DURATION_SECONDS}) AS expires",
-    )
-    return (
-        updates.withWatermark("started_at", ALLOWED_DELAY)
-        .groupBy("user_id")
-        .applyInPandasWithState(_accept, updates.schema, _PLAYING, "append", GroupStateTimeout.EventTimeTimeout)
-        .withColumn("expires_at", F.timestamp_micros("expires"))
-        .drop("started", "expires")
+        f"timestampadd(SECOND, {seconds}, created) AS expires_at",
     )
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of updates sorted by user and time, those that do not repeat a track that is still playing."""
+    playing, until = None, None
+    for batch in batches:
+        tracks = zip(*(batch[name].to_pylist() for name in ("user_id", "track_name", "artist_name")))
+        accepted = []
+        for track, started, expires in zip(tracks, batch["started_at"].to_numpy(), batch["expires_at"].to_numpy()):
+            accepted.append(bool(track != playing or until <= started))
+            playing, until = (track, expires) if accepted[-1] else (playing, until)
+        yield batch.filter(pa.array(accepted, pa.bool_()))
+
+
+def accepted_updates(updates: DataFrame, playing: DataFrame) -> DataFrame:
+    """The updates that change something, given the track that each user was `playing` before them.
+
+    Spark sorts the updates, on disk if need be, and they pass through Python a bounded batch at a time.
+    """
+    before = with_keys_in(playing, updates, "user_id").withColumn("is_new", F.lit(False))
+    rows = updates.withColumn("is_new", F.lit(True)).unionByName(before)
+    in_order = rows.repartition("user_id").sortWithinPartitions("user_id", "is_new", *_ORDER)
+    return in_order.mapInArrow(_without_repeats, rows.schema).where("is_new").drop("is_new")
+
+
 def track_playing_now(payloads: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Append the accepted updates to the store."""
-    return start(
-        accepted_updates(payloads),
-        store,
-        UPDATES,
-        lambda batch, progress: store.commit(append={UPDATES: batch}, properties=progress),
-        interval=interval,
-    )
+    """Append the accepted updates to the store. Only the times in the rows count, so a replay gives the same result.
+
+    A track is forgotten `ALLOWED_DELAY` after it has run out. An update that comes later than that behind the
+    newest of an earlier batch cannot be judged any more, and is kept in the table `late_updates`.
+    """
+
+    def commit(batch: DataFrame, progress: Progress) -> None:
+        updates = materialize(_updates(batch))
+        playing = store.read(PLAYING) if store.has(PLAYING) else updates.limit(0)
+        forgotten = datetime.fromisoformat(store.properties.get("forgotten until", EPOCH.isoformat()))
+        is_late = F.col("started_at") < forgotten
+        accepted = materialize(accepted_updates(updates.where(~is_late), playing))
+
+        newest = from_micros(updates.agg(F.unix_micros(F.max("started_at"))).first()[0] or 0)
+        forgotten = max(forgotten, newest - ALLOWED_DELAY)
+        playing = last_by(playing.unionByName(accepted), ["user_id"], _ORDER).where(F.col("expires_at") > forgotten)
+        added = {UPDATES: accepted, LATE_UPDATES: updates.where(is_late)}
+        store.commit({PLAYING: playing}, added, {**progress, "forgotten until": forgotten})
+
+    return start(payloads, store, UPDATES, commit, interval=interval)
 
 
 def playing_now(store: Store, now: datetime) -> DataFrame:
