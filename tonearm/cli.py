@@ -7,6 +7,7 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,14 @@ from tonearm import plans
 from tonearm.session import build_session
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of `tonearm.plans` whose first parameter is the session."""
+def all_jobs(package: ModuleType = plans) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of a package by name: its public functions that take the session first and return rows."""
     jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            takes_session = list(inspect.signature(job).parameters)[:1] == ["spark"]
-            if takes_session and job.__module__ == found.name and not name.startswith("_"):
+            signature = inspect.signature(job)
+            is_job = list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
+            if is_job and job.__module__ == found.name and not name.startswith("_"):
                 jobs[name] = job
     return jobs
 
@@ -38,10 +40,10 @@ def _argument(job: Callable, name: str, text: str):
     return date.fromisoformat(text) if date in kinds else json.loads(text)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, package: ModuleType = plans) -> None:
     """List the jobs, or run one and show or save what it returns."""
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser("tonearm", description="Run a job. Without arguments, list all jobs.")
+    jobs = all_jobs(package)
+    parser = argparse.ArgumentParser(package.__name__, description="Run a job. Without arguments, list all jobs.")
     parser.add_argument("job", nargs="?", metavar="JOB")
     parser.add_argument("folder", nargs="?", metavar="FOLDER", help="the folder that the job reads")
     parser.add_argument("settings", nargs="*", metavar="name=value", help="further parameters of the job")
