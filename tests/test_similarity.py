@@ -11,7 +11,7 @@ from tests.odd_tables import listen
 from tests.support import assert_same_rows, defined, grouped, rows_of, stop
 from tonearm.operators.similarity import cooccurrence, items
 from tonearm.operators.similarity.cooccurrence import PairRule, score_pairs
-from tonearm.operators.similarity.users import BlockLimits, Tastes, similar_users, similar_users_approx
+from tonearm.operators.similarity.users import BlockLimits, Tastes, neighbors_of, similar_users, similar_users_approx
 from tonearm.plans.datasets import TASTE_DAYS, Datasets
 from tonearm.plans.similarity import jobs
 from tonearm.sources import schemas
@@ -138,6 +138,8 @@ def test_user_similarity_is_the_pearson_correlation(spark, limits):
             expected.append({"user_id": user, "other_user_id": other, "rank": rank, "similarity": value})
     tastes = Tastes(literal_table(spark, schemas.LISTENS, rows), min_listens=5, limits=limits)
     assert_same_rows(similar_users(tastes, k=6), expected)
+    some = neighbors_of(tastes, spark.range(40).toDF("user_id"), k=6)
+    assert_same_rows(some, [row for row in expected if row["user_id"] < 40])
 
 
 @pytest.mark.parametrize("rows", [[], [listen(1, 0), listen(2, 0)]], ids=["no users", "constant vectors"])

@@ -11,13 +11,13 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.ids import draw
 from tonearm.operators.ranking import top_k
 from tonearm.operators.similarity.correlation import NEIGHBOR_SCHEMA, RANKING_SCALE, correlate
-from tonearm.operators.skew import lookup, meet_in_cells, spread, with_group_totals
+from tonearm.operators.skew import lookup, meet_in_cells, spread, with_group_totals, with_keys_in
 from tonearm.session import task_count
 from tonearm.sources.scratch import materialize
 
@@ -124,6 +124,27 @@ def similar_users(tastes: Tastes, k: int = NEIGHBORS) -> DataFrame:
     return _nearest(tastes.correlate_cells(*_block_pairs(everyone), math.comb(blocks + 1, 2), k), k)
 
 
+def neighbors_of(tastes: Tastes, users: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+    """The rows of `similar_users` for some `user_id`s only. The work grows with their number times the audience."""
+    vectors, blocks = materialize(tastes.vectors()), tastes.block_count(tastes.limits.users)
+    asking = materialize(with_keys_in(vectors, users, "user_id"))
+    asking_blocks = max(asking.agg(_blocks_needed(tastes.limits, F.size("items"))).first()[0], 1)
+
+    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        places = f"pmod(xxhash64(user_id), {own_count}) AS {own}", f"explode(sequence(0, {other_count - 1})) AS {other}"
+        return rows.selectExpr("*", *places).withColumn("cell", F.col("asking") * blocks + F.col("asked"))
+
+    left = dealt(asking, "asking", asking_blocks, "asked", blocks)
+    right = dealt(vectors, "asked", blocks, "asking", asking_blocks)
+    pairs = tastes.correlate_cells(left, right, asking_blocks * blocks, k)
+    return _nearest(with_keys_in(pairs, users, "user_id").distinct(), k)
+
+
+def _blocks_needed(limits: BlockLimits, length: Column) -> Column:
+    """Aggregate: how many blocks the vectors of these lengths fill."""
+    return F.ceil(F.greatest(F.count("*") / limits.users, F.sum(length) / limits.entries)).alias("blocks")
+
+
 def _block_pairs(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal the vectors of each `scene` into its number of `blocks`, and give every two of those a `cell`."""
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("user_id"), "blocks"))
@@ -158,8 +179,8 @@ def similar_users_approx(
     visits = drawn.select("user_id", F.pmod("drawn", F.lit(scenes)).alias("scene")).distinct()
     vectors = materialize(tastes.vectors().withColumn("length", F.size("items")))
     visits = materialize(visits.join(vectors.select("user_id", "length"), "user_id"))
-    load = F.greatest(F.count("*") / tastes.limits.users, F.sum("length") / tastes.limits.entries)
-    seated = lookup(visits.drop("length"), visits.groupBy("scene").agg(F.ceil(load).alias("blocks")), "scene", "inner")
+    sizes = visits.groupBy("scene").agg(_blocks_needed(tastes.limits, F.col("length")))
+    seated = lookup(visits.drop("length"), sizes, "scene", "inner")
     pairs = tastes.correlate_cells(*_block_pairs(seated.join(vectors, "user_id")), scenes // draws, k)
     return _nearest(pairs.distinct(), k)
 

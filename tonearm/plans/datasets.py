@@ -128,6 +128,12 @@ class Datasets(Tables):
             return stored
         return users.similar_users(users.Tastes(self.recent_listens(TASTE_DAYS)))
 
+    def neighbors_of(self, readers: DataFrame) -> DataFrame:
+        """`similar_users` as published, or else worked out for these `user_id`s alone."""
+        if (stored := self._reusable(SIMILAR_USERS)) is not None:
+            return stored
+        return users.neighbors_of(users.Tastes(self.recent_listens(TASTE_DAYS)), readers)
+
     def recent_listens(self, days: int) -> DataFrame:
         """The listens from the month that lies `days` before the latest listen on."""
         return self.listens_between(window_start(self.latest_listen, days), None)

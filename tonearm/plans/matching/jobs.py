@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.lists import collect_in_order
+from tonearm.operators.actions import of_kind
 from tonearm.operators.ingest import identity
 from tonearm.operators.matching import attempts, external, manual, mapping, search
 from tonearm.operators.matching.fuzzy import FuzzyMatcher
@@ -171,7 +172,8 @@ def search_recordings(spark: SparkSession, data_dir: str, stop_words: Sequence[s
 def search_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all user searches by approximate name, showing how close each hit's taste is to the searcher's."""
     data = Datasets(spark, data_dir)
-    return search.search_users(data.user_actions, data.accounts, data.similar_users)
+    neighbors = data.neighbors_of(of_kind(data.user_actions, "find_user"))
+    return search.search_users(data.user_actions, data.accounts, neighbors)
 
 
 def search_playlists(spark: SparkSession, data_dir: str) -> DataFrame:

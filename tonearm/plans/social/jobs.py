@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.operators.actions import requested_ids
+from tonearm.operators.ingest.history import listen_requests
 from tonearm.operators.skew import with_keys_in
 from tonearm.operators.social import feedback, feeds, follows, pins, playlist_edits, playlists, supporters
 from tonearm.operators.tags import tags_by_recording
@@ -92,8 +93,8 @@ def activity_feed(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
 def feed_pages(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Answer all requests for earlier pages of a user's timeline and listen feeds, each with its own time bounds."""
     data = Datasets(spark, data_dir)
-    following = materialize(data.follows)
-    return feeds.feed_pages(data.user_actions, data.accounts, following, data.similar_users, data.listens, now)
+    following, neighbors = materialize(data.follows), data.neighbors_of(listen_requests(data.user_actions))
+    return feeds.feed_pages(data.user_actions, data.accounts, following, neighbors, data.listens, now)
 
 
 def user_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
