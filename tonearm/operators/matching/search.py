@@ -32,30 +32,35 @@ def _with_trigrams(texts: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _postings(texts: DataFrame, name: str) -> DataFrame:
-    return texts.selectExpr(f"{name}_id", f"size({name}_grams) AS {name}_size", f"explode({name}_grams) AS gram")
+def _rare_postings(texts: DataFrame, name: str, frequencies: DataFrame, threshold: float) -> DataFrame:
+    """Each text's rarest trigrams, as many as a match must touch, and how many `commoner` ones it has after each."""
+    key, size = f"{name}_id", f"{name}_size"
+    postings = texts.selectExpr(key, f"size({name}_grams) AS {size}", f"explode({name}_grams) AS gram")
+    rarest_first = Window.partitionBy(key, size).orderBy("count", "gram")
+    return (
+        postings.join(frequencies, "gram", "left")
+        .withColumn(f"{name}_commoner", F.col(size) - F.row_number().over(rarest_first))
+        .where(f"count > 0 AND {name}_commoner + {_WITNESSES} >= {threshold}D * {size} - 1e-9")
+    )
 
 
 def similar_texts(queries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Exactly the distinct pairs of `query` and `text` whose trigram `similarity` is `threshold` or more.
 
-    To reach the threshold, two texts must share a certain number of trigrams, and so some must be among the query's
-    rarest. Only those are joined on, which keeps the trigrams that most texts have out of the join.
+    To reach the threshold, two texts must share a certain number of trigrams, and so some must be among the rarest
+    of both. Only those are joined on, which keeps the trigrams that most texts have out of the join.
     """
     sides = (_with_trigrams(queries, "query"), _with_trigrams(texts, "text"))
     asked, known = map_together(queries.sparkSession, materialize, sides)
-    rarest_first = Window.partitionBy("query_id", "query_size").orderBy("count", "gram")
-    probes = materialize(
-        lookup(_postings(asked, "query"), _postings(known, "text").groupBy("gram").count(), "gram")
-        .withColumn("commoner", F.col("query_size") - F.row_number().over(rarest_first))
-        .where(f"count > 0 AND commoner + {_WITNESSES} >= {threshold}D * query_size - 1e-9")
-    )
+    frequencies = materialize(known.selectExpr("explode(text_grams) AS gram").groupBy("gram").count())
+    probes = materialize(_rare_postings(asked, "query", frequencies, threshold))
     hits = probes.agg(F.sum("count")).first()[0] or 0
     candidates = (
-        _postings(spread(known, "text_id", tasks=hits // _HITS_PER_TASK), "text")
+        spread(_rare_postings(known, "text", frequencies, threshold), "text_id", tasks=hits // _HITS_PER_TASK)
+        .drop("count")
         .join(probes.drop("count"), "gram")
         .withColumn("needed", F.expr(f"ceil({threshold / (1 + threshold)}D * (query_size + text_size) - 1e-9)"))
-        .where(f"needed <= least(query_size, text_size, commoner + {_WITNESSES})")
+        .where(f"needed <= least(query_size, text_size, least(query_commoner, text_commoner) + {_WITNESSES})")
         .groupBy("text_id", "query_id", "needed")
         .count()
         .where(f"count >= least(needed, {_WITNESSES})")
