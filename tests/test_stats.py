@@ -116,7 +116,7 @@ def test_a_finished_year_report_is_made_anew_by_the_next_run(spark, make_tables,
 
 
 def test_chart_pages_need_no_listens_once_the_charts_are_published(spark, make_tables, out):
-    listens = [listen(1, 0, None, recording_name=name, release_name="Album") for name in "aaabbc"]
+    listens = [listen(1, 0, None, recording_name=name, artist_credit_mbids=[]) for name in "aaabbc"]
     requests = [action(7, 2, "get_top_artists", other_user_id=1, label="all_time", item_offset=1, item_count=1)]
     others = {"user_actions": requests, "accounts": [{"user_id": 1, "user_name": "one"}]}
     with_listens = make_tables(listens=listens, recordings=[], releases=[], release_groups=[], **others)
