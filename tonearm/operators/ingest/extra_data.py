@@ -3,10 +3,13 @@
 import json
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.functions.json_values import as_object
+from tonearm.operators.rows import evaluate_once
 from tonearm.session import ship_with_tasks
+from tonearm.sources.scratch import materialize
 
 _INFO_AS_SENT = "payload array<struct<track_metadata:struct<additional_info:string>>>"
 
@@ -33,31 +36,61 @@ def _leaf_maps(infos: pa.Array) -> pa.Array:
     return pa.array([_leaves(info or "{}") for info in infos.to_pylist()], pa.map_(pa.string(), pa.string()))
 
 
+def _opened(info: Column) -> Column:
+    """The dotted `key` and the `value` of every leaf of a variant object, opening one level of objects at a time."""
+
+    def children(entry: Column) -> Column:
+        def below(child: Column) -> Column:
+            return child.withField("key", F.concat_ws(".", entry["key"], child["key"]))
+
+        return F.coalesce(F.transform(F.map_entries(as_object(entry["value"])), below), F.array(entry))
+
+    def state(entries: Column, is_flat: Column) -> Column:
+        return F.struct(entries.cast("array<struct<key:string,value:variant>>").alias("entries"), is_flat.alias("flat"))
+
+    def one_level(before: Column, _: Column) -> Column:
+        was_flat = F.forall(before["entries"], lambda entry: as_object(entry["value"]).isNull())
+        deeper = state(F.flatten(F.transform(before["entries"], children)), was_flat)
+        return F.when(before["flat"], before).otherwise(deeper)
+
+    # No object is deeper than it has braces.
+    levels = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(info), F.lit("[{]")) - 1)
+    return F.aggregate(levels, state(F.map_entries(as_object(info)), F.lit(False)), one_level)["entries"]
+
+
 def flatten_additional_info(judged: DataFrame) -> DataFrame:
     """One typed row per leaf of each passing listen's extra data. Objects are opened and lists stay whole.
 
-    The walk runs in Python on Arrow batches, as built-in functions can follow neither any depth nor key order.
+    Variants do not keep the order of keys. So the rare listen in which two leaves get the same path, where the later
+    must win, is read again from the body as sent, in Python.
     """
-    leaves = F.arrow_udf(_leaf_maps, "map<string,string>")
-    return (
-        judged.where("payload_ok")
-        .withColumn("sent", F.from_json("body", _INFO_AS_SENT))
-        .selectExpr("payload_id", "posexplode(sent.payload.track_metadata.additional_info) AS (position, info)")
-        .where("info IS NOT NULL")
-        .select("payload_id", "position", F.explode(leaves("info")).alias("path", "value_json"))
-        .selectExpr(
-            "payload_id",
-            "position",
-            "path",
-            """CASE left(value_json, 1)
-                WHEN '"' THEN 'string' WHEN '[' THEN 'list' WHEN 'n' THEN 'null'
-                WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END AS value_type""",
-            "if(value_type = 'string', string(parse_json(value_json)), NULL) AS string_value",
-            "if(value_type = 'number', double(value_json), NULL) AS number_value",
-            "if(value_type = 'boolean', value_json = 'true', NULL) AS boolean_value",
-            "if(value_type = 'list', json_array_length(value_json), NULL) AS list_length",
-            "value_json",
-        )
+    listen = ["payload_id", "position"]
+    passing = judged.where("payload_ok").selectExpr("payload_id", "posexplode(listens.track) AS (position, track)")
+    opened = evaluate_once(passing, leaves=_opened(F.col("track")["additional_info"]))
+    as_text = F.transform("leaves", lambda leaf: leaf.withField("value", F.to_json(leaf["value"])))
+    collides = F.expr("size(array_distinct(leaves.key)) < size(leaves)")
+    opened = materialize(opened.select(*listen, as_text.alias("leaves"), collides.alias("collides")))
+
+    leaves = opened.where("NOT collides").select(*listen, F.inline("leaves").alias("path", "value_json"))
+    colliding = opened.where("collides").groupBy("payload_id").agg(F.collect_list("position").alias("positions"))
+    if not colliding.isEmpty():
+        bodies = judged.select("payload_id", "body").join(colliding, "payload_id")
+        parsed = bodies.withColumn("sent", F.from_json("body", _INFO_AS_SENT))
+        sent = parsed.withColumn("position", F.explode("positions"))
+        info = F.expr("sent.payload[position].track_metadata.additional_info")
+        leaves = leaves.union(sent.select(*listen, F.explode(F.arrow_udf(_leaf_maps, "map<string,string>")(info))))
+    return leaves.selectExpr(
+        "payload_id",
+        "position",
+        "path",
+        """CASE left(value_json, 1)
+            WHEN '"' THEN 'string' WHEN '[' THEN 'list' WHEN 'n' THEN 'null'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END AS value_type""",
+        "if(value_type = 'string', string(parse_json(value_json)), NULL) AS string_value",
+        "if(value_type = 'number', double(value_json), NULL) AS number_value",
+        "if(value_type = 'boolean', value_json = 'true', NULL) AS boolean_value",
+        "if(value_type = 'list', json_array_length(value_json), NULL) AS list_length",
+        "value_json",
     )
 
 
