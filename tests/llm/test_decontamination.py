@@ -49,7 +49,8 @@ def test_copies_with_all_edits_allowed_are_found_at_the_target_recall(spark, cha
     ]
     distances = [plain.edit_distance(item, plain.wording(text), anywhere=True) for item, text in zip(items, texts)]
     expected = {(n, n, distance) for n, distance in enumerate(distances) if distance <= len(items[n]) // 10}
-    too_far = [with_edits(item, len(item) // 3, 0) for item in items[:20]] + [item[: len(item) * 3 // 4] for item in items]
+    too_far = [with_edits(item, len(item) // 3, 0) for item in items[:20]]
+    too_far += [item[: len(item) * 3 // 4] for item in items]
     leaks = find_leaks(documents(spark, texts + too_far), benchmark(spark, enumerate(items)))
     found = {tuple(row.values()) for row in rows_of(leaks)}
     assert found <= expected and len(found) >= least_recall * len(expected) > 250

@@ -45,7 +45,8 @@ def test_odd_rows_get_defined_results(spark):
 
     late = "0 " * 600_000 + prose(1, 20, letters["high"])
     rows = [None, "", "1 2 3 !", late, {"doc_id": 4, "text": "Cab"}, {"doc_id": 4, "text": "Cab"}]
-    found = rows_of(identify_languages(documents(spark, [*rows, {"doc_id": None, "text": "z"}]), model).orderBy("doc_id"))
+    docs = documents(spark, [*rows, {"doc_id": None, "text": "z"}])
+    found = rows_of(identify_languages(docs, model).orderBy("doc_id"))
     assert [row["lang_pred"] for row in found] == ["high", "und", "und", "und", "high", "low", "low"]
     assert all((row["score"] == 0) == (row["lang_pred"] == "und") for row in found)
 
@@ -53,4 +54,5 @@ def test_odd_rows_get_defined_results(spark):
 def test_nothing_to_learn_from_leaves_every_text_undetermined(spark):
     model = fit_language_model(documents(spark, []))
     assert identify_languages(documents(spark, []), model).isEmpty()
-    assert rows_of(identify_languages(documents(spark, ["word"]), model)) == [{"doc_id": 0, "lang_pred": "und", "score": 0}]
+    found = rows_of(identify_languages(documents(spark, ["word"]), model))
+    assert found == [{"doc_id": 0, "lang_pred": "und", "score": 0}]

@@ -72,7 +72,8 @@ def test_simhash_is_the_majority_at_every_counter_width(spark):
 
 
 def test_similarity_is_exact_around_the_limit(spark):
-    pairs = [(prose(n, size), with_edits(prose(n, size), size + n * size // 9, n)) for size in (4, 20, 200) for n in range(9)]
+    texts = [(prose(seed, size), size + seed * size // 9, seed) for size in (4, 20, 200) for seed in range(9)]
+    pairs = [(text, with_edits(text, edits, seed)) for text, edits, seed in texts]
     pairs += [("abcde", "abcdx"), ("abcd", "abcx"), (prose(1, 200), f"{prose(2, 35)} {prose(1, 200)}")]
     found = spark.createDataFrame(pairs, "a string, b string").select(are_similar(F.col("a"), F.col("b"), 0.8))
     assert [row[0] for row in found.collect()] == [is_similar(*pair) for pair in pairs]

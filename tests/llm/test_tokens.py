@@ -110,5 +110,6 @@ def test_token_files_hold_repeated_rows_null_ids_or_nothing(spark, tmp_path):
     odd, empty = TokenFiles(spark, f"{tmp_path}/odd"), TokenFiles(spark, f"{tmp_path}/empty")
     odd.write(documents(spark, REPEATED), WORD_VOCABULARY, 2)
     empty.write(documents(spark, []), WORD_VOCABULARY, 2)
-    assert [(row["doc_id"], row["start"]) for row in rows_of(odd.read().orderBy("start"))] == [(None, 0), (7, 4), (7, 7)]
+    places = [(row["doc_id"], row["start"]) for row in rows_of(odd.read().orderBy("start"))]
+    assert places == [(None, 0), (7, 4), (7, 7)]
     assert empty.read().isEmpty()

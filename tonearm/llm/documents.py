@@ -1,14 +1,20 @@
-"""Telling documents apart, sampling them, and carrying decisions back to them."""
+"""Reading documents, telling them apart, sampling them, and carrying decisions back to them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.operators.ranking import top_k
+from tonearm.session import configure
 from tonearm.sources.scratch import materialize
 
 IDENTITY_TYPE = "struct<doc_id: bigint, content: bigint>"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet file or folder `<folder>/<name>.parquet`. Opening it configures the session."""
+    return configure(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+
+
 def text_or_empty() -> Column:
     """The `text` as valid UTF-8, and empty if it is null."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.llm.decontamination import find_leaks
+from tonearm.llm.documents import read_table
 from tonearm.llm.language_id import fit_language_model, identify_languages
 from tonearm.llm.line_dedup import dedup_lines
 from tonearm.llm.near_duplicates import near_duplicate_groups
@@ -15,7 +16,6 @@ from tonearm.llm.token_files import TokenFiles
 from tonearm.llm.tokenizer import ids_crc32
 from tonearm.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tonearm.operators.skew import lookup, spread_small_input
-from tonearm.session import configure
 from tonearm.sources.scratch import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -47,11 +47,6 @@ QUALIFY row_number() OVER (PARTITION BY u.page_id ORDER BY length(r.host || r.pa
 """
 
 
-def read_table(session: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet file or folder `<folder>/<name>.parquet`. Opening it configures the session."""
-    return configure(session).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
-
-
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread_small_input(read_table(spark, folder, "documents"), "doc_id")
 

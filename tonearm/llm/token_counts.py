@@ -20,6 +20,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = ENCODING_B
 
     def count(batch: pa.RecordBatch) -> dict:
         texts = batch["text"]
-        return {"doc_id": batch["doc_id"], "n_bytes": pc.binary_length(texts), "n_tokens": tokenizer.value.lengths(texts)}
+        sizes = {"n_bytes": pc.binary_length(texts), "n_tokens": tokenizer.value.lengths(texts)}
+        return {"doc_id": batch["doc_id"], **sizes}
 
     return map_batches(docs.select("doc_id", "text"), count, "doc_id long, n_bytes long, n_tokens long", batch_bytes)
