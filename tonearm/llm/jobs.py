@@ -77,8 +77,8 @@ def packed_sequences(spark: SparkSession, folder: str, vocabulary: str = WORD_VO
 
 def sequence_manifest(docs: DataFrame, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
     """The packed sequences of some documents, with `ids_crc32` in place of the ids."""
-    pieces = cut_into_pieces(docs, vocabulary, END_ID)
-    return into_buckets(pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    pieces = cut_into_pieces(docs, vocabulary, END_ID, digest=ids_crc32)
+    return into_buckets(pieces.selectExpr("doc_id", "start", "length", "digest AS ids_crc32", "doc_tokens"))
 
 
 def token_counts(spark: SparkSession, folder: str, vocabulary: str = WORD_VOCABULARY, limit: int = 2048) -> DataFrame:
@@ -113,7 +113,7 @@ def export_token_ids(
     """Write all documents' token ids as Parquet, and read back each one's place and checksum."""
     files = TokenFiles(spark, out or scratch_folder(spark, "tokens"))
     files.write(_documents(spark, folder), vocabulary, END_ID)
-    return files.read().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    return files.read().withColumn("ids_crc32", F.arrow_udf(ids_crc32, "long")("ids")).drop("ids")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,9 @@
 import os
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tonearm.llm.batches import SPACE, bounds_of, even_slices, flat_bytes
 from tonearm.session import ship_with_tasks
@@ -22,14 +20,14 @@ from tonearm.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ENCODING_BATCH_BYTES = 4 << 20
-LIBRARY_BATCH_BYTES = 16 << 10
+LIBRARY_BATCH_BYTES = 4 << 10
 MEMO_BYTES = 128 << 20
 MEMO_ENTRY_BYTES = 120
 
 # The last byte but one of each white-space character that takes several bytes in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # Shows up vocabularies that mark the start of a text or have tokens of several words.
-PROBE = "It's one of the best , in the  end: 1 000 000 \n é   漢 字 . . . <s> <|endoftext|> x "
+PROBE = "It's one of the best , in the  end, e.g. in a.com: 1 000 000 \n é   漢 字 . . . <s> <|endoftext|> x "
 
 
 class Tokenizer:
@@ -38,9 +36,10 @@ class Tokenizer:
     A relative path lies in the folder TOKENIZER_DIR. Only the process that makes the tokenizer needs the file. No
     special tokens are added, and nothing is truncated or padded.
 
-    Texts are cut at safe boundaries: before a space that follows anything but white space. So a long text is spread
-    over many calls of the library, and each distinct word is encoded once and remembered. A vocabulary that encodes
-    `PROBE` differently when it is cut like this has no safe boundaries, and gets whole texts.
+    Texts are cut at safe boundaries: before a space that follows anything but white space, and before a full stop or
+    comma that follows a letter from a to z. So a long text is spread over many calls of the library, and each distinct
+    word is encoded once and remembered. A vocabulary that encodes `PROBE` differently when it is cut like this has no
+    safe boundaries, and gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -75,15 +74,18 @@ class Tokenizer:
         model = tokenizers.Tokenizer.from_buffer(self._vocabulary)
         model.no_truncation()
         model.no_padding()
+        if hasattr(model.model, "_resize_cache"):
+            # The library sees each word once, so its own cache would only cost time.
+            model.model._resize_cache(0)
         return lambda texts: [found.ids for found in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     @cached_property
     def _has_safe_boundaries(self) -> bool:
-        words, _ = _cut_before_spaces(pa.array([PROBE]))
+        words, _ = _cut_into_words(pa.array([PROBE]))
         return sum(self._library(words.to_pylist()), []) == self._library([PROBE])[0]
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return _cut_before_spaces(texts) if self._has_safe_boundaries else (texts, np.arange(len(texts) + 1))
+        return _cut_into_words(texts) if self._has_safe_boundaries else (texts, np.arange(len(texts) + 1))
 
     def _encoded(self, words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """For each batch of the words: the packed ids of its distinct words, and which of those each word is."""
@@ -93,7 +95,9 @@ class Tokenizer:
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            # Common words turn up early, so it is the older half that stays.
+            self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
+            self._memo_bytes = _memo_bytes(self._memo.keys(), self._memo.values())
         words = distinct.to_numpy(zero_copy_only=False)
         known = pa.array(list(map(self._memo.get, words)), pa.large_binary())
         is_new = known.is_null().to_numpy(zero_copy_only=False)
@@ -101,30 +105,30 @@ class Tokenizer:
         for part in even_slices(sizes, LIBRARY_BATCH_BYTES):
             packed += [array("i", ids).tobytes() for ids in self._library(new_words[part])]
         self._memo.update(zip(new_words, packed))
-        fresh = pa.array(packed, pa.large_binary())
-        self._memo_bytes += int(sizes.sum()) + fresh.nbytes + MEMO_ENTRY_BYTES * len(packed)
-        return pc.replace_with_mask(known, is_new, fresh)
+        self._memo_bytes += _memo_bytes(new_words, packed)
+        return pc.replace_with_mask(known, is_new, pa.array(packed, pa.large_binary()))
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the white space before it, and each text's bounds among them."""
+def _memo_bytes(words: Collection[str], packed: Collection[bytes]) -> int:
+    return sum(map(len, words)) + sum(map(len, packed)) + MEMO_ENTRY_BYTES * len(words)
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts between safe boundaries, and each text's bounds among them."""
     data, bounds = flat_bytes(texts)
     spaces = np.flatnonzero(data[2:] == SPACE) + 2
     before = data[spaces - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = (before > SPACE) & ((before < 0x80) | ~np.isin(data[spaces - 2], WIDE_SPACE_BYTES))
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, bounds)
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The unsigned CRC-32 of a list of ids, taken as little-endian 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksums(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<i4", copy=False)
-        return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(lists.offsets.to_numpy())], pa.int64())
-
-    return checksums(ids)
+def ids_crc32(lists: pa.Array) -> pa.Array:
+    """The unsigned CRC-32 of each list of ids, taken as little-endian 32-bit integers."""
+    values = lists.values.to_numpy().astype("<i4", copy=False)
+    return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(lists.offsets.to_numpy())], pa.int64())
