@@ -29,10 +29,18 @@ def identity(*more: str) -> Column:
     return F.struct(doc_id.alias("doc_id"), content.alias("content")).alias("document")
 
 
+def join_texts(texts: DataFrame, decisions: DataFrame, key: str, how: str) -> DataFrame:
+    """Join whole texts to narrow decisions about them, about one per key.
+
+    Decisions grow with the corpus, so they are never broadcast. Each task hashes its share, so no text is sorted.
+    """
+    return texts.join(materialize(decisions).hint("shuffle_hash"), key, how)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose identity is not a `document` of `unwanted`."""
     boxed = docs.select(F.struct("*").alias("row"), identity())
-    return boxed.join(materialize(unwanted.select("document").distinct()), "document", "left_anti").select("row.*")
+    return join_texts(boxed, unwanted.select("document").distinct(), "document", "left_anti").select("row.*")
 
 
 def without_lines(docs: DataFrame, edits: DataFrame, key: Column, how: str = "left") -> DataFrame:
@@ -41,7 +49,7 @@ def without_lines(docs: DataFrame, edits: DataFrame, key: Column, how: str = "le
     `edits` has one row per document at most; an inner join drops the documents that have none. A column `n_chars`
     is brought up to date.
     """
-    joined = docs.select(F.struct("*").alias("row"), key).join(materialize(edits), "document", how)
+    joined = join_texts(docs.select(F.struct("*").alias("row"), key), edits, "document", how)
     split = joined.withColumn("lines", F.when(F.size("removed_lines") > 0, F.split("row.text", "\n")))
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     rest = F.array_join(F.transform(numbers, lambda number: F.get("lines", number)), "\n")

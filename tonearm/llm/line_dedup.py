@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.components import connected_components
-from tonearm.llm.documents import identity, without_lines
+from tonearm.llm.documents import identity, join_texts, without_lines
 from tonearm.llm.hamming import BITS, bit_distance, pigeonhole_cells
 from tonearm.operators.rows import evaluate_once
 from tonearm.sources.scratch import materialize
@@ -146,7 +146,7 @@ def _variants(docs: DataFrame, wordings: DataFrame, settings: FuzzyLines) -> Dat
 def _with_wording(docs: DataFrame, wordings: DataFrame) -> DataFrame:
     """Fetch the text of each wording from its first place."""
     wanted = wordings.groupBy("node.document").agg(F.collect_list(F.struct("fingerprint", "node")).alias("wanted"))
-    texts = docs.select(identity(), "text").join(materialize(wanted), "document")
+    texts = join_texts(docs.select(identity(), "text"), wanted, "document", "inner")
 
     def fetch(entry: Column) -> Column:
         return entry.withField("wording", F.array_join(_words(F.get("lines", entry["node"]["line_no"])), " "))

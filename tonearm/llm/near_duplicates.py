@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tonearm.llm.batches import even_slices, map_batches, owners, ranges
 from tonearm.llm.components import connected_components
+from tonearm.llm.documents import join_texts
 from tonearm.llm.hamming import BITS, pigeonhole_cells
 from tonearm.operators.ranking import top_k
 from tonearm.operators.skew import lookup
@@ -53,8 +54,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     shingle. A bit of the fingerprint is set if it is set in more than half of the shingles' XXH64 hashes, so a tie
     gives 0. Equal fingerprints are searched once, however many documents share them.
 
-    A null or empty text has the fingerprint 0 and links like any other, and a long text is hashed whole. Rows
-    with the same id are one node. A row without an id links nothing and has no component.
+    A null or empty text has the fingerprint 0 and links like any other, and a long text is hashed whole. Repeated
+    rows each get the same result. A row without an id links nothing and has no component.
     """
     hashed = materialize(_fingerprints(docs, settings.shingle_words))
     distinct = materialize(hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
@@ -67,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, one with the smallest id. Rows without an id go."""
     leaders = near_duplicate_groups(docs, settings).where("doc_id = component_id").select("doc_id")
-    kept = docs.select(F.struct("*").alias("row"), "doc_id").join(materialize(leaders), "doc_id", "left_semi")
+    kept = join_texts(docs.select(F.struct("*").alias("row"), "doc_id"), leaders, "doc_id", "left_semi")
     return top_k(kept, ["doc_id"], ["row.text"], 1).select("row.*")
 
 
