@@ -43,7 +43,7 @@ def test_result_equals_brute_force(spark, tmp_path):
     turned = " ".join(reversed(base.split()))
     lines = [with_edits(text, seed % 3, seed) for text in (base, turned) for seed in range(40)]
     lines += [" ".join(order) for order in permutations(["a", "b", "quite", "longword"])]
-    lines += [prose(seed % 30, 12) for seed in range(50)]
+    lines += [prose(seed % 30, 12) for seed in range(50)] + ["𠀀 😀", "𠀀!", "𠀁", "😀", "😀"]
     random.Random(0).shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)), base.upper() + "!"]
 

@@ -18,7 +18,7 @@ from tonearm.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 SIGN_BIT = -(1 << 63)
-CHUNK_CHARS = (48, 768)
+CHUNK_CHARS = (24, 96, 384, 3072)
 
 
 @dataclass(frozen=True)
@@ -84,25 +84,32 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     The edit distance takes time by the square of the length. The distances of the texts' parts add up to at least
     as much and come far cheaper, so they settle most pairs first.
     """
-    longer = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
 
-    def settled_by_parts(chars: int) -> Column:
-        count = F.ceil(longer / chars)
+    def judge(sizes: Column) -> Column:
+        longer = F.array_max(sizes)
+        allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
 
-        def part(text: Column, number: Column) -> Column:
-            start, end = (F.floor(F.length(text) * cut / count).cast("int") for cut in (number - 1, number))
-            return text.substr(start + 1, end - start)
+        def settled_by_parts(chars: Column) -> Column:
+            count = F.ceil(longer / chars)
 
-        def add_part(total: Column, number: Column) -> Column:
-            return total + F.levenshtein(part(left, number), part(right, number))
+            def part(text: Column, size: Column, number: Column) -> Column:
+                start, end = (F.floor(size * cut / count).cast("int") for cut in (number - 1, number))
+                return text.substr(start + 1, end - start)
 
-        return (longer > chars) & (F.aggregate(F.sequence(F.lit(1), count), F.lit(0), add_part) <= allowed)
+            def add_part(total: Column, number: Column) -> Column:
+                distance = F.levenshtein(part(left, sizes[0], number), part(right, sizes[1], number))
+                return F.when(total > allowed, total).otherwise(total + distance)
 
-    verdict = F.when(F.abs(F.length(left) - F.length(right)) > allowed, False)
-    for chars in CHUNK_CHARS:
-        verdict = verdict.when(settled_by_parts(chars), True)
-    return verdict.otherwise(F.call_function("levenshtein", left, right, allowed) >= 0)
+            return (longer > chars) & (F.aggregate(F.sequence(F.lit(1), count), F.lit(0), add_part) <= allowed)
+
+        return (
+            F.when(longer - F.array_min(sizes) > allowed, False)
+            .when(F.exists(F.lit(list(CHUNK_CHARS)), settled_by_parts), True)
+            .otherwise(F.call_function("levenshtein", left, right, allowed) >= 0)
+        )
+
+    # Passing the lengths through a lambda has them counted once instead of for every part.
+    return F.exists(F.array(F.array(F.length(left), F.length(right))), judge)
 
 
 def _words(line: Column) -> Column:
