@@ -57,7 +57,8 @@ def test_crowded_cells_are_cut_again_without_losing_a_pair(spark):
     assert met >= {(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 3}
 
 
-def test_components_of_paths_hubs_and_cycles(spark):
+def test_components_of_paths_hubs_and_cycles(spark, monkeypatch):
+    monkeypatch.setattr("tonearm.llm.components.LINKS_FOR_ONE_TASK", 0)
     draw = random.Random(3)
     path = draw.sample(range(40), 40)
     links = {*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 150)), (300, 300)}

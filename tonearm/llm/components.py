@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.skew import lookup
 from tonearm.sources.scratch import materialize
 
+LINKS_FOR_ONE_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` that is not the smallest of its component, that smallest node as `root`.
@@ -14,22 +15,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass, every node takes its smallest neighbor as its parent. A link to a parent moves on to the
     grandparent, and any other link moves to the parents of its ends. That keeps the components, never adds links,
-    and about halves the length of paths, until only stars are left. The links of a hub are never gathered.
+    and about halves the length of paths, until only stars are left. Both sides of every join are stored tables, so
+    adaptive execution can split the links of a hub.
     """
     edges = _stored(links.toDF("first", "second").withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        ends = lookup(lookup(edges, parents, "node", "inner"), parents.toDF("root", "root_parent"), "root")
+    while (sizes := edges.selectExpr("count(*) AS links", "count_if(moved) AS moved").first()).moved:
+        parents = materialize(_sized(edges, sizes.links).groupBy("node").agg(F.min("root").alias("parent")))
+        ends = edges.join(parents, "node").join(parents.toDF("root", "root_parent"), "root", "left")
         to_parent = F.col("root") == F.col("parent")
         moved = ends.select(
             F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("first"),
             F.coalesce("root_parent", "root").alias("second"),
             (~to_parent | F.col("root_parent").isNotNull()).alias("moved"),
         )
-        edges = _stored(moved)
+        edges = _stored(_sized(moved, sizes.links))
     return edges.select("node", "root")
 
 
+def _sized(links: DataFrame, count: int) -> DataFrame:
+    """Links so few that a shuffle would be all overhead are grouped in one task."""
+    return links.coalesce(1) if count <= LINKS_FOR_ONE_TASK else links
+
+
 def _stored(links: DataFrame) -> DataFrame:
     """Each link once, from its greater end to its smaller."""
     ends = F.greatest("first", "second").alias("node"), F.least("first", "second").alias("root")
