@@ -20,8 +20,13 @@ _PLACE = "doc_id long, start long, length long, doc_tokens long"
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, max_length: int = 4096) -> DataFrame:
-    """The training sequences of the documents with their `ids`: `cut_into_pieces`, then `into_buckets`."""
-    return into_buckets(cut_into_pieces(docs, vocabulary, end_id, max_length))
+    """The training sequences of the documents: the pieces of `cut_into_pieces`, numbered by `into_buckets`.
+
+    The `ids` stay behind while the pieces are numbered, so they are stored once and shuffled at most once.
+    """
+    cut = cut_into_pieces(docs, vocabulary, end_id, max_length)
+    pieces = materialize(cut.withColumn("piece", F.monotonically_increasing_id()))
+    return into_buckets(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 def cut_into_pieces(
