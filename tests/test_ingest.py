@@ -271,6 +271,7 @@ def test_a_purge_lasts_for_later_jobs_and_rewrites_only_its_months(spark, make_t
     ]
     assert stats_ranges(spark, out).where("stats_range = 'all_time'").first().listen_count == 2
     assert jobs.ingest_listens(spark, folder, out).isEmpty()
+    assert all("/write=" in path for path in Store(spark, out).retired_folders())
 
 
 def test_erased_accounts_stay_erased_through_a_stop_and_a_second_run(spark, make_tables, out, monkeypatch):
@@ -288,6 +289,13 @@ def test_erased_accounts_stay_erased_through_a_stop_and_a_second_run(spark, make
     assert_same_rows(Tables(spark, out).user_actions.select("action_id"), only(kept, "action_id"))
     assert list(grouped(rows_of(Store(spark, out).read(upkeep.USER_SUMMARIES)), "user_id")) == [1]
 
+    delete = action(6, 1, "delete_listen", recording_msid="text-new", at_time=utc(2024, 1, 1, 0, 1))
+    grown = make_tables(listens=[*listens, listen(1, 60, "new"), listen(1, 90, "new")], user_actions=[*actions, delete])
+    tables = Tables(spark, grown, out)
+    assert (tables.listens.count(), tables.user_actions.count()) == (3, 4)
+    (report,) = rows_of(upkeep.apply_listen_deletes(spark, grown, out))
+    assert (report["removed_rows"], report["listen_count"], Tables(spark, out).listens.count()) == (1, 2, 2)
+
 
 def test_the_daily_run_imports_each_new_listen_once_under_fresh_matches(spark, data_dir, new_listens, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -161,10 +161,11 @@ def rebuild_catalog(spark: SparkSession, data_dir: str, out: str | None = None)
     tables = (RECORDINGS, ARTISTS, ALBUMS)
     recordings, artists, albums = map_together(spark, lambda table: table.rebuild(data, store), tables)
 
-    matches = {revised("track_texts"): data.track_texts}
-    if store.has(MAPPING):
-        matches[MAPPING] = store.read(MAPPING)
-    store.commit({name: invalidate_lost_matches(matches[name], recordings).drop("invalidated") for name in matches})
+    def flagged(matches: DataFrame) -> DataFrame:
+        return invalidate_lost_matches(matches, recordings).drop("invalidated")
+
+    mapping = {MAPPING: flagged(store.read(MAPPING))} if store.has(MAPPING) else {}
+    data.revise(store, "track_texts", flagged(data.track_texts), mapping)
 
     stored = store.read(revised("track_texts")).where(F.col("match_type") != NO_MATCH)
     verdicts = invalidate_lost_matches(stored, recordings).select(

@@ -1,5 +1,6 @@
 """Folder listings and small JSON records on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -7,6 +8,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _describe(entry) -> tuple[str, int, int]:
+    return entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
+
 class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
@@ -37,6 +42,11 @@ class Folder:
         found = (entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
+    def signature(self) -> str:
+        """A digest that changes when the file, or any file of the folder, is added, removed or written anew."""
+        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else ()
+        return hashlib.sha256(repr(sorted(map(_describe, entries))).encode()).hexdigest()
+
     def read_record(self, name: str) -> dict[str, Any]:
         """Read one JSON record."""
         stream = self._files.open(self._child(name))

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonearm.functions.times import sql_time, utc
+from tonearm.functions.times import from_micros, sql_time, utc
 from tonearm.sources import schemas
 from tonearm.sources.dumps import FULL, INCREMENTAL, DumpError, DumpSeries
 from tonearm.sources.formats import Output, in_folders
@@ -21,6 +21,7 @@ from tonearm.sources.store import Store, Writes
 log = logging.getLogger(__name__)
 
 SNAPSHOT, INCREMENTS, REMOVALS = "snapshot", "increments", "removals"
+_INITIAL_UNTIL = "initial listens until"
 
 # A first and a last time, both included. None leaves that end open.
 Period = tuple[datetime | None, datetime | None]
@@ -43,6 +44,7 @@ class ListenTable:
     """Imports dumps exactly once. The rows and the ledger entry of an import are published in one commit.
 
     A table without a full dump may start from `initial` listens, which its first change stores as dump 0.
+    Those of them that arrive later count as part of the table, and are stored by the next change.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, initial: DataFrame | None = None):
@@ -64,16 +66,24 @@ class ListenTable:
     def import_full(self, dumps: DumpSeries, dump_id: int | None = None) -> None:
         """Replace the table, increments included, with the given full dump or else the newest."""
         dump_id = dumps.newest_id(FULL) if dump_id is None else dump_id
-        self._replace(self._rows(dumps, dump_id, FULL), dump_id)
+        self._replace(self._rows(dumps, dump_id, FULL), dump_id, None)
 
-    def _replace(self, rows: DataFrame, dump_id: int, append: Writes | None = None) -> None:
+    def _replace(self, rows: DataFrame, dump_id: int, until: datetime | None, append: Writes | None = None) -> None:
         tables = {SNAPSHOT: _by_month(rows), INCREMENTS: rows.limit(0)}
-        self.store.commit(tables, append, self._recording(dump_id, FULL))
+        self.store.commit(tables, append, {**self._recording(dump_id, FULL), _INITIAL_UNTIL: until})
+
+    def _new_arrivals(self) -> DataFrame | None:
+        until = self.store.properties.get(_INITIAL_UNTIL)
+        if until is None or self._initial is None:
+            return None
+        return _as_stored(self._initial.where(F.col("created") > datetime.fromisoformat(until)), 0)
 
     def store_initial(self) -> None:
-        """Store the initial listens, unless the table has been written before."""
+        """Store those of the initial listens that are not stored yet."""
         if not self.store.version:
-            self._replace(_as_stored(self._initial, 0), 0)
+            self._replace(_as_stored(self._initial, 0), 0, _last_arrival(self._initial))
+        elif (arrivals := self._new_arrivals()) is not None and not arrivals.isEmpty():
+            self.store.commit(None, {SNAPSHOT: _by_month(arrivals)}, {_INITIAL_UNTIL: _last_arrival(arrivals)})
 
     def lacks(self, dump_id: int) -> bool:
         """Whether an increment is newer than the snapshot and has not been imported on top of it."""
@@ -102,7 +112,8 @@ class ListenTable:
 
     def scan(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The listens with `start <= listened_at <= end`. Months outside the bounds are not opened."""
-        return within(self.store.read(SNAPSHOT).unionByName(self.store.read(INCREMENTS)), [(start, end)])
+        rows, arrivals = self.store.read(SNAPSHOT).unionByName(self.store.read(INCREMENTS)), self._new_arrivals()
+        return within(rows if arrivals is None else rows.unionByName(arrivals), [(start, end)])
 
     def _month_folders(self) -> dict[str, datetime]:
         paths = self.store.partitions(SNAPSHOT, len(MONTH_COLUMNS))
@@ -114,11 +125,13 @@ class ListenTable:
 
     def remove(self, mark: Callable[[DataFrame], DataFrame], cause: str) -> None:
         """Take out the rows that `mark` flags as `removed`. Only the months that lose a row are rewritten."""
+        if self.store.version:
+            self.store_initial()
         marked = mark(self.scan() if self.store.version else _as_stored(self._initial, 0))
         gone = materialize(marked.where("removed").groupBy("user_id", "dump_id", *MONTH_COLUMNS).count())
         counts = {REMOVALS: gone.select("user_id", F.lit(cause).alias("cause"), "count")}
         if not self.store.version:
-            self._replace(_unmarked(marked), 0, counts)
+            self._replace(_unmarked(marked), 0, _last_arrival(self._initial), counts)
             return
 
         full_id = next(entry["dump_id"] for entry in reversed(self.ledger) if entry["dump_type"] == FULL)
@@ -144,6 +157,10 @@ def _as_stored(listens: DataFrame, dump_id: int) -> DataFrame:
     return with_month(listens.select(F.lit(dump_id).cast("long").alias("dump_id"), "*"))
 
 
+def _last_arrival(listens: DataFrame) -> datetime:
+    return from_micros(listens.agg(F.unix_micros(F.max("created"))).first()[0] or 0)
+
+
 def _by_month(rows: DataFrame) -> Output:
     return in_folders(rows, *MONTH_COLUMNS, sort_by=["listened_at"])
 

@@ -174,5 +174,5 @@ class Store:
         owner to reclaim while no job is writing.
         """
         tables = [Folder(self.spark, f"{self.root}/{table}") for table in self._current()["tables"]]
-        present = {f"{table.path}/{name}" for table in tables for name in table.names()}
+        present = {f"{table.path}/{name}" for table in tables for name in table.matching("write=*")}
         return sorted(present - self._kept_folders())

@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from tonearm.session import configure
 from tonearm.sources import schemas
+from tonearm.sources.files import Folder
 from tonearm.sources.history_corpus import parse_lines
 from tonearm.sources.listen_dumps import MONTH_COLUMNS
 from tonearm.sources.listen_table import ListenTable, Period, within
-from tonearm.sources.store import Store
+from tonearm.sources.store import Store, Writes
 
 INPUT_FOLDER = "input folder"
 
@@ -25,11 +26,7 @@ def revised(name: str) -> str:
 
 
 def _table(name: str, schema: str) -> property:
-    def read(tables: "Tables") -> DataFrame:
-        stored = tables.published(revised(name))
-        return tables.spark.read.schema(schema).parquet(f"{tables.folder}/{name}.parquet") if stored is None else stored
-
-    return property(read)
+    return property(lambda tables: tables._read(name, schema))
 
 
 class Tables:
@@ -39,7 +36,8 @@ class Tables:
     read instead.
 
     A job that changes an input table leaves its files alone and keeps the new version in its store. From then on
-    that version is the table for whoever names the store, as `out` or in place of the folder.
+    that version is the table for whoever names the store, as `out` or in place of the folder. Rows
+    that reach the files later are added to it.
     """
 
     _plain_listens = _table("listens", schemas.LISTENS)
@@ -65,6 +63,31 @@ class Tables:
         if out:
             self._stores.insert(0, Store(spark, out))
 
+    def _files(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.folder}/{name}.parquet")
+
+    def _plain(self, name: str, schema: str | StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        store = next((store for store in self._stores if store.has(revised(name))), None)
+        if store is None:
+            return self._plain(name, schema)
+        rows, files = store.read(revised(name)), self._files(name)
+        if files.signature() == store.properties[revised(name)] or not files.names():
+            return rows
+        covered = store.read(f"covered_{name}")
+        return rows.unionByName(self._plain(name, schema).join(covered, covered.columns, "left_anti"))
+
+    def revise(self, store: Store, name: str, rows: DataFrame, replace: Writes, append: Writes | None = None) -> None:
+        """Store a new version of an input table whose first column is its key, in one commit with other changes."""
+        keys = getattr(self, name).select(rows.columns[0])
+        if (earlier := self.published(f"covered_{name}")) is not None:
+            keys = keys.union(earlier).distinct()
+        self.link(store)
+        tables = {revised(name): rows, f"covered_{name}": keys, **replace}
+        store.commit(tables, append, {revised(name): self._files(name).signature()})
+
     def published(self, table: str) -> DataFrame | None:
         """The table from the nearest store that has it, if any does."""
         return next((store.read(table) for store in self._stores if store.has(table)), None)
@@ -77,8 +100,10 @@ class Tables:
     @cached_property
     def imported_listens(self) -> ListenTable | None:
         """The listen table, unless listens are still read from the plain files."""
-        tables = (ListenTable(self.spark, f"{store.root}/listens") for store in self._stores)
-        return next((table for table in tables if table.store.version), None)
+        for root in (f"{store.root}/listens" for store in self._stores):
+            if Store(self.spark, root).version:
+                return ListenTable(self.spark, root, self._plain_listens if self._files("listens").names() else None)
+        return None
 
     def listen_table(self, store: Store) -> ListenTable:
         """The table to make changes to: the imported one, or else a new one in the store, from the plain files."""
