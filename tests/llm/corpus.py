@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "x",
     "Two  WORDS ",
     "12 345 ... !?",
-    "İstanbul ΣΟΦΟΣ Straße é ́ a b  c d　 漢字 😀 \x1c \x85 z\x00z",
+    "İstanbul ΣΟΦΟΣ Straße é \u0301 a b  c d\u3000 漢字 😀 \x1c \x85 z\x00z",
     "it's  <|endoftext|>  they'll\n\n  <|startoftext|>'s \r\nend  ",
     "same line\nsame line\n\n\nsame line \n#*$%&|<> same line",
 ]

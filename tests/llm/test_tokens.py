@@ -20,7 +20,7 @@ from tonearm.llm.token_files import Layout, TokenFiles
 
 TEXTS = [*ODD_TEXTS, prose(1, 9000), "y" * 30_000, *(prose(seed, 5 * seed) for seed in range(40))]
 REPEATED = [{"doc_id": 7, "text": "twice over"}] * 2 + [{"doc_id": None, "text": "without an id"}]
-FRAGMENTS = [*" \t\n\r\x1c\x85\xa0 ᠎    　aAzé́.,'1漢Σ", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x1c\x85\xa0 \u180e    \u3000aAzé\u0301.,'1漢Σ", "'s", "  ", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("vocabulary", [WORD_VOCABULARY, BYTE_VOCABULARY, "piece_bpe_32k.model"])

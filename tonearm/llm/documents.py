@@ -10,9 +10,15 @@ from tonearm.sources.scratch import materialize
 IDENTITY_TYPE = "struct<doc_id: bigint, content: bigint>"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet file or folder `<folder>/<name>.parquet`. Opening it configures the session."""
-    return configure(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+class Corpus:
+    """A folder of tables. Opening it configures the session."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = configure(spark), str(folder).rstrip("/")
+
+    def read(self, name: str) -> DataFrame:
+        """The Parquet file or folder `<folder>/<name>.parquet`, with all the columns it has."""
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
 
 def text_or_empty() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.llm.decontamination import find_leaks
-from tonearm.llm.documents import read_table
+from tonearm.llm.documents import Corpus
 from tonearm.llm.language_id import fit_language_model, identify_languages
 from tonearm.llm.line_dedup import dedup_lines
 from tonearm.llm.near_duplicates import near_duplicate_groups
@@ -48,7 +48,7 @@ QUALIFY row_number() OVER (PARTITION BY u.page_id ORDER BY length(r.host || r.pa
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small_input(read_table(spark, folder, "documents"), "doc_id")
+    return spread_small_input(Corpus(spark, folder).read("documents"), "doc_id")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,13 +88,13 @@ def token_counts(spark: SparkSession, folder: str, vocabulary: str = WORD_VOCABU
 
 def url_verdicts(spark: SparkSession, folder: str, rules: tuple[Rule, ...] = URL_RULES) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    return judge_urls(read_table(spark, folder, "pages"), rules)
+    return judge_urls(Corpus(spark, folder).read("pages"), rules)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which ones, and how closely."""
     docs = _documents(spark, folder)
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
+    leaks = find_leaks(docs, Corpus(spark, folder).read("benchmark"))
     found = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
         F.sort_array(F.collect_list("item_id")).alias("items"), F.min("edit_distance").alias("edit_distance")
     )

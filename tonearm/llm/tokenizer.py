@@ -27,7 +27,7 @@ MEMO_ENTRY_BYTES = 120
 # The last byte but one of each white-space character that takes several bytes in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 # Shows up vocabularies that mark the start of a text or have tokens of several words.
-PROBE = "It's one of the best , in the  end, e.g. in a.com: 1 000 000 \n é   漢 字 . . . <s> <|endoftext|> x "
+PROBE = "It's one of the best , in the  end, e.g. in a.com: 1 000 000 \n é \u00a0 漢 字 . . . <s> <|endoftext|> x "
 
 
 class Tokenizer:
