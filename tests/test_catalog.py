@@ -132,7 +132,7 @@ def test_artist_and_album_documents_can_be_refreshed_apart(spark, small_dir, mak
 
 def test_a_rebuild_makes_lost_matches_due_and_its_tables_are_reused(spark, small_dir, make_tables, out, monkeypatch):
     kept = {name: table(small_dir, name) for name in ("artists", "areas", "releases", "release_groups", "track_texts")}
-    folder = make_tables(**kept, recordings=table(small_dir, "recordings")[::2])
+    folder = make_tables(**kept, listens=[], recordings=table(small_dir, "recordings")[::2])
     lost = grouped(rows_of(documents.rebuild_catalog(spark, folder, out).where("invalidated")), "recording_msid")
     stale = grouped(rows_of(mapping_backlog(spark, out).where("reason = 'stale'")), "recording_msid")
     assert lost and set(lost) <= set(stale)

@@ -272,6 +272,9 @@ def test_a_purge_lasts_for_later_jobs_and_rewrites_only_its_months(spark, make_t
     assert stats_ranges(spark, out).where("stats_range = 'all_time'").first().listen_count == 2
     assert jobs.ingest_listens(spark, folder, out).isEmpty()
     assert all("/write=" in path for path in Store(spark, out).retired_folders())
+    files.commit()
+    files.commit()
+    assert files.retired_folders() == [f"{files.root}/{SNAPSHOT}/{january}"]
 
 
 def test_erased_accounts_stay_erased_through_a_stop_and_a_second_run(spark, make_tables, out, monkeypatch):

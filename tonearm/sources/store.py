@@ -27,6 +27,12 @@ def _record_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
+def _write_of(path: str) -> str:
+    """The folder of the write that a path is or lies in."""
+    table, mark, rest = path.rpartition("/write=")
+    return table + mark + rest.partition("/")[0]
+
+
 class Store:
     """A folder of tables that are published together. One job at a time may write to it.
 
@@ -158,10 +164,10 @@ class Store:
 
     def _kept_folders(self) -> set[str]:
         tables = [item for record in self._records(KEPT_VERSIONS) for item in record["tables"].items()]
-        return {f"{self.root}/{table}/{name.partition('/')[0]}" for table, entry in tables for name in entry["folders"]}
+        return {path for table, entry in tables for path in self._paths(table, entry)}
 
     def _remove_own_retired_folders(self) -> None:
-        kept = self._kept_folders()
+        kept = set(map(_write_of, self._kept_folders()))
         for folder in self._written:
             if folder.path not in kept:
                 folder.remove()
@@ -175,4 +181,10 @@ class Store:
         """
         tables = [Folder(self.spark, f"{self.root}/{table}") for table in self._current()["tables"]]
         present = {f"{table.path}/{name}" for table in tables for name in table.matching("write=*")}
-        return sorted(present - self._kept_folders())
+        kept = self._kept_folders()
+        # A write that has lost some partitions is listed by those.
+        for write, depth in {(_write_of(path), path.count("/") - _write_of(path).count("/")) for path in kept}:
+            if depth and write not in kept:
+                partitions = Folder(self.spark, write).matching("/".join(["*=*"] * depth))
+                present = present - {write} | {f"{write}/{name}" for name in partitions}
+        return sorted(present - kept)

@@ -36,8 +36,8 @@ class Tables:
     read instead.
 
     A job that changes an input table leaves its files alone and keeps the new version in its store. From then on
-    that version is the table for whoever names the store, as `out` or in place of the folder. Rows
-    that reach the files later are added to it.
+    that version is the table for whoever names the store, as `out` or in place of the folder. Rows that reach the
+    files later are added to it.
     """
 
     _plain_listens = _table("listens", schemas.LISTENS)
@@ -63,18 +63,21 @@ class Tables:
         if out:
             self._stores.insert(0, Store(spark, out))
 
-    def _files(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.folder}/{name}.parquet")
+    def _has_files(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
 
-    def _plain(self, name: str, schema: str | StructType) -> DataFrame:
+    def _signature(self, name: str) -> str:
+        return Folder(self.spark, f"{self.folder}/{name}.parquet").signature()
+
+    def _plain(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _read(self, name: str, schema: str) -> DataFrame:
         store = next((store for store in self._stores if store.has(revised(name))), None)
         if store is None:
             return self._plain(name, schema)
-        rows, files = store.read(revised(name)), self._files(name)
-        if files.signature() == store.properties[revised(name)] or not files.names():
+        rows = store.read(revised(name))
+        if not self._has_files(name) or self._signature(name) == store.properties[revised(name)]:
             return rows
         covered = store.read(f"covered_{name}")
         return rows.unionByName(self._plain(name, schema).join(covered, covered.columns, "left_anti"))
@@ -86,7 +89,7 @@ class Tables:
             keys = keys.union(earlier).distinct()
         self.link(store)
         tables = {revised(name): rows, f"covered_{name}": keys, **replace}
-        store.commit(tables, append, {revised(name): self._files(name).signature()})
+        store.commit(tables, append, {revised(name): self._signature(name)})
 
     def published(self, table: str) -> DataFrame | None:
         """The table from the nearest store that has it, if any does."""
@@ -102,7 +105,7 @@ class Tables:
         """The listen table, unless listens are still read from the plain files."""
         for root in (f"{store.root}/listens" for store in self._stores):
             if Store(self.spark, root).version:
-                return ListenTable(self.spark, root, self._plain_listens if self._files("listens").names() else None)
+                return ListenTable(self.spark, root, self._plain_listens if self._has_files("listens") else None)
         return None
 
     def listen_table(self, store: Store) -> ListenTable:
