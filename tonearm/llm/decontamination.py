@@ -54,7 +54,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     Texts and items are compared by their runs of letters, marks and digits, in lower case and joined by spaces.
     Null and empty texts and items match nothing, and long ones are searched whole. Repeated rows give one row. Null
-    ids are reported as null.
+    ids are reported as null. Tied items are all reported. An empty table gives no rows, and other columns are ignored.
     """
     leaks = _leaks(docs, benchmark, search)
     return leaks.groupBy("document.doc_id", "item_id").agg(F.min("edit_distance").alias("edit_distance"))

@@ -143,7 +143,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The model is broadcast after a check of its size, and nothing is shuffled. Long texts are read whole. A tie goes
     to the first language by name. A text that is null or has no letter is `und` with score 0, as is every text if
-    the model had nothing to learn from. Null ids and repeated rows are scored like any other.
+    the model had nothing to learn from. Null ids and repeated rows are scored like any other. An empty table gives no
+    rows, and other columns are ignored.
     """
     shared = broadcast(docs.sparkSession, model.weights)
     names = np.array([*model.languages, UNDETERMINED])

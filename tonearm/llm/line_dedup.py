@@ -38,6 +38,7 @@ def dedup_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) -> DataFra
 
     Null and empty texts stay as they are, and so do lines without a letter or digit. Long lines are compared whole.
     Rows with the same id and text are one document, and each gets that document's result. Null ids come first.
+    Of tied lines the one in the earliest place stays. An empty table stays so, and other columns pass through.
     """
     places = surplus_lines(docs, settings).select("place.*")
     edits = places.groupBy("document").agg(F.collect_set("line_no").alias("removed_lines"))

@@ -55,7 +55,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     gives 0. Equal fingerprints are searched once, however many documents share them.
 
     A null or empty text has the fingerprint 0 and links like any other, and a long text is hashed whole. Repeated
-    rows each get the same result. A row without an id links nothing and has no component.
+    rows each get the same result. A row without an id links nothing and has no component. An empty table gives no
+    rows, and other columns are ignored.
     """
     hashed = materialize(_fingerprints(docs, settings.shingle_words))
     distinct = materialize(hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
@@ -66,7 +67,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row of each group of `near_duplicate_groups`, one with the smallest id. Rows without an id go."""
+    """One row of each group of `near_duplicate_groups`, one with the smallest id, with all its columns.
+
+    Of repeated rows one stays, as does one of all null and empty texts. Rows without an id go. An empty table stays so.
+    """
     leaders = near_duplicate_groups(docs, settings).where("doc_id = component_id").select("doc_id")
     kept = join_texts(docs.select(F.struct("*").alias("row"), "doc_id"), leaders, "doc_id", "left_semi")
     return top_k(kept, ["doc_id"], ["row.text"], 1).select("row.*")

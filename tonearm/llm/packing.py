@@ -40,7 +40,7 @@ def cut_into_pieces(
 
     Returns per piece `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and `ids`. A null or
     empty text gives one piece with the end id, and a long one as many full pieces as it takes. Null ids and repeated
-    rows are cut like any other.
+    rows are cut like any other. An empty table gives no pieces, and other columns are ignored.
 
     With a `digest` from lists of ids to longs, a column of that name replaces the ids before they leave the task.
     """
@@ -73,7 +73,8 @@ def into_buckets(pieces: DataFrame) -> DataFrame:
     """Make each piece a sequence: add `sequence_id`, its `offset` there (0) and `bucket`, the log of its length.
 
     Ids run from 0 without gaps by falling length, then `doc_id` and `start`, so each bucket is one range of them.
-    They are assigned in ranges that cut through the buckets, so no task holds a whole bucket.
+    They are assigned in ranges that cut through the buckets, so no task holds a whole bucket. Tied pieces of
+    repeated rows get neighboring ids.
     """
     order = [F.desc("length"), "doc_id", "start", F.xxhash64(*pieces.columns)]
     numbered = number_rows(materialize(pieces), [], order, "sequence_id")

@@ -61,13 +61,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
     boilerplate. Counts are summed in each task first, so a hot host or line is never gathered.
 
     A null or empty text has no words and fails. Long texts are measured whole. Rows without a `host` form one
-    host, and rows without an id are judged like any other.
+    host, and rows without an id are judged like any other. A count equal to its limit passes. An empty table gives
+    no rows, and other columns are ignored.
     """
     return _verdicts(docs, rules, host).select("document.doc_id", "*").drop("document")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
-    """The rows that `judge_quality` keeps, without their boilerplate lines."""
+    """The rows that `judge_quality` keeps, without their boilerplate lines and with all their other columns."""
     kept = _verdicts(docs, rules, host).where("kept").select("document", "removed_lines").distinct()
     return without_lines(docs, kept, identity(host), "inner")
 

@@ -15,6 +15,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = ENCODING_B
     lengths leave the task. Nothing is shuffled.
 
     A null text counts as empty, with no bytes and no tokens. Null ids and repeated rows are counted like any other.
+    An empty table gives no rows, and other columns are ignored.
     """
     tokenizer = broadcast(docs.sparkSession, Tokenizer(vocabulary))
 

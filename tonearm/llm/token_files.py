@@ -60,7 +60,8 @@ class TokenFiles:
         folder that has it is complete.
 
         A null or empty text is stored as the end id alone, and a long text as one list. Null ids come first.
-        Repeated ids are all stored, in the order of their texts. No documents give an empty, readable folder.
+        Repeated ids are all stored, in the order of their texts. An empty table gives an empty, readable folder.
+        Other columns are ignored.
         """
         tokenizer = broadcast(self.spark, Tokenizer(vocabulary))
 

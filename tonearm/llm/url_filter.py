@@ -75,7 +75,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) ->
 
     Where no rule fits, `rule` is null and the verdict is `default`. That includes a url that is null, empty or
     without `://`, whose host and path are empty. Null ids, repeated rows and long urls are judged like any other,
-    and other columns are ignored.
+    and other columns are ignored. An empty table gives no rows. Ties between rules go by `Rule.precedence`.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError("default must be allow or block.")
