@@ -5,6 +5,7 @@ in both, over the geometric mean of their own counts. One ridge regression per l
 in the span of a few landmark passages, which is the Nyström approximation.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tonearm.llm.batches import broadcast, code_points, map_batches, owners
 from tonearm.llm.documents import sample_documents, text_or_empty
-from tonearm.operators.skew import spread
 from tonearm.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,6 +26,8 @@ HASH_BITS = 40
 # An odd number without a pattern, 2**64 over the golden ratio, for hashing n-grams.
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 TEXTS_PER_PRODUCT = 64
+# Every task emits a whole set of normal equations, so their number follows the sample and not the cluster.
+TRAINING_DOCUMENTS_PER_TASK = 400
 # Beside each whole text, passages this short are examples too, so that short texts are told apart well.
 PASSAGE_CHARS = (12, 40, 120)
 
@@ -119,7 +121,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
         return {"entry": np.arange(sums.size), "value": sums.ravel()}
 
     texts = F.explode(F.array("text", *map(_passage, PASSAGE_CHARS)))
-    examples = spread(sample, "doc_id").select("lang", texts.alias("text"))
+    tasks = math.ceil(training.sample_size / TRAINING_DOCUMENTS_PER_TASK)
+    examples = sample.repartition(tasks).select("lang", texts.alias("text"))
     entries = map_batches(examples, normal_equations, "entry int, value double").groupBy("entry").sum("value").toArrow()
     sums = np.zeros((count, count + len(languages)))
     sums.flat[entries[0].to_numpy()] = entries[1].to_numpy()
