@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonearm.operators.ranking import top_k
+from tonearm.operators.skew import lookup
 from tonearm.session import configure
 from tonearm.sources.scratch import materialize
 
@@ -68,13 +68,17 @@ def without_lines(docs: DataFrame, edits: DataFrame, key: Column, how: str = "le
 
 
 def sample_documents(docs: DataFrame, size: int, *strata: str) -> DataFrame:
-    """At most `size` documents, drawn by a hash of their id and in turns from the strata. Null keys are never drawn.
+    """At most `size` documents, drawn by a hash of their id, about equally from the strata. Null keys are never drawn.
 
-    Returns `doc_id`, the strata, a `rank` that orders the draws, and `text`. Only ids are shuffled to choose them.
+    Returns `doc_id`, the strata, `text`, and a `rank`: the place that a hash like the document's is expected to have
+    in its stratum. That needs no sorting of a stratum, and only ids are shuffled to choose the documents.
     """
-    keys, draw = ["doc_id", *strata], [F.xxhash64("doc_id"), "doc_id"]
+    keys = ["doc_id", *strata]
     ids = docs.select(*keys).dropna().distinct()
-    ranked = top_k(ids, strata, draw, size) if strata else ids.withColumn("rank", draw[0])
-    drawn = ranked.orderBy("rank", *keys).limit(size).select(*keys, "rank")
+    sizes = ids.groupBy(*strata).count()
+    sized = lookup(ids, sizes, list(strata), "inner") if strata else ids.withColumn("count", sizes.scalar())
+    share = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    ranked = sized.select(*keys, (share * F.col("count")).alias("rank"))
+    drawn = ranked.where(F.col("rank") < 2 * size).orderBy("rank", *keys).limit(size)
     texts = docs.select(*keys, "text").join(F.broadcast(drawn), keys)
     return materialize(texts.groupBy(*keys, "rank").agg(F.min("text").alias("text")))
