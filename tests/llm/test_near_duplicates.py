@@ -75,5 +75,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id IN (0, 2, 5)").distinct())
 
 
+def test_a_missing_or_shared_id_costs_no_distinct_text(spark):
+    copied, shares_id, nameless = "a " + prose(1, 50), "b " + prose(2, 50), prose(3, 50)
+    rows = [(1, copied), (5, copied), (5, shares_id), (None, copied), (None, nameless), (None, nameless)]
+    docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    components = [{"doc_id": row[0], "component_id": first} for row, first in zip(rows, [1, 1, 5, 1, None, None])]
+    assert_same_rows(near_duplicate_groups(docs).drop("fingerprint"), components)
+    kept = [{"doc_id": 1, "text": copied}, {"doc_id": 5, "text": shares_id}, {"doc_id": None, "text": nameless}]
+    assert_same_rows(drop_near_duplicates(docs).select("doc_id", "text"), kept)
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tonearm.llm.batches import even_slices, map_batches, owners, ranges
 from tonearm.llm.components import connected_components
-from tonearm.llm.documents import join_texts
+from tonearm.llm.documents import IDENTITY_TYPE, identity, join_texts
 from tonearm.llm.hamming import BITS, pigeonhole_cells
 from tonearm.operators.ranking import top_k
+from tonearm.operators.rows import first_by
 from tonearm.operators.skew import lookup
 from tonearm.session import ship_with_tasks
 from tonearm.sources.scratch import materialize
@@ -55,33 +56,41 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     gives 0. Equal fingerprints are searched once, however many documents share them.
 
     A null or empty text has the fingerprint 0 and links like any other, and a long text is hashed whole. Repeated
-    rows each get the same result. A row without an id links nothing and has no component. An empty table gives no
-    rows, and other columns are ignored.
+    rows each get the same result. Only fingerprints link, so different texts under one id stay apart. A row without
+    an id links like any other, and `component_id` is null if its whole group has none. An empty table gives no rows,
+    and other columns are ignored.
     """
-    hashed = materialize(_fingerprints(docs, settings.shingle_words))
-    distinct = materialize(hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(_links(distinct, settings))
-    groups = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
-    component = F.when(F.col("doc_id").isNotNull(), F.col("root"))
-    return lookup(hashed, groups, "fingerprint").select("doc_id", "fingerprint", component.alias("component_id"))
+    members = materialize(_grouped(docs, settings).select("document.doc_id", "fingerprint", "group"))
+    firsts = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return lookup(members, firsts, "group").drop("group")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row of each group of `near_duplicate_groups`, one with the smallest id, with all its columns.
+    """Exactly one row of each group of `near_duplicate_groups`, one with the smallest id, with all its columns.
 
-    Of repeated rows one stays, as does one of all null and empty texts. Rows without an id go. An empty table stays so.
+    Of repeated rows one stays, as does one of all null and empty texts. Null ids come last, and a tie between texts
+    under one id goes by their hashes. An empty table stays so.
     """
-    leaders = near_duplicate_groups(docs, settings).where("doc_id = component_id").select("doc_id")
-    kept = join_texts(docs.select(F.struct("*").alias("row"), "doc_id"), leaders, "doc_id", "left_semi")
-    return top_k(kept, ["doc_id"], ["row.text"], 1).select("row.*")
+    order = [F.isnull("document.doc_id"), "document"]
+    leaders = first_by(_grouped(docs, settings).drop("fingerprint"), ["group"], order).drop("group")
+    kept = join_texts(docs.select(F.struct("*").alias("row"), identity()), leaders, "document", "left_semi")
+    return top_k(kept, ["document"], ["document"], 1).select("row.*")
+
+
+def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
+    """Each row's `document`, its `fingerprint` and its `group`, the smallest fingerprint that it reaches."""
+    hashed = materialize(_fingerprints(docs, settings.shingle_words))
+    roots = connected_components(_links(materialize(hashed.select("fingerprint").distinct()), settings))
+    linked = hashed.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return linked.select("document", "fingerprint", F.coalesce("root", "fingerprint").alias("group"))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def hash_texts(batch: pa.RecordBatch) -> dict:
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
-        return {"doc_id": batch["doc_id"], "fingerprint": [_simhash(text, shingle_words) for text in texts]}
+        return {"document": batch["document"], "fingerprint": [_simhash(text, shingle_words) for text in texts]}
 
-    return map_batches(docs.select("doc_id", "text"), hash_texts, "doc_id long, fingerprint long")
+    return map_batches(docs.select(identity(), "text"), hash_texts, f"document {IDENTITY_TYPE}, fingerprint long")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -96,20 +105,20 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _links(distinct: DataFrame, settings: SimHash) -> DataFrame:
-    """Links that connect the same nodes as all close pairs do, but at most one for each member of a cell."""
+    """Links that connect the same fingerprints as all close pairs do, but at most one for each member of a cell."""
     pivots = np.random.default_rng(HASH_SEED).integers(1 << BITS, size=settings.pivots, dtype=np.uint64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
             for part in even_slices(sizes * sizes, PAIRS_AT_ONCE):
-                fingerprints, nodes = (field.to_numpy() for field in batch["members"][part].flatten().flatten())
-                pairs = close_pairs(fingerprints.view(np.uint64), owners(sizes[part]), pivots, settings.max_distance)
+                nodes = batch["members"][part].flatten().to_numpy()
+                pairs = close_pairs(nodes.view(np.uint64), owners(sizes[part]), pivots, settings.max_distance)
                 roots = nodes[_roots(len(nodes), *pairs)]
                 yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
     cells = pigeonhole_cells(distinct, settings.max_distance, settings.cell_size)
-    members = cells.groupBy("cell").agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+    members = cells.groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
     return members.where(F.size("members") > 1).select("members").mapInArrow(search, "node long, root long")
 
 
