@@ -92,6 +92,18 @@ def test_long_baskets_are_scored_exactly_without_pairing_them_whole(spark, heavy
     assert_same_rows(scored, [pair for pair in expected if pair["score"] > 10])
 
 
+def test_a_giant_basket_of_widely_held_items_is_only_looked_up(spark):
+    giant = [{"owner": 0, "item": item} for item in range(60)]
+    others = [{"owner": owner + item // 4 * 2, "item": item} for owner in (1, 2) for item in range(60)]
+    members = literal_table(spark, "owner int, item int", giant + others)
+    members = members.selectExpr("*", "0 AS basket", "2D AS amount", "0 AS credit")
+    rule = PairRule(cap=5, threshold=10, basket_size=3)
+    assert_same_rows(cooccurrence.set_aside(members, rule).where("owner = 0").drop("cost"), giant)
+    pairs = [(a, b) for a, b in combinations(range(60), 2) if a // 4 == b // 4]
+    expected = [{"item0": a, "item1": b, "score": 15.0, "owner_count": 3} for a, b in pairs]
+    assert_same_rows(score_pairs(members, rule), expected)
+
+
 def test_history_shards_survive_a_stop_and_do_not_change_the_result(spark, data_dir, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(cooccurrence, "merge_contributions", stop)

@@ -4,9 +4,10 @@ A table of members has the columns `owner`, `basket`, `item`, `amount` and `cred
 twice the product of their amounts to their items' pair. An owner adds at most a cap to a pair, and only pairs
 above a threshold are wanted.
 
-Baskets up to a fixed size are paired directly, which is linear in the input. Longer ones are not: because of the
-cap, a pair needs several owners to pass, so almost all pairs of a long basket can be ruled out unseen. The result
-is exact.
+Baskets up to a fixed size are paired directly, which is linear in the input. Longer ones go through a prefix filter
+on each item's owners (Chaudhuri, Ganti and Kaushik, ICDE 2006). Because of the cap, a pair needs several owners to
+pass. So each item is set aside for one owner fewer than that, those with the longest baskets, and is only looked up
+there for the pairs that other owners have brought within reach. The result is exact.
 """
 
 from dataclasses import dataclass
@@ -14,11 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.rows import union_all
+from tonearm.operators.ranking import top_k
 from tonearm.operators.skew import lookup, spread, with_group_totals
 from tonearm.sources.scratch import materialize
 
 _BASKET = ["owner", "basket"]
+_HOLDING = ["owner", "item"]
 _PAIR = ["item0", "item1"]
 _MEMBER = "struct(item, amount, credit)"
 
@@ -58,11 +60,10 @@ def partial_contributions(members: DataFrame, rule: PairRule) -> tuple[DataFrame
 def merge_contributions(contributions: DataFrame, long_members: DataFrame, rule: PairRule) -> DataFrame:
     """Add what long baskets give to the pairs that can still pass, then sum over owners and apply the threshold."""
     if not long_members.isEmpty():
-        contributions = materialize(contributions)
-        holders = materialize(long_members.groupBy("item").agg(F.count_distinct("owner").alias("holders")))
-        common = long_members.join(holders.where(F.col("holders") >= rule.owners_needed), "item", "left_semi")
-        parts = [contributions, _pair_in_tiles(common, rule), _top_up(contributions, long_members, holders, rule)]
-        contributions = _capped(union_all(parts), rule)
+        aside = set_aside(long_members, rule)
+        tiled = _pair_in_tiles(long_members.join(aside, _HOLDING, "left_anti"), rule)
+        so_far = materialize(_capped(contributions.unionByName(tiled), rule))
+        contributions = _capped(so_far.unionByName(_top_up(so_far, long_members, aside, rule)), rule)
     return (
         contributions.groupBy(*_PAIR)
         .agg(F.sum("weight").alias("score"), F.count("*").alias("owner_count"))
@@ -70,6 +71,14 @@ def merge_contributions(contributions: DataFrame, long_members: DataFrame, rule:
     )
 
 
+def set_aside(long_members: DataFrame, rule: PairRule) -> DataFrame:
+    """Per `item`, the costliest owners, too few to lift a pair by themselves. No two owners have the same `cost`."""
+    longest = long_members.groupBy(*_BASKET).count().groupBy("owner").agg(F.max("count").alias("longest"))
+    holdings = lookup(long_members.select(*_HOLDING).distinct(), longest, "owner", "inner")
+    costed = holdings.select(*_HOLDING, F.struct("longest", "owner").alias("cost"))
+    return materialize(top_k(costed, ["item"], [F.desc("cost")], rule.owners_needed - 1).drop("rank"))
+
+
 def _weighed(member_pairs: DataFrame, rule: PairRule) -> DataFrame:
     return member_pairs.where(rule.condition).selectExpr(
         "owner",
@@ -90,7 +99,7 @@ def _capped(weights: DataFrame, rule: PairRule) -> DataFrame:
 
 
 def _pair_in_tiles(members: DataFrame, rule: PairRule) -> DataFrame:
-    """Pair the items that enough owners hold in long baskets to pass on those alone, in tiles of bounded size."""
+    """Pair what is left of the long baskets, in tiles of bounded size."""
     sized = with_group_totals(members, _BASKET, ["item"], {"size": F.lit(1)})
     tiles = (
         sized.withColumn("tiles", F.ceil(F.col("size") / rule.basket_size))
@@ -103,17 +112,21 @@ def _pair_in_tiles(members: DataFrame, rule: PairRule) -> DataFrame:
     return _pair_lists(spread(tiles, *meeting).join(spread(mirrored, *meeting), meeting), rule)
 
 
-def _top_up(contributions: DataFrame, long_members: DataFrame, holders: DataFrame, rule: PairRule) -> DataFrame:
-    """Look up the remaining pairs in long baskets: those that short baskets have brought within reach."""
+def _top_up(contributions: DataFrame, long_members: DataFrame, aside: DataFrame, rule: PairRule) -> DataFrame:
+    """What the holdings that were set aside add to the pairs within reach.
+
+    An item is set aside for all its owners from some cost on. So the item for which that cost is lower, the `lead`,
+    is set aside for every owner who has the pair and was not asked yet.
+    """
+    unasked = aside.groupBy("item").agg(F.count("*"), F.min("cost"))
     within_reach = (
         contributions.groupBy(*_PAIR)
         .agg(F.sum("weight").alias("score"))
-        .join(holders.toDF("item0", "holders0"), "item0")
-        .join(holders.toDF("item1", "holders1"), "item1")
-        .withColumn("holders", F.least("holders0", "holders1"))
-        .where(f"holders < {rule.owners_needed} AND score + holders * {rule.cap} > {rule.threshold}")
-        .selectExpr("if(holders0 = holders, item0, item1) AS rarer", "if(holders0 = holders, item1, item0) AS other")
+        .transform(lookup, unasked.toDF("item0", "owners0", "cost0"), "item0", "inner")
+        .transform(lookup, unasked.toDF("item1", "owners1", "cost1"), "item1", "inner")
+        .where(f"score + least(owners0, owners1) * {rule.cap} > {rule.threshold}")
+        .selectExpr("if(cost0 <= cost1, item0, item1) AS lead", "if(cost0 <= cost1, item1, item0) AS other")
     )
-    with_rarer = within_reach.join(long_members.selectExpr(*_BASKET, "item AS rarer", f"{_MEMBER} AS a"), "rarer")
+    leads = long_members.join(aside, _HOLDING, "left_semi").selectExpr(*_BASKET, "item AS lead", f"{_MEMBER} AS a")
     others = long_members.selectExpr(*_BASKET, "item AS other", f"{_MEMBER} AS b")
-    return _weighed(with_rarer.join(others, [*_BASKET, "other"]), rule)
+    return _weighed(within_reach.join(leads, "lead").join(others, [*_BASKET, "other"]), rule)
