@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.catalog_fields import credited_ids, track_recordings, voted_tags
 from tonearm.operators.ranking import top_k
 from tonearm.operators.rows import labeled, union_all
-from tonearm.operators.skew import lookup, spread
+from tonearm.operators.skew import lookup, spread, with_keys_in
 from tonearm.sources.scratch import materialize
 
 POPULAR_TAG_USES = 10_000
@@ -82,13 +82,17 @@ def tag_usage(tables: Mapping[str, DataFrame], popular_above: int = POPULAR_TAG_
     )
 
 
-def tag_cooccurrence(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every two tags that share an entity, scored 2 per shared entity.
+def tag_cooccurrence(tables: Mapping[str, DataFrame], among: DataFrame | None = None) -> DataFrame:
+    """Every two tags that share an entity, scored 2 per shared entity. With `among`, only its `tag`s take part.
 
     The pairs are the result here, so none can be skipped. Entities with equal tags are paired once, and a long
     tag list is dealt out to several tasks in strips.
     """
     tag_sets = _tag_sets(tables).groupBy("tags").count().where("size(tags) > 1")
+    if among is not None:
+        members = tag_sets.selectExpr("sha2(to_json(tags), 256) AS set_id", "count", "explode(tags) AS tag")
+        narrowed = with_keys_in(members, among, "tag").groupBy("set_id", "count")
+        tag_sets = narrowed.agg(F.sort_array(F.collect_list("tag")).alias("tags")).where("size(tags) > 1")
     strips = tag_sets.selectExpr("*", f"explode(sequence(1, size(tags) - 1, {TAGS_PER_STRIP})) AS first")
     return (
         spread(strips, "tags", "first")
@@ -100,8 +104,14 @@ def tag_cooccurrence(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def related_tags(pairs: DataFrame, usage: DataFrame, min_score: int = 5, size: int = 50) -> DataFrame:
-    """Each tag's closest tags, leaving out those too popular to say anything."""
+def related_tags(tables: Mapping[str, DataFrame], min_score: int = 5, size: int = 50) -> DataFrame:
+    """Each tag's closest tags, leaving out those too popular to say anything.
+
+    Tags on too few entities to reach `min_score`, which fill the longest lists, are never paired.
+    """
+    usage = materialize(tag_usage(tables))
+    uses = sum(F.col(f"{entity}_uses") for entity in tables)
+    pairs = tag_cooccurrence(tables, among=usage.where(2 * uses >= min_score))
     both_ways = pairs.where(F.col("score") >= min_score).selectExpr(
         "stack(2, tag0, tag1, tag1, tag0) AS (tag, related_tag)", "score"
     )

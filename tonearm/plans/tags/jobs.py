@@ -44,5 +44,4 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's 50 most related tags, leaving out the overly common ones."""
-    tables = _tagged_tables(Datasets(spark, data_dir))
-    return tags.related_tags(tags.tag_cooccurrence(tables), tags.tag_usage(tables))
+    return tags.related_tags(_tagged_tables(Datasets(spark, data_dir)))
