@@ -6,8 +6,9 @@ import random
 from tests.support import assert_same_rows, defined, grouped, only, rows_of, stop, table
 from tonearm.functions.times import utc
 from tonearm.operators.catalog import canonical, colors
+from tonearm.operators.matching.fuzzy import FuzzyMatcher
 from tonearm.plans.catalog import documents, jobs
-from tonearm.plans.matching.jobs import exact_match, mapping_backlog
+from tonearm.plans.matching.jobs import exact_match, fuzzy_match, mapping_backlog, update_mapping
 from tonearm.plans.tags import jobs as tag_jobs
 from tonearm.sources.store import Store
 from tonearm.sources.tables import literal_table
@@ -140,6 +141,19 @@ def test_a_rebuild_makes_lost_matches_due_and_its_tables_are_reused(spark, small
     assert not exact_match(spark, out).isEmpty()
 
 
+def test_the_published_matcher_is_reused_and_follows_the_catalog(spark, small_dir, make_tables, out, monkeypatch):
+    matches, mapping = rows_of(fuzzy_match(spark, small_dir)), rows_of(update_mapping(spark, small_dir))
+    documents.rebuild_catalog(spark, small_dir, out)
+    with monkeypatch.context() as patch:
+        patch.setattr(FuzzyMatcher, "build", stop)
+        assert_same_rows(fuzzy_match(spark, out), matches)
+        assert_same_rows(update_mapping(spark, out), mapping)
+
+    jobs.canonical_recordings(spark, make_tables(recordings=[], releases=[], release_groups=[]), out)
+    assert len(grouped(matches, "match_type")) > 1
+    assert set(grouped(rows_of(fuzzy_match(spark, out)), "match_type")) == {"no_match"}
+
+
 def test_popular_tags_keep_their_own_list_but_are_on_no_other(spark, make_tables):
     def tagged(*tags: str) -> dict:
         return {"tags": [{"tag": tag, "votes": 1} for tag in tags]}

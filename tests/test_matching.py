@@ -129,14 +129,14 @@ def test_unrelated_artists_never_change_a_match(spark, others):
     )
     text = spark.sql("VALUES ('t', 'Silvar Harbxrs', 'Midnight Trein', '')")
     text = text.toDF("recording_msid", "artist_name", "track_name", "release_name")
-    (row,) = rows_of(FuzzyMatcher(index).match(match_attempts(text)))
+    (row,) = rows_of(FuzzyMatcher.build(index).match(match_attempts(text)))
     assert (row["match_type"], row["distance"], row["recording_mbid"]) == ("med_quality", 3, "0")
 
 
-@pytest.mark.parametrize("small_block", [0, 1000])
-def test_every_name_within_five_edits_is_found_in_blocks_of_any_size(spark, small_block):
+@pytest.mark.parametrize("small_block, letters", [(0, "abcé "), (1000, "abcé "), (0, "bcdefghijklmnop_9漢😀 ")])
+def test_every_name_within_five_edits_is_found_in_blocks_of_any_size(spark, small_block, letters):
     chance = random.Random(3)
-    known = {"".join(chance.choices("abcé ", k=chance.randrange(30))) for _ in range(150)} | {"", "a"}
+    known = {"".join(chance.choices(letters, k=chance.randrange(30))) for _ in range(150)} | {"", "a"}
 
     def misspelled(name: str) -> str:
         for _ in range(chance.randrange(7)):
@@ -146,7 +146,7 @@ def test_every_name_within_five_edits_is_found_in_blocks_of_any_size(spark, smal
 
     asked = {misspelled(name) for name in sorted(known) * 2}
     frames = [literal_table(spark, "name string", [{"name": name} for name in side]) for side in (known, asked)]
-    index = NameIndex(frames[0].selectExpr("name", "1L AS block", "'any' AS kind"), small_block)
+    index = NameIndex.build(frames[0].selectExpr("name", "1L AS block", "'any' AS kind"), small_block)
     found = index.near(frames[1].toDF("asked"), "asked", "any", F.expr("1L"), "known")
     distances = {(one, other): names.edits(one, other) for one in asked for other in known}
     assert set(distances.values()) >= set(range(6))

@@ -5,6 +5,9 @@ goes on to the names that the catalog pairs with what it found, and ends with th
 spelling within `MAX_EDITS` in each field is found, whatever the size of the catalog.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +28,16 @@ def _block(kind: str, *keys: Column | str) -> Column:
     return F.xxhash64(F.lit(kind), *keys)
 
 
+@dataclass(frozen=True)
 class FuzzyMatcher:
     """Searchable forms of the rows of a lookup index. Build it once and use it for any number of batches."""
 
-    def __init__(self, lookup_index: DataFrame, cautious: bool = False):
+    candidates: DataFrame
+    names: NameIndex
+
+    @classmethod
+    def build(cls, lookup_index: DataFrame, cautious: bool = False) -> Self:
+        """Index the full and shortened names of every row, in scratch tables."""
         forms = name_forms("artist_credit_name", "recording_name", "release_name", cautious)
         spelled = (
             lookup_index.withColumns(forms)
@@ -40,7 +49,7 @@ class FuzzyMatcher:
         )
         # Any number of versions may shorten to one spelling. One of them stands for it, unshortened if possible.
         shortenings = F.expr("int(artist <> full_artist) + int(title <> full_title)")
-        self._candidates = materialize(
+        candidates = materialize(
             first_by(spelled, ["title", "artist", "full_release"], [shortenings, "release_rank", "recording_mbid"])
         )
         artist_leads, title_leads = F.lit(False), F.lit(True)
@@ -55,10 +64,10 @@ class FuzzyMatcher:
             F.struct(F.lit(kind).alias("kind"), _block(kind, *keys).alias("block"), F.expr(name).alias("name"))
             for kind, keys, name in blocks
         ]
-        self._names = NameIndex(self._candidates.select(F.inline(F.array(*entries))).dropna())
+        return cls(candidates, NameIndex.build(candidates.select(F.inline(F.array(*entries))).dropna()))
 
     def _near(self, asked: DataFrame, name: str, kind: str, keys: list[str], found: str) -> DataFrame:
-        return self._names.near(asked, name, kind, _block(kind, *keys), found)
+        return self.names.near(asked, name, kind, _block(kind, *keys), found)
 
     def _find_candidates(self, spellings: DataFrame) -> DataFrame:
         songs = spellings.selectExpr(
@@ -81,13 +90,13 @@ class FuzzyMatcher:
         editions = self._near(
             asked.where("release_name <> ''"), "release_name", "releases_of_song", song, "full_release"
         )
-        with_release = editions.join(self._candidates.where("with_release"), [*song, "full_release"])
-        without = asked.where("release_name = ''").join(self._candidates.where("NOT with_release"), song)
+        with_release = editions.join(self.candidates.where("with_release"), [*song, "full_release"])
+        without = asked.where("release_name = ''").join(self.candidates.where("NOT with_release"), song)
         return with_release.unionByName(without)
 
     def explain(self, attempts: DataFrame) -> DataFrame:
         """Every attempt with its best candidate, the distance in each field and the grade; nulls where it failed."""
-        attempts = materialize(attempts.fillna({"release_name": ""}))
+        attempts = materialize(attempts).fillna({"release_name": ""})
 
         def edits(asked: str, known: str) -> str:
             return f"nullif(levenshtein({asked}, {known}, {MAX_EDITS}), -1)"

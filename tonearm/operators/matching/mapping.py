@@ -64,11 +64,14 @@ def exact_match(texts: DataFrame, lookup_index: DataFrame) -> DataFrame:
 
 
 class Matcher:
-    """The whole cascade over one lookup index: exact with the release, exact without, then fuzzy for what is left."""
+    """The whole cascade over one lookup index: exact with the release, exact without, then fuzzy for what is left.
 
-    def __init__(self, lookup_index: DataFrame):
+    The `fuzzy` matcher is built unless one for the same catalog is given.
+    """
+
+    def __init__(self, lookup_index: DataFrame, fuzzy: FuzzyMatcher | None = None):
         self.lookup_index = materialize(lookup_index)
-        self.fuzzy = FuzzyMatcher(self.lookup_index)
+        self.fuzzy = fuzzy or FuzzyMatcher.build(self.lookup_index)
 
     def match(self, texts: DataFrame) -> DataFrame:
         """One row per text with the `stage` that decided it, exact or fuzzy, its `match_type` and the ids found."""

@@ -3,12 +3,17 @@
 Names are kept in blocks, such as the titles of one artist. In a small block, every name is compared. In a large one,
 a name is cut into one piece more than `MAX_EDITS`, one of which must survive the edits at nearly the same place, so
 an equi-join on pieces finds it (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). Both ways find exactly the same
-names: all those within `MAX_EDITS`.
+names: all those within `MAX_EDITS`. Most names that meet by chance are told apart by their letters alone, before any
+edit distance is worked out.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.operators.rows import evaluate_once
 from tonearm.sources.scratch import materialize
 
 MAX_EDITS = 5
@@ -26,19 +31,37 @@ def _piece(name: str, shift: str = "0") -> str:
     return f"if(is_cut, xxhash64(block, size, piece_no, {letters}), block) AS piece"
 
 
+def _letters(name: str) -> Column:
+    """A bit for the first and one for the second character of each of 32 classes. An edit clears one bit at most."""
+
+    def add(bits: Column, char: Column) -> Column:
+        first = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char).bitwiseAND(31))
+        return bits.bitwiseOR(first).bitwiseOR(F.shiftleft(bits.bitwiseAND(first), 32))
+
+    return F.aggregate(F.array_remove(F.split(name, ""), ""), F.lit(0).cast("long"), add)
+
+
+@dataclass(frozen=True)
 class NameIndex:
-    """An index of a table with a `name`, a long `block`, and a `kind` that tells families of blocks apart."""
+    """Two stored tables: the blocks whose names are cut, and every name under each of its pieces."""
+
+    cut_blocks: DataFrame
+    pieces: DataFrame
 
-    def __init__(self, names: DataFrame, small_block: int = SMALL_BLOCK):
+    @classmethod
+    def build(cls, names: DataFrame, small_block: int = SMALL_BLOCK) -> Self:
+        """Index a table with a `name`, a long `block`, and a `kind` that tells families of blocks apart."""
         names = materialize(names.distinct())
         sizes = names.groupBy("block").count()
-        self._cut_blocks = materialize(sizes.where(F.col("count") > small_block).selectExpr("block", "true AS is_cut"))
-        self._pieces = materialize(
-            names.join(self._cut_blocks, "block", "left")
+        cut_blocks = materialize(sizes.where(F.col("count") > small_block).selectExpr("block", "true AS is_cut"))
+        pieces = materialize(
+            evaluate_once(names, known_letters=_letters("name"))
+            .join(cut_blocks, "block", "left")
             .selectExpr("*", "length(name) AS size")
             .selectExpr("*", _PIECE_NUMBERS)
-            .selectExpr("kind", "name", _piece("name"))
+            .selectExpr("kind", "name", "known_letters", _piece("name"))
         )
+        return cls(cut_blocks, pieces)
 
     def near(self, asked: DataFrame, name: str, kind: str, block: Column, found: str) -> DataFrame:
         """Join rows without repeats to the names of their block within `MAX_EDITS` of `name`, as column `found`."""
@@ -47,18 +70,19 @@ class NameIndex:
         shifts = f"sequence(greatest(-piece_no, {surplus} - {slack}), least(piece_no, {surplus} + {slack}))"
         sizes = f"sequence(greatest(length({name}) - leeway, 0), length({name}) + leeway)"
         probes = (
-            asked.withColumn("block", block)
-            .join(self._cut_blocks, "block", "left")
+            evaluate_once(asked, block=block, letters=_letters(name))
+            .join(self.cut_blocks, "block", "left")
             .selectExpr("*", f"if(is_cut, {MAX_EDITS}, 0) AS leeway")
             .selectExpr("*", f"explode({sizes}) AS size")
             .selectExpr("*", _PIECE_NUMBERS)
             .selectExpr("*", f"explode(if({_HAS_PIECES}, {shifts}, array(0))) AS shift")
-            .selectExpr(*asked.columns, _piece(name, "shift"))
+            .selectExpr(*asked.columns, "letters", _piece(name, "shift"))
         )
-        known = self._pieces.where(F.col("kind") == kind).selectExpr("piece", f"name AS {found}")
+        known = self.pieces.where(F.col("kind") == kind).selectExpr("piece", "known_letters", f"name AS {found}")
+        fewest_edits = "greatest(bit_count(letters & ~known_letters), bit_count(known_letters & ~letters))"
         return (
             probes.join(known, "piece")
-            .where(f"levenshtein({name}, {found}, {MAX_EDITS}) >= 0")
+            .where(f"{fewest_edits} <= {MAX_EDITS} AND levenshtein({name}, {found}, {MAX_EDITS}) >= 0")
             .select(*asked.columns, found)
             .distinct()
         )

@@ -12,7 +12,7 @@ from tonearm.operators.catalog import canonical, documents
 from tonearm.operators.matching.fuzzy import NO_MATCH
 from tonearm.operators.matching.mapping import invalidate_lost_matches
 from tonearm.operators.rows import labeled, union_all, upsert
-from tonearm.plans.datasets import CANONICAL_RECORDINGS, CANONICAL_RELEASES, RECORDING_REDIRECTS, Datasets
+from tonearm.plans.datasets import CANONICAL_RELEASES, RECORDING_REDIRECTS, Datasets, with_matcher
 from tonearm.plans.matching.mapping_store import MAPPING
 from tonearm.session import map_together
 from tonearm.sources.scratch import materialize
@@ -145,15 +145,16 @@ def refresh_artist_album_documents(
 def rebuild_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the canonical tables and all documents, then flag the stored matches whose recording is gone.
 
-    The three canonical tables are one commit. The documents, and later jobs on `out`, read them from there.
+    The three canonical tables and the fuzzy matcher's index are one commit. The documents, and later jobs on `out`,
+    read them from there.
     """
     fresh, store = Datasets(spark, data_dir, afresh=True), Store(spark, out)
     fresh.released_recordings = materialize(fresh.released_recordings)
     store.commit(
         replace={
             CANONICAL_RELEASES: canonical.canonical_releases(fresh.releases, fresh.ranked_releases),
-            CANONICAL_RECORDINGS: fresh.lookup_index,
             RECORDING_REDIRECTS: fresh.recording_redirects,
+            **with_matcher(fresh.lookup_index),
         }
     )
     data = Datasets(spark, data_dir, store.root)

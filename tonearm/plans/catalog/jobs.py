@@ -9,7 +9,14 @@ from tonearm.operators.actions import requested_ids
 from tonearm.operators.catalog import canonical, colors, dimensions, resolution
 from tonearm.operators.rows import labeled
 from tonearm.operators.social.feedback import current_feedback
-from tonearm.plans.datasets import CANONICAL_RECORDINGS, CANONICAL_RELEASES, SEED, Datasets
+from tonearm.plans.datasets import (
+    CANONICAL_RECORDINGS,
+    CANONICAL_RELEASES,
+    MATCHER_TABLES,
+    SEED,
+    Datasets,
+    with_matcher,
+)
 from tonearm.session import map_together
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
@@ -76,8 +83,13 @@ def canonical_releases(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def canonical_recordings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the matcher's index: the preferred recording and release for every normalized artist and title."""
-    return Store(spark, out).publish(CANONICAL_RECORDINGS, Datasets(spark, data_dir, afresh=True).lookup_index)
+    """Publish the matcher's index: the preferred recording and release for every normalized artist and title.
+
+    A fuzzy matcher that `rebuild_catalog` has left in `out` is renewed in the same commit, so the two never disagree.
+    """
+    index, store = Datasets(spark, data_dir, afresh=True).lookup_index, Store(spark, out)
+    store.commit(replace=with_matcher(index) if store.has(MATCHER_TABLES[0]) else {CANONICAL_RECORDINGS: index})
+    return store.read(CANONICAL_RECORDINGS)
 
 
 def canonical_recording_redirects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tonearm.functions.times import utc
 from tonearm.operators import popularity, tags
 from tonearm.operators.catalog import canonical, countries, dimensions
+from tonearm.operators.matching.fuzzy import FuzzyMatcher
+from tonearm.operators.matching.near_names import NameIndex
 from tonearm.operators.similarity import users
 from tonearm.operators.social.feedback import current_feedback
 from tonearm.operators.social.follows import current_follows
 from tonearm.operators.stats.ranges import StatsRange, calendar_year, latest_listen, named_ranges, window_start
+from tonearm.sources.scratch import materialize
 from tonearm.sources.tables import Tables
 
 # Jobs never read the clock or draw unseeded, so a rerun gives the same rows. These are their defaults for the moment
@@ -26,13 +29,22 @@ CANONICAL_RELEASES = "canonical_releases"
 CANONICAL_RECORDINGS = "canonical_recordings"
 RECORDING_REDIRECTS = "canonical_recording_redirects"
 SIMILAR_USERS = "similar_users"
+MATCHER_TABLES = ("matcher_candidates", "matcher_cut_blocks", "matcher_name_pieces")
+
+
+def with_matcher(lookup_index: DataFrame) -> dict[str, DataFrame]:
+    """The canonical recordings and the tables of their fuzzy matcher, to be committed together."""
+    index = materialize(lookup_index)
+    matcher = FuzzyMatcher.build(index)
+    tables = matcher.candidates, matcher.names.cut_blocks, matcher.names.pieces
+    return {CANONICAL_RECORDINGS: index, **dict(zip(MATCHER_TABLES, tables))}
 
 
 class Datasets(Tables):
     """Derives each table when it is first used. Assign to an attribute to use another copy instead.
 
-    The costly ones, the canonical tables and users' neighbors, are read as published where the folder or `out` has
-    them. The jobs that publish those ask for them `afresh`.
+    The costly ones, the canonical tables, the fuzzy matcher and users' neighbors, are read as published where the
+    folder or `out` has them. The jobs that publish those ask for them `afresh`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, out: str | None = None, afresh: bool = False):
@@ -92,6 +104,11 @@ class Datasets(Tables):
             return stored
         return canonical.lookup_index(self.released_recordings, with_release=[False, True])
 
+    @cached_property
+    def published_matcher(self) -> FuzzyMatcher | None:
+        tables = None if self._afresh else self.published_beside(CANONICAL_RECORDINGS, MATCHER_TABLES)
+        return tables and FuzzyMatcher(tables[0], NameIndex(*tables[1:]))
+
     @cached_property
     def recording_redirects(self) -> DataFrame:
         if (stored := self._reusable(RECORDING_REDIRECTS)) is not None:

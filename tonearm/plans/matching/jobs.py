@@ -43,23 +43,34 @@ def match_attempts(spark: SparkSession, data_dir: str, now: datetime = NOW, caut
     return attempts.match_attempts(_backlog(Datasets(spark, data_dir), now), cautious)
 
 
+def _fuzzy_inputs(data: Datasets, now: datetime, cautious: bool) -> list:
+    """The matcher and the attempts of the due texts. Neither needs the other, so they are made side by side."""
+    published = None if cautious else data.published_matcher
+    return run_together(
+        data.spark,
+        lambda: published or FuzzyMatcher.build(data.lookup_index, cautious),
+        lambda: materialize(attempts.match_attempts(_backlog(data, now), cautious)),
+    )
+
+
 def fuzzy_match(spark: SparkSession, data_dir: str, now: datetime = NOW, cautious: bool = False) -> DataFrame:
     """Link due texts to catalog recordings despite typos and decorations, graded by edit distance."""
-    matcher = FuzzyMatcher(Datasets(spark, data_dir).lookup_index, cautious)
-    return matcher.match(match_attempts(spark, data_dir, now, cautious))
+    matcher, due = _fuzzy_inputs(Datasets(spark, data_dir), now, cautious)
+    return matcher.match(due)
 
 
 def explain_fuzzy_match(spark: SparkSession, data_dir: str, now: datetime = NOW, cautious: bool = False) -> DataFrame:
     """Why `fuzzy_match` decides as it does: every attempt with its best candidate and the distance in each field."""
-    matcher = FuzzyMatcher(Datasets(spark, data_dir).lookup_index, cautious)
-    return matcher.explain(match_attempts(spark, data_dir, now, cautious))
+    matcher, due = _fuzzy_inputs(Datasets(spark, data_dir), now, cautious)
+    return matcher.explain(due)
 
 
 def match_all_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every submitted text afresh, using release names too, and show where that differs from the stored match."""
     data = Datasets(spark, data_dir)
     stored = data.track_texts.selectExpr("recording_msid", "recording_mbid AS stored_mbid")
-    matched = mapping.Matcher(data.lookup_index).match(data.track_texts).join(stored, "recording_msid")
+    matcher = mapping.Matcher(data.lookup_index, data.published_matcher)
+    matched = matcher.match(data.track_texts).join(stored, "recording_msid")
     return matched.withColumn("differs", F.expr("NOT recording_mbid <=> stored_mbid"))
 
 

@@ -36,7 +36,7 @@ class MappingStore:
     def __init__(self, data: Datasets, out: str | None = None, texts: Callable[[], DataFrame] | None = None):
         self.data, self.store = data, Store(data.spark, out)
         self.texts = texts or (lambda: data.track_texts)
-        self.matcher = mapping.Matcher(data.song_index)
+        self.matcher = mapping.Matcher(data.song_index, data.published_matcher)
 
     def tried(self, only: DataFrame | None = None) -> DataFrame:
         """The current mapping of every text that has been tried here, or of the `recording_msid`s in `only`."""

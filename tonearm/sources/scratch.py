@@ -4,6 +4,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tonearm.sources.files import Folder
 
 _SCOPE_PROPERTY = "tonearm.scratch"
 _application_folders: dict[tuple[str, str], str] = {}
+_scratch_tables: WeakSet[DataFrame] = WeakSet()
 _lock = threading.Lock()
 
 
@@ -66,8 +68,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, for results that several later steps read.
 
     This cuts the lineage like a checkpoint, and also gives those steps column pruning and a true size to plan
-    joins with.
+    joins with. A table that this function returned is not written again.
     """
+    if rows in _scratch_tables:
+        return rows
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_tables.add(stored := rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return stored

@@ -95,6 +95,11 @@ class Tables:
         """The table from the nearest store that has it, if any does."""
         return next((store.read(table) for store in self._stores if store.has(table)), None)
 
+    def published_beside(self, table: str, others: Sequence[str]) -> list[DataFrame] | None:
+        """Tables derived from a `published` one, if the very store that it comes from has them all."""
+        store = next((store for store in self._stores if store.has(table)), None)
+        return list(map(store.read, others)) if store and all(map(store.has, others)) else None
+
     def link(self, store: Store) -> None:
         """Record where a store's other tables are, so that jobs can be given the store in place of the folder."""
         if store.root != self._named.root and store.properties.get(INPUT_FOLDER) != self._named.root:
