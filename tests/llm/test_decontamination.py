@@ -76,6 +76,13 @@ def test_odd_rows_and_several_blocks(spark):
     assert find_leaks(docs.limit(0), items).isEmpty() and find_leaks(docs, items.limit(0)).isEmpty()
 
 
+def test_edited_copies_are_found_when_every_item_is_very_long(spark):
+    items = [prose(seed, 2000) for seed in range(3)]
+    copies = [with_edits(item, len(item) // 11, seed) for seed, item in enumerate(items)]
+    found = find_leaks(documents(spark, [*copies, prose(9, 2000)]), benchmark(spark, enumerate(items)))
+    assert_same_rows(found.drop("edit_distance"), [{"doc_id": number, "item_id": number} for number in range(3)])
+
+
 def test_long_lines_of_an_item_can_count_by_themselves(spark):
     items = with_long_lines(benchmark(spark, [(7, f"{prose(1, 10)}\n{prose(2, 9)}")]))
     found = find_leaks(documents(spark, [prose(1, 10), prose(2, 9)]), items)

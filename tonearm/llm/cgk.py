@@ -26,6 +26,8 @@ STEP_BITS = 22
 STEP_MASK = (1 << STEP_BITS) - 1
 
 TRIALS = 1000
+# Trials take time by the square of their length, so they are at most this many windows long.
+TRIAL_WINDOWS = 8
 MAX_REPETITIONS = 2000
 COLLISIONS_AT_ONCE = 1 << 20
 
@@ -150,8 +152,9 @@ class WindowIndex:
         places = ranges(self.bounds[:-1], counts)
         # In prose, about one symbol in ten agrees by chance. This lets one window in 100,000 collide by chance.
         samples = 5 + math.ceil(math.log10(len(places)))
-        edits = math.ceil(edit_share * shortest)
-        walks = walks_for_recall(shortest, self.window, self.stride, samples, edits, recall)
+        # An item is found as soon as a stretch of it is, so walks that suffice for a stretch suffice for the whole.
+        tried = min(shortest, TRIAL_WINDOWS * self.window)
+        walks = walks_for_recall(tried, self.window, self.stride, samples, math.ceil(edit_share * tried), recall)
         # Overlapping windows often fail together, so longer items get twice the chances that the shortest needs.
         wanted = np.repeat(2 * len(walks) * counts.min() / counts, counts)
         windows = cut_windows(np.concatenate(items), places, self.window)
