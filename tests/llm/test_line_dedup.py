@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import permutations
 
 import pyarrow as pa
@@ -25,10 +26,13 @@ def without_surplus(texts: list[str | None]) -> list[str | None]:
         for line_no, line in enumerate(own):
             firsts.setdefault(plain.wording(line), (doc_id, line_no))
     wordings = {place: wording for wording, place in firsts.items() if wording}
-    prints = {place: plain.simhash(set(wording.split())) for place, wording in wordings.items()}
+    triples = {place: Counter(zip(text, text[1:], text[2:])) for place, text in wordings.items()}
 
     def linked(a, b) -> bool:
-        return (prints[a] ^ prints[b]).bit_count() <= 3 and is_similar(wordings[a], wordings[b])
+        # An edit spoils at most three triples, so counting them rules out no similar pair.
+        longer = max(len(wordings[a]), len(wordings[b]))
+        possible = (triples[a] & triples[b]).total() >= longer - 2 - 3 * (longer // 5)
+        return possible and is_similar(wordings[a], wordings[b])
 
     keepers = set(plain.smallest_reachable(wordings, linked).values())
     return [
@@ -55,6 +59,25 @@ def test_result_equals_brute_force(spark, tmp_path):
     assert only(rows[-1:], "text", "n_lines", "n_removed") == [{"text": "", "n_lines": 1, "n_removed": 1}]
 
 
+def test_recall_by_edit_similarity_alone(spark):
+    def reworded(text: str, seed: int) -> str:
+        words = text.split()
+        for at in random.Random(seed).sample(range(len(words)), max(1, len(words) // 8)):
+            words[at] = prose(10_000 * seed + at, 1)
+        return " ".join(words)
+
+    bases = [prose(seed, words) for seed, words in enumerate([2, 4, 8, 12, 30, 60] * 20)]
+    pairs = [(text, reworded(text, seed)) for seed, text in enumerate(bases[:60], 1)]
+    pairs += [(text, with_edits(text, 1 + len(text) // 25, seed)) for seed, text in enumerate(bases[60:])]
+    unspaced = [prose(seed, 3 + seed, "".join(map(chr, range(0x4E00, 0x5000)))).replace(" ", "") for seed in range(20)]
+    pairs += [(text, with_edits(text, 2, seed)) for seed, text in enumerate(unspaced)]
+    texts = [text for pair in pairs for text in pair]
+
+    expected = {doc_id for doc_id, text in enumerate(without_surplus(texts)) if not text}
+    found = {row["doc_id"] for row in rows_of(dedup_lines(documents(spark, texts))) if not row["text"]}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 110
+
+
 def test_long_lines_repeated_rows_null_ids_and_other_columns(spark):
     long = prose(1, 12_000)
     given = [(1, long), (2, f"own\n{with_edits(long, 2, 0)}"), (3, "a\na\nb"), (3, "a\na\nb"), (None, "B.")]

@@ -1,11 +1,15 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. All of it runs as DataFrame functions.
 
 A line's *wording* is its runs of letters, marks and digits, in lower case and joined by spaces. Two wordings are linked
-if the SimHashes of their words are close and their edit similarity is high. A *place* is a document and a line number;
-a wording goes by the first place that has it.
+if their edit similarity is high. They are compared if the SimHashes of their words are close, or if they share some
+*anchors*: those of their character n-grams that have the smallest hashes. One changed word can move a SimHash far, but
+it spares most anchors. A *place* is a document and a line number; a wording goes by the first place that has it.
 """
 
+import json
 from dataclasses import dataclass
+from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +25,32 @@ SIGN_BIT = -(1 << 63)
 CHUNK_CHARS = (24, 96, 384, 3072)
 
 
+class Anchors(NamedTuple):
+    """Two wordings, the longer of `min_chars` or more, meet if they have `shared` of their `count` anchors alike."""
+
+    min_chars: int
+    gram_chars: int
+    count: int
+    shared: int
+
+
+# By rising length. Longer wordings need longer n-grams, or unrelated ones would meet.
+ANCHORS = (Anchors(0, 2, 8, 3), Anchors(16, 4, 10, 3), Anchors(40, 8, 12, 2), Anchors(80, 12, 12, 2))
+
+
 @dataclass(frozen=True)
 class FuzzyLines:
-    """Wordings link within `max_distance` bits if 1 - edits / longer length is at least `min_similarity`.
+    """Wordings link if 1 - edits / longer length is at least `min_similarity`.
 
+    All pairs within `max_distance` bits are compared, and all that meet by the `anchors` for their length. A pair
+    with edits so dense that few n-grams survive can be missed; more or shorter anchors find more of those.
     The `cell_size` changes only the speed.
     """
 
     max_distance: int = 3
     min_similarity: float = 0.8
     cell_size: int = 512
+    anchors: tuple[Anchors, ...] = ANCHORS
 
 
 def dedup_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -47,11 +67,11 @@ def dedup_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) -> DataFra
 
 def surplus_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) -> DataFrame:
     """The `place` of every line but the first, by `doc_id` and line number, of each connected group of wordings."""
-    lines = materialize(_hashed_lines(docs))
+    lines = materialize(_hashed_lines(docs, settings))
     keys = ["fingerprint", "wording_hash"]
     wordings = materialize(lines.groupBy(*keys).agg(F.min("place").alias("node"), F.count("*").alias("copies")))
     repeats = lines.join(wordings.where("copies > 1"), keys).where("place != node")
-    return repeats.select("place").union(_variants(docs, wordings, settings))
+    return repeats.select("place").union(_variants(docs, wordings, _anchor_prints(lines, settings), settings))
 
 
 def simhash(hashes: Column) -> Column:
@@ -88,7 +108,7 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
 
     def judge(sizes: Column) -> Column:
         longer = F.array_max(sizes)
-        allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
+        allowed = _allowed_edits(longer, min_similarity)
 
         def settled_by_parts(chars: Column) -> Column:
             count = F.ceil(longer / chars)
@@ -113,24 +133,91 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     return F.exists(F.array(F.array(F.length(left), F.length(right))), judge)
 
 
+def _allowed_edits(longer: Column, min_similarity: float) -> Column:
+    return F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
+
+
+def _of_like_length(pairs: DataFrame, settings: FuzzyLines) -> DataFrame:
+    one, other = F.col("node.chars"), F.col("other.chars")
+    return pairs.where(F.abs(one - other) <= _allowed_edits(F.greatest(one, other), settings.min_similarity))
+
+
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _hashed_lines(docs: DataFrame, settings: FuzzyLines) -> DataFrame:
     texts = docs.select(identity(), "text")
     lines = texts.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = evaluate_once(lines, hashes=F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashed = evaluate_once(
+        evaluate_once(lines, words=_words(F.col("line"))),
+        hashes=F.transform("words", lambda word: F.xxhash64(word)),
+        # With four bytes to each character, an n-gram is cut out without counting from the start.
+        points=F.encode(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")), "UTF-32"),
+    )
     # Each word votes once, or the commonest words of a language would give all its long lines the same bits.
     worded = hashed.where(F.size("hashes") > 0).withColumn("votes", F.array_distinct("hashes"))
     return worded.select(
-        F.struct("document", "line_no").alias("place"),
+        # The wording's length goes along, to rule pairs out before their texts are joined.
+        F.struct("document", "line_no", (F.shiftright(F.length("points"), 2) - 2).alias("chars")).alias("place"),
         simhash(F.col("votes")).alias("fingerprint"),
         F.xxhash64("hashes").alias("wording_hash"),
+        _anchors(F.col("points"), settings).alias("anchors"),
     )
 
 
-def _variants(docs: DataFrame, wordings: DataFrame, settings: FuzzyLines) -> DataFrame:
+def _anchors(points: Column, settings: FuzzyLines) -> Column:
+    """A padded wording's anchors for each size class that it, or a longer one like it, can be in; else null."""
+    size = F.shiftright(F.length(points), 2)
+
+    def of_class(own: Anchors, following: Anchors | None) -> Column:
+        starts = F.sequence(F.lit(1), 4 * F.greatest(size - own.gram_chars, F.lit(0)) + 1, F.lit(4))
+
+        def hashed(text: Column) -> Column:
+            return F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, 4 * own.gram_chars)))
+
+        # Passing the bytes through a lambda has them copied once instead of for every n-gram.
+        grams = F.transform(F.array(points), hashed)[0]
+        fits = size - 2 >= own.min_chars * settings.min_similarity - 1e-6
+        if following:
+            fits &= size - 2 < following.min_chars
+        return F.when(fits, F.slice(F.array_distinct(F.sort_array(grams)), 1, own.count))
+
+    return F.array(*map(of_class, settings.anchors, [*settings.anchors[1:], None]))
+
+
+def _anchor_prints(lines: DataFrame, settings: FuzzyLines) -> DataFrame:
+    """More values of `fingerprint` by `wording_hash`: one for each set of enough anchors that another wording has."""
+
+    def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(materialize(keys).hint("shuffle_hash"), keys.columns, "left_semi")
+
+    def prints(number: int, own: Anchors) -> Column:
+        # The choices among the first few anchors come first, so a shorter list takes a prefix of them.
+        choices = sorted(combinations(range(own.count), own.shared), key=max)
+        counts = F.lit([sum(max(choice) < size for choice in choices) for size in range(own.count + 1)])
+        listed = F.from_json(F.lit(json.dumps(choices)), "array<array<int>>")
+        hashes = F.transform(
+            F.slice(listed, 1, F.get(counts, F.size("anchors"))),
+            lambda choice: F.xxhash64(*(F.get("anchors", choice[at]) for at in range(own.shared))),
+        )
+        return F.when(F.col("size_class") == number, hashes)
+
+    classes = lines.select("wording_hash", F.posexplode("anchors").alias("size_class", "anchors"))
+    singles = classes.select("wording_hash", "size_class", F.explode("anchors").alias("anchor"))
+    # Most anchors belong to one wording only, and are left out before they multiply.
+    owners = singles.groupBy("anchor").agg((F.min("wording_hash") != F.max("wording_hash")).alias("several"))
+    useful = among(singles, owners.where("several").select("anchor")).groupBy("wording_hash", "size_class")
+    lists = materialize(useful.agg(F.sort_array(F.collect_set("anchor")).alias("anchors")))
+    every = F.coalesce(*(prints(number, own) for number, own in enumerate(settings.anchors)))
+    printed = lists.select("wording_hash", F.explode(every).alias("fingerprint"))
+    met = printed.groupBy("fingerprint").agg(F.count("*").alias("size"), F.bit_xor("wording_hash").alias("members"))
+    # Of the fingerprints that bring the same wordings together, one is enough.
+    needed = met.where("size > 1").groupBy("members").agg(F.min("fingerprint").alias("fingerprint"))
+    return among(printed, needed.select("fingerprint"))
+
+
+def _variants(docs: DataFrame, wordings: DataFrame, anchor_prints: DataFrame, settings: FuzzyLines) -> DataFrame:
     """The wordings that are connected to an earlier one.
 
     Pairing up a large family of variants would take quadratic time. So a few likely links per wording are checked
@@ -144,16 +231,22 @@ def _variants(docs: DataFrame, wordings: DataFrame, settings: FuzzyLines) -> Dat
     shared = fingerprints.where("count > 1").select("fingerprint", F.col("fingerprint").alias("cell"))
     cells = materialize(cells.alias("a").join(cells.alias("b"), has_neighbor, "left_semi").unionByName(shared))
 
-    suspects = _with_wording(docs, wordings.join(cells, "fingerprint", "left_semi"))
-    likely = _verified(_likely_pairs(suspects, cells, settings), suspects, settings)
+    close = wordings.join(cells, "fingerprint", "left_semi").select("fingerprint", "node")
+    named = anchor_prints.join(wordings.select("wording_hash", "node"), "wording_hash")
+    anchored = materialize(named.select("fingerprint", "node"))
+    suspects = materialize(close.union(anchored))
+    cells = materialize(cells.union(anchored.select("fingerprint", F.col("fingerprint").alias("cell")).distinct()))
+
+    texts = _with_wording(docs, suspects.select("node").distinct())
+    likely = _verified(_likely_pairs(suspects, cells, settings), texts, settings)
     grouped = materialize(_regrouped(suspects.select("fingerprint", "node", F.col("node").alias("group")), likely))
-    others = _verified(_pairs_across_groups(grouped, cells, settings), suspects, settings)
-    return _regrouped(grouped, others.select("group", "other_group")).where("node != group").select("node")
+    others = _verified(_pairs_across_groups(grouped, cells, settings), texts, settings)
+    return _regrouped(grouped, others.select("group", "other_group")).where("node != group").select("node").distinct()
 
 
 def _with_wording(docs: DataFrame, wordings: DataFrame) -> DataFrame:
     """Fetch the text of each wording from its first place."""
-    wanted = wordings.groupBy("node.document").agg(F.collect_list(F.struct("fingerprint", "node")).alias("wanted"))
+    wanted = wordings.groupBy("node.document").agg(F.collect_list(F.struct("node")).alias("wanted"))
     texts = join_texts(docs.select(identity(), "text"), wanted, "document", "inner")
 
     def fetch(entry: Column) -> Column:
@@ -174,7 +267,8 @@ def _likely_pairs(suspects: DataFrame, cells: DataFrame, settings: FuzzyLines) -
 
     in_cells = cells.join(firsts, "fingerprint").groupBy("cell").agg(members.alias("members"))
     across = in_cells.select(F.inline(F.transform("members", with_first_close)))
-    return suspects.join(firsts, "fingerprint").select("node", "other").union(across).where("node != other").distinct()
+    pairs = suspects.join(firsts, "fingerprint").select("node", "other").union(across).where("node != other")
+    return _of_like_length(pairs, settings).distinct()
 
 
 def _pairs_across_groups(grouped: DataFrame, cells: DataFrame, settings: FuzzyLines) -> DataFrame:
@@ -184,12 +278,12 @@ def _pairs_across_groups(grouped: DataFrame, cells: DataFrame, settings: FuzzyLi
     close = bit_distance(F.col("fingerprint"), F.col("other_fingerprint")) <= settings.max_distance
     met = members.join(members.withColumnsRenamed(renamed), "cell").where(close & F.expr("group > other_group"))
     one_side = met.drop("cell").distinct().join(grouped, ["fingerprint", "group"])
-    return one_side.join(grouped.withColumnsRenamed(renamed), ["other_fingerprint", "other_group"])
+    pairs = one_side.join(grouped.withColumnsRenamed(renamed), ["other_fingerprint", "other_group"])
+    return _of_like_length(pairs, settings).select("node", "other", "group", "other_group").distinct()
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, settings: FuzzyLines) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, settings: FuzzyLines) -> DataFrame:
     """The pairs of `node` and `other` whose wordings are similar."""
-    texts = suspects.select("node", "wording")
     # The last join is on the later wording, so the checks against a family's first one spread over all tasks.
     both = pairs.join(texts.toDF("other", "other_wording"), "other").join(texts, "node")
     similar = are_similar(F.col("wording"), F.col("other_wording"), settings.min_similarity)
