@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, write_documents
@@ -67,6 +68,12 @@ def test_pieces_are_the_binary_digits_of_each_document(spark, tmp_path):
             assert (piece["doc_tokens"], piece["offset"], 1 << piece["bucket"]) == (len(ids), 0, piece["length"])
 
 
+def test_checksums_are_taken_from_the_packed_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "pack_documents", lambda *given: pack_documents(*given).withColumn("ids", F.lit([5, 6])))
+    pieces = rows_of(jobs.packed_sequences(spark, write_documents(tmp_path, ["some words"])))
+    assert {piece["ids_crc32"] for piece in pieces} == {plain.crc32([5, 6])}
+
+
 def test_packing_keeps_the_ids_of_repeated_rows_and_null_ids(spark):
     packed = rows_of(pack_documents(documents(spark, REPEATED), WORD_VOCABULARY, 9, 2).orderBy("sequence_id"))
     twice, without = (plain.encoder(WORD_VOCABULARY)(row["text"]) for row in REPEATED[1:])

@@ -8,7 +8,7 @@ from tonearm.llm.documents import Corpus
 from tonearm.llm.language_id import fit_language_model, identify_languages
 from tonearm.llm.line_dedup import dedup_lines
 from tonearm.llm.near_duplicates import near_duplicate_groups
-from tonearm.llm.packing import cut_into_pieces, into_buckets
+from tonearm.llm.packing import pack_documents
 from tonearm.llm.quality import judge_quality
 from tonearm.llm.secret_scan import PATTERNS, RANDOM, find_secrets, fit_randomness_model, labelled_samples
 from tonearm.llm.token_counts import count_tokens
@@ -72,13 +72,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
     """Which piece of which document each training sequence is, with a checksum of its ids."""
-    return sequence_manifest(_documents(spark, folder), vocabulary)
+    return training_sequences(_documents(spark, folder), vocabulary).drop("ids")
 
 
-def sequence_manifest(docs: DataFrame, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
-    """The packed sequences of some documents, with `ids_crc32` in place of the ids."""
-    pieces = cut_into_pieces(docs, vocabulary, END_ID, digest=ids_crc32)
-    return into_buckets(pieces.selectExpr("doc_id", "start", "length", "digest AS ids_crc32", "doc_tokens"))
+def training_sequences(docs: DataFrame, vocabulary: str = WORD_VOCABULARY) -> DataFrame:
+    """The packed sequences of some documents, with their `ids` and the checksum `ids_crc32` of those."""
+    return pack_documents(docs, vocabulary, END_ID).withColumn("ids_crc32", F.arrow_udf(ids_crc32, "long")("ids"))
 
 
 def token_counts(spark: SparkSession, folder: str, vocabulary: str = WORD_VOCABULARY, limit: int = 2048) -> DataFrame:

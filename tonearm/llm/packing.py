@@ -4,8 +4,6 @@ A document of 5,000 ids becomes sequences of 4,096, 512, 256, 128 and 8. Sequenc
 which batches are drawn. No sequence crosses documents, and none needs padding.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,20 +27,12 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, max_length: in
     return into_buckets(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
-def cut_into_pieces(
-    docs: DataFrame,
-    vocabulary: str,
-    end_id: int,
-    max_length: int = 4096,
-    digest: Callable[[pa.Array], pa.Array] | None = None,
-) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, vocabulary: str, end_id: int, max_length: int = 4096) -> DataFrame:
     """Encode each text, append `end_id`, and cut the ids into pieces of `max_length` and then by their binary digits.
 
     Returns per piece `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and `ids`. A null or
     empty text gives one piece with the end id, and a long one as many full pieces as it takes. Null ids and repeated
     rows are cut like any other. An empty table gives no pieces, and other columns are ignored.
-
-    With a `digest` from lists of ids to longs, a column of that name replaces the ids before they leave the task.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two.")
@@ -56,17 +46,15 @@ def cut_into_pieces(
         counts[:, 1:] %= 2
         rows, lengths = owners(counts.sum(axis=1)), np.repeat(np.tile(powers, len(sizes)), counts.ravel())
         cuts = bounds_of(lengths)
-        lists = pa.ListArray.from_arrays(cuts, ids)
         return {
             "doc_id": batch["doc_id"].take(rows),
             "start": cuts[:-1] - bounds[rows],
             "length": lengths,
             "doc_tokens": sizes[rows],
-            **({"digest": digest(lists)} if digest else {"ids": lists}),
+            "ids": pa.ListArray.from_arrays(cuts, ids),
         }
 
-    schema = f"{_PLACE}, digest long" if digest else f"{_PLACE}, ids array<int>"
-    return map_batches(docs.select("doc_id", "text"), cut, schema, ENCODING_BATCH_BYTES)
+    return map_batches(docs.select("doc_id", "text"), cut, f"{_PLACE}, ids array<int>", ENCODING_BATCH_BYTES)
 
 
 def into_buckets(pieces: DataFrame) -> DataFrame:
