@@ -52,6 +52,14 @@ def test_lines_are_counted_by_distinct_documents_of_one_host(spark):
     assert found == [([0], 9, True), ([2, 4], 18, True), ([0], 9, False), *[([], 0, True)] * 8]
 
 
+def test_widely_shared_lines_are_boilerplate_on_a_hot_host(spark):
+    # Both lines are in well under a hundredth of the host's documents.
+    last_lines = [BANNER] * 11 + ["A saying that a few pages quote"] * 10 + [""] * 2000
+    rows = [{"text": f"{prose(seed, 20)}\n{line}", "source": "hot"} for seed, line in enumerate(last_lines)]
+    stripped = judge_quality(documents(spark, rows)).where("removed_words > 0").select("doc_id", "removed_lines")
+    assert_same_rows(stripped, [{"doc_id": doc_id, "removed_lines": [1]} for doc_id in range(11)])
+
+
 def test_kept_rows_lose_their_boilerplate_and_nothing_else(spark):
     ids = [0, 1, 2, 2, None]
     rows = [{"doc_id": doc_id, "text": f"{prose(seed, 20)}\n{BANNER}\n--"} for seed, doc_id in enumerate(ids)]

@@ -36,8 +36,9 @@ class QualityRules:
 
     A text fails by itself with fewer than `min_words` words, or with more than `max_repeat_percent` of them in
     repeated windows. A line is boilerplate on a host where it is in more than `max_line_documents` documents and in
-    more than `max_line_share` of them. A document is depleted if boilerplate is more than `max_removed_share` of its
-    words or leaves it fewer than `min_words`.
+    more than `max_line_share` of them, and on a host of any size where it is in more than `any_host_line_documents`.
+    A document is depleted if boilerplate is more than `max_removed_share` of its words or leaves it fewer than
+    `min_words`.
     """
 
     min_words: int = 10
@@ -45,6 +46,7 @@ class QualityRules:
     max_line_documents: int = 4
     max_line_share: float = 0.01
     max_removed_share: float = 0.6
+    any_host_line_documents: int = 10
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -80,8 +82,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
 
     host_sizes = profiles.groupBy("host").agg(F.count_distinct("document.content").alias("host_documents"))
     counts = lines.groupBy("host", "line_hash").agg(F.count_distinct("document.content").alias("documents"))
-    common = lookup(counts.where(F.col("documents") > rules.max_line_documents), host_sizes, "host", "inner")
-    boilerplate = common.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+    on_any_host = F.col("documents") > rules.any_host_line_documents
+    frequent = counts.where(on_any_host | (F.col("documents") > rules.max_line_documents))
+    common = lookup(frequent, host_sizes, "host", "inner")
+    boilerplate = common.where(on_any_host | (F.col("documents") > rules.max_line_share * F.col("host_documents")))
     removed = (
         lines.join(materialize(boilerplate.select("host", "line_hash")), ["host", "line_hash"], "left_semi")
         .distinct()
