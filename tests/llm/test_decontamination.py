@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_edits
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_edits, write_documents
 from tests.support import assert_same_rows, rows_of, table
 from tonearm.llm import cgk, jobs
 from tonearm.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, nearest_stretch, with_long_lines
@@ -65,6 +67,15 @@ def test_the_job_flags_the_documents_that_hold_an_item(spark, small_dir):
     assert all(row["contaminated"] == bool(row["item_ids"]) for row in rows)
 
 
+def test_short_items_are_matched_as_whole_words_and_listed_apart(spark, tmp_path):
+    items = ["Who wrote Emma?", "法国的首都是哪里？", "x" * 19, "y" * 20, "who", "?", None]
+    pq.write_table(pa.table({"item_id": range(len(items)), "text": items}), tmp_path / "benchmark.parquet")
+    texts = ["Quiz: WHO wrote\nEmma", "who wrote Emmanuel", "请问法国的首都是哪里呢", f"{items[2]} {items[3]}", "x" * 20, None]
+    rows = rows_of(jobs.benchmark_leaks(spark, write_documents(tmp_path, texts)).orderBy("doc_id"))
+    assert [row["short_item_ids"] for row in rows] == [[0, 4], [4], [1], [2], [], []]
+    assert [(row["doc_id"], row["item_ids"]) for row in rows if row["contaminated"]] == [(3, [3])]
+
+
 def test_odd_rows_and_several_blocks(spark):
     first, second = prose(1, 30), prose(2, 2000)
     items = benchmark(spark, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "same line")])

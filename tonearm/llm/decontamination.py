@@ -4,6 +4,7 @@ The items are indexed by CGK signatures and broadcast. Each task hashes the wind
 item-sized stretch around every collision by exact edit distance. The corpus is only scanned, never shuffled.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,11 @@ ship_with_tasks(__name__)
 SIZE_CLASSES = (36, 72)
 # Small enough for the state of all windows of a batch to stay in the processor's cache.
 SCAN_BYTES = 384 << 10
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces, so a word may end at any of their characters.
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff"
+    "\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 @dataclass(frozen=True)
@@ -32,8 +38,9 @@ class LeakSearch:
     """A leak is a stretch of text that is at most `max_edit_share` of an item's length in edits away from it.
 
     Exact copies are always found. Of copies with all those edits, scattered at random, the share `target_recall` is
-    found for the shortest items, and more for longer ones. Items under `min_item_chars` occur by chance and prove
-    no leak. Windows grow with the items up to `max_window`; beyond that, walks rarely recover from the edits.
+    found for the shortest items, and more for longer ones. Items under `min_item_chars` can occur by chance, so
+    `find_short_items` reports them apart. Windows grow with the items up to `max_window`; beyond that, walks rarely
+    recover from the edits.
 
     Items are indexed in blocks of at most `block_chars`, or one item, and each block takes one pass over the corpus.
     """
@@ -60,6 +67,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     return leaks.groupBy("document.doc_id", "item_id").agg(F.min("edit_distance").alias("edit_distance"))
 
 
+def find_short_items(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """One row per `doc_id` and `item_id` too short for `find_leaks` that it holds exactly, as whole words.
+
+    In scripts without spaces, every character counts as a word. All else is as for `find_leaks`. The documents are
+    not read unless there is such an item.
+    """
+    return _leaks(docs, benchmark, search, _ShortItems).select("document.doc_id", "item_id").distinct()
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows in whose text `find_leaks` finds nothing."""
     return without_documents(docs, _leaks(docs, benchmark, search))
@@ -105,6 +121,9 @@ class _ItemBlock:
             index = WindowIndex(indexed, search.max_edit_share, search.target_recall, search.max_window)
             self.classes.append((index, [(items[member].item_id, as_string(wordings[member])) for member in members]))
 
+    def __bool__(self) -> bool:
+        return bool(self.classes)
+
     def leaks(self, texts: pa.Array) -> dict[tuple[int, object], int]:
         """The edit distance by number of the text and id of the item."""
         points, bounds = folded(texts)
@@ -121,12 +140,47 @@ class _ItemBlock:
         return distances
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+class _ShortItems:
+    """The items that `_ItemBlock` leaves out, in a trie of their words. Ids stand under the key None."""
+
+    def __init__(self, items: list[Row], search: LeakSearch):
+        points, bounds = folded(pa.array([item.text for item in items], pa.large_string()))
+        self.trie = {}
+        for item, wording in zip(items, np.split(points, bounds[1:-1])):
+            if 0 < len(wording) - 1 < search.min_item_chars:
+                node = self.trie
+                for word in self._words(wording):
+                    node = node.setdefault(word, {})
+                node.setdefault(None, []).append(item.item_id)
+
+    def __bool__(self) -> bool:
+        return bool(self.trie)
+
+    @staticmethod
+    def _words(wording: np.ndarray) -> list[str]:
+        return UNSPACED.sub(r" \g<0> ", as_string(wording)).split()
+
+    def leaks(self, texts: pa.Array) -> dict[tuple[int, object], int]:
+        """An edit distance of 0 by number of the text and id of the item."""
+        points, bounds = folded(texts)
+        distances = {}
+        for row, words in enumerate(map(self._words, np.split(points, bounds[1:-1]))):
+            for at in [start for start, word in enumerate(words) if word in self.trie]:
+                node = self.trie
+                while at < len(words) and (node := node.get(words[at])):
+                    distances.update({(row, item_id): 0 for item_id in node.get(None, ())})
+                    at += 1
+        return distances
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, index_type: type = _ItemBlock) -> DataFrame:
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"document {IDENTITY_TYPE}, item_id {id_type}, edit_distance int"
 
     def leaks_of(items: list[Row]) -> DataFrame:
-        block = broadcast(docs.sparkSession, _ItemBlock(items, search))
+        if not (index := index_type(items, search)):
+            return docs.sparkSession.createDataFrame([], schema).limit(0)
+        block = broadcast(docs.sparkSession, index)
 
         def scan(batch: pa.RecordBatch) -> dict:
             distances = block.value.leaks(batch["text"])

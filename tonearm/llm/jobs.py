@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonearm.llm.decontamination import find_leaks
+from tonearm.llm.decontamination import find_leaks, find_short_items
 from tonearm.llm.documents import Corpus
 from tonearm.llm.language_id import fit_language_model, identify_languages
 from tonearm.llm.line_dedup import dedup_lines
@@ -91,18 +91,25 @@ def url_verdicts(spark: SparkSession, folder: str, rules: tuple[Rule, ...] = URL
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, which ones, and how closely."""
-    docs = _documents(spark, folder)
-    leaks = find_leaks(docs, Corpus(spark, folder).read("benchmark"))
+    """For each document, whether it holds benchmark items, which ones, and how closely.
+
+    Items short enough to occur by chance are listed apart, in `short_item_ids`, and do not make it `contaminated`.
+    """
+    docs, benchmark = _documents(spark, folder), Corpus(spark, folder).read("benchmark")
+    leaks = find_leaks(docs, benchmark)
     found = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
         F.sort_array(F.collect_list("item_id")).alias("items"), F.min("edit_distance").alias("edit_distance")
     )
-    return lookup(docs.select("doc_id"), found, F.col("doc_id").eqNullSafe(F.col("leaking_id"))).select(
+    holders = find_short_items(docs, benchmark).groupBy(F.col("doc_id").alias("holding_id"))
+    short = holders.agg(F.sort_array(F.collect_list("item_id")).alias("short_items"))
+    judged = lookup(docs.select("doc_id"), found, F.col("doc_id").eqNullSafe(F.col("leaking_id")))
+    return lookup(judged, short, F.col("doc_id").eqNullSafe(F.col("holding_id"))).select(
         "doc_id",
         F.col("items").isNotNull().alias("contaminated"),
         F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array()).alias("item_ids"),
         "edit_distance",
+        F.coalesce("short_items", F.array()).alias("short_item_ids"),
     )
 
 
