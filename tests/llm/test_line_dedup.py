@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 from itertools import permutations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_edits, write_documents
 from tests.support import assert_same_rows, only, plan_of, rows_of
-from tonearm.llm import jobs
+from tonearm.llm import jobs, line_dedup
 from tonearm.llm.line_dedup import are_similar, dedup_lines, simhash
+from tonearm.sources.scratch import scratch_folder, scratch_scope
 
 
 def is_similar(left: str, right: str) -> bool:
@@ -100,3 +103,15 @@ def test_similarity_is_exact_around_the_limit(spark):
     pairs += [("abcde", "abcdx"), ("abcd", "abcx"), (prose(1, 200), f"{prose(2, 35)} {prose(1, 200)}")]
     found = spark.createDataFrame(pairs, "a string, b string").select(are_similar(F.col("a"), F.col("b"), 0.8))
     assert [row[0] for row in found.collect()] == [is_similar(*pair) for pair in pairs]
+
+
+def test_small_waves_lose_no_link_and_working_tables_are_freed(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MIN_WAVE_CHARS", 1, raising=False)
+    bases = [prose(seed, 40) for seed in range(16)]
+    turned = [" ".join(reversed(text.split())) for text in bases[:4]]
+    texts = [*bases, *turned, *(with_edits(text, 2, seed) for seed, text in enumerate(bases[:4] + turned))]
+    with scratch_scope(spark):
+        scope = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+        rows = rows_of(dedup_lines(documents(spark, texts)).orderBy("doc_id"))
+        assert [row["text"] for row in rows] == without_surplus(texts)
+        assert len(list(scope.rglob("table-*"))) == 2
