@@ -115,3 +115,21 @@ def test_small_waves_lose_no_link_and_working_tables_are_freed(spark, monkeypatc
         rows = rows_of(dedup_lines(documents(spark, texts)).orderBy("doc_id"))
         assert [row["text"] for row in rows] == without_surplus(texts)
         assert len(list(scope.rglob("table-*"))) == 2
+
+
+def test_unrelated_lines_are_told_apart_without_an_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(F, "levenshtein", lambda *_: F.raise_error("An edit distance was computed.").cast("int"))
+    pairs = [(prose(seed, 80)[:200], prose(seed + 100, 80)[:200]) for seed in range(20)]
+    found = spark.createDataFrame(pairs, "a string, b string").select(are_similar(F.col("a"), F.col("b"), 0.8))
+    assert [row[0] for row in found.collect()] == [False] * len(pairs)
+
+
+def test_similarity_is_exact_for_evenly_spread_edits_and_the_widest_shifts(spark):
+    text, pairs = prose(3, 40)[:100], []
+    for edits in range(18, 28):
+        spread = "".join("é" if at % 4 == 1 and at < 4 * edits else char for at, char in enumerate(text))
+        moved = "é" * (edits // 2) + text[: edits // 2 - edits]
+        for other in (spread, moved, "é" * edits + text, text + "é" * edits, text[edits:]):
+            pairs += [(text, other), (other, text)]
+    found = spark.createDataFrame(pairs, "a string, b string").select(are_similar(F.col("a"), F.col("b"), 0.8))
+    assert [row[0] for row in found.collect()] == [is_similar(*pair) for pair in pairs]
