@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from tests.odd_tables import action, listen
-from tests.support import assert_same_rows, defined, grouped, rows_of, stop
+from tests.support import assert_same_rows, defined, grouped, plan_of, rows_of, stop
 from tonearm.functions.times import utc
 from tonearm.operators import popularity
 from tonearm.operators.stats import activity, charts
@@ -154,3 +154,15 @@ def test_a_sketch_stays_small_and_close_for_a_large_audience(spark):
     assert [
         row["user_count"] for row in rows_of(popularity.estimate_popularity(merged))
     ] == pytest.approx([300_000] * 2, rel=0.03)
+
+
+def test_a_user_chart_is_not_shuffled_once_its_ranges_are_unfolded(spark, small_dir):
+    steps = plan_of(jobs.user_top_recordings(spark, small_dir))
+    assert "Exchange" not in steps.partition("Generate")[0]
+
+
+def test_users_too_large_for_a_task_get_the_same_chart(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(charts, "ENTITIES_PER_TASK", 100)
+    chart = jobs.user_top_recordings(spark, data_dir)
+    assert "Union" in plan_of(chart)
+    assert_same_rows(chart, defined(data_dir, "user_top_recordings"))

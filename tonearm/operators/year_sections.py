@@ -120,7 +120,7 @@ def release_years(listens: DataFrame, release_dimension: DataFrame, year: int) -
 def top_entities(listens: DataFrame, dimensions: Dimensions, year: int, size: int = TOP_ENTITIES) -> DataFrame:
     """Each user's top artists, recordings and albums."""
     ranges, entities = [calendar_year(year)], (ARTISTS, RECORDINGS, RELEASE_GROUPS)
-    submitted = submitted_counts(listens, ranges, *entities)
+    submitted = materialize(submitted_counts(listens, ranges, *entities))
     charts = {
         entity.name: brief_user_chart(entity_counts(submitted, ranges, entity, dimensions), entity, size)
         for entity in entities
