@@ -17,6 +17,7 @@ from tonearm.plans.popularity.jobs import popularity_datasets
 from tonearm.plans.stats import jobs
 from tonearm.plans.stats.nightly import nightly_stats_run, published_chart_pages
 from tonearm.plans.year.report import RECORDS, YearReport
+from tonearm.sources.formats import Output
 from tonearm.sources.store import Store
 
 
@@ -166,3 +167,14 @@ def test_users_too_large_for_a_task_get_the_same_chart(spark, data_dir, monkeypa
     chart = jobs.user_top_recordings(spark, data_dir)
     assert "Union" in plan_of(chart)
     assert_same_rows(chart, defined(data_dir, "user_top_recordings"))
+
+
+def test_sections_of_the_year_report_are_never_broadcast(spark, make_tables, out, monkeypatch):
+    plans, write = [], Output.write
+    monkeypatch.setattr(Output, "write", lambda output, path: (plans.append(plan_of(output.rows)), write(output, path)))
+    report = YearReport(Datasets(spark, make_tables(listens=[listen(1, 0)])), out)
+    names = ("summary", "similar_users", "missed_playlist", "genres")
+    report.sections = dict.fromkeys(names, lambda: spark.sql("SELECT 1L, array_repeat(0, 366)"))
+    report.run()
+    report.rewrite("genres")
+    assert sum("Join" in plan for plan in plans) == 2 and not any("Broadcast" in plan for plan in plans)

@@ -24,6 +24,11 @@ def _as_list(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.groupBy("user_id").agg(collect_in_order(F.struct(*rows.drop("user_id").columns), *order))
 
 
+def _with_section(records: DataFrame, section: DataFrame) -> DataFrame:
+    """A section's lists shrink so far in files that Spark would take it for small and gather it to broadcast it."""
+    return records.join(section.hint("merge"), "user_id", "left")
+
+
 class YearReport:
     """The report of one year. Every section is a table of its own, so finished ones survive a stop."""
 
@@ -83,14 +88,14 @@ class YearReport:
 
         records = self.store.read("summary").select("user_id", F.lit(self.year).alias("year"))
         for name in self.sections:
-            records = records.join(self.store.read(name), "user_id", "left")
+            records = _with_section(records, self.store.read(name))
         about, closed = {"year": self.year, "seed": self.seed}, {f"finished {name}": None for name in self.sections}
         self.store.commit(replace={RECORDS: records}, properties={RECORDS: about, **closed})
 
     def rewrite(self, name: str) -> None:
         """Compute one section again and put it into the stored records in place of the old one."""
         records = self.store.read(RECORDS)
-        merged = records.drop(name).join(self.store.publish(name, self._section(name)), "user_id", "left")
+        merged = _with_section(records.drop(name), self.store.publish(name, self._section(name)))
         self.store.commit(replace={RECORDS: merged.select(*records.columns)})
 
     def overview(self) -> DataFrame:
