@@ -2,9 +2,14 @@
 
 import re
 
+import pytest
+
 from tests.odd_tables import action
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, stop
+from tests.test_building_blocks import settings
+from tonearm.operators.ingest import history
 from tonearm.operators.recommend import tag_radio
+from tonearm.plans.ingest.upkeep import listen_pages
 from tonearm.sources.tables import Tables
 
 
@@ -26,3 +31,11 @@ def test_tag_radio_takes_more_tasks_for_more_candidates(spark, make_tables, monk
     assert most_tasks(picks, "station") >= 20
     found = {row["position"]: (row["recording_mbid"], row["candidate_count"]) for row in rows_of(picks)}
     assert found == {0: ("99", 100), 1: ("98", 100)}
+
+
+def test_a_history_is_grouped_by_listen_and_not_by_user(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(history, "pages_between", lambda events, *_: stop(plans.append(plan_of(events))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.raises(InterruptedError):
+        listen_pages(spark, small_dir)
+    assert re.search(r"hashpartitioning\([^)]*listened_at", plans[0])
