@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.odd_tables import action
+from tests.odd_tables import action, listen
 from tests.support import plan_of, rows_of, stop
 from tests.test_building_blocks import settings
+from tonearm.operators import year_sections
 from tonearm.operators.ingest import history
 from tonearm.operators.recommend import tag_radio
 from tonearm.plans.ingest.upkeep import listen_pages
@@ -39,3 +40,12 @@ def test_a_history_is_grouped_by_listen_and_not_by_user(spark, small_dir, monkey
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.raises(InterruptedError):
         listen_pages(spark, small_dir)
     assert re.search(r"hashpartitioning\([^)]*listened_at", plans[0])
+
+
+def test_top_genres_take_more_tasks_for_more_votes(spark, make_tables, monkeypatch):
+    monkeypatch.setattr(year_sections, "VOTES_PER_TASK", 5, raising=False)
+    listens = Tables(spark, make_tables(listens=[listen(1, 0), listen(1, 1)])).listens
+    genres = spark.range(1, 101).selectExpr("'r' AS recording_mbid", "string(id) AS tag", "id AS votes")
+    top = year_sections.top_genres(listens, genres, 2024, size=1)
+    assert most_tasks(top, "user_id") >= 20
+    assert [tuple(row.values()) for row in rows_of(top)] == [(1, "100", 200, pytest.approx(100 * 100 / 5050), 1)]

@@ -12,7 +12,7 @@ from tonearm.operators.recommend.playlists import draw_playlists, limit_per_arti
 from tonearm.operators.rows import labeled
 from tonearm.operators.similarity.sessions import DEFAULT_DURATION
 from tonearm.operators.similarity.users import Tastes, similar_users
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, salt, spread
 from tonearm.operators.stats.artist_map import artist_map
 from tonearm.operators.stats.charts import brief_user_chart, entity_counts, submitted_counts
 from tonearm.operators.stats.entities import ARTISTS, RECORDINGS, RELEASE_GROUPS, Dimensions
@@ -25,6 +25,7 @@ TOP_CREDITS = 50
 DISCOVERY_PLAYS = 4
 MISSED_NEIGHBORS = 3
 MISSED_CANDIDATES = 200
+VOTES_PER_TASK = 500_000
 
 
 def in_year(listens: DataFrame, year: int) -> DataFrame:
@@ -131,10 +132,15 @@ def top_entities(listens: DataFrame, dimensions: Dimensions, year: int, size: in
 def top_genres(listens: DataFrame, recording_genres: DataFrame, year: int, size: int = TOP_GENRES) -> DataFrame:
     """Each user's top genres, ties included. Every listen adds its recording's votes for each genre."""
     votes = recording_genres.groupBy("recording_mbid", F.col("tag").alias("genre")).agg(F.sum("votes").alias("votes"))
+    listed = votes.groupBy("recording_mbid").agg(F.collect_list(F.struct("genre", "votes")).alias("genres"))
+    plays = lookup(_count(listens, year, "recording_mbid"), listed, "recording_mbid", "inner")
+    plays = materialize(plays.drop("recording_mbid"))
+    # Genres multiply the plays, so the tasks that sum and rank them are sized by the product.
+    tasks = (plays.agg(F.sum(F.size("genres"))).first()[0] or 0) // VOTES_PER_TASK
+    cast = plays.selectExpr("user_id", "listen_count", "inline(genres)").withColumn("_salt", salt(plays, ["genre"]))
     sums = (
-        _count(listens, year, "recording_mbid")
-        .join(votes, "recording_mbid")
-        .groupBy("user_id", "genre")
+        spread(cast, "user_id", "_salt", tasks=tasks)
+        .groupBy("user_id", "_salt", "genre")
         .agg(F.expr("sum(listen_count * votes) AS genre_count"))
     )
     totals = {"total": F.col("genre_count")}
