@@ -10,6 +10,7 @@ from tests.test_building_blocks import settings
 from tonearm.operators import year_sections
 from tonearm.operators.ingest import history
 from tonearm.operators.recommend import tag_radio
+from tonearm.operators.similarity import cooccurrence
 from tonearm.plans.ingest.upkeep import listen_pages
 from tonearm.sources.tables import Tables
 
@@ -49,3 +50,19 @@ def test_top_genres_take_more_tasks_for_more_votes(spark, make_tables, monkeypat
     top = year_sections.top_genres(listens, genres, 2024, size=1)
     assert most_tasks(top, "user_id") >= 20
     assert [tuple(row.values()) for row in rows_of(top)] == [(1, "100", 200, pytest.approx(100 * 100 / 5050), 1)]
+
+
+def test_only_items_that_can_pass_are_paired_and_they_go_by_numbers(spark, monkeypatch):
+    paired, contributions = [], cooccurrence.partial_contributions
+
+    def recording_items(members, rule):
+        paired.extend(row["item"] for row in rows_of(members))
+        return contributions(members, rule)
+
+    monkeypatch.setattr(cooccurrence, "partial_contributions", recording_items)
+    members = spark.range(3).selectExpr(
+        "id AS owner", "0 AS basket", "explode(array('b', 'a', string(id DIV 2))) AS item", "9 AS amount", "0 AS credit"
+    )
+    scored = cooccurrence.score_pairs(members, cooccurrence.PairRule(cap=5, threshold=10))
+    assert rows_of(scored) == [{"item0": "a", "item1": "b", "score": 15, "owner_count": 3}]
+    assert len(paired) == 6 and all(isinstance(item, int) for item in paired)

@@ -41,8 +41,20 @@ class PairRule:
 
 
 def score_pairs(members: DataFrame, rule: PairRule) -> DataFrame:
-    """The pairs `item0 < item1` whose `score` is above the threshold, with their `owner_count`."""
-    return merge_contributions(*partial_contributions(members, rule), rule)
+    """The pairs `item0 < item1` whose `score` is above the threshold, with their `owner_count`.
+
+    Pairs far outnumber members. So items with too few owners to lift any pair are not paired, and the others go by
+    short numbers in the same order until the threshold has been applied.
+    """
+    members = materialize(members)
+    owners = members.select(*_HOLDING).distinct().groupBy("item").count()
+    items = owners.where(F.col("count") * rule.cap > rule.threshold).select("item").orderBy("item")
+    numbers = materialize(items.withColumn("number", F.monotonically_increasing_id()))
+    numbered = members.join(numbers, "item").withColumn("item", F.col("number")).drop("number")
+    pairs = merge_contributions(*partial_contributions(numbered, rule), rule)
+    for end in _PAIR:
+        pairs = pairs.withColumnRenamed(end, "number").join(numbers.toDF(end, "number"), "number").drop("number")
+    return pairs.select(*_PAIR, "score", "owner_count")
 
 
 def partial_contributions(members: DataFrame, rule: PairRule) -> tuple[DataFrame, DataFrame]:
