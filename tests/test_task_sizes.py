@@ -8,6 +8,7 @@ from tests.odd_tables import action, listen
 from tests.support import plan_of, rows_of, stop
 from tests.test_building_blocks import settings
 from tonearm.operators import year_sections
+from tonearm.operators.catalog import colors
 from tonearm.operators.ingest import history
 from tonearm.operators.recommend import tag_radio
 from tonearm.operators.similarity import cooccurrence
@@ -66,3 +67,12 @@ def test_only_items_that_can_pass_are_paired_and_they_go_by_numbers(spark, monke
     scored = cooccurrence.score_pairs(members, cooccurrence.PairRule(cap=5, threshold=10))
     assert rows_of(scored) == [{"item0": "a", "item1": "b", "score": 15, "owner_count": 3}]
     assert len(paired) == 6 and all(isinstance(item, int) for item in paired)
+
+
+def test_color_search_takes_more_tasks_for_more_searches(spark, monkeypatch):
+    monkeypatch.setattr(colors, "SEARCHES_PER_TASK", 1, raising=False)
+    searches = spark.range(20).selectExpr("struct(int(id) AS red, 0 AS green, 0 AS blue, 1L AS wanted) AS search")
+    covers = spark.range(20).selectExpr("'r' AS release_mbid", "id AS caa_id", "int(id) AS red", "0 green", "0 blue")
+    nearest = colors.nearest_covers(searches, covers)
+    assert most_tasks(nearest, "search") >= 20
+    assert {row["search"]["red"]: row["caa_id"] for row in rows_of(nearest)} == {red: red for red in range(20)}

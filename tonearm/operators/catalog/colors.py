@@ -7,12 +7,13 @@ from tonearm.functions.catalog_fields import track_recordings
 from tonearm.functions.ids import draw
 from tonearm.operators.actions import DEFAULT_PAGE_SIZE, of_kind
 from tonearm.operators.ranking import top_k
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, spread
 from tonearm.sources.scratch import materialize
 
 CHANNELS = ("red", "green", "blue")
 COVER_KEY = ["release_mbid", "caa_id"]
 SHORTLIST_FACTOR = 4
+SEARCHES_PER_TASK = 50
 
 # Side lengths of the nested grids over the color cube. Each cell holds 4 x 4 x 4 cells of the next grid.
 _CELL_SIDES = (64, 16, 4, 1)
@@ -62,7 +63,7 @@ def _cell(side: str) -> Column:
     return F.expr(f"struct({side} AS side, {corner})").alias("cell")
 
 
-def _zoom(searches: DataFrame, cell_counts: DataFrame, side: int) -> DataFrame:
+def _zoom(searches: DataFrame, cell_counts: DataFrame, side: int, tasks: int) -> DataFrame:
     """Replace each search's cells by those of their sub-cells that can still hold one of its nearest covers.
 
     Taking sub-cells by their farthest corner until they hold enough covers gives a radius within which the answer
@@ -72,6 +73,7 @@ def _zoom(searches: DataFrame, cell_counts: DataFrame, side: int) -> DataFrame:
     corner = ", ".join(f"cell.{name} + {offset} * {side} AS {name}" for name, offset in zip(CHANNELS, offsets))
     parts = searches.selectExpr("search", "cell", "explode(sequence(0, 63)) AS part")
     occupied = parts.selectExpr("search", f"struct({side} AS side, {corner}) AS cell").join(cell_counts, "cell")
+    occupied = spread(occupied, "search", tasks=tasks)
 
     spans = [(f"(cell.{name} - search.{name})", f"(cell.{name} + {side - 1} - search.{name})") for name in CHANNELS]
     nearest = F.expr(" + ".join(f"pow(greatest({low}, -{high}, 0), 2)" for low, high in spans))
@@ -87,7 +89,7 @@ def nearest_covers(searches: DataFrame, colors: DataFrame) -> DataFrame:
 
     The search descends through ever finer grids of cover counts, so it is compared only with covers close to it.
     """
-    most_wanted = searches.agg(F.max("search.wanted")).first()[0] or 0
+    most_wanted, count = searches.selectExpr("zeroifnull(max(search.wanted))", "count(DISTINCT search)").first()
     tie_order = ["caa_id", "release_mbid"]
     reachable = materialize(top_k(colors, CHANNELS, tie_order, most_wanted).drop("rank"))
     in_grids = reachable.withColumn("side", F.explode(F.lit(list(_CELL_SIDES))))
@@ -96,7 +98,7 @@ def nearest_covers(searches: DataFrame, colors: DataFrame) -> DataFrame:
     whole_cube = F.expr("struct(256 AS side, 0 AS red, 0 AS green, 0 AS blue)")
     cells = searches.select("search").distinct().withColumn("cell", whole_cube)
     for side in _CELL_SIDES:
-        cells = _zoom(cells, cell_counts, side)
+        cells = _zoom(cells, cell_counts, side, count // SEARCHES_PER_TASK)
 
     distance = F.expr("sqrt(" + " + ".join(f"pow({name} - search.{name}, 2)" for name in CHANNELS) + ")")
     close = cells.join(reachable.select("*", _cell("1")), "cell").withColumn("distance", distance)
