@@ -2,76 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import cleaned, non_empty, trigrams
 from tonearm.operators.actions import of_kind
+from tonearm.operators.matching.trigram_cells import shortlists
 from tonearm.operators.ranking import top_k, top_k_with_totals
 from tonearm.operators.rows import union_all
-from tonearm.operators.skew import lookup, spread
+from tonearm.operators.skew import lookup
 from tonearm.operators.social.playlists import playlist_members
-from tonearm.session import map_together
 from tonearm.sources.scratch import materialize
 
 NAME_SIMILARITY = 0.3
 PLAYLIST_SIMILARITY = 0.1
 
-# How many rare trigrams two texts must share before their whole sets are compared.
-_WITNESSES = 5
-_HITS_PER_TASK = 250_000
 
-
-def _with_trigrams(texts: DataFrame, name: str) -> DataFrame:
-    """The distinct texts with an id and their trigrams, each packed into a long as three 21-bit code points."""
-    packed = " + ".join(f"shiftleft(bigint(ascii(substr(gram, {place + 1}, 1))), {21 * place})" for place in range(3))
-    return (
-        spread(texts.toDF(name).dropna().distinct(), name)
-        .withColumn("grams", trigrams(name))
-        .selectExpr(name, f"xxhash64({name}) AS {name}_id", f"transform(grams, gram -> {packed}) AS {name}_grams")
-    )
-
-
-def _rare_postings(texts: DataFrame, name: str, frequencies: DataFrame, threshold: float) -> DataFrame:
-    """Each text's rarest trigrams, as many as a match must touch, and how many `commoner` ones it has after each."""
-    key, size = f"{name}_id", f"{name}_size"
-    postings = texts.selectExpr(key, f"size({name}_grams) AS {size}", f"explode({name}_grams) AS gram")
-    rarest_first = Window.partitionBy(key, size).orderBy("count", "gram")
-    return (
-        postings.join(frequencies, "gram", "left")
-        .withColumn(f"{name}_commoner", F.col(size) - F.row_number().over(rarest_first))
-        .where(f"count > 0 AND {name}_commoner + {_WITNESSES} >= {threshold}D * {size} - 1e-9")
-    )
-
-
-def similar_texts(queries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def similar_texts(queries: DataFrame, texts: DataFrame, threshold: float, size: int | None = None) -> DataFrame:
     """Exactly the distinct pairs of `query` and `text` whose trigram `similarity` is `threshold` or more.
 
-    To reach the threshold, two texts must share a certain number of trigrams, and so some must be among the rarest
-    of both. Only those are joined on, which keeps the trigrams that most texts have out of the join.
+    With a `size`, pairs that are not among a query's best `size`, by similarity and then text, may be left out.
     """
-    sides = (_with_trigrams(queries, "query"), _with_trigrams(texts, "text"))
-    asked, known = map_together(queries.sparkSession, materialize, sides)
-    frequencies = materialize(known.selectExpr("explode(text_grams) AS gram").groupBy("gram").count())
-    probes = materialize(_rare_postings(asked, "query", frequencies, threshold))
-    hits = probes.agg(F.sum("count")).first()[0] or 0
-    candidates = (
-        spread(_rare_postings(known, "text", frequencies, threshold), "text_id", tasks=hits // _HITS_PER_TASK)
-        .drop("count")
-        .join(probes.drop("count"), "gram")
-        .withColumn("needed", F.expr(f"ceil({threshold / (1 + threshold)}D * (query_size + text_size) - 1e-9)"))
-        .where(f"needed <= least(query_size, text_size, least(query_commoner, text_commoner) + {_WITNESSES})")
-        .groupBy("text_id", "query_id", "needed")
-        .count()
-        .where(f"count >= least(needed, {_WITNESSES})")
-    )
-    return (
-        candidates.join(known, "text_id")
-        .join(asked, "query_id")
-        .withColumn("shared", F.size(F.array_intersect("query_grams", "text_grams")))
-        .selectExpr("query", "text", "shared / (size(query_grams) + size(text_grams) - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
-    )
+    known = texts.toDF("text").dropna().distinct()
+    return shortlists(queries, known, {"text": "similarity"}, threshold, size, ["text"]).drop("tally")
 
 
 def search_recordings(
@@ -87,11 +40,10 @@ def search_recordings(
         telling = F.array_join(F.array_except(F.split("query", " "), ignored), " ")
         searches = searches.withColumn("query", F.coalesce(non_empty(telling), "query"))
     shown = ["recording_name", "artist_credit_name"]
-    songs = materialize(
-        song_index.select("recording_mbid", "release_rank", *shown, cleaned(F.concat_ws(" ", *shown)).alias("text"))
-    )
-    hits = similar_texts(searches.select("query"), songs.select("text"), NAME_SIMILARITY).join(songs, "text")
-    best = top_k(hits, ["query"], [F.desc("similarity"), "release_rank", "recording_mbid"], size)
+    ties = ["release_rank", "recording_mbid"]
+    songs = song_index.select(*ties, *shown, cleaned(F.concat_ws(" ", *shown)).alias("text"))
+    hits = shortlists(searches.select("query"), songs, {"text": "similarity"}, NAME_SIMILARITY, size, ties)
+    best = top_k(hits, ["query"], [F.desc("similarity"), *ties], size)
     return lookup(searches, best, "query", "inner").select("action_id", "recording_mbid", "rank", "similarity", *shown)
 
 
@@ -99,7 +51,7 @@ def search_users(actions: DataFrame, accounts: DataFrame, neighbors: DataFrame,
     """Users with a name like the one searched for, and how close their taste is to the searcher's if that is known."""
     searches = of_kind(actions, "find_user").selectExpr("action_id", "user_id AS searcher_id", "body AS query")
     names = accounts.selectExpr("user_id", "user_name AS text")
-    hits = similar_texts(searches.select("query"), names.select("text"), NAME_SIMILARITY).join(names, "text")
+    hits = similar_texts(searches.select("query"), names.select("text"), NAME_SIMILARITY, size).join(names, "text")
     tastes = neighbors.selectExpr(
         "user_id AS searcher_id", "other_user_id AS user_id", "similarity AS taste_similarity"
     )
