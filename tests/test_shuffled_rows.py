@@ -4,10 +4,10 @@ import re
 
 from tests.odd_tables import action
 from tests.plain import names
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, defined, plan_of, rows_of
 from tonearm.operators.matching import search, trigram_cells
 from tonearm.sources import schemas
-from tonearm.sources.tables import literal_table
+from tonearm.sources.tables import Tables, literal_table
 
 
 def shuffled(frame) -> list[set[str]]:
@@ -31,3 +31,22 @@ def test_recording_search_in_many_blocks_is_exact_and_joins_no_trigrams(spark, m
         best = sorted((-names.similarity(body, f"{title} band"), rank, mbid) for mbid, rank, title, _ in songs)[:3]
         expected += [(at, mbid, rank, -score) for rank, (score, _, mbid) in enumerate(best, 1) if -score >= 0.3]
     assert sorted(tuple(row.values())[:4] for row in rows_of(found)) == sorted(expected)
+
+
+def test_playlist_search_counts_matches_without_storing_them(spark, make_tables, monkeypatch):
+    stored, store = [], search.materialize
+    monkeypatch.setattr(trigram_cells, "GRAMS_PER_BLOCK", 500)
+    monkeypatch.setattr(search, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    playlists = [
+        {"playlist_id": at, "name": f"mix {at % 50}", "description": None if at % 4 else "jams", "creator_id": at % 3}
+        for at in range(120)
+    ]
+    folder = make_tables(
+        playlists=[{**playlist, "is_public": playlist["playlist_id"] % 7 > 0} for playlist in playlists],
+        user_actions=[action(at, at % 4, "find_playlist", body=f"mix {at}" if at else "jams") for at in range(12)],
+        accounts=[{"user_id": 1, "user_name": "one"}],
+    )
+    data = Tables(spark, folder)
+    found = search.search_playlists(data.user_actions, data.playlists, data.accounts)
+    assert_same_rows(found, defined(folder, "search_playlists"))
+    assert max(rows.count() for rows in stored) <= len(playlists)

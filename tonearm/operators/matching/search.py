@@ -1,22 +1,25 @@
 """Approximate search of recordings, users and playlists, for many queries at once."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import cleaned, non_empty, trigrams
 from tonearm.operators.actions import of_kind
 from tonearm.operators.matching.trigram_cells import shortlists
 from tonearm.operators.ranking import top_k, top_k_with_totals
-from tonearm.operators.rows import union_all
-from tonearm.operators.skew import lookup
+from tonearm.operators.rows import evaluate_once, union_all
+from tonearm.operators.skew import lookup, with_keys_in
 from tonearm.operators.social.playlists import playlist_members
 from tonearm.sources.scratch import materialize
 
 NAME_SIMILARITY = 0.3
 PLAYLIST_SIMILARITY = 0.1
 
+_PLAYLIST_FIELDS = {"name": "name_similarity", "description": "description_similarity"}
+
 
 def similar_texts(queries: DataFrame, texts: DataFrame, threshold: float, size: int | None = None) -> DataFrame:
     """Exactly the distinct pairs of `query` and `text` whose trigram `similarity` is `threshold` or more.
@@ -62,25 +65,17 @@ def search_users(actions: DataFrame, accounts: DataFrame, neighbors: DataFrame,
     )
 
 
-def _matching_wordings(queries: DataFrame, wordings: DataFrame) -> DataFrame:
-    """The pairs of distinct query and `wording` in which name or description is similar, with both similarities."""
-    fields = wordings.selectExpr("wording", "explode(array(name, description)) AS text")
-    grams = {f"{field}_grams": trigrams(field) for field in ("name", "description")}
+def _private_matches(searches: DataFrame, visible: DataFrame) -> DataFrame:
+    """Compare each search with the few playlists that are `visible` to its `user_id` without being public."""
 
-    def jaccard(field: str) -> str:
+    def jaccard(field: str) -> Column:
         sizes = (f"array_size(array_{joined}(query_grams, {field}_grams))" for joined in ("intersect", "union"))
-        return f"coalesce(try_divide({', '.join(sizes)}), 0D) AS {field}_similarity"
+        return F.expr(f"coalesce(try_divide({', '.join(sizes)}), 0D)")
 
-    return (
-        similar_texts(queries, fields.select("text"), PLAYLIST_SIMILARITY)
-        .where(F.col("similarity") > PLAYLIST_SIMILARITY)
-        .join(fields, "text")
-        .select("query", "wording")
-        .distinct()
-        .withColumn("query_grams", trigrams("query"))
-        .join(wordings.withColumns(grams), "wording")
-        .selectExpr("query", "wording", jaccard("name"), jaccard("description"))
-    )
+    known = visible.withColumns({f"{field}_grams": trigrams(field) for field in _PLAYLIST_FIELDS})
+    pairs = searches.withColumn("query_grams", trigrams("query")).join(known, "user_id")
+    scored = evaluate_once(pairs, **{name: jaccard(field) for field, name in _PLAYLIST_FIELDS.items()})
+    return scored.where(F.greatest(*_PLAYLIST_FIELDS.values()) > PLAYLIST_SIMILARITY)
 
 
 def search_playlists(actions: DataFrame, playlists: DataFrame, accounts: DataFrame, size: int = 25) -> DataFrame:
@@ -91,24 +86,29 @@ def search_playlists(actions: DataFrame, playlists: DataFrame, accounts: DataFra
     """
     searches = of_kind(actions, "find_playlist").selectExpr("action_id", "user_id", "body AS query")
     worded = playlists.withColumn("wording", F.expr("unhex(sha2(to_json(array(name, description)), 256))"))
-    wordings = materialize(worded.select("wording", "name", "description").distinct())
-    matches = materialize(_matching_wordings(searches.select("query"), wordings))
-
-    shown = ["playlist_id", "name", "name_similarity", "description_similarity"]
-    best_first = [F.desc("name_similarity"), F.desc("description_similarity"), "playlist_id"]
+    listed = worded.selectExpr("wording", "playlist_id", *_PLAYLIST_FIELDS, "is_public", "1L AS tally")
+    similarities = list(_PLAYLIST_FIELDS.values())
+    shown, best_first = ["playlist_id", "name", *similarities], [*map(F.desc, similarities), "playlist_id"]
 
     def first_page(rows: DataFrame, key: str, order: list) -> DataFrame:
         """Cut each group to a page whose first row carries the `tally` of the whole group."""
         page = top_k_with_totals(rows, [key], order, size, ["playlist_id"], {"total_count": F.col("tally")})
         return page.withColumn("tally", F.expr("if(rank = 1, total_count, 0)"))
 
-    listed = worded.selectExpr("wording", "playlist_id", "name", "is_public", "1L AS tally")
-    alike = first_page(listed.where("is_public"), "wording", ["playlist_id"]).drop("rank", "total_count")
-    public = lookup(
-        searches, first_page(lookup(matches, alike, "wording", "inner"), "query", best_first), "query", "inner"
-    )
+    alike = materialize(first_page(listed.where("is_public"), "wording", ["playlist_id"]))
+    # A wording goes by its first playlist, so the best playlists all belong to the best wordings.
+    firsts, above = alike.where("rank = 1"), math.nextafter(PLAYLIST_SIMILARITY, 1)
+    wordings = firsts.select("playlist_id", *_PLAYLIST_FIELDS, "tally")
+    hits = shortlists(searches.select("query"), wordings, _PLAYLIST_FIELDS, above, size, ["playlist_id"])
+    # Shortlists are too short to be worth splitting.
+    best = first_page(hits.repartition("query").withColumn("_salt", F.lit(0)), "query", best_first)
+    matches = best.select("query", "playlist_id", *similarities, "tally")
+    matches = matches.join(firsts.select("playlist_id", "wording"), "playlist_id").drop("playlist_id")
+    matches = matches.join(alike.select("wording", "playlist_id", "name", "rank"), "wording")
+    pages = first_page(matches.withColumn("tally", F.expr("if(rank = 1, tally, 0)")), "query", best_first)
+    public = lookup(searches, pages, "query", "inner")
+
     viewers = playlist_members(playlists.where("NOT is_public"), accounts).select("user_id", "playlist_id").distinct()
-    # A searcher's few private playlists are looked up among the matches, not the many matches among those.
-    private = searches.join(viewers.join(listed, "playlist_id"), "user_id").join(matches, ["query", "wording"])
+    private = _private_matches(searches, with_keys_in(viewers, searches, "user_id").join(listed, "playlist_id"))
     visible = union_all(rows.select("action_id", *shown, "tally") for rows in (public, private))
     return first_page(visible, "action_id", best_first).select("action_id", "rank", *shown, "total_count")
