@@ -2,10 +2,13 @@
 
 import re
 
-from tests.odd_tables import action
+from tests.odd_tables import action, listen
 from tests.plain import names
 from tests.support import assert_same_rows, defined, plan_of, rows_of
 from tonearm.operators.matching import search, trigram_cells
+from tonearm.operators.stats import charts
+from tonearm.operators.stats.entities import RECORDINGS
+from tonearm.plans.datasets import Datasets
 from tonearm.sources import schemas
 from tonearm.sources.tables import Tables, literal_table
 
@@ -50,3 +53,12 @@ def test_playlist_search_counts_matches_without_storing_them(spark, make_tables,
     found = search.search_playlists(data.user_actions, data.playlists, data.accounts)
     assert_same_rows(found, defined(folder, "search_playlists"))
     assert max(rows.count() for rows in stored) <= len(playlists)
+
+
+def test_listens_are_counted_apart_from_their_names(spark, make_tables):
+    credits = [None, [], [None], ["a", None], [None, "a"], ["a"]]
+    spellings = [*({"artist_credit_mbids": ids} for ids in credits), {"release_name": "x"}, {"release_mbid": "x"}]
+    data = Datasets(spark, make_tables(listens=[listen(1, at, **values) for values in spellings for at in range(2)]))
+    counts = charts.submitted_counts(data.listens, data.ranges, RECORDINGS)
+    assert not any({"user_id", "recording_name"} <= columns for columns in shuffled(counts))
+    assert [row["range_counts"][-1] for row in rows_of(counts)] == [2] * len(spellings)
