@@ -2,9 +2,13 @@
 
 import re
 
+import pytest
+
 from tests.odd_tables import action, listen
 from tests.plain import names
 from tests.support import assert_same_rows, defined, plan_of, rows_of
+from tests.test_building_blocks import settings
+from tonearm.operators import skew
 from tonearm.operators.matching import search, trigram_cells
 from tonearm.operators.stats import charts
 from tonearm.operators.stats.entities import RECORDINGS
@@ -62,3 +66,33 @@ def test_listens_are_counted_apart_from_their_names(spark, make_tables):
     counts = charts.submitted_counts(data.listens, data.ranges, RECORDINGS)
     assert not any({"user_id", "recording_name"} <= columns for columns in shuffled(counts))
     assert [row["range_counts"][-1] for row in rows_of(counts)] == [2] * len(spellings)
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Spark plans as if no table were small enough to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.parametrize(("words", "most"), [(2, 700), (skew.SIEVE_WORDS, 101)])
+def test_a_sieve_loses_no_row_however_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    rows, wanted = spark.range(1000).selectExpr("nullif(id, 1) AS id"), spark.range(0, 1000, 10)
+    passed, rest = (
+        [row["id"] for row in rows_of(skew.sifted(rows, wanted.selectExpr("int(id) AS id"), "id", how=how))]
+        for how in ("left_semi", "left_anti")
+    )
+    assert set(range(0, 1000, 10)) <= set(passed) and len(passed) <= most
+    assert len(passed + rest) == len({*passed, *rest}) == 1000
+
+
+def test_charts_that_nobody_asks_for_are_not_shuffled(spark, large_tables):
+    chart = spark.range(100).selectExpr(
+        "id % 10 AS user_id", "'week' AS stats_range", "id AS rank", "id AS listen_count", "10 AS total_count"
+    )
+    requests = spark.sql("VALUES (1, 3L, 'week', 2, 2, 'three')")
+    requests = requests.toDF("action_id", "user_id", "stats_range", "first", "size", "user_name")
+    pages = charts.chart_pages(requests, chart)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(pages)
+    assert {row["position"]: row["listen_count"] for row in rows_of(pages)} == {2: 23, 3: 33}
