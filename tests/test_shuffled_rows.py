@@ -1,6 +1,9 @@
 """Wide rows and far-fetched pairs must stay out of shuffles, with no change to any result."""
 
+import gzip
+import json
 import re
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +16,7 @@ from tonearm.operators.matching import search, trigram_cells
 from tonearm.operators.stats import charts
 from tonearm.operators.stats.entities import RECORDINGS
 from tonearm.plans.datasets import Datasets
+from tonearm.plans.stats.nightly import export_stat_documents
 from tonearm.sources import schemas
 from tonearm.sources.tables import Tables, literal_table
 
@@ -96,3 +100,11 @@ def test_charts_that_nobody_asks_for_are_not_shuffled(spark, large_tables):
     pages = charts.chart_pages(requests, chart)
     assert "BroadcastHashJoin LeftSemi" in plan_of(pages)
     assert {row["position"]: row["listen_count"] for row in rows_of(pages)} == {2: 23, 3: 33}
+
+
+def test_chart_documents_are_compressed_json_lines(spark, small_dir, out):
+    documents = export_stat_documents(spark, small_dir, out)
+    files = Path(out).glob("stat_documents/*/entity=*/stats_range=*/*.json.gz")
+    lines = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
+    assert lines
+    assert_same_rows(documents.drop("entity", "stats_range"), lines)
