@@ -14,7 +14,7 @@ from tests.test_building_blocks import settings
 from tonearm.operators import skew
 from tonearm.operators.matching import search, trigram_cells
 from tonearm.operators.stats import charts
-from tonearm.operators.stats.entities import RECORDINGS
+from tonearm.operators.stats.entities import RECORDINGS, RELEASE_GROUPS
 from tonearm.plans.datasets import Datasets
 from tonearm.plans.stats.nightly import export_stat_documents
 from tonearm.sources import schemas
@@ -108,3 +108,13 @@ def test_chart_documents_are_compressed_json_lines(spark, small_dir, out):
     lines = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
     assert lines
     assert_same_rows(documents.drop("entity", "stats_range"), lines)
+
+
+def test_spellings_are_merged_in_more_tasks_for_more_rows_even_of_one_album(spark, small_dir, make_tables, monkeypatch):
+    monkeypatch.setattr(charts, "ENTITIES_PER_TASK", 10)
+    data = Datasets(spark, make_tables(listens=[listen(at // 2, 0, release_name="aA"[at % 2]) for at in range(240)]))
+    submitted = charts.submitted_counts(data.listens, data.ranges, RELEASE_GROUPS)
+    rows = charts.entity_counts(submitted, data.ranges, RELEASE_GROUPS, Datasets(spark, small_dir)).rows
+    assert len(rows.inputFiles()) >= 20
+    ever = rows.selectExpr("release_group_name AS name", "element_at(range_counts, -1) AS plays").where("plays > 0")
+    assert rows_of(ever) == [{"name": "A", "plays": 2}] * 120

@@ -81,7 +81,9 @@ def _by_entity(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("entity_hash").count()
     marked = rows.join(F.broadcast(sizes.where(F.col("count") > ENTITIES_PER_TASK)), "entity_hash", "left")
     shares = marked.withColumn("share", F.expr("if(count IS NULL, 0, user_id)"))
-    return shares.repartition("entity_hash", "share")
+    # These rows compress too well for their shuffled size to tell how many fit a task.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ENTITIES_PER_TASK)
+    return shares.repartition(tasks, "entity_hash", "share")
 
 
 def _entity_hash(entity: Entity) -> Column:
