@@ -9,12 +9,12 @@ import pytest
 
 from tests.odd_tables import action, listen
 from tests.plain import names
-from tests.support import assert_same_rows, defined, plan_of, rows_of
+from tests.support import assert_same_rows, defined, grouped, plan_of, rows_of
 from tests.test_building_blocks import settings
 from tonearm.operators import skew
 from tonearm.operators.matching import search, trigram_cells
 from tonearm.operators.stats import charts
-from tonearm.operators.stats.entities import RECORDINGS, RELEASE_GROUPS
+from tonearm.operators.stats.entities import RECORDINGS, RELEASES, RELEASE_GROUPS
 from tonearm.plans.datasets import Datasets
 from tonearm.plans.stats.nightly import export_stat_documents
 from tonearm.sources import schemas
@@ -118,3 +118,12 @@ def test_spellings_are_merged_in_more_tasks_for_more_rows_even_of_one_album(spar
     assert len(rows.inputFiles()) >= 20
     ever = rows.selectExpr("release_group_name AS name", "element_at(range_counts, -1) AS plays").where("plays > 0")
     assert rows_of(ever) == [{"name": "A", "plays": 2}] * 120
+
+
+def test_listens_without_a_release_id_do_not_meet_in_one_task(spark, small_dir, make_tables, large_tables):
+    listens = Tables(spark, make_tables(listens=[listen(user, 0, release_name="Demo") for user in range(400)])).listens
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        resolved = RELEASES.resolve(listens, Datasets(spark, small_dir))
+        rows = rows_of(resolved.selectExpr("release_name", "release_mbid", "spark_partition_id() AS task"))
+    assert [(row["release_name"], row["release_mbid"]) for row in rows] == [("Demo", None)] * 400
+    assert max(map(len, grouped(rows, "task").values())) < 100

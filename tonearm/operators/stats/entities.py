@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.ids import is_uuid
 from tonearm.functions.lists import elements
 from tonearm.functions.text import non_empty
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, lookup_optional
 
 
 class Dimensions(Protocol):
@@ -61,7 +61,7 @@ class Entity:
 
 def _resolve_artists(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
     credited = listens.withColumn("artist_mbid", F.explode_outer(F.array_compact("artist_credit_mbids")))
-    named = credited.join(dimensions.artists.select("artist_mbid", "name"), "artist_mbid", "left")
+    named = lookup_optional(credited, dimensions.artists.select("artist_mbid", "name"), "artist_mbid", "user_id")
     return named.withColumn("artist_name", F.coalesce("name", "artist_name"))
 
 
@@ -73,7 +73,7 @@ def _resolve_recordings(listens: DataFrame, _: Dimensions) -> DataFrame:
 def _prefer_catalog(listens: DataFrame, by_release: DataFrame, name: str) -> DataFrame:
     """Take title and artists from the catalog where it knows the release, else from the listen."""
     submitted = listens.withColumnsRenamed({"release_name": "submitted_title", "artist_name": "submitted_artist"})
-    return submitted.join(by_release, "release_mbid", "left").withColumns(
+    return lookup_optional(submitted, by_release, "release_mbid", "user_id").withColumns(
         {
             name: F.coalesce(name, "submitted_title"),
             "artist_name": F.coalesce("artist_name", "submitted_artist"),
