@@ -12,7 +12,9 @@ from tests.plain import names
 from tests.support import assert_same_rows, defined, grouped, plan_of, rows_of
 from tests.test_building_blocks import settings
 from tonearm.operators import skew
+from tonearm.operators.ingest.enrichment import with_match
 from tonearm.operators.matching import search, trigram_cells
+from tonearm.operators.matching.manual import manual_matches
 from tonearm.operators.stats import charts
 from tonearm.operators.stats.entities import RECORDINGS, RELEASES, RELEASE_GROUPS
 from tonearm.plans.datasets import Datasets
@@ -127,3 +129,12 @@ def test_listens_without_a_release_id_do_not_meet_in_one_task(spark, small_dir,
         rows = rows_of(resolved.selectExpr("release_name", "release_mbid", "spark_partition_id() AS task"))
     assert [(row["release_name"], row["release_mbid"]) for row in rows] == [("Demo", None)] * 400
     assert max(map(len, grouped(rows, "task").values())) < 100
+
+
+def test_listens_without_an_own_match_pass_by_its_shuffle(spark, make_tables, large_tables):
+    listens = Tables(spark, make_tables(listens=[listen(1, 0), listen(1, 0), listen(2, 0), listen(3, 0, "x")])).listens
+    texts = spark.sql("SELECT 'text-r' AS recording_msid, 'found' AS recording_mbid")
+    by_hand = literal_table(spark, schemas.USER_ACTIONS, [action(1, 1, "map_text", recording_msid="text-r", mbid="m")])
+    matched = with_match(listens, texts, manual_matches(by_hand)).select("user_id", "match.recording_mbid")
+    assert "BroadcastHashJoin LeftAnti" in plan_of(matched)
+    assert [row["recording_mbid"] for row in rows_of(matched.orderBy("user_id"))] == ["m", "m", "found", None]
