@@ -15,6 +15,7 @@ from tonearm.operators import skew
 from tonearm.operators.ingest.enrichment import with_match
 from tonearm.operators.matching import search, trigram_cells
 from tonearm.operators.matching.manual import manual_matches
+from tonearm.operators.rows import not_yet_in
 from tonearm.operators.stats import charts
 from tonearm.operators.stats.entities import RECORDINGS, RELEASES, RELEASE_GROUPS
 from tonearm.plans.datasets import Datasets
@@ -138,3 +139,9 @@ def test_listens_without_an_own_match_pass_by_its_shuffle(spark, make_tables, la
     matched = with_match(listens, texts, manual_matches(by_hand)).select("user_id", "match.recording_mbid")
     assert "BroadcastHashJoin LeftAnti" in plan_of(matched)
     assert [row["recording_mbid"] for row in rows_of(matched.orderBy("user_id"))] == ["m", "m", "found", None]
+
+
+def test_stored_rows_are_sifted_before_a_large_batch_is_compared(spark, large_tables):
+    new = not_yet_in(spark.range(990, 1003), spark.range(1000), ["id"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(new)
+    assert_same_rows(new, spark.range(1000, 1003))

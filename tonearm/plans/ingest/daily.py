@@ -9,7 +9,7 @@ from tonearm.operators.ingest import enrichment
 from tonearm.operators.ingest.identity import unseen_listens
 from tonearm.operators.matching.manual import manual_matches
 from tonearm.operators.rows import union_all
-from tonearm.operators.skew import lookup
+from tonearm.operators.skew import lookup, sifted
 from tonearm.plans.datasets import NOW, Datasets
 from tonearm.plans.ingest.listen_store import LISTENS, ListenStore
 from tonearm.plans.matching.mapping_store import MappingStore
@@ -67,12 +67,9 @@ class DailyRun:
         dumped = union_all(self.dumps.dump(dump_id, INCREMENTAL).read(LISTENS) for dump_id in self._whole_dumps())
         matched = self.mapping.tried().where(F.col("last_updated") == self.now)
         listens, delivery = self.table.scan(), [*LISTEN_KEY, "created"]
-        arrived = (
-            self.store.read(LISTENS)
-            .select("payload_id", "position", *delivery)
-            .join(dumped.select(*delivery, "source"), delivery, "left")
-            .join(listens, delivery)
-        )
+        ingested = self.store.read(LISTENS).select("payload_id", "position", *delivery)
+        arrived = ingested.join(dumped.select(*delivery, "source"), delivery, "left")
+        arrived = arrived.join(sifted(listens, ingested, *delivery), delivery)
         arrived = lookup(arrived, matched.select("recording_msid", "stage", "exact_mbid"), "recording_msid")
         return lookup(arrived, listens.groupBy("user_id").count(), "user_id").selectExpr(
             "payload_id",
