@@ -16,6 +16,7 @@ from tonearm.operators.ingest.enrichment import with_match
 from tonearm.operators.matching import search, trigram_cells
 from tonearm.operators.matching.manual import manual_matches
 from tonearm.operators.rows import not_yet_in
+from tonearm.operators.similarity import items
 from tonearm.operators.stats import charts
 from tonearm.operators.stats.entities import RECORDINGS, RELEASES, RELEASE_GROUPS
 from tonearm.plans.datasets import Datasets
@@ -145,3 +146,10 @@ def test_stored_rows_are_sifted_before_a_large_batch_is_compared(spark, large_ta
     new = not_yet_in(spark.range(990, 1003), spark.range(1000), ["id"])
     assert "BroadcastHashJoin LeftSemi" in plan_of(new)
     assert_same_rows(new, spark.range(1000, 1003))
+
+
+def test_plays_are_shuffled_only_by_recording_and_by_day(spark, small_dir, large_tables):
+    data = Tables(spark, small_dir)
+    members = items.recording_members(data.listens, data.recordings, items.SessionSimilarity())
+    keys = {re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(members))}
+    assert keys == {"recording_mbid", "user_id, day", "user_id"}

@@ -2,7 +2,7 @@
 
 A table of members has the columns `owner`, `basket`, `item`, `amount` and `credit`. Two members of a basket add
 twice the product of their amounts to their items' pair. An owner adds at most a cap to a pair, and only pairs
-above a threshold are wanted.
+above a threshold are wanted. A member may come in several rows, whose amounts add up.
 
 Baskets up to a fixed size are paired directly, which is linear in the input. Longer ones go through a prefix filter
 on each item's owners (Chaudhuri, Ganti and Kaushik, ICDE 2006). Because of the cap, a pair needs several owners to
@@ -65,7 +65,8 @@ def partial_contributions(members: DataFrame, rule: PairRule) -> tuple[DataFrame
         short, long = members, members.limit(0)
     else:
         short, long = (lookup(members, long_baskets, _BASKET, how) for how in ("left_anti", "left_semi"))
-    baskets = spread(short, *_BASKET).groupBy(*_BASKET).agg(F.expr(f"collect_list({_MEMBER}) AS members"))
+        long = materialize(_added_up(long))
+    baskets = _added_up(spread(short, *_BASKET)).groupBy(*_BASKET).agg(F.expr(f"collect_list({_MEMBER}) AS members"))
     return _capped(_pair_lists(baskets.withColumn("partners", F.col("members")), rule), rule), long
 
 
@@ -91,6 +92,10 @@ def set_aside(long_members: DataFrame, rule: PairRule) -> DataFrame:
     return materialize(top_k(costed, ["item"], [F.desc("cost")], rule.owners_needed - 1).drop("rank"))
 
 
+def _added_up(members: DataFrame) -> DataFrame:
+    return members.groupBy(*_BASKET, "item", "credit").agg(F.sum("amount").alias("amount"))
+
+
 def _weighed(member_pairs: DataFrame, rule: PairRule) -> DataFrame:
     return member_pairs.where(rule.condition).selectExpr(
         "owner",

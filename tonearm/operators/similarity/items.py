@@ -47,20 +47,20 @@ class SessionSimilarity:
 
 
 def _session_members(completed: DataFrame, item: str, amount: str) -> DataFrame:
+    """Plays lie by user and day, so adding them up per day takes no shuffle."""
     named = completed.selectExpr(
-        "user_id AS owner", "session_no AS basket", f"{item} AS item", "credit", f"{amount} AS amount"
+        "user_id AS owner", "day", "session_no AS basket", f"{item} AS item", "credit", f"{amount} AS amount"
     )
-    return named.groupBy("owner", "basket", "item", "credit").agg(F.sum("amount").alias("amount"))
+    return named.groupBy("owner", "day", "basket", "item", "credit").agg(F.sum("amount").alias("amount"))
 
 
 def recording_members(listens: DataFrame, recordings: DataFrame, settings: SessionSimilarity) -> DataFrame:
     """The recordings played to the end in each session. Listens without artists shape sessions but are no members."""
     mapped = listens.where("recording_mbid <> ''")
-    plays = (
-        collapse_plays(mapped, "recording_mbid", F.array_compact("artist_credit_mbids").alias("credit"))
-        .join(recordings.select("recording_mbid", "length_ms"), "recording_mbid", "left")
-        .withColumn("duration", duration("length_ms"))
-    )
+    # Identical plays meet in the shuffle of this join, and need none of their own.
+    timed = mapped.join(recordings.select("recording_mbid", "length_ms"), "recording_mbid", "left")
+    credit = F.array_compact("artist_credit_mbids").alias("credit")
+    plays = collapse_plays(timed, "recording_mbid", credit, duration("length_ms").alias("duration"))
     completed = completed_plays(plays, ["recording_mbid", "credit"], settings.gap, settings.skip)
     return _session_members(completed.where("credit IS NOT NULL"), "recording_mbid", "copies")
 
@@ -98,7 +98,7 @@ def similar_artists(
         (F.nullifzero(F.array_position(features, True)) - 1).alias("featured_from"),
     )
     matched = listens.where("recording_mbid <> '' AND artist_credit_id IS NOT NULL")
-    plays = collapse_plays(matched, "recording_mbid").join(catalog, "recording_mbid")
+    plays = collapse_plays(matched.join(catalog, "recording_mbid"), *catalog.columns)
     gap, skip = settings.gap, settings.skip
     if expand_after_sessions:
         completed = _one_row_per_artist(completed_plays(plays, ["recording_mbid"], gap, skip))

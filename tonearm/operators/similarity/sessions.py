@@ -32,7 +32,7 @@ def duration(*milliseconds: str) -> Column:
 
 
 def _place_plays(plays: DataFrame, tie_order: Sequence[str], gap: int) -> DataFrame:
-    """Add `play_no`, `idle` and `session_no` of a row's first copy, and `next_idle` after its last."""
+    """Add `day`, the `play_no`, `idle` and `session_no` of a row's first copy, and `next_idle` after its last."""
     day = Window.partitionBy("user_id", "day").orderBy("second", *map(F.asc_nulls_last, tie_order))
     day_so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A copy's idle time is minus the duration, so copies are split only by a corrupt, negative length.
@@ -71,6 +71,7 @@ def _place_plays(plays: DataFrame, tie_order: Sequence[str], gap: int) -> DataFr
     )
     return within_days.join(days, ["user_id", "day"]).selectExpr(
         *plays.columns,
+        "day",
         "plays_before + plays - copies + 1 AS play_no",
         "coalesce(idle, overnight) AS idle",
         f"opened + breaks - {breaks_among_copies} AS session_no",
@@ -103,7 +104,7 @@ def listen_sessions(
 
 
 def completed_plays(plays: DataFrame, tie_order: Sequence[str], gap: int, skip: int) -> DataFrame:
-    """Collapsed plays with their `session_no`, counting as `copies` only those known not to be skipped.
+    """Collapsed plays with their `day` and `session_no`, counting as `copies` only those known not to be skipped.
 
     Nothing follows a user's last play, so it never counts.
     """
@@ -115,6 +116,7 @@ def completed_plays(plays: DataFrame, tie_order: Sequence[str], gap: int, skip:
         _place_plays(plays, tie_order, gap)
         .selectExpr(
             *plays.drop("copies").columns,
+            "day",
             f"stack(2, session_no, {earlier_copies}, {last_session}, {last_copy}) AS (session_no, copies)",
         )
         .where("copies > 0")
