@@ -4,6 +4,7 @@ import gzip
 import json
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -20,6 +21,7 @@ from tonearm.operators.similarity import items
 from tonearm.operators.stats import charts
 from tonearm.operators.stats.entities import RECORDINGS, RELEASES, RELEASE_GROUPS
 from tonearm.plans.datasets import Datasets
+from tonearm.plans.similarity.jobs import merge_similarity_runs
 from tonearm.plans.stats.nightly import export_stat_documents
 from tonearm.sources import schemas
 from tonearm.sources.tables import Tables, literal_table
@@ -153,3 +155,10 @@ def test_plays_are_shuffled_only_by_recording_and_by_day(spark, small_dir, large
     members = items.recording_members(data.listens, data.recordings, items.SessionSimilarity())
     keys = {re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(members))}
     assert keys == {"recording_mbid", "user_id, day", "user_id"}
+
+
+def test_similarity_runs_share_one_reading_of_the_listens(spark, small_dir, monkeypatch):
+    collapse = Mock(wraps=items.collapse_plays)
+    monkeypatch.setattr(items, "collapse_plays", collapse)
+    assert_same_rows(merge_similarity_runs(spark, small_dir), defined(small_dir, "merge_similarity_runs"))
+    assert collapse.call_count == 1

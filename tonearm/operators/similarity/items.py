@@ -1,8 +1,9 @@
 """Graphs of recordings and artists that are played in the same sessions or appear on the same compilations."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.catalog_fields import VARIOUS_ARTISTS, credited_ids, credits, track_recordings
@@ -11,6 +12,8 @@ from tonearm.operators.ranking import top_k
 from tonearm.operators.similarity.cooccurrence import PairRule, score_pairs
 from tonearm.operators.similarity.sessions import SESSION_GAP, SKIP_SECONDS, collapse_plays, completed_plays, duration
 from tonearm.operators.skew import lookup
+from tonearm.session import map_together
+from tonearm.sources.scratch import materialize
 
 # Join phrases from which on the artists of a credit count as featured.
 FEATURING_PHRASES = ("feat.", "ft.", "featuring", "duet with", "ｆｅａｔ.", "ｆｅａｔｕｒｉｎｇ", "συμμ.", "συμμετέχει")
@@ -54,17 +57,24 @@ def _session_members(completed: DataFrame, item: str, amount: str) -> DataFrame:
     return named.groupBy("owner", "day", "basket", "item", "credit").agg(F.sum("amount").alias("amount"))
 
 
-def recording_members(listens: DataFrame, recordings: DataFrame, settings: SessionSimilarity) -> DataFrame:
-    """The recordings played to the end in each session. Listens without artists shape sessions but are no members."""
+def _recording_plays(listens: DataFrame, recordings: DataFrame, copies: Column | None = None) -> DataFrame:
     mapped = listens.where("recording_mbid <> ''")
     # Identical plays meet in the shuffle of this join, and need none of their own.
     timed = mapped.join(recordings.select("recording_mbid", "length_ms"), "recording_mbid", "left")
     credit = F.array_compact("artist_credit_mbids").alias("credit")
-    plays = collapse_plays(timed, "recording_mbid", credit, duration("length_ms").alias("duration"))
+    return collapse_plays(timed, "recording_mbid", credit, duration("length_ms").alias("duration"), copies=copies)
+
+
+def _completed_recordings(plays: DataFrame, settings: SessionSimilarity) -> DataFrame:
     completed = completed_plays(plays, ["recording_mbid", "credit"], settings.gap, settings.skip)
     return _session_members(completed.where("credit IS NOT NULL"), "recording_mbid", "copies")
 
 
+def recording_members(listens: DataFrame, recordings: DataFrame, settings: SessionSimilarity) -> DataFrame:
+    """The recordings played to the end in each session. Listens without artists shape sessions but are no members."""
+    return _completed_recordings(_recording_plays(listens, recordings), settings)
+
+
 def strongest_edges(scored: DataFrame, settings: SessionSimilarity) -> DataFrame:
     """Turn scored pairs into edges `mbid0 < mbid1` with whole scores, and apply the limit."""
     edges = scored.selectExpr("item0 AS mbid0", "item1 AS mbid1", "floor(score) AS score", "owner_count AS user_count")
@@ -72,10 +82,30 @@ def strongest_edges(scored: DataFrame, settings: SessionSimilarity) -> DataFrame
     return top_k(strong, ["mbid0"], [F.desc("score")], settings.limit, ties=True).drop("rank")
 
 
+def _recording_graph(plays: DataFrame, settings: SessionSimilarity) -> DataFrame:
+    scored = score_pairs(_completed_recordings(plays, settings), settings.recording_rule)
+    return strongest_edges(scored, settings).drop("user_count")
+
+
 def similar_recordings(listens: DataFrame, recordings: DataFrame, settings: SessionSimilarity) -> DataFrame:
     """The graph of recordings that people play in the same sessions."""
-    scored = score_pairs(recording_members(listens, recordings, settings), settings.recording_rule)
-    return strongest_edges(scored, settings).drop("user_count")
+    return _recording_graph(_recording_plays(listens, recordings), settings)
+
+
+def similar_recordings_per_run(
+    listens: DataFrame, recordings: DataFrame, runs: Sequence[tuple[Column, SessionSimilarity]]
+) -> list[DataFrame]:
+    """A stored table of `similar_recordings` for each condition on the listens and its settings.
+
+    The listens are read and joined to the catalog once for all runs.
+    """
+    plays = materialize(_recording_plays(listens, recordings, F.array(*(F.count_if(taken) for taken, _ in runs))))
+
+    def graph(place: int) -> DataFrame:
+        own = plays.withColumn("copies", F.col("copies")[place]).where("copies > 0")
+        return materialize(_recording_graph(own, runs[place][1]))
+
+    return map_together(listens.sparkSession, graph, range(len(runs)))
 
 
 def _one_row_per_artist(plays: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ SKIP_SECONDS = 30
 DEFAULT_DURATION = 180
 
 
-def collapse_plays(listens: DataFrame, *columns: Column | str) -> DataFrame:
-    """Count the `copies` of each combination of user, epoch `second` and `columns`."""
+def collapse_plays(listens: DataFrame, *columns: Column | str, copies: Column | None = None) -> DataFrame:
+    """Count the `copies` of each combination of user, epoch `second` and `columns`, or take the given aggregate."""
     second = F.unix_seconds("listened_at").alias("second")
-    return listens.groupBy("user_id", second, *columns).agg(F.count("*").alias("copies"))
+    counted = F.count("*") if copies is None else copies
+    return listens.groupBy("user_id", second, *columns).agg(counted.alias("copies"))
 
 
 def duration(*milliseconds: str) -> Column:

@@ -111,14 +111,12 @@ def merge_similarity_runs(
 ) -> DataFrame:
     """Keep several session gaps side by side on one table of recording edges, merging `runs` into it in order."""
     data, store = Datasets(spark, data_dir, out), Store(spark, out)
-
-    def edges_of(run: tuple[int, datetime | None]) -> DataFrame:
-        gap, arrived_before = run
-        listens = data.last_days(SESSION_DAYS, now)
-        listens = listens.where(F.col("created") < arrived_before) if arrived_before else listens
-        return materialize(items.similar_recordings(listens, data.recordings, SessionSimilarity(gap)))
-
-    for run_no, ((gap, _), edges) in enumerate(zip(runs, map_together(spark, edges_of, runs)), start=1):
+    graphs = items.similar_recordings_per_run(
+        data.last_days(SESSION_DAYS, now),
+        data.recordings,
+        [(F.col("created") < before if before else F.lit(True), SessionSimilarity(gap)) for gap, before in runs],
+    )
+    for run_no, ((gap, _), edges) in enumerate(zip(runs, graphs), start=1):
         merge_edge_scores(store, edges, f"session_{gap}", run_no)
     return store.read(EDGE_SCORES)
 
