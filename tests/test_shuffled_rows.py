@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import action, listen
 from tests.plain import names
@@ -16,6 +17,7 @@ from tonearm.operators import skew
 from tonearm.operators.ingest.enrichment import with_match
 from tonearm.operators.matching import search, trigram_cells
 from tonearm.operators.matching.manual import manual_matches
+from tonearm.operators.matching.near_names import NameIndex
 from tonearm.operators.rows import not_yet_in
 from tonearm.operators.similarity import items
 from tonearm.operators.stats import charts
@@ -162,3 +164,11 @@ def test_similarity_runs_share_one_reading_of_the_listens(spark, small_dir, monk
     monkeypatch.setattr(items, "collapse_plays", collapse)
     assert_same_rows(merge_similarity_runs(spark, small_dir), defined(small_dir, "merge_similarity_runs"))
     assert collapse.call_count == 1
+
+
+def test_pieces_that_no_name_has_are_not_shuffled(spark, large_tables):
+    known = spark.sql("SELECT explode(array('a rather long title', 'something different')) name, 1L block, 'any' kind")
+    asked = spark.sql("SELECT 'a rather lung titel' AS asked")
+    found = NameIndex.build(known, small_block=1).near(asked, "asked", "any", F.expr("1L"), "known")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+    assert [row["known"] for row in rows_of(found)] == ["a rather long title"]
