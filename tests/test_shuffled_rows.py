@@ -22,7 +22,8 @@ from tonearm.operators.rows import not_yet_in
 from tonearm.operators.similarity import items
 from tonearm.operators.stats import charts
 from tonearm.operators.stats.entities import RECORDINGS, RELEASES, RELEASE_GROUPS
-from tonearm.plans.datasets import Datasets
+from tonearm.plans.datasets import NOW, Datasets
+from tonearm.plans.matching import mapping_store
 from tonearm.plans.similarity.jobs import merge_similarity_runs
 from tonearm.plans.stats.nightly import export_stat_documents
 from tonearm.sources import schemas
@@ -172,3 +173,15 @@ def test_pieces_that_no_name_has_are_not_shuffled(spark, large_tables):
     found = NameIndex.build(known, small_block=1).near(asked, "asked", "any", F.expr("1L"), "known")
     assert "BroadcastHashJoin LeftSemi" in plan_of(found)
     assert [row["known"] for row in rows_of(found)] == ["a rather long title"]
+
+
+def test_a_batch_of_listens_shuffles_neither_all_texts_nor_the_catalog(spark, small_dir, large_tables, monkeypatch):
+    stored, plans, store = mapping_store.MappingStore(Datasets(spark, small_dir)), [], mapping_store.materialize
+    monkeypatch.setattr(mapping_store, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    monkeypatch.setattr(stored.store, "commit", commit := Mock(wraps=stored.store.commit))
+    stored.update_heard(stored.data.listens, NOW)
+    metadata = commit.call_args.kwargs["append"][mapping_store.METADATA]
+    _, due, _ = plans
+    assert all("BroadcastHashJoin LeftSemi" in plan for plan in (due, plan_of(metadata)))
+    matched = stored.tried().select("recording_mbid").dropna().distinct()
+    assert_same_rows(stored.metadata().select("recording_mbid"), matched)

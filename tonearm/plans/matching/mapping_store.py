@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonearm.operators.matching import mapping
 from tonearm.operators.rows import last_by, union_all, upsert
-from tonearm.operators.skew import with_keys_in
+from tonearm.operators.skew import sifted, with_keys_in
 from tonearm.plans.datasets import Datasets
 from tonearm.sources.scratch import materialize
 from tonearm.sources.store import Store
@@ -56,7 +56,7 @@ class MappingStore:
     def _match_due(self, texts: DataFrame, tried: DataFrame, listens: DataFrame, now: datetime) -> dict[str, DataFrame]:
         due = materialize(mapping.due_texts(_with_latest_state(texts, tried), listens, now))
         matches = materialize(mapping.rematch(due, self.matcher, now))
-        found = with_keys_in(self.matcher.lookup_index, matches, "recording_mbid")
+        found = with_keys_in(sifted(self.matcher.lookup_index, matches, "recording_mbid"), matches, "recording_mbid")
         return {
             MAPPING: matches,
             METADATA: found.drop("with_release", "lookup_key").withColumn("last_updated", F.lit(now)),
@@ -76,5 +76,5 @@ class MappingStore:
     def update_heard(self, listens: DataFrame, now: datetime, properties: dict[str, Any] | None = None) -> None:
         """Match the due texts among those of some listens, committing `properties` with the results."""
         heard = materialize(listens.select("recording_msid").distinct())
-        texts = self.texts().join(heard, "recording_msid", "left_semi")
+        texts = sifted(self.texts(), heard, "recording_msid").join(heard, "recording_msid", "left_semi")
         self.store.commit(append=self._match_due(texts, self.tried(heard), heard, now), properties=properties)
