@@ -14,7 +14,7 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_edits, write_documents
 from tests.support import assert_same_rows, only, plan_of, rows_of
 from tonearm.llm import jobs, line_dedup
-from tonearm.llm.line_dedup import are_similar, dedup_lines, simhash
+from tonearm.llm.line_dedup import Anchors, FuzzyLines, are_similar, dedup_lines, simhash
 from tonearm.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -133,3 +133,38 @@ def test_similarity_is_exact_for_evenly_spread_edits_and_the_widest_shifts(spark
             pairs += [(text, other), (other, text)]
     found = spark.createDataFrame(pairs, "a string, b string").select(are_similar(F.col("a"), F.col("b"), 0.8))
     assert [row[0] for row in found.collect()] == [is_similar(*pair) for pair in pairs]
+
+
+def test_heads_rule_out_unrelated_lines_but_no_similar_ones(spark):
+    pairs = []
+    for text in (prose(3, 40)[:100], prose(4, 40, "".join(map(chr, range(0x20000, 0x20010))))[:100]):
+        for edits in range(17, 27):
+            new = "𠐀" * edits
+            moved = new[: edits // 2] + text[: edits // 2 - edits]
+            for other in (new + text[edits:], moved, new + text, text + new, text[edits:], text[:-edits]):
+                pairs += [(text, other), (other, text)]
+    similar = [pair for pair in pairs if is_similar(*pair)] + [("a", "a"), ("abcde", "xbcde")]
+    unrelated = [(prose(seed, 80)[:200], prose(seed + 100, 80)[:200]) for seed in range(20)]
+    differ = line_dedup._heads_differ(F.col("a"), F.col("b"), F.greatest(F.length("a"), F.length("b")), 0.8)
+    found = spark.createDataFrame(similar + unrelated, "a string, b string").select(differ)
+    assert [row[0] for row in found.collect()] == [False] * len(similar) + [True] * len(unrelated)
+
+
+def test_a_crowd_under_one_fingerprint_loses_no_link_and_is_not_shuffled_pair_by_pair(spark, monkeypatch):
+    shuffled, with_texts = [], line_dedup._with_texts
+
+    def counting(pairs, texts):
+        shuffled.append(pairs.count())
+        return with_texts(pairs, texts)
+
+    monkeypatch.setattr(line_dedup, "_with_texts", counting)
+    monkeypatch.setattr(line_dedup, "MAX_TILED_GROUP", 2)
+    bases = [prose(seed, 20)[:49] + "x" for seed in range(150)]
+    # Of the first line's variants, the last is similar only to the one before it.
+    family = ["é" * edits + bases[0][edits:] for edits in (1, 2, 8, 16)]
+    texts = [*bases, *family, *(with_edits(text, 3, seed) for seed, text in enumerate(bases[100:]))]
+    # With every character an anchor, all lines meet.
+    settings = FuzzyLines(cell_size=64, anchors=(Anchors(0, 1, 40, 1),))
+    rows = rows_of(dedup_lines(documents(spark, texts), settings).orderBy("doc_id"))
+    assert [row["text"] for row in rows] == without_surplus(texts)
+    assert sum(shuffled) < 15 * len(texts)
