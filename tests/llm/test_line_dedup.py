@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -168,3 +168,35 @@ def test_a_crowd_under_one_fingerprint_loses_no_link_and_is_not_shuffled_pair_by
     rows = rows_of(dedup_lines(documents(spark, texts), settings).orderBy("doc_id"))
     assert [row["text"] for row in rows] == without_surplus(texts)
     assert sum(shuffled) < 15 * len(texts)
+
+
+def test_heads_rule_out_unrelated_long_lines_too(spark):
+    text = prose(1, 900)[:4000]
+    pairs = spark.createDataFrame([(text, prose(2, 900)[:4000]), (text, "é" * 800 + text[800:])], "a string, b string")
+    found = pairs.select(line_dedup._heads_differ(F.col("a"), F.col("b"), F.lit(4000), 0.8))
+    assert [row[0] for row in found.collect()] == [True, False]
+
+
+def test_candidates_are_verified_exactly_whatever_their_length_and_characters(spark):
+    rows = []
+    for size, new in [(4, "é"), (5, "é"), (100, "é"), (100, "𠐀"), (3200, "é"), (3200, "𠐀")]:
+        text, allowed = prose(size, size)[:size], size // 5
+        for edits in {1, allowed // 3 + 1, allowed, allowed + 1}:
+            # Each new character takes an edit of its own, and so does each character of a difference in length.
+            for other in (new * edits + text[edits:], text[: size - edits] + new * edits, text[edits:]):
+                rows.append((len(rows), edits <= allowed, size, len(other), text, other))
+    pairs = spark.createDataFrame(rows, ["id", "similar", "chars", "other_chars", "wording", "other_wording"])
+    found = rows_of(line_dedup._verified(pairs, FuzzyLines()))
+    assert sorted(row["id"] for row in found) == [row[0] for row in rows if row[1]]
+
+
+def test_anchor_fingerprints_made_in_waves_bring_the_same_lines_together(spark):
+    draw, settings = random.Random(0), FuzzyLines(anchors=(Anchors(0, 2, 8, 3), Anchors(40, 8, 8, 2)))
+    lists = [draw.sample(range(id_ % 2, 40, 2), 1 + id_ % 7) for id_ in range(60)]
+    rows = [(draw.getrandbits(62), [None, own] if id_ % 2 else [own, None]) for id_, own in enumerate(lists)]
+    lines = spark.createDataFrame(rows, "wording_hash long, anchors array<array<long>>")
+    prints = rows_of(line_dedup._anchor_prints(lines, settings, 400 * line_dedup.PRINT_CHARS))
+    met = (pair for pair in combinations(prints, 2) if pair[0]["fingerprint"] == pair[1]["fingerprint"])
+    close = ((a, b) for a, b in combinations(range(60), 2) if len({*lists[a]} & {*lists[b]}) >= 3 - a % 2)
+    found = {frozenset(row["wording_hash"] for row in pair) for pair in met}
+    assert found == {frozenset(rows[id_][0] for id_ in pair) for pair in close} and len(found) > 50
