@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 from itertools import combinations, permutations
 from pathlib import Path
@@ -200,3 +201,22 @@ def test_anchor_fingerprints_made_in_waves_bring_the_same_lines_together(spark):
     close = ((a, b) for a, b in combinations(range(60), 2) if len({*lists[a]} & {*lists[b]}) >= 3 - a % 2)
     found = {frozenset(row["wording_hash"] for row in pair) for pair in met}
     assert found == {frozenset(rows[id_][0] for id_ in pair) for pair in close} and len(found) > 50
+
+
+def test_a_large_family_meets_other_lines_as_one_and_loses_no_link(spark, monkeypatch):
+    shuffled, with_texts = [], line_dedup._with_texts
+
+    def counting(pairs, texts):
+        shuffled.append(pairs.count())
+        return with_texts(pairs, texts)
+
+    monkeypatch.setattr(line_dedup, "_with_texts", counting)
+    base = f"{string.ascii_lowercase} 0 1 {prose(0, 30)}"[:99] + "x"
+    family = [base, *(with_edits(base, 2, seed) for seed in range(60)), base[:-20] + "0" * 20, "1" * 20 + base[20:]]
+    # One is just similar to an outlying member of the family, and the other is one edit too far from another.
+    bordering = [base[:-40] + "0" * 40, "1" * 42 + base[42:]]
+    texts = [*family, *bordering, *(prose(seed, 30)[:99] + "x" for seed in range(1, 61))]
+    rows = rows_of(dedup_lines(documents(spark, texts), FuzzyLines(anchors=(Anchors(0, 1, 40, 1),))).orderBy("doc_id"))
+    assert [row["text"] for row in rows] == without_surplus(texts)
+    assert [row["text"] for row in rows[len(family) :][:2]] == ["", bordering[1]]
+    assert sum(shuffled) < 3 * len(texts)
